@@ -1,37 +1,30 @@
 """Strict JSON reading with built-in expressions.
 
 On its own ``from_json`` is too forgiving for a feed: it ignores whatever follows the first value,
-and salvages fields from broken text in the same way as it survives a mistyped field. Here the
-text is parsed inside an array, followed by an end mark that is only reached if the text is exactly
-one value. A sound message costs one pass; only text that raised an error is read again, to tell
-a mistyped field from broken syntax.
+and salvages fields from broken text in the same way as it survives a mistyped field. Here an
+ordinary message is still parsed once, and only doubtful text is read again to check its syntax.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barflow.functions.conditions import holds
-from barflow.schemas import struct_of
 
-END_MARK = "__end_of_text"
+PARSE_ERROR = "parse_error"
 
+_END_MARK = "__end_of_text"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
+    "columnNameOfCorruptRecord": PARSE_ERROR,
 }
 # How the JSON text of a value other than a string can look.
 _NOT_SURELY_A_STRING = r'^(?:[\[{"]|true$|false$|-?\d[\d.eE+-]*$)'
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating ``value`` once however often ``body`` refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def computed_once(value: Column) -> Column:
     """``value`` as a select item that later filters cannot be pushed through.
 
@@ -42,20 +35,43 @@ def computed_once(value: Column) -> Column:
 
 
 def is_object(text: Column) -> Column:
-    """True if ``text`` is exactly one well-formed JSON object; never null."""
-    return bind(_parse_enclosed(text, StructType()), _is_sound)
+    """True if ``text`` is exactly one well-formed JSON object in UTF-8; never null.
+
+    The text is parsed inside an array, followed by a mark that only then comes second and last.
+    """
+
+    def ends_at_mark(parsed: Column) -> Column:
+        items = parsed["items"]
+        return (
+            parsed[PARSE_ERROR].isNull()
+            & (F.array_size(items) == 2)
+            & F.get(items, 0).isNotNull()
+            & F.get(items, 1)[_END_MARK].isNotNull()
+        )
+
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    schema = f"items array<struct<{_END_MARK}: string>>, {PARSE_ERROR} string"
+    return holds(F.is_valid_utf8(text) & _bind(F.from_json(enclosed, schema, _STRICT), ends_at_mark))
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
-    """The fields of ``schema``, then ``END_MARK``; null unless ``text`` is one JSON object.
+    """The fields of ``schema``, then ``PARSE_ERROR``; null unless ``is_object(text)``.
 
     A mistyped field is null and leaves the others intact. A string field takes a value of any
     type, as that value's JSON text.
     """
-    return bind(
-        _parse_enclosed(text, schema),
-        lambda parsed: F.when(_is_sound(parsed) | is_object(text), F.get(parsed["items"], 0)),
-    )
+    nested = [field.name for field in schema if isinstance(field.dataType, StructType)]
+    closing_braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("}")))
+
+    def if_well_formed(fields: Column) -> Column:
+        # Each object that was read has used up a closing brace. If none is left over and the
+        # text ends in one, the parser has seen all of the text.
+        objects_read = 1 + sum(fields[name].isNotNull().cast("int") for name in nested)
+        read_to_end = text.endswith("}") & (closing_braces == objects_read)
+        return F.when((fields[PARSE_ERROR].isNull() & read_to_end) | is_object(text), fields)
+
+    parsed = F.from_json(text, StructType([*schema, StructField(PARSE_ERROR, StringType())]), _STRICT)
+    return F.when(F.is_valid_utf8(text), _bind(parsed, if_well_formed))
 
 
 def only_if_string(value: Column, text: Column, key: str) -> Column:
@@ -65,17 +81,6 @@ def only_if_string(value: Column, text: Column, key: str) -> Column:
     return F.when(value.isNotNull() & is_string, value)
 
 
-def _parse_enclosed(text: Column, schema: StructType) -> Column:
-    item = StructType([*schema, StructField(END_MARK, StringType())])
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{END_MARK}":""}}]}}'))
-    return F.from_json(enclosed, struct_of(items=ArrayType(item), error=StringType()), _STRICT)
-
-
-def _is_sound(parsed: Column) -> Column:
-    items = parsed["items"]
-    return holds(
-        parsed["error"].isNull()
-        & (F.array_size(items) == 2)
-        & F.get(items, 0).isNotNull()
-        & F.get(items, 1)[END_MARK].isNotNull()
-    )
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, evaluating ``value`` once however often ``body`` refers to it."""
+    return F.transform(F.array(value), body)[0]

@@ -76,12 +76,12 @@ def addressed_hour_start() -> Column:
     return _wall_time(hours, "HOUR")
 
 
-def previous_hour(run_time: datetime, zone: str) -> tuple[date, int]:
-    """The date and hour in ``zone`` one hour before ``run_time``, which if naive is local."""
-    if run_time.tzinfo is None:
-        run_time = run_time.replace(tzinfo=ZoneInfo(zone))
-    earlier = (run_time.astimezone(UTC) - timedelta(hours=1)).astimezone(ZoneInfo(zone))
-    return earlier.date(), earlier.hour
+def previous_hours(run_time: datetime, zone: str, count: int = 1) -> list[tuple[date, int]]:
+    """The dates and hours in ``zone`` 1 to ``count`` hours before ``run_time``, local if naive."""
+    local = ZoneInfo(zone)
+    instant = (run_time if run_time.tzinfo else run_time.replace(tzinfo=local)).astimezone(UTC)
+    earlier = [(instant - timedelta(hours=back + 1)).astimezone(local) for back in range(count)]
+    return sorted({(each.date(), each.hour) for each in earlier})
 
 
 def _wall_time(count: Column, unit: str) -> Column:

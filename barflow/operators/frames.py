@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.json_text import is_object
 from barflow.operators.messages import decode, sent_symbol
 from barflow.schemas import BAR_KEY
 
@@ -11,20 +10,30 @@ from barflow.schemas import BAR_KEY
 def bar_frames(frames: DataFrame) -> DataFrame:
     """The frames that are JSON objects with a top-level bar key, even a null one.
 
-    ``frame_text`` becomes the UTF-8 ``payload``. ``record_key`` is the symbol and ``event_ms``
-    the event time, each null unless it was sent with the right type.
+    They are returned as the records of a topic with one partition, so that every job on the topic
+    also runs on a bronze folder. ``record_key`` is the symbol and ``event_ms`` the event time,
+    each null unless it was sent with the right type.
     """
-    records = frames.withColumn("payload", F.col("frame_text").cast("binary")).drop("frame_text")
     keys = F.json_object_keys(F.col("payload").cast("string"))
     has_bar_key = F.isnotnull("sent.bar") | (F.isnotnull("sent") & F.array_contains(keys, BAR_KEY))
     return (
-        decode(records)
+        _decoded(frames)
         .where(has_bar_key)
-        .withColumns({"record_key": sent_symbol(), "event_ms": F.col("sent.event_time")})
-        .drop("sent")
+        .select(
+            F.col("frame_id").alias("log_offset"),
+            F.lit(0).cast("long").alias("topic_partition"),
+            F.col("received_at").alias("logged_at"),
+            sent_symbol().alias("record_key"),
+            "payload",
+            F.col("sent.event_time").alias("event_ms"),
+        )
     )
 
 
 def unreadable_frames(frames: DataFrame) -> DataFrame:
     """The frames that are null, blank, malformed or some other JSON value than an object."""
-    return frames.where(~is_object(F.try_validate_utf8("frame_text")))
+    return _decoded(frames).where(F.isnull("sent")).select(*frames.columns)
+
+
+def _decoded(frames: DataFrame) -> DataFrame:
+    return decode(frames.withColumn("payload", F.col("frame_text").cast("binary")), bar_fields=())

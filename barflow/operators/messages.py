@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from barflow.functions.conditions import first_that_holds
-from barflow.functions.json_text import END_MARK, computed_once, only_if_string, parse_object
+from barflow.functions.json_text import PARSE_ERROR, computed_once, only_if_string, parse_object
 from barflow.functions.numbers import DECIMAL_NUMBER, is_finite, parse_number
 from barflow.functions.times import (
     MARKET_ZONE,
@@ -22,14 +22,28 @@ from barflow.schemas import BAR_FIELDS, BAR_KEY, ENVELOPE_FIELDS, Kind, MessageF
 ExtraFields = Mapping[str, str]
 
 
-def decode(records: DataFrame, extra_fields: ExtraFields | None = None) -> DataFrame:
+def decode(
+    records: DataFrame,
+    bar_fields: Sequence[MessageField] = BAR_FIELDS,
+    extra_fields: ExtraFields | None = None,
+) -> DataFrame:
     """Add ``sent``: the payload's fields under their column names, with no defaults filled in.
 
-    ``sent`` is null unless ``payload`` is one well-formed JSON object in UTF-8.
+    ``sent`` is null unless ``payload`` is one well-formed JSON object in UTF-8. Of the bar, only
+    ``bar_fields`` are converted; the rest is merely checked for syntax, which is much cheaper.
     """
+
+    def layout(named_by: str, bar: str, text_fields: Sequence[str]) -> StructType:
+        def types(fields: Sequence[MessageField]) -> dict:
+            return {getattr(field, named_by): field.kind.sent_as for field in fields}
+
+        nested = {bar: struct_of(**types(bar_fields))}
+        texts = dict.fromkeys(text_fields, StringType())
+        return struct_of(**types(ENVELOPE_FIELDS), **nested, **texts)
+
     extra_fields = extra_fields or {}
-    by_key = _message_schema("key", BAR_KEY, list(extra_fields))
-    by_column = _message_schema("column", "bar", [*extra_fields.values(), END_MARK])
+    by_key = layout("key", BAR_KEY, list(extra_fields))
+    by_column = layout("column", "bar", [*extra_fields.values(), PARSE_ERROR])
     # The cast renames by position, so keys like t and T need no case-sensitive session.
     sent = parse_object(_payload_text(), by_key).cast(by_column)
     return records.select("*", computed_once(sent).alias("sent"))
@@ -47,7 +61,9 @@ def typed_records(
     extra_fields: ExtraFields | None = None,
 ) -> DataFrame:
     """Add silver's columns to every record; an unreadable one gets all the defaults."""
-    return _with_silver_columns(decode(records, extra_fields), zone, keep_milliseconds, extra_fields)
+    decoded = decode(records, extra_fields=extra_fields)
+    typed = _flattened(decoded, BAR_FIELDS, extra_fields, keep_milliseconds)
+    return typed.withColumns(hour_address(wall_clock("event_time", zone)))
 
 
 def valid_messages(
@@ -57,31 +73,19 @@ def valid_messages(
 
     Adds silver's columns and ``event_ms``, the event time before it is cut to seconds.
     """
-    messages = decode(records, extra_fields).where(envelope_defect().isNull())
-    messages = messages.withColumn("event_ms", F.col("sent.event_time"))
-    return _with_silver_columns(messages, zone, False, extra_fields)
+    messages = _messages(records, BAR_FIELDS, extra_fields)
+    return messages.withColumns(hour_address(wall_clock("event_time", zone)))
+
+
+def messages_with(records: DataFrame, *bar_columns: str) -> DataFrame:
+    """Like ``valid_messages``, but of the bar it reads only the columns named."""
+    return _messages(records, [field for field in BAR_FIELDS if field.column in bar_columns])
 
 
 def non_messages(records: DataFrame) -> DataFrame:
     """The records that ``valid_messages`` leaves out, unchanged, with a ``reason``."""
-    judged = decode(records).select(*records.columns, envelope_defect().alias("reason"))
-    return judged.where(F.isnotnull("reason"))
-
-
-def envelopes(records: DataFrame) -> DataFrame:
-    """Like ``valid_messages``, but adding only the key, ``event_ms`` and the closed flag."""
-    event_ms = F.col("sent.event_time")
-    return (
-        decode(records)
-        .where(envelope_defect().isNull())
-        .select(
-            *records.columns,
-            event_ms.alias("event_ms"),
-            from_epoch_ms(cut_to_second(event_ms)).alias("event_time"),
-            "sent.symbol",
-            F.coalesce("sent.bar.is_kline_closed", F.lit(False)).alias("is_kline_closed"),
-        )
-    )
+    judged = decode(records, bar_fields=()).withColumn("reason", envelope_defect())
+    return judged.where(F.isnotnull("reason")).drop("sent")
 
 
 def envelope_defect() -> Column:
@@ -112,32 +116,31 @@ def encode_message() -> Column:
 
 
 def _payload_text() -> Column:
-    return F.try_validate_utf8(F.col("payload").cast("string"))
+    return F.col("payload").cast("string")
 
 
-def _message_schema(named_by: str, bar_name: str, text_fields: Sequence[str]) -> StructType:
-    def types(fields: Sequence[MessageField]) -> dict:
-        return {getattr(field, named_by): field.kind.sent_as for field in fields}
-
-    return struct_of(
-        **types(ENVELOPE_FIELDS),
-        **{bar_name: struct_of(**types(BAR_FIELDS))},
-        **dict.fromkeys(text_fields, StringType()),
-    )
+def _messages(
+    records: DataFrame, bar_fields: Sequence[MessageField], extra_fields: ExtraFields | None = None
+) -> DataFrame:
+    decoded = decode(records, bar_fields, extra_fields).where(envelope_defect().isNull())
+    timed = decoded.withColumn("event_ms", F.col("sent.event_time"))
+    return _flattened(timed, bar_fields, extra_fields)
 
 
-def _with_silver_columns(
-    decoded: DataFrame, zone: str, keep_milliseconds: bool, extra_fields: ExtraFields | None
+def _flattened(
+    decoded: DataFrame,
+    bar_fields: Sequence[MessageField],
+    extra_fields: ExtraFields | None,
+    keep_milliseconds: bool = False,
 ) -> DataFrame:
     columns = {
         field.column: _stored_value(field, F.col(f"{parent}.{field.column}"), keep_milliseconds)
-        for parent, fields in (("sent", ENVELOPE_FIELDS), ("sent.bar", BAR_FIELDS))
+        for parent, fields in (("sent", ENVELOPE_FIELDS), ("sent.bar", bar_fields))
         for field in fields
     }
     for key, column in (extra_fields or {}).items():
         columns[column] = only_if_string(F.col(f"sent.{column}"), _payload_text(), key)
-    typed = decoded.withColumns(columns).drop("sent")
-    return typed.withColumns(hour_address(wall_clock("event_time", zone)))
+    return decoded.withColumns(columns).drop("sent")
 
 
 def _stored_value(field: MessageField, sent: Column, keep_milliseconds: bool) -> Column:

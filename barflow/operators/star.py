@@ -1,6 +1,6 @@
 """Splitting silver rows into the warehouse's star, and putting them back together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,14 +60,17 @@ def gold_rows(silver: DataFrame, table: GoldTable, zone: str = MARKET_ZONE) -> D
     return accepted.select(*columns, *HOUR_PARTITION)
 
 
-def stack_tables(rows_of: RowsOf) -> DataFrame:
-    """The rows of all three tables under a ``table_name``; columns that one lacks are null."""
-    named = [
-        rows_of(table).select(F.lit(table.name).alias("table_name"), "*") for table in GOLD_TABLES
-    ]
+def stack(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several tables under a ``table_name``; columns that one lacks are null."""
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
 
 
+def stack_tables(rows_of: RowsOf) -> DataFrame:
+    """The ``stack`` of the three gold tables."""
+    return stack({table.name: rows_of(table) for table in GOLD_TABLES})
+
+
 def symbol_extents(stacked: DataFrame) -> DataFrame:
     """Per table and symbol, the number of rows and the first and last event time."""
     return stacked.groupBy("table_name", "symbol").agg(

@@ -11,7 +11,7 @@ from barflow.operators.messages import (
     typed_records,
 )
 from barflow.schemas import SILVER
-from barflow.sources.datasets import read_table
+from barflow.sources.datasets import read_for_parsing, read_table
 from barflow.sources.endpoints import Endpoint, for_message_sink
 from barflow.sources.scratch import new_folder
 
@@ -44,13 +44,13 @@ def republish_closed_bars(silver: DataFrame, sink: Endpoint) -> None:
 
 def bronze_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record with silver's columns, its milliseconds and its position, for tracing."""
-    typed = typed_records(read_table(spark, data_dir, "kline_topic"), keep_milliseconds=True)
+    typed = typed_records(read_for_parsing(spark, data_dir, "kline_topic"), keep_milliseconds=True)
     return typed.select("topic_partition", "log_offset", *SILVER.names)
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the topic records that defaults would hide, and list them with the reason."""
-    records = read_table(spark, data_dir, "kline_topic")
+    records = read_for_parsing(spark, data_dir, "kline_topic")
     payload_bytes = F.coalesce(F.length("payload"), F.lit(0)).cast("long")
     return screen_records(records, new_folder(spark, "screened")).select(
         "topic_partition", "log_offset", "logged_at", "reason", payload_bytes.alias("payload_bytes")

@@ -5,36 +5,36 @@ A load replaces the hours it addresses, so retries and manual reruns never store
 
 import logging
 import time
-from collections.abc import Callable, Collection
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.conditions import holds
 from barflow.functions.times import (
+    SECONDS_PER_HOUR,
     addressed_hour_start,
     hour_address,
-    previous_hour,
+    previous_hours,
     wall_clock,
 )
 from barflow.operators.star import (
     STAR_COLUMNS,
-    RowsOf,
     gold_rows,
     meant_for,
-    reject_reason,
     rejected_rows,
+    stack,
     stack_tables,
 )
-from barflow.plans.gold_upkeep import working_copy
-from barflow.schemas import GOLD_TABLES, HOUR_PARTITION
+from barflow.plans.gold_upkeep import addressed_by_event_time, expected_rows, working_copy
+from barflow.schemas import GOLD_TABLES, HOUR_PARTITION, GoldTable
 from barflow.sources.datasets import gold_reader, read_table
 from barflow.sources.endpoints import Endpoint
+from barflow.sources.jobs import side_by_side
 from barflow.sources.scratch import checkpointed, new_folder
-from barflow.sources.tables import Partition, in_partitions, partitions_of
-from barflow.sources.warehouse import Warehouse, connector_warehouse, lake_warehouse
+from barflow.sources.tables import Partition, in_hours, partitions_of
+from barflow.sources.warehouse import REJECTS, Warehouse, connector_warehouse, lake_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +47,12 @@ class TableLoad:
 
     table_name: str
     row_count: int
-    status: str = "loaded"
     error: str | None = None
 
+    @property
+    def status(self) -> str:
+        return "failed" if self.error else "loaded"
+
 
 class LoadFailed(RuntimeError):
     """At least one table could not be written. ``report`` has the outcome of each."""
@@ -67,28 +70,22 @@ def load_hours(
 
     Every table is tried even if an earlier one fails; ``LoadFailed`` is raised at the end.
     """
-    rows = silver.where(in_partitions(hours))
-    fits = reject_reason().isNull()
-    counts = rows.agg(
-        *[F.count_if(fits & meant_for(table)).alias(table.name) for table in GOLD_TABLES],
-        F.count_if(~fits).alias("rejected_rows"),
-    ).first()
-    writes = [
-        (table.name, warehouse.tables[table.name], gold_rows(rows, table, warehouse.zone))
-        for table in GOLD_TABLES
-    ]
-    writes.append(("rejected_rows", warehouse.rejects, rejected_rows(rows)))
+    rows = silver.where(in_hours(hours))
+    expected = expected_rows(rows)
+    contents = {table.name: gold_rows(rows, table, warehouse.zone) for table in GOLD_TABLES}
+    contents[REJECTS] = rejected_rows(rows)
 
     report = []
-    for name, target, content in writes:
+    for name, content in contents.items():
+        row_counts = dict.fromkeys(hours, 0) | expected[name]
         try:
-            target.load_partitions(content, hours)
+            warehouse.target(name).load_partitions(content, row_counts)
         except Exception as error:
             log.exception("Could not load %s", name)
-            report.append(TableLoad(name, 0, "failed", repr(error)))
+            report.append(TableLoad(name, 0, repr(error)))
         else:
-            log.info("Loaded %s: %d rows in %d hours", name, counts[name], len(hours))
-            report.append(TableLoad(name, counts[name]))
+            report.append(TableLoad(name, sum(row_counts.values())))
+            log.info("Loaded %s: %d rows in %d hours", name, report[-1].row_count, len(hours))
     if any(load.error for load in report):
         raise LoadFailed(report)
     return report
@@ -117,28 +114,17 @@ def run_schedule(
     A run replaces what earlier runs loaded for its hour, so all of them together come to one
     load of the addressed hours. Hours that no run addresses are not caught up.
     """
-    an_hour_earlier = F.timestamp_seconds(F.unix_seconds("started_at") - 3600)
-    schedule = (
-        runs.withColumns(hour_address(wall_clock(an_hour_earlier, warehouse.zone)))
-        .groupBy(*HOUR_PARTITION)
-        .agg(
-            F.count("*").alias("run_count"),
-            F.max(F.struct("started_at", "run_id"))["run_id"].alias("last_run_id"),
-        )
-    )
-    hours = partitions_of(schedule)
+    an_hour_earlier = F.timestamp_seconds(F.unix_seconds("started_at") - SECONDS_PER_HOUR)
+    runs = runs.withColumns(hour_address(wall_clock(an_hour_earlier, warehouse.zone)))
+    hours = partitions_of(runs)
     with_one_retry(lambda: load_hours(silver, warehouse, hours), retry_delay_seconds)
 
-    stored = stack_tables(lambda table: warehouse.read(table).select(*HOUR_PARTITION)).union(
-        warehouse.rejects.read().select(F.lit("rejected"), *HOUR_PARTITION)
-    )
-    names = [*(table.name for table in GOLD_TABLES), "rejected"]
-    counts = stored.where(in_partitions(hours)).groupBy(*HOUR_PARTITION).agg(
-        *[
-            F.count_if(F.col("table_name") == name).alias(f"{name.removesuffix('_tracks')}_rows")
-            for name in names
-        ]
+    schedule = runs.groupBy(*HOUR_PARTITION).agg(
+        F.count("*").alias("run_count"),
+        F.max(F.struct("started_at", "run_id"))["run_id"].alias("last_run_id"),
     )
+    stored = {name.replace("tracks", "rows"): rows for name, rows in _stored(warehouse).items()}
+    counts = _rows_per_hour({**stored, REJECTS: warehouse.rejects.read()}).where(in_hours(hours))
     return schedule.join(counts, list(HOUR_PARTITION), "left").fillna(0)
 
 
@@ -155,55 +141,44 @@ def backfill(
     """
     in_range = silver.where(F.year("event_date") > 1970)
     if first_hour:
-        first = F.lit(f"{first_hour:%Y-%m-%d %H}:00").cast("timestamp_ntz")
-        in_range = in_range.where(addressed_hour_start() >= first)
+        in_range = in_range.where(addressed_hour_start() >= _whole_hour(first_hour))
     if last_hour:
-        last = F.lit(f"{last_hour:%Y-%m-%d %H}:00").cast("timestamp_ntz")
-        in_range = in_range.where(addressed_hour_start() <= last)
-    reloaded = checkpointed(in_range.select(*HOUR_PARTITION).distinct())
-
-    def rows_per_hour(rows_of: RowsOf, name: str) -> DataFrame:
-        rows = stack_tables(lambda table: rows_of(table).select(*HOUR_PARTITION))
-        return rows.groupBy("table_name", *HOUR_PARTITION).agg(F.count("*").alias(name))
-
-    before = checkpointed(rows_per_hour(warehouse.read, "rows_before"))
-    hours = partitions_of(reloaded)
+        in_range = in_range.where(addressed_hour_start() <= _whole_hour(last_hour))
+    before = checkpointed(_rows_per_hour({**_stored(warehouse), "silver": in_range}))
+    reloaded = F.col("silver") > 0
+    hours = partitions_of(before.where(reloaded))
     load_hours(silver, warehouse, hours)
 
-    rejects = warehouse.rejects.read_partitions(hours)
-    rejected = rows_per_hour(lambda table: rejects.where(meant_for(table)), "rejected_rows")
-    key = ["table_name", *HOUR_PARTITION]
-    return (
-        stack_tables(lambda table: reloaded.withColumn("reloaded", F.lit(True)))
-        .join(before, key, "full")
-        .join(rows_per_hour(warehouse.read, "rows_after"), key, "left")
-        .join(rejected, key, "left")
-        .select(
-            "table_name",
+    rejects = warehouse.rejects.read().where(in_hours(hours))
+    rejected = {f"rejected_{table.name}": rejects.where(meant_for(table)) for table in GOLD_TABLES}
+    after = _rows_per_hour(_stored(warehouse) | rejected)
+    lines = [
+        F.struct(
+            F.lit(table.name).alias("table_name"),
             addressed_hour_start().alias("hour_start"),
-            holds(F.col("reloaded")).alias("reloaded"),
-            "rows_before",
-            "rows_after",
-            "rejected_rows",
+            reloaded.alias("reloaded"),
+            F.col(f"before.{table.name}").alias("rows_before"),
+            F.zeroifnull(f"after.{table.name}").alias("rows_after"),
+            F.zeroifnull(f"rejected_{table.name}").alias("rejected_rows"),
         )
-        .fillna(0)
+        for table in GOLD_TABLES
+    ]
+    return (
+        before.alias("before")
+        .join(after.alias("after"), list(HOUR_PARTITION), "left")
+        .select(F.inline(F.array(*lines)))
+        .where(F.col("reloaded") | (F.col("rows_before") > 0))
     )
 
 
-def report_frame(spark: SparkSession, report: list[TableLoad]) -> DataFrame:
-    """The outcome of a load, one row per table."""
-    schema = "table_name string, row_count bigint, status string, error string"
-    return spark.createDataFrame([astuple(load) for load in report], schema)
-
-
 def gold_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hour before the latest run into an empty warehouse; return its three tables."""
     warehouse = lake_warehouse(spark, new_folder(spark, "gold"))
     runs = read_table(spark, data_dir, "load_runs")
     started = runs.agg(F.max(F.unix_seconds("started_at"))).first()[0]
     if started is not None:
-        hour = previous_hour(datetime.fromtimestamp(started, UTC), warehouse.zone)
-        load_hours(read_table(spark, data_dir, "silver_klines"), warehouse, [hour])
+        hours = previous_hours(datetime.fromtimestamp(started, UTC), warehouse.zone)
+        load_hours(read_table(spark, data_dir, "silver_klines"), warehouse, hours)
     return stack_tables(warehouse.read).select("table_name", *STAR_COLUMNS, "ignore_field")
 
 
@@ -220,8 +195,7 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload all of silver into a copy of the warehouse; report the rows before and after."""
     warehouse = working_copy(spark, gold_reader(spark, data_dir))
     silver = read_table(spark, data_dir, "silver_klines")
-    by_event_time = silver.withColumns(hour_address(wall_clock("event_time", warehouse.zone)))
-    return backfill(by_event_time, warehouse)
+    return backfill(addressed_by_event_time(silver, warehouse.zone), warehouse)
 
 
 def gold_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,12 +203,40 @@ def gold_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the load's report with ``stored_rows``, the rows that each table then holds.
     """
-    folder = new_folder(spark, "gold")
-    database = Endpoint(folder)
-    for table in GOLD_TABLES:
+    database = Endpoint(new_folder(spark, "gold"))
+
+    def copy(table: GoldTable) -> None:
         database.table(table.name).append(read_table(spark, data_dir, table.name).to(table.schema))
-    warehouse = connector_warehouse(spark, database, f"{folder}/rejected_rows")
+
+    side_by_side(spark, copy, GOLD_TABLES)
+    warehouse = connector_warehouse(spark, database, database.table(REJECTS).path)
     silver = read_table(spark, data_dir, "silver_klines")
-    report = report_frame(spark, load_hours(silver, warehouse, partitions_of(silver)))
-    stored = stack_tables(warehouse.read).groupBy("table_name").agg(F.count("*").alias("stored_rows"))
-    return report.join(stored, "table_name")
+    loads = {load.table_name: load for load in load_hours(silver, warehouse, partitions_of(silver))}
+    return stack_tables(
+        lambda table: warehouse.read(table).agg(
+            F.lit(loads[table.name].row_count).cast("long").alias("row_count"),
+            F.lit(loads[table.name].status).alias("status"),
+            F.count("*").alias("stored_rows"),
+        )
+    )
+
+
+def _stored(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Each table's rows with their hour, which a table behind a connector does not store."""
+    tables = {table.name: warehouse.read(table) for table in GOLD_TABLES}
+    address = hour_address(F.col("event_time"))
+    return {
+        name: rows if "event_hour" in rows.columns else rows.withColumns(address)
+        for name, rows in tables.items()
+    }
+
+
+def _rows_per_hour(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per hour, with each table's number of rows in a column of its name."""
+    hours = stack({name: rows.select(*HOUR_PARTITION) for name, rows in tables.items()})
+    counts = [F.count_if(F.col("table_name") == name).alias(name) for name in tables]
+    return hours.groupBy(*HOUR_PARTITION).agg(*counts)
+
+
+def _whole_hour(wall_time: datetime) -> Column:
+    return F.lit(f"{wall_time:%Y-%m-%d %H}:00").cast("timestamp_ntz")

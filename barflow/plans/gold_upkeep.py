@@ -8,49 +8,80 @@ from barflow.operators.star import (
     STAR_COLUMNS,
     RowsOf,
     gold_rows,
+    meant_for,
+    reject_reason,
     rejected_rows,
     stack_tables,
     symbol_extents,
 )
-from barflow.plans.upserts import differs_in, insert_missing, upsert, with_outcomes
-from barflow.schemas import CLUSTER_ORDER, GOLD_TABLES, UPDATE_KEY, GoldTable
-from barflow.sources.datasets import read_table
+from barflow.plans.upserts import Outcomes, differs_in, insert_missing, upsert
+from barflow.schemas import CLUSTER_ORDER, GOLD_TABLES, HOUR_PARTITION, UPDATE_KEY, GoldTable
+from barflow.sources.datasets import gold_reader, read_table
 from barflow.sources.jobs import side_by_side
 from barflow.sources.scratch import new_folder, saved
-from barflow.sources.tables import partitions_of
-from barflow.sources.warehouse import Warehouse, lake_warehouse
+from barflow.sources.tables import Partition
+from barflow.sources.warehouse import REJECTS, Warehouse, lake_warehouse
+
+
+def expected_rows(silver: DataFrame) -> dict[str, dict[Partition, int]]:
+    """For each gold table and the quarantine, the hours in which it gets rows, and how many."""
+    fits = reject_reason().isNull()
+    takes = {table.name: fits & meant_for(table) for table in GOLD_TABLES} | {REJECTS: ~fits}
+    counts = [F.count_if(condition).alias(name) for name, condition in takes.items()]
+    hours = silver.groupBy(*HOUR_PARTITION).agg(*counts).collect()
+    return {
+        name: {(hour.event_date, hour.event_hour): hour[name] for hour in hours if hour[name]}
+        for name in takes
+    }
+
 
+def addressed_by_event_time(silver: DataFrame, zone: str) -> DataFrame:
+    """Silver with the hour of each ``event_time``, under which an imported warehouse files it."""
+    return silver.withColumns(hour_address(wall_clock("event_time", zone)))
 
-def merge_silver(silver: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Upsert silver rows by primary key, state table first, and quarantine those that do not fit.
 
-    Returns, per table name, the rows offered to it with their ``outcome``.
+def merge_silver(silver: DataFrame, warehouse: Warehouse) -> dict[str, Outcomes]:
+    """Upsert silver into a warehouse in the lake by primary key; quarantine what does not fit.
+
+    The state table comes first, because the other two refer to it.
     """
-    hours = partitions_of(silver)
-    judged = {
-        table.name: upsert(
-            warehouse.tables[table.name],
-            gold_rows(silver, table, warehouse.zone),
-            UPDATE_KEY,
-            hours,
-            differs_in(table.compared_columns),
-        )
-        for table in GOLD_TABLES
-    }
-    insert_missing(warehouse.rejects, rejected_rows(silver), UPDATE_KEY, hours)
-    return judged
+    hours = expected_rows(silver)
 
+    def merge(table: GoldTable) -> Outcomes:
+        rows = gold_rows(silver, table, warehouse.zone)
+        corrected = differs_in(table.compared_columns)
+        return upsert(warehouse.tables[table.name], rows, UPDATE_KEY, hours[table.name], corrected)
 
-def recluster(rows: DataFrame, table: GoldTable, path: str) -> DataFrame:
-    """Write a gold table to a new ``path`` with one row per key, and return it as stored.
+    state, *children = GOLD_TABLES
+    outcomes = [merge(state), *side_by_side(silver.sparkSession, merge, children)]
+    insert_missing(warehouse.rejects, rejected_rows(silver), UPDATE_KEY, hours[REJECTS])
+    return {table.name: outcome for table, outcome in zip(GOLD_TABLES, outcomes)}
+
+
+def recluster(spark: SparkSession, rows_of: RowsOf, path: str) -> DataFrame:
+    """Write the three tables under a new ``path`` with one row per key; count each symbol's rows.
 
     The files of a clustered table cover disjoint ranges of symbol and time, so a reader of one
     symbol skips most of them. A busy symbol simply spans several files.
     """
-    rows = rows.to(table.schema).dropDuplicates(list(UPDATE_KEY))
-    if table.clustered:
-        rows = rows.repartitionByRange(*CLUSTER_ORDER).sortWithinPartitions(*CLUSTER_ORDER)
-    return saved(rows, path)
+
+    def rewrite(table: GoldTable) -> tuple[str, DataFrame]:
+        rows = rows_of(table).dropDuplicates(list(UPDATE_KEY))
+        if table.clustered:
+            rows = rows.repartitionByRange(*CLUSTER_ORDER).sortWithinPartitions(*CLUSTER_ORDER)
+        return table.name, saved(rows.to(table.schema), f"{path}/{table.name}")
+
+    rewritten = dict(side_by_side(spark, rewrite, GOLD_TABLES))
+    before = symbol_extents(stack_tables(rows_of)).alias("before")
+    after = symbol_extents(stack_tables(lambda table: rewritten[table.name])).alias("after")
+    return before.join(after, ["table_name", "symbol"]).select(
+        "table_name",
+        "symbol",
+        F.col("before.row_count").alias("rows_before"),
+        F.col("after.row_count").alias("rows_after"),
+        "after.first_event_time",
+        "after.last_event_time",
+    )
 
 
 def import_tables(rows_of: RowsOf, warehouse: Warehouse) -> None:
@@ -72,36 +103,14 @@ def working_copy(spark: SparkSession, rows_of: RowsOf) -> Warehouse:
 
 def gold_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert silver into a copy of the warehouse; return its rows with their ``outcome``."""
-    warehouse = working_copy(
-        spark,
-        lambda table: read_table(spark, data_dir, table.name).dropDuplicates(list(UPDATE_KEY)),
-    )
+    given = gold_reader(spark, data_dir)
+    warehouse = working_copy(spark, lambda table: given(table).dropDuplicates(list(UPDATE_KEY)))
     silver = read_table(spark, data_dir, "silver_klines").where(is_real_instant("event_time"))
-    by_event_time = silver.withColumns(hour_address(wall_clock("event_time", warehouse.zone)))
-    judged = merge_silver(by_event_time, warehouse)
-    merged = stack_tables(
-        lambda table: with_outcomes(warehouse.read(table), judged[table.name], UPDATE_KEY)
-    )
+    outcomes = merge_silver(addressed_by_event_time(silver, warehouse.zone), warehouse)
+    merged = stack_tables(lambda table: outcomes[table.name].added_to(warehouse.read(table)))
     return merged.select("table_name", *STAR_COLUMNS, "outcome")
 
 
 def gold_dedupe_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the warehouse without copies and clustered; count each symbol's rows."""
-    folder = new_folder(spark, "reclustered")
-    given = {table.name: read_table(spark, data_dir, table.name) for table in GOLD_TABLES}
-    written = side_by_side(
-        spark,
-        lambda table: recluster(given[table.name], table, f"{folder}/{table.name}"),
-        GOLD_TABLES,
-    )
-    rewritten = dict(zip(given, written))
-    before = symbol_extents(stack_tables(lambda table: given[table.name])).alias("before")
-    after = symbol_extents(stack_tables(lambda table: rewritten[table.name])).alias("after")
-    return before.join(after, ["table_name", "symbol"]).select(
-        "table_name",
-        "symbol",
-        F.col("before.row_count").alias("rows_before"),
-        F.col("after.row_count").alias("rows_after"),
-        "after.first_event_time",
-        "after.last_event_time",
-    )
+    return recluster(spark, gold_reader(spark, data_dir), new_folder(spark, "reclustered"))

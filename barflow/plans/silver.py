@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from barflow.functions.times import MARKET_ZONE
 from barflow.operators.dedup import closed_wins
 from barflow.operators.messages import ExtraFields, non_messages, valid_messages
-from barflow.plans.upserts import UNCHANGED, insert_missing, upsert, with_outcomes
+from barflow.plans.upserts import KEPT, UNCHANGED, Outcomes, insert_missing, upsert
 from barflow.schemas import UPDATE_KEY
-from barflow.sources.datasets import read_table
+from barflow.sources.datasets import read_for_parsing, read_table
 from barflow.sources.endpoints import Endpoint
 from barflow.sources.scratch import checkpointed, new_folder
 from barflow.sources.tables import Table, partitions_of, silver_table
@@ -16,24 +16,22 @@ from barflow.sources.tables import Table, partitions_of, silver_table
 CONTRACT_TYPE = {"ct": "contract_type"}
 
 
-def rebuild(records: DataFrame, table: Table, quarantine: Endpoint, zone: str = MARKET_ZONE) -> None:
+def rebuild(
+    records: DataFrame, table: Table, quarantine: Endpoint, zone: str = MARKET_ZONE
+) -> None:
     """Replace silver by the winners among all topic records, with their ``message_count``."""
     quarantine.append(non_messages(records))
     table.overwrite(closed_wins(valid_messages(records, zone), message_count=F.count("*")))
 
 
-def merge_replay(records: DataFrame, table: Table, zone: str = MARKET_ZONE) -> DataFrame:
-    """Add the updates that silver lacks, and restore closed bars that open updates displaced.
-
-    Returns the rows that were inserted or updated, with that ``outcome``.
-    """
+def merge_replay(records: DataFrame, table: Table, zone: str = MARKET_ZONE) -> Outcomes:
+    """Add the updates that silver lacks, and restore closed bars that open updates displaced."""
 
     def closes_open_row(stored: Column) -> Column:
         return F.col("is_kline_closed") & ~stored["is_kline_closed"]
 
     winners = checkpointed(closed_wins(valid_messages(records, zone)))
-    judged = upsert(table, winners, UPDATE_KEY, partitions_of(winners), closes_open_row)
-    return judged.where(F.col("outcome") != UNCHANGED)
+    return upsert(table, winners, UPDATE_KEY, partitions_of(winners), closes_open_row)
 
 
 def append_wider(
@@ -49,21 +47,21 @@ def silver_closed_wins_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver afresh from the whole topic, never losing a closed bar; return the table."""
     folder = new_folder(spark, "rebuild")
     table = silver_table(spark, f"{folder}/silver")
-    rebuild(read_table(spark, data_dir, "kline_topic"), table, Endpoint(f"{folder}/quarantine"))
+    rebuild(read_for_parsing(spark, data_dir, "kline_topic"), table, Endpoint(f"{folder}/quarantine"))
     return table.widened("message_count bigint").read()
 
 
 def silver_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a copy of silver; return the table with each row's ``outcome``."""
     table = _working_copy(spark, data_dir)
-    changes = merge_replay(read_table(spark, data_dir, "kline_topic"), table)
-    return with_outcomes(table.read(), changes, UPDATE_KEY)
+    outcomes = merge_replay(read_for_parsing(spark, data_dir, "kline_topic"), table)
+    return outcomes.added_to(table.read()).replace(UNCHANGED, KEPT, "outcome")
 
 
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the topic to a copy of silver with ``contract_type`` added; return the table."""
     table = _working_copy(spark, data_dir)
-    append_wider(read_table(spark, data_dir, "kline_topic"), table, CONTRACT_TYPE)
+    append_wider(read_for_parsing(spark, data_dir, "kline_topic"), table, CONTRACT_TYPE)
     return table.widened("contract_type string").read()
 
 

@@ -2,7 +2,6 @@
 SELECT name AS table_name,
     (SELECT count(*) FROM offered_rows WHERE table_name = name AND NOT rejected) AS row_count,
     'loaded' AS status,
-    NULL::VARCHAR AS error,
     (SELECT count(*) FROM stored_rows WHERE table_name = name) + (
         SELECT count(*)
         FROM offered_rows ANTI JOIN stored_rows USING (table_name, event_time, symbol)

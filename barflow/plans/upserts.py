@@ -1,16 +1,17 @@
 """Keyed writes to a partitioned table. Each can be repeated without changing the outcome.
 
-A key must always fall into the same partition. Only the partitions that receive rows are read,
-and only those in which a stored row changes are rewritten; the others are appended to.
+The incoming rows have one row per key, and a key always falls into the same partition. Only the
+partitions that receive rows are read, and only those in which a stored row changes are rewritten.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.sources.scratch import checkpointed
-from barflow.sources.tables import Partition, Table, in_partitions, partitions_of
+from barflow.sources.tables import Partition, Table, in_hours, partitions_of
 
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
@@ -18,6 +19,27 @@ INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 Replaces = Callable[[Column], Column]
 
 
+@dataclass(frozen=True)
+class Outcomes:
+    """What an upsert did: the ``outcome`` of each key that it was given, and their partitions."""
+
+    per_key: DataFrame
+    partitions: Collection[Partition]
+
+    def added_to(self, stored: DataFrame) -> DataFrame:
+        """The rows of a table that is partitioned by hour, each with its ``outcome`` or ``kept``.
+
+        The hours that the upsert did not touch take no part in the join.
+        """
+        touched = in_hours(self.partitions)
+        return (
+            stored.where(touched)
+            .join(self.per_key, self.per_key.drop("outcome").columns, "left")
+            .unionByName(stored.where(~touched), allowMissingColumns=True)
+            .fillna({"outcome": KEPT})
+        )
+
+
 def differs_in(columns: Sequence[str]) -> Replaces:
     """Replace a stored row if one of ``columns`` differs; null equals null."""
 
@@ -32,9 +54,12 @@ def insert_missing(
     table: Table, rows: DataFrame, keys: Sequence[str], partitions: Collection[Partition]
 ) -> None:
     """Append the ``rows``, which lie in ``partitions``, whose key the table lacks."""
+    if not partitions:
+        return
     table.finish_rewrites()
-    stored = table.read_partitions(partitions).select(*keys)
-    table.append(rows.join(stored, list(keys), "left_anti"))
+    # The keys are among the declared columns, so the files need not be searched for further ones.
+    stored = replace(table, evolving=False).read_partitions(partitions)
+    table.append(rows.join(stored.select(*keys), list(keys), "left_anti"))
 
 
 def upsert(
@@ -43,41 +68,23 @@ def upsert(
     keys: Sequence[str],
     partitions: Collection[Partition],
     replaces: Replaces,
-) -> DataFrame:
-    """Merge ``rows``, one per key and lying in ``partitions``; return them with an ``outcome``."""
+) -> Outcomes:
+    """Merge ``rows``, which lie in ``partitions`` and do not derive from the table."""
+    keys = list(keys)
     table.finish_rewrites()
     if not table.existing(partitions):
         table.append(rows)
-        return rows.withColumn("outcome", F.lit(INSERTED))
-
-    stored = table.read_partitions(partitions).dropDuplicates(list(keys))
-    matches = stored.select(*keys, F.struct("*").alias("stored"), F.lit(True).alias("matched"))
-    outcome = (
-        F.when(F.isnull("matched"), INSERTED)
-        .when(replaces(F.col("stored")), UPDATED)
-        .otherwise(UNCHANGED)
-    )
-    # The outcomes depend on files that are about to be replaced, so they are fixed first.
-    judged = rows.join(matches, list(keys), "left").select(*rows.columns, outcome.alias("outcome"))
-    judged = checkpointed(judged)
-    _apply(table, judged.where(F.col("outcome") != UNCHANGED), keys)
-    return judged
-
-
-def with_outcomes(stored: DataFrame, judged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a table with what an ``upsert`` did to each: ``kept`` if it did not meet it."""
-    outcomes = judged.select(*keys, "outcome")
-    return stored.join(outcomes, list(keys), "left").fillna({"outcome": KEPT})
-
-
-def _apply(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    kinds = partitions_of(changes, [*table.partition_by, "outcome"])
-    rewritten = {kind[:-1] for kind in kinds if kind[-1] == UPDATED}
-    appended = {kind[:-1] for kind in kinds} - rewritten
-    rows = changes.drop("outcome")
-    if rewritten:
-        incoming = rows.where(in_partitions(rewritten, table.partition_by))
-        others = table.read_partitions(rewritten).join(incoming, list(keys), "left_anti")
-        table.rewrite_partitions(others.unionByName(incoming, allowMissingColumns=True))
-    if appended:
-        table.append(rows.where(in_partitions(appended, table.partition_by)))
+        return Outcomes(rows.select(*keys, F.lit(INSERTED).alias("outcome")), partitions)
+
+    stored = table.read_partitions(partitions).select(*keys, F.struct("*").alias("stored"))
+    outcome = F.when(replaces(F.col("stored")), UPDATED).otherwise(UNCHANGED).alias("outcome")
+    # The matches depend on files that are about to be replaced, so they are fixed first.
+    matches = checkpointed(rows.join(stored, keys).select(*keys, *table.partition_by, outcome))
+    updates = matches.where(F.col("outcome") == UPDATED)
+    if outdated := partitions_of(updates, table.partition_by):
+        others = table.read_partitions(outdated).join(updates, keys, "left_anti")
+        newer = rows.join(updates, keys, "left_semi")
+        table.rewrite_partitions(others.unionByName(newer, allowMissingColumns=True))
+    table.append(rows.join(matches, keys, "left_anti"))
+    per_key = rows.select(*keys).join(matches.select(*keys, "outcome"), keys, "left")
+    return Outcomes(per_key.fillna({"outcome": INSERTED}), partitions)

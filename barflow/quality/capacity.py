@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from barflow.functions.quantiles import estimated_quantiles
 from barflow.functions.times import SECONDS_PER_HOUR, span_start
-from barflow.operators.messages import envelopes
+from barflow.operators.messages import messages_with
 from barflow.quality.topic import TRIGGER_SECONDS
 from barflow.schemas import UPDATE_KEY
-from barflow.sources.datasets import read_table
+from barflow.sources.datasets import read_for_parsing, read_table
 from barflow.sources.endpoints import RECORDS_PER_BATCH
 from barflow.sources.scratch import checkpointed
 
@@ -47,7 +47,7 @@ def ingest_lag(records: DataFrame) -> DataFrame:
     """Per hour of arrival, the longest and the estimated usual time from sending to logging."""
     lag = F.unix_millis("logged_at") - F.col("event_ms")
     return (
-        envelopes(records)
+        messages_with(records)
         .groupBy(span_start("logged_at", SECONDS_PER_HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("message_count"),
@@ -63,7 +63,7 @@ def distinct_keys(records: DataFrame) -> DataFrame:
     The total merges the hours' sketches, so the topic is read once.
     """
     return (
-        envelopes(records)
+        messages_with(records)
         .groupBy(span_start("logged_at", SECONDS_PER_HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),
@@ -86,7 +86,7 @@ def busiest_symbols(records: DataFrame, percent: int = 1) -> DataFrame:
     Each task sends one count per symbol, which is as cheap as a sketch and leaves no error.
     """
     counts = checkpointed(
-        envelopes(records).groupBy("symbol").agg(F.count("*").alias("estimated_messages"))
+        messages_with(records).groupBy("symbol").agg(F.count("*").alias("estimated_messages"))
     )
     total = counts.agg(F.sum("estimated_messages")).scalar()
     return counts.withColumn("total_messages", total).where(
@@ -101,14 +101,14 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long updates take from the exchange to the topic, per hour."""
-    return ingest_lag(read_table(spark, data_dir, "kline_topic"))
+    return ingest_lag(read_for_parsing(spark, data_dir, "kline_topic"))
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many symbols and keys the topic brings, for sizing stream state."""
-    return distinct_keys(read_table(spark, data_dir, "kline_topic"))
+    return distinct_keys(read_for_parsing(spark, data_dir, "kline_topic"))
 
 
 def approx_busiest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that would skew any work keyed by symbol alone."""
-    return busiest_symbols(read_table(spark, data_dir, "kline_topic"))
+    return busiest_symbols(read_for_parsing(spark, data_dir, "kline_topic"))

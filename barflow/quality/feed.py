@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.json_text import computed_once, is_object
 from barflow.schemas import BAR_FIELDS, BAR_KEY, ENVELOPE_FIELDS, Kind
-from barflow.sources.datasets import read_table
+from barflow.sources.datasets import read_for_parsing
 
 _JSON_TYPES = {
     Kind.TEXT: "string",
@@ -34,7 +34,8 @@ def field_inventory(frames: DataFrame) -> DataFrame:
     """
     fields = F.from_json("shape", "map<string,string>")
     shapes = (
-        frames.where(is_object(F.col("frame_text")))
+        frames.select("*", computed_once(is_object(F.col("frame_text"))).alias("is_object"))
+        .where("is_object")
         .groupBy(F.regexp_replace("frame_text", _TOKEN, "$1$2$3$4").alias("shape"))
         .agg(
             F.count("*").alias("frame_count"),
@@ -61,7 +62,7 @@ def field_inventory(frames: DataFrame) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types in the socket frames, flagged where the format does not expect them."""
-    return field_inventory(read_table(spark, data_dir, "feed_frames"))
+    return field_inventory(read_for_parsing(spark, data_dir, "feed_frames"))
 
 
 def _json_type(stripped: Column) -> Column:

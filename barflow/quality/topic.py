@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from barflow.functions.conditions import first_that_holds
 from barflow.functions.numbers import truncating_div
 from barflow.functions.times import SECONDS_PER_HOUR, span_start
-from barflow.operators.messages import envelopes, valid_messages
+from barflow.operators.messages import messages_with
 from barflow.operators.series import Series
 from barflow.schemas import ARRIVAL_ORDER, UPDATE_KEY
-from barflow.sources.datasets import read_table
+from barflow.sources.datasets import read_for_parsing, read_table
 from barflow.sources.scratch import checkpointed
 
 TRIGGER_SECONDS = 600
@@ -48,9 +48,8 @@ def offset_gaps(records: DataFrame, log: Series = LOG) -> DataFrame:
 def lateness_profile(records: DataFrame, log: Series = LOG) -> DataFrame:
     """Messages by how far they lag behind the newest event time before them in their partition."""
     # Read twice below, and far cheaper to store than to parse again.
-    messages = checkpointed(
-        envelopes(records).select("topic_partition", "log_offset", "event_ms", "is_kline_closed")
-    )
+    needed = ("topic_partition", "log_offset", "event_ms", "is_kline_closed")
+    messages = checkpointed(messages_with(records, "is_kline_closed").select(*needed))
     delay = F.col("newest_ms") - F.col("event_ms")
     band = first_that_holds({name: delay <= limit for name, limit in DELAY_BANDS.items()})
     return (
@@ -70,7 +69,7 @@ def duplicate_report(records: DataFrame) -> DataFrame:
     # A digest stands in for the payload, which is ten times as much to shuffle.
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
     return (
-        envelopes(records)
+        messages_with(records)
         .groupBy(*UPDATE_KEY, digest)
         .agg(F.count("*").alias("copies"), (F.max(logged_us) - F.min(logged_us)).alias("span_us"))
         .groupBy("symbol")
@@ -89,7 +88,7 @@ def displaced_closes(records: DataFrame) -> DataFrame:
     closed = F.col("is_kline_closed")
     update = F.struct(*ARRIVAL_ORDER, closed, "kline_start_time", "close_price")
     return (
-        valid_messages(records)
+        messages_with(records, "is_kline_closed", "kline_start_time", "close_price")
         .groupBy("symbol", "event_time")
         .agg(
             F.min(update).alias("kept"),
@@ -114,7 +113,7 @@ def hour_tails(records: DataFrame, trigger_seconds: int = TRIGGER_SECONDS) -> Da
     visible = F.unix_seconds(span_start(F.min("logged_at"), trigger_seconds)) + trigger_seconds
     missed = F.col("visible") >= F.unix_seconds("hour_start") + SECONDS_PER_HOUR
     return (
-        envelopes(records)
+        messages_with(records, "is_kline_closed")
         .groupBy(*UPDATE_KEY)
         .agg(visible.alias("visible"), F.bool_or("is_kline_closed").alias("closed"))
         .withColumn("hour_start", span_start("event_time", SECONDS_PER_HOUR))
@@ -135,19 +134,19 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order messages arrive, which shows what a lateness limit would cost."""
-    return lateness_profile(read_table(spark, data_dir, "kline_topic"))
+    return lateness_profile(read_for_parsing(spark, data_dir, "kline_topic"))
 
 
 def topic_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What silver's deduplication removes, per symbol."""
-    return duplicate_report(read_table(spark, data_dir, "kline_topic"))
+    return duplicate_report(read_for_parsing(spark, data_dir, "kline_topic"))
 
 
 def lost_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed bars that keeping the first update of each second throws away."""
-    return displaced_closes(read_table(spark, data_dir, "kline_topic"))
+    return displaced_closes(read_for_parsing(spark, data_dir, "kline_topic"))
 
 
 def missed_hour_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """What hourly loads miss, and with that how far back a reload has to reach."""
-    return hour_tails(read_table(spark, data_dir, "kline_topic"))
+    return hour_tails(read_for_parsing(spark, data_dir, "kline_topic"))

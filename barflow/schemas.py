@@ -121,6 +121,7 @@ class GoldTable:
 
 # The warehouse's declared layout. Its times are wall-clock times of the market's zone.
 MAX_SYMBOL_LENGTH = 20
+REQUIRED_COLUMNS = (*UPDATE_KEY, "is_kline_closed")
 CLUSTER_ORDER = ("symbol", "event_time")
 STATE_TRACKS = GoldTable(
     "state_tracks",
@@ -164,13 +165,6 @@ DATA_TRACKS = GoldTable(
 GOLD_TABLES = (STATE_TRACKS, TRADE_TRACKS, DATA_TRACKS)
 
 FRAMES = struct_of(frame_id=LongType(), received_at=TimestampType(), frame_text=StringType())
-BRONZE = struct_of(
-    frame_id=LongType(),
-    received_at=TimestampType(),
-    payload=BinaryType(),
-    record_key=StringType(),
-    event_ms=LongType(),
-)
 TOPIC = struct_of(
     log_offset=LongType(),
     topic_partition=LongType(),
@@ -178,6 +172,7 @@ TOPIC = struct_of(
     record_key=StringType(),
     payload=BinaryType(),
 )
+BRONZE = StructType([*TOPIC, StructField("event_ms", LongType())])
 TRADES = struct_of(
     trade_id=LongType(),
     symbol=StringType(),

@@ -1,23 +1,37 @@
 """A Spark session with the settings that the jobs run best with."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 _STATE = "spark.sql.streaming.stateStore"
 
 # Stream state is kept off the heap, and only its changes are uploaded after each batch.
-DEFAULT_SETTINGS = {
+STATE_STORE_SETTINGS = {
     f"{_STATE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # A stream that runs for months must not pile up the checkpoints of its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+# Parquet keeps no minimum and maximum for Spark's default timestamp type, so nothing is skipped.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
-def build_session(name: str = "barflow", **settings: str) -> SparkSession:
-    """Get or start a session. ``settings`` and those of ``spark-submit`` override the defaults."""
+def build_session(name: str = "barflow", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session. ``settings`` override the defaults."""
     builder = SparkSession.builder.appName(name)
-    spark = builder.config(map={"spark.ui.enabled": "false", **settings}).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for key, value in not_chosen(spark, _WRITE_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
+
+
+def not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session was given no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

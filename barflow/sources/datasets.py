@@ -1,11 +1,16 @@
-"""A data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""A data folder: one Parquet table per name, stored as ``<name>.parquet`` or as ``<name>``.
+
+The lake that the jobs write is such a folder, and so is an export of its tables.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import schemas
-from barflow.sources.endpoints import Endpoint
+from barflow.operators.spreading import leaves_cores_idle, spread
+from barflow.sources import files
+from barflow.sources.endpoints import Endpoint, limit_batches
 
 # A stated schema saves the job that would read it from the files. That of trade_tracks is left
 # to the files, because exports hold its counters either as integers or as decimals.
@@ -20,24 +25,42 @@ _SCHEMAS = {
     "ticker_snapshots": schemas.TICKER_SNAPSHOTS,
     "load_runs": schemas.LOAD_RUNS,
 }
+# The tables of raw JSON, with the columns that identify a row. Parsing costs many times more
+# than a shuffle, so these are spread first if their files cannot keep the cores busy.
+_RAW_TABLES = {"feed_frames": ("frame_id",), "kline_topic": ("topic_partition", "log_offset")}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
-    return Endpoint(f"{data_dir}/{name}.parquet").read(spark, _SCHEMAS[name])
+    return Endpoint(f"{data_dir}/{_entry(spark, data_dir, name)}").read(spark, _SCHEMAS[name])
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw JSON, in enough tasks to parse it on all cores."""
+    rows = read_table(spark, data_dir, name)
+    return spread(rows, *_RAW_TABLES[name]) if leaves_cores_idle(rows) else rows
 
 
 def gold_reader(spark: SparkSession, data_dir: str) -> Callable[[schemas.GoldTable], DataFrame]:
-    """A function that reads any of the three gold tables from the data folder."""
-    return lambda table: read_table(spark, data_dir, table.name)
+    """A function that gives any of the three gold tables of the data folder."""
+    tables = {each.name: read_table(spark, data_dir, each.name) for each in schemas.GOLD_TABLES}
+    return lambda table: tables[table.name]
 
 
-def stream_source(data_dir: str, name: str) -> Endpoint:
-    """One table of the data folder as the source of a stream."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, records_per_batch: int | None = None
+) -> DataFrame:
+    """One table of the data folder as a stream; by default all there is comes in one batch."""
+    entry = _entry(spark, data_dir, name)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return Endpoint(f"{data_dir}/{{{name}.parquet}}")
+    source = Endpoint(f"{data_dir}/{name}" if entry == name else f"{data_dir}/{{{entry}}}")
+    if records_per_batch:
+        source = limit_batches(spark, source, records_per_batch)
+    rows = source.read_stream(spark, _SCHEMAS[name])
+    if name in _RAW_TABLES and leaves_cores_idle(read_table(spark, data_dir, name)):
+        return spread(rows, *_RAW_TABLES[name])
+    return rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder as a stream that delivers all there is in one batch."""
-    return stream_source(data_dir, name).read_stream(spark, _SCHEMAS[name])
+def _entry(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{name}.parquet" if files.exists(spark, f"{data_dir}/{name}.parquet") else name

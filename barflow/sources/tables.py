@@ -1,19 +1,21 @@
 """Partitioned tables in the lake. A table takes one writer at a time."""
 
-from collections.abc import Callable, Collection, Sequence
+import secrets
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barflow.schemas import HOUR_PARTITION, SILVER
+from barflow.schemas import CLUSTER_ORDER, HOUR_PARTITION, SILVER
 from barflow.sources import files
 
 # The values of a table's partition columns, such as a date and an hour.
 Partition = tuple
+# Spreads the rows of a write over tasks, and with that over files.
+Arrange = Callable[[DataFrame], DataFrame]
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str] = HOUR_PARTITION) -> list[Partition]:
@@ -21,21 +23,22 @@ def partitions_of(rows: DataFrame, columns: Sequence[str] = HOUR_PARTITION) -> l
     return sorted(tuple(row) for row in rows.select(*columns).distinct().collect())
 
 
-def in_partitions(
-    partitions: Collection[Partition], columns: Sequence[str] = HOUR_PARTITION
-) -> Column:
-    """True for the rows of ``partitions``, in a form that prunes both folders and row groups."""
-    per_column = [
-        F.col(name).isin(sorted({partition[index] for partition in partitions}))
-        for index, name in enumerate(columns)
-    ]
-    exact = F.concat_ws("/", *columns).isin([_label(partition) for partition in partitions])
-    return reduce(and_, [*per_column, exact])
+def in_hours(hours: Collection[Partition]) -> Column:
+    """True for the rows of the given dates and hours. It prunes both folders and row groups."""
+    if not hours:
+        return F.lit(False)
+    days, hours_of_day = zip(*hours)
+    numbers = [(day - date(1970, 1, 1)).days * 24 + hour for day, hour in hours]
+    return (
+        F.col("event_date").between(min(days), max(days))
+        & F.col("event_hour").between(min(hours_of_day), max(hours_of_day))
+        & (F.unix_date("event_date") * 24 + F.col("event_hour")).isin(numbers)
+    )
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of data files with one subfolder per partition.
+    """A folder of data files with one subfolder per partition, each file sorted by ``sort_by``.
 
     An ``evolving`` table accepts columns beyond its ``schema``; rows written without them read
     as null there.
@@ -45,16 +48,17 @@ class Table:
     path: str
     schema: StructType
     partition_by: Sequence[str] = HOUR_PARTITION
+    sort_by: Sequence[str] = ()
     format: str = "parquet"
     evolving: bool = False
 
     def widened(self, columns: str) -> "Table":
-        """This table with further columns, given as DDL, that it shows even before any is written."""
+        """This table with further columns, given as DDL, that it shows even while it is empty."""
         return replace(self, schema=StructType([*self.schema, *StructType.fromDDL(columns)]))
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
-        has_rows = files.matching(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+        has_rows = files.any_match(self.spark, f"{self.path}/{self.partition_by[0]}=*")
         return self._load([self.path] if has_rows else [])
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
@@ -66,64 +70,53 @@ class Table:
         files.make_folder(self.spark, self.path)
         # The stream could not find partition columns in a folder that is still empty, so it reads
         # the files alone and takes those columns from their paths.
-        stored = [field for field in self.schema if field.name not in self.partition_by]
+        stored = StructType([field for field in self.schema if field.name not in self.partition_by])
         stream = self.spark.readStream.load(
-            self.path,
-            self.format,
-            StructType(stored),
-            recursiveFileLookup=True,
-            ignoreMissingFiles=True,
+            self.path, self.format, stored, recursiveFileLookup=True, ignoreMissingFiles=True
         )
-        from_path = {
-            name: F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]+)/", 1).cast(
-                self.schema[name].dataType
-            )
-            for name in self.partition_by
-        }
-        return stream.withColumns(from_path)
+        return stream.withColumns({name: self._from_path(name) for name in self.partition_by})
 
     def existing(self, partitions: Collection[Partition]) -> list[Partition]:
         """Those of ``partitions`` that may hold rows."""
+        if not files.exists(self.spark, self.path):
+            return []
         return [each for each in partitions if files.exists(self.spark, self._folder(each))]
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files."""
         self.finish_rewrites()
-        self._writer(self._balanced(rows)).mode("append").save(self.path)
+        self._writer(rows).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that were not read from it."""
-        writer = self._writer(self._balanced(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.path)
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
         """Replace the partitions in which ``rows`` lie by these rows, which come from elsewhere."""
         self.finish_rewrites()
-        self._overwrite_touched(self._balanced(rows))
+        self._overwrite_touched(rows, arrange)
 
-    def load_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Like ``overwrite_partitions``, but also empties those ``partitions`` that get no row."""
+    def load_partitions(self, rows: DataFrame, row_counts: Mapping[Partition, int]) -> None:
+        """Make the partitions in ``row_counts`` hold exactly ``rows``, emptying those with 0."""
         self.finish_rewrites()
-        outdated = set(self.existing(partitions))
-        self.overwrite_partitions(rows)
-        if outdated:
-            for partition in outdated - set(partitions_of(rows, self.partition_by)):
-                nothing = rows.limit(0).drop(*self.partition_by)
-                nothing.write.save(self._folder(partition), self.format, "overwrite")
-
-    def rewrite_partitions(
-        self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
+        if any(row_counts.values()):
+            self._overwrite_touched(rows)
+        for partition in self.existing([each for each, count in row_counts.items() if not count]):
+            nothing = rows.limit(0).drop(*self.partition_by)
+            nothing.write.save(self._folder(partition), self.format, "overwrite")
+
+    def rewrite_partitions(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
         """Replace the partitions in which ``rows`` lie, where the rows derive from this table.
 
         Swapping folders is not atomic, and the old folders are the only source of the rows. The
         rows are therefore saved first, and ``finish_rewrites`` completes an interrupted swap
-        from that copy. ``arrange`` spreads the rows over tasks, and with that over files.
+        from that copy.
         """
         copy = files.FreshFolder(self.spark, f"{self.path}/_rewrites")
         rows.write.parquet(f"{copy.path}/rows")
         files.touch(self.spark, f"{copy.path}/ready")
         saved = self.spark.read.schema(rows.schema).parquet(f"{copy.path}/rows")
-        self._overwrite_touched((arrange or self._balanced)(saved))
+        self._overwrite_touched(saved, arrange)
         copy.remove("ready")
         copy.remove()
 
@@ -132,12 +125,12 @@ class Table:
         for ready in files.matching(self.spark, f"{self.path}/_rewrites/*/ready"):
             copy = ready.removesuffix("/ready")
             if not files.exists(self.spark, f"{copy}/finished"):
-                self._overwrite_touched(self._balanced(self.spark.read.parquet(f"{copy}/rows")))
+                self._overwrite_touched(self.spark.read.parquet(f"{copy}/rows"))
                 files.touch(self.spark, f"{copy}/finished")
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).limit(0).to(self.schema)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.format).option("basePath", self.path)
         if not self.evolving:
             return reader.schema(self.schema).load(folders)
@@ -145,61 +138,74 @@ class Table:
         added = [field for field in rows.schema if field.name not in self.schema.names]
         return rows.to(StructType([*self.schema, *added]))
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        # Gathers a small partition into one file, but splits a large one over many tasks.
-        return rows.hint("rebalance", *self.partition_by)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).partitionBy(*self.partition_by)
+    def _writer(self, rows: DataFrame, arrange: Arrange | None = None) -> DataFrameWriter:
+        # Rebalancing gathers a small partition into one file, but splits a large one over tasks.
+        tasks = arrange(rows) if arrange else rows.hint("rebalance", *self.partition_by)
+        return (
+            tasks.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            .write.format(self.format)
+            .partitionBy(*self.partition_by)
+            # Under the usual id of 0, a commit would also publish what a killed write left behind.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        )
 
-    def _overwrite_touched(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+    def _overwrite_touched(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
+        writer = self._writer(rows, arrange)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def _folder(self, partition: Partition) -> str:
         steps = [f"{name}={value}" for name, value in zip(self.partition_by, partition)]
         return "/".join([self.path, *steps])
 
+    def _from_path(self, name: str) -> Column:
+        rest = F.substring_index("_metadata.file_path", f"/{name}=", -1)
+        return F.substring_index(rest, "/", 1).cast(self.schema[name].dataType)
+
 
 class DeltaTable(Table):
     """A table in Delta Lake, whose log makes every write atomic. Needs the Delta package."""
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, f"{self.path}/_delta_log"):
-            return self._load([])
+            return no_rows(self.spark, self.schema)
         return self.spark.read.load(self.path, self.format)
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        return self.read().where(in_partitions(partitions, self.partition_by))
+        return self.read().where(self._condition(partitions))
 
     def read_stream(self) -> DataFrame:
-        return self.spark.readStream.load(self.path, self.format, ignoreChanges=True)
+        """The rows as they are appended. Rewrites are passed over, so each key comes once."""
+        return self.spark.readStream.load(self.path, self.format, skipChangeCommits=True)
 
     def existing(self, partitions: Collection[Partition]) -> list[Partition]:
         return list(partitions)
 
-    def load_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        clauses = [
-            " AND ".join(f"{name} = '{value}'" for name, value in zip(self.partition_by, partition))
-            for partition in partitions
-        ]
-        writer = self._writer(self._balanced(rows)).mode("overwrite")
-        writer.option("replaceWhere", " OR ".join(clauses) or "false").save(self.path)
+    def load_partitions(self, rows: DataFrame, row_counts: Mapping[Partition, int]) -> None:
+        condition = self._condition(row_counts)
+        self._writer(rows).save(self.path, mode="overwrite", replaceWhere=condition)
 
-    def rewrite_partitions(
-        self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        self._overwrite_touched((arrange or self._balanced)(rows))
+    def rewrite_partitions(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
+        self._overwrite_touched(rows, arrange)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).option("mergeSchema", self.evolving)
+    def _writer(self, rows: DataFrame, arrange: Arrange | None = None) -> DataFrameWriter:
+        return super()._writer(rows, arrange).option("mergeSchema", self.evolving)
 
+    def _condition(self, partitions: Collection[Partition]) -> str:
+        labels = ", ".join(repr("/".join(map(str, partition))) for partition in partitions)
+        return f"concat_ws('/', {', '.join(self.partition_by)}) IN ({labels or 'NULL'})"
 
-def silver_table(spark: SparkSession, path: str, format: str = "parquet") -> Table:
-    """The silver table at ``path``: one row per symbol and second, partitioned by local hour."""
-    kind = DeltaTable if format == "delta" else Table
-    return kind(spark, path, SILVER, format=format, evolving=True)
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).to(schema)
 
-def _label(partition: Partition) -> str:
-    return "/".join(map(str, partition))
+
+def table_class(format: str) -> type[Table]:
+    """The kind of table that handles a file format."""
+    return DeltaTable if format == "delta" else Table
+
+
+def silver_table(spark: SparkSession, path: str, format: str = "parquet") -> Table:
+    """The silver table at ``path``: one row per symbol and second, partitioned by local hour."""
+    kind = table_class(format)
+    return kind(spark, path, SILVER, sort_by=CLUSTER_ORDER, format=format, evolving=True)

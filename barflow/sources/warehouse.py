@@ -1,19 +1,31 @@
 """The three gold tables and the quarantine for rows that do not fit them."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barflow.functions.times import MARKET_ZONE
-from barflow.schemas import GOLD_TABLES, SILVER, UPDATE_KEY, GoldTable, partitioned_by_hour
+from barflow.schemas import (
+    CLUSTER_ORDER,
+    GOLD_TABLES,
+    MAX_SYMBOL_LENGTH,
+    REQUIRED_COLUMNS,
+    SILVER,
+    STATE_TRACKS,
+    UPDATE_KEY,
+    GoldTable,
+    partitioned_by_hour,
+)
 from barflow.sources.endpoints import Endpoint
-from barflow.sources.tables import Partition, Table
+from barflow.sources.tables import Partition, Table, table_class
 
-REJECTS = StructType([StructField("reason", StringType()), *SILVER])
+REJECTS = "rejected_rows"
+
+_REJECTS_SCHEMA = StructType([StructField("reason", StringType()), *SILVER])
+_SQL_TYPES = {"timestamp_ntz": "TIMESTAMP", "string": "VARCHAR", "double": "DOUBLE PRECISION"}
 
 
 @dataclass(frozen=True)
@@ -25,16 +37,16 @@ class AppendOnlyTable:
     schema: StructType
 
     def read(self) -> DataFrame:
+        """All rows, in the declared types."""
         return self.endpoint.read(self.spark).to(self.schema)
 
-    def load_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Append those ``rows`` of the given hours whose key the table lacks."""
-        if not partitions:
+    def load_partitions(self, rows: DataFrame, row_counts: Mapping[Partition, int]) -> None:
+        """Append the ``rows`` whose key the table lacks, reading back only their time range."""
+        if not any(row_counts.values()):
             return
-        starts = [datetime.combine(day, time(hour)) for day, hour in partitions]
-        bounds = [min(starts), max(starts) + timedelta(hours=1)]
-        low, high = [F.lit(str(bound)).cast("timestamp_ntz") for bound in bounds]
-        stored = self.read().where(F.col("event_time").between(low, high))
+        times = rows.agg(*[edge("event_time").cast("string") for edge in (F.min, F.max)]).first()
+        first, last = [F.lit(time).cast("timestamp_ntz") for time in times]
+        stored = self.read().where(F.col("event_time").between(first, last))
         missing = rows.join(stored.select(*UPDATE_KEY).distinct(), list(UPDATE_KEY), "left_anti")
         self.endpoint.append(missing.select(*self.schema.names))
 
@@ -48,20 +60,29 @@ class Warehouse:
     zone: str = MARKET_ZONE
 
     def read(self, table: GoldTable) -> DataFrame:
+        """The stored rows of one of the three tables."""
         return self.tables[table.name].read()
 
+    def target(self, name: str) -> Table | AppendOnlyTable:
+        """One of the three tables, or the quarantine under the name ``REJECTS``."""
+        return self.rejects if name == REJECTS else self.tables[name]
+
 
 def lake_warehouse(
     spark: SparkSession, path: str, zone: str = MARKET_ZONE, format: str = "parquet"
 ) -> Warehouse:
     """Gold as file tables under ``path``, partitioned by hour so that an hour can be replaced."""
     tables = {
-        table.name: Table(
-            spark, f"{path}/{table.name}", partitioned_by_hour(table.schema), format=format
+        table.name: table_class(format)(
+            spark,
+            f"{path}/{table.name}",
+            partitioned_by_hour(table.schema),
+            sort_by=CLUSTER_ORDER if table.clustered else (),
+            format=format,
         )
         for table in GOLD_TABLES
     }
-    return Warehouse(tables, Table(spark, f"{path}/rejected_rows", REJECTS), zone)
+    return Warehouse(tables, Table(spark, f"{path}/{REJECTS}", _REJECTS_SCHEMA), zone)
 
 
 def connector_warehouse(
@@ -72,4 +93,22 @@ def connector_warehouse(
         table.name: AppendOnlyTable(spark, database.table(table.name), table.schema)
         for table in GOLD_TABLES
     }
-    return Warehouse(tables, Table(spark, rejects_path, REJECTS), zone)
+    return Warehouse(tables, Table(spark, rejects_path, _REJECTS_SCHEMA), zone)
+
+
+def create_statement(table: GoldTable, with_clustering: bool = False) -> str:
+    """The SQL that creates a gold table, with its keys, in an external database."""
+    key = f"({', '.join(UPDATE_KEY)})"
+    lines = [*map(_column_definition, table.schema), f"PRIMARY KEY {key}"]
+    if table is not STATE_TRACKS:
+        lines.append(f"FOREIGN KEY {key} REFERENCES {STATE_TRACKS.name} {key}")
+    body = ",\n".join(f"    {line}" for line in lines)
+    suffix = f" CLUSTER BY ({', '.join(CLUSTER_ORDER)})" if with_clustering else ""
+    return f"CREATE TABLE IF NOT EXISTS {table.name} (\n{body}\n){suffix if table.clustered else ''};"
+
+
+def _column_definition(column: StructField) -> str:
+    spark_type = column.dataType.simpleString()
+    length = f"({MAX_SYMBOL_LENGTH})" if column.name == "symbol" else ""
+    required = " NOT NULL" if column.name in REQUIRED_COLUMNS else ""
+    return f"{column.name} {_SQL_TYPES.get(spark_type, spark_type.upper())}{length}{required}"

@@ -16,7 +16,7 @@ from barflow.functions.times import (
 )
 from barflow.operators.bars import rolled_up_prices
 from barflow.operators.dedup import closed_first, first_per_key, newest_first
-from barflow.operators.messages import envelopes, valid_messages
+from barflow.operators.messages import messages_with
 from barflow.plans.upserts import differs_in, upsert
 from barflow.schemas import (
     ARRIVAL_ORDER,
@@ -46,7 +46,7 @@ def quote_board(spark: SparkSession, path: str) -> Table:
 
 def start_latest_quotes(records: DataFrame, board: Table, run: StreamRun) -> StreamingQuery:
     """Start keeping each symbol's newest one-minute update; a late one never sets it back."""
-    messages = valid_messages(records).where(
+    messages = messages_with(records, "kline_interval", *_QUOTED).where(
         (F.col("kline_interval") == ONE_MINUTE) & all_positive("close_price")
     )
     order = [newest_first(), closed_first(), *ARRIVAL_ORDER]
@@ -96,7 +96,7 @@ def feed_sessions(
 ) -> DataFrame:
     """Each symbol's stretches of messages at most ``gap`` apart, emitted once they have ended."""
     return (
-        envelopes(records)
+        messages_with(records, "is_kline_closed")
         .withColumn("sent_at", from_epoch_ms(F.col("event_ms")))
         .withWatermark("sent_at", lateness)
         .groupBy("symbol", F.session_window("sent_at", gap))

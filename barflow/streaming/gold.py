@@ -1,18 +1,19 @@
 """Feeding the warehouse continuously, and the whole chain from socket frames to gold."""
 
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.times import MARKET_ZONE
-from barflow.operators.dedup import closed_first, closed_wins, first_per_key
+from barflow.operators.dedup import closed_wins
 from barflow.operators.messages import valid_messages
 from barflow.operators.star import STAR_COLUMNS, join_star, stack_tables, symbol_extents
 from barflow.plans.gold_upkeep import merge_silver
 from barflow.plans.upserts import upsert
-from barflow.schemas import BRONZE, GOLD_TABLES, SILVER, UPDATE_KEY
+from barflow.schemas import BRONZE, GOLD_TABLES, UPDATE_KEY
 from barflow.sources.datasets import stream_table
 from barflow.sources.endpoints import Endpoint
 from barflow.sources.scratch import cached, new_folder
@@ -33,28 +34,23 @@ class Chain:
 
     @classmethod
     def under(cls, spark: SparkSession, path: str, zone: str = MARKET_ZONE) -> "Chain":
-        """All stores as subfolders of ``path``."""
+        """All stores under ``path``, which thereby becomes a data folder for the reports."""
         # Silver also keeps what ranked its rows, so that a later frame can be judged against them.
-        silver = silver_table(spark, f"{path}/silver").widened("event_ms bigint, frame_id bigint")
+        silver = silver_table(spark, f"{path}/silver_klines")
         return cls(
-            Endpoint(f"{path}/bronze"),
+            Endpoint(f"{path}/kline_topic"),
             Endpoint(f"{path}/unreadable_frames"),
-            silver,
-            lake_warehouse(spark, f"{path}/gold", zone),
+            silver.widened("event_ms bigint, log_offset bigint"),
+            lake_warehouse(spark, path, zone),
         )
 
 
 def start_gold(silver: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Start upserting each batch of silver into the three tables, so no hour's tail is missed."""
-
-    def write(batch: DataFrame, _: int) -> None:
-        with cached(first_per_key(batch, UPDATE_KEY, [closed_first()], SILVER.names)) as rows:
-            merge_silver(rows, warehouse)
-
-    return run.each_batch(silver, write)
+    return run.each_batch(silver, lambda batch, _: merge_silver(batch, warehouse))
 
 
-def run_chain(frames: DataFrame, chain: Chain, run: StreamRun) -> None:
+def run_chain(frames: DataFrame, chain: Chain, run: StreamRun, until: Event | None = None) -> None:
     """Run bronze, silver and gold, each reading what the stage before has stored.
 
     With an interval the stages run side by side until stopped; without, one after the other.
@@ -64,12 +60,11 @@ def run_chain(frames: DataFrame, chain: Chain, run: StreamRun) -> None:
         lambda: [_start_revising_silver(frames.sparkSession, chain, run.part("silver"))],
         lambda: [start_gold(chain.silver.read_stream(), chain.warehouse, run.part("gold"))],
     )
-    streams = []
-    for start in stages:
-        streams += start()
-        if run.interval is None:
-            await_streams(*streams)
-    await_streams(*streams)
+    if run.interval:
+        await_streams(*[stream for start in stages for stream in start()], until=until)
+    else:
+        for start in stages:
+            await_streams(*start(), until=until)
 
 
 def stream_gold_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +80,8 @@ def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the socket frames through all three stages, and return the finished bars."""
     folder = new_folder(spark, "chain")
     chain = Chain.under(spark, folder)
-    run_chain(stream_table(spark, data_dir, "feed_frames"), chain, StreamRun(f"{folder}/checkpoint"))
+    frames = stream_table(spark, data_dir, "feed_frames")
+    run_chain(frames, chain, StreamRun(f"{folder}/checkpoint"))
     bars = join_star(*[chain.warehouse.read(table) for table in GOLD_TABLES])
     return bars.where(F.col("has_data") & F.col("has_trade")).select(*STAR_COLUMNS)
 
@@ -94,14 +90,14 @@ def _start_revising_silver(spark: SparkSession, chain: Chain, run: StreamRun) ->
     """Upsert each second's best frame, so that it wins however late it comes."""
 
     def outranks(stored: Column) -> Column:
-        return _rank(F.struct("is_kline_closed", "event_ms", "frame_id")) > _rank(stored)
+        return _rank(F.struct("is_kline_closed", "event_ms", "log_offset")) > _rank(stored)
 
     def write(batch: DataFrame, _: int) -> None:
-        winners = closed_wins(batch, ["frame_id"], extra_columns=["event_ms", "frame_id"])
+        winners = closed_wins(batch, ["log_offset"], extra_columns=["event_ms", "log_offset"])
         with cached(winners):
             upsert(chain.silver, winners, UPDATE_KEY, partitions_of(winners), outranks)
 
-    records = chain.bronze.read_stream(spark, BRONZE).select("frame_id", "payload")
+    records = chain.bronze.read_stream(spark, BRONZE).select("log_offset", "payload")
     return run.each_batch(valid_messages(records, chain.warehouse.zone).drop("payload"), write)
 
 
@@ -109,5 +105,5 @@ def _rank(row: Column) -> Column:
     return F.struct(
         row["is_kline_closed"].alias("closed"),
         row["event_ms"].alias("newer"),
-        F.bitwise_not(row["frame_id"]).alias("earlier_frame"),
+        F.bitwise_not(row["log_offset"]).alias("earlier_frame"),
     )

@@ -1,24 +1,31 @@
-"""Starting, awaiting and stopping streams."""
+"""Starting, watching and stopping streams."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from barflow.session import STATE_STORE_SETTINGS, not_chosen
 from barflow.sources.endpoints import Endpoint
 from barflow.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 ALLOWED_LATENESS = "1 minute"
 
-# Read by a stream when it starts.
 _STREAM_SETTINGS = {
     # Merge a busy symbol's messages into sessions before they are shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Emit what the watermark has finished even when no further data arrives.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
+# A stream copies the session's settings as it starts, so they are changed for just that moment.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -40,7 +47,7 @@ class StreamRun:
         return self._start(rows.sparkSession, sink.stream_writer(rows).outputMode("append"))
 
     def each_batch(
-        self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
+        self, rows: DataFrame, write: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
         """Start passing batches to ``write``, which must cope with getting the last one again."""
 
@@ -54,21 +61,31 @@ class StreamRun:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _settings(spark, _STREAM_SETTINGS):
+        with _STARTING, _settings(spark, _STREAM_SETTINGS | not_chosen(spark, STATE_STORE_SETTINGS)):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-def await_streams(*streams: StreamingQuery) -> None:
-    """Wait for all streams to end. If one fails or the wait is interrupted, stop the rest."""
+def await_streams(*streams: StreamingQuery, until: Event | None = None) -> None:
+    """Wait for the streams to end or for ``until`` to be set, and log each of their batches.
+
+    However the wait ends, also when one of them fails, all streams are stopped.
+    """
+    logged = dict.fromkeys(streams, -1)
+    running = list(streams)
     try:
-        running = list(streams)
-        while running:
+        while running and not (until and until.is_set()):
             running = [stream for stream in running if not stream.awaitTermination(1)]
+            logged = {stream: _log_batches(stream, last) for stream, last in logged.items()}
     finally:
         for stream in streams:
             stream.stop()
 
 
+def late_rows(batch: StreamingQueryProgress) -> int:
+    """How many rows a batch dropped because the watermark had passed them."""
+    return sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+
+
 def drain(rows: DataFrame, label: str) -> DataFrame:
     """Append all that a stream has now to a new table in scratch space, and return that table."""
     folder = new_folder(rows.sparkSession, label)
@@ -77,13 +94,32 @@ def drain(rows: DataFrame, label: str) -> DataFrame:
     return sink.read(rows.sparkSession, rows.schema)
 
 
+def _log_batches(stream: StreamingQuery, last_logged: int) -> int:
+    """Log the batches after ``last_logged``, as warnings if they dropped rows; return the last."""
+    for batch in stream.recentProgress:
+        if batch.batchId > last_logged and "addBatch" in batch.durationMs:
+            last_logged = batch.batchId
+            log.log(
+                logging.WARNING if late_rows(batch) else logging.INFO,
+                "Batch %d read %d rows, dropped %d as late and left %d in state",
+                batch.batchId,
+                sum(source.numInputRows for source in batch.sources),
+                late_rows(batch),
+                sum(operator.numRowsTotal for operator in batch.stateOperators),
+            )
+    return last_logged
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

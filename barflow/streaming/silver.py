@@ -5,7 +5,6 @@
 * ``start_silver_closed_wins`` waits for the watermark, so that a closing update always wins.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +16,12 @@ from barflow.operators.dedup import closed_wins
 from barflow.operators.messages import ExtraFields, non_messages, typed_records, valid_messages
 from barflow.plans.upserts import insert_missing
 from barflow.schemas import SILVER, UPDATE_KEY
-from barflow.sources.datasets import stream_source, stream_table
-from barflow.sources.endpoints import RECORDS_PER_BATCH, Endpoint, limit_batches, read_topic
+from barflow.sources.datasets import stream_table
+from barflow.sources.endpoints import RECORDS_PER_BATCH, Endpoint
 from barflow.sources.scratch import cached, new_folder
 from barflow.sources.tables import Table, partitions_of, silver_table
 from barflow.streaming.runs import ALLOWED_LATENESS, StreamRun, await_streams
 
-log = logging.getLogger(__name__)
-
 
 def start_silver(
     records: DataFrame,
@@ -59,6 +56,7 @@ def start_silver_dropping_late(
     """Start appending each message's key when first seen, unless the watermark has passed it.
 
     The watermark comes before the deduplication; after it, no key would ever be forgotten.
+    ``await_streams`` logs how many messages each batch dropped.
     """
     rows = (
         valid_messages(records, zone)
@@ -70,17 +68,6 @@ def start_silver_dropping_late(
     return run.each_batch(rows, lambda batch, _: _append_new(table, batch))
 
 
-def report_late_drops(stream: StreamingQuery) -> int:
-    """Log and return how many rows a stream dropped as late in its recent batches."""
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in stream.recentProgress
-        for operator in progress.stateOperators
-    )
-    log.log(logging.WARNING if dropped else logging.INFO, "Dropped %d late messages", dropped)
-    return dropped
-
-
 def start_silver_closed_wins(
     records: DataFrame,
     table: Table,
@@ -107,8 +94,7 @@ def silver_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty silver table in limited batches, and return the table."""
     folder = new_folder(spark, "silver")
     table = silver_table(spark, f"{folder}/silver")
-    source = limit_batches(spark, stream_source(data_dir, "kline_topic"), RECORDS_PER_BATCH)
-    records = read_topic(spark, source, streaming=True)
+    records = stream_table(spark, data_dir, "kline_topic", RECORDS_PER_BATCH)
     await_streams(start_silver(records, table, StreamRun(f"{folder}/checkpoint")))
     return table.read()
 
@@ -125,8 +111,7 @@ def stream_closed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _append_new(table: Table, rows: DataFrame) -> None:
     with cached(rows):
-        if hours := partitions_of(rows):
-            insert_missing(table, rows, UPDATE_KEY, hours)
+        insert_missing(table, rows, UPDATE_KEY, partitions_of(rows))
 
 
 def _stream_clock(instant: Column) -> Column:
