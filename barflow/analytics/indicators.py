@@ -120,11 +120,11 @@ def strength_and_range(bars: DataFrame, length: int = 14) -> DataFrame:
         previous_close=F.lag("close_price").over(BARS.window),
         earlier_bars=F.least(F.row_number().over(BARS.window) - 1, F.lit(length)),
     ).withColumns({name: value * weight for name, value in values.items()})
-    rsi = 100 * F.try_divide("gain", F.col("gain") + F.col("loss"))
+    rsi = F.coalesce(100 * F.try_divide("gain", F.col("gain") + F.col("loss")), F.lit(50.0))
     return (
         BARS.with_decayed_sums(steps, dict.fromkeys(values, decay))
         .where(earlier == length)
-        .select("symbol", start_time(), F.coalesce(rsi, F.lit(50.0)).alias("rsi"), "average_true_range")
+        .select("symbol", start_time(), rsi.alias("rsi"), "average_true_range")
     )
 
 
@@ -142,8 +142,11 @@ def deepest_falls(bars: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     later_days = (
-        Window.partitionBy("symbol").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("symbol")
+        .orderBy(F.desc("day"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    recovery = F.coalesce("fall.recovery_that_day", F.min("first_at_peak").over(later_days))
     fall = F.struct(
         (1 - close / peak).alias("depth"),
         (-F.col("minute")).alias("earliness"),
@@ -156,9 +159,7 @@ def deepest_falls(bars: DataFrame) -> DataFrame:
         .withColumn("recovery_that_day", F.min(at_peak).over(rest_of_day))
         .groupBy("symbol", "day")
         .agg(F.max(fall).alias("fall"), F.min(at_peak).alias("first_at_peak"))
-        .withColumn(
-            "recovery", F.coalesce("fall.recovery_that_day", F.min("first_at_peak").over(later_days))
-        )
+        .withColumn("recovery", recovery)
         .groupBy("symbol")
         .agg(F.max("fall").alias("fall"), F.max_by("recovery", "fall").alias("recovery"))
     )

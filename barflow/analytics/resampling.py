@@ -16,6 +16,7 @@ from barflow.operators.bars import (
     start_time,
 )
 from barflow.operators.series import Series
+from barflow.operators.spreading import spread
 from barflow.operators.star import join_star
 from barflow.operators.trades import bars_of_trades, distinct_trades
 from barflow.schemas import GOLD_TABLES, PRICES, UPDATE_KEY
@@ -37,11 +38,17 @@ _INCREMENTS = {
 
 
 def resample(bars: DataFrame, widths: Sequence[int] = WIDTHS_IN_MINUTES) -> DataFrame:
-    """Longer bars of every width, in one aggregation. Missing minutes are not filled."""
-    width = F.col("width_minutes")
+    """Longer bars of every width, with periods counted from midnight. Gaps are not filled.
+
+    No period crosses midnight, so one shuffle by symbol and day serves all widths.
+    """
+    minute, width = F.col("minute"), F.col("width_minutes")
+    period_start = (minute - minute % MINUTES_PER_DAY % width).alias("period_start")
     return (
-        bars.withColumn("width_minutes", F.explode(F.lit(list(widths))))
-        .groupBy("symbol", width, (F.col("minute") - F.col("minute") % width).alias("period_start"))
+        BARS.blocked(bars)
+        .repartition("symbol", "day")
+        .withColumn("width_minutes", F.explode(F.lit(list(widths))))
+        .groupBy("symbol", "day", width, period_start)
         .agg(
             *rolled_up_prices("minute"),
             *[F.sum(name).alias(name) for name in AMOUNTS],
@@ -49,6 +56,7 @@ def resample(bars: DataFrame, widths: Sequence[int] = WIDTHS_IN_MINUTES) -> Data
         )
         .withColumn("period_start", minute_time(F.col("period_start")))
         .withColumn("complete", F.col("bar_count") == width)
+        .drop("day")
     )
 
 
@@ -56,13 +64,14 @@ def fill_gaps(bars: DataFrame) -> DataFrame:
     """An unbroken series per symbol: missing minutes repeat the last close, with nothing traded."""
     minute, previous = F.col("minute"), F.col("previous_minute")
     # A gap can span years, so it is cut into days, which are spread over tasks before filling.
-    pieces = (
+    firsts = F.sequence(previous + 1, minute - 1, F.lit(MINUTES_PER_DAY))
+    gaps = (
         BARS.with_previous(bars.select("symbol", "minute", "close_price"), "minute", "close_price")
         .where(minute - previous > 1)
-        .withColumn("first", F.explode(F.sequence(previous + 1, minute - 1, F.lit(MINUTES_PER_DAY))))
+        .withColumn("first", F.explode(firsts))
         .withColumn("last", F.least(F.col("first") + MINUTES_PER_DAY, minute) - 1)
-        .repartition(bars.sparkSession.sparkContext.defaultParallelism, "symbol", "first")
     )
+    pieces = spread(gaps, "symbol", "first")
     filled = pieces.withColumn("minute", F.explode(F.sequence("first", "last"))).select(
         "symbol",
         start_time(),

@@ -28,7 +28,7 @@ _MARKET_MINUTES = Series(keys=(), position="minute", block_size=MINUTES_PER_DAY)
 
 
 def top_movers(bars: DataFrame, count: int = 10) -> DataFrame:
-    """Per hour, the symbols that gained and that lost most from its first open to its last close."""
+    """Per hour, the symbols that gained and lost most from its first open to its last close."""
     ratio = F.col("price_ratio")
     hours = (
         bars.groupBy("symbol", period_time(F.col("minute"), 60).alias("hour_start"))

@@ -42,21 +42,22 @@ def daily_leaders(bars: DataFrame, quote_asset: str = "USDT", count: int = 100)
 def turnover_totals(bars: DataFrame) -> DataFrame:
     """Turnover, trades and the takers' buying share by symbol and day, with all subtotals."""
     summed = ("number_of_trades", "quote_asset_volume", "taker_buy_quote_asset_volume")
+    trades, turnover, taker_turnover = summed
     sums = [F.sum(name).alias(name) for name in summed]
     # The cube makes four rows of each, so it gets days instead of minutes.
     return (
         bars.groupBy("symbol", trade_date())
         .agg(F.count("*").alias("bar_count"), *sums)
         .cube("symbol", "trade_date")
-        .agg(F.grouping_id().cast("int").alias("grain"), F.sum("bar_count").alias("bar_count"), *sums)
+        .agg(F.grouping_id().alias("grain"), F.sum("bar_count").alias("bar_count"), *sums)
         .select(
-            F.lit(_GRAINS)[F.col("grain")].alias("grain"),
+            F.lit(_GRAINS)[F.col("grain").cast("int")].alias("grain"),
             "symbol",
             "trade_date",
             "bar_count",
             *summed,
-            F.try_divide("taker_buy_quote_asset_volume", "quote_asset_volume").alias("taker_buy_share"),
-            F.try_divide("quote_asset_volume", "number_of_trades").alias("mean_trade_value"),
+            F.try_divide(taker_turnover, turnover).alias("taker_buy_share"),
+            F.try_divide(turnover, trades).alias("mean_trade_value"),
         )
     )
 

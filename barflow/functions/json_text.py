@@ -51,7 +51,8 @@ def is_object(text: Column) -> Column:
 
     enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
     schema = f"items array<struct<{_END_MARK}: string>>, {PARSE_ERROR} string"
-    return holds(F.is_valid_utf8(text) & _bind(F.from_json(enclosed, schema, _STRICT), ends_at_mark))
+    is_one_object = _bind(F.from_json(enclosed, schema, _STRICT), ends_at_mark)
+    return holds(F.is_valid_utf8(text) & is_one_object)
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -70,7 +71,8 @@ def parse_object(text: Column, schema: StructType) -> Column:
         read_to_end = text.endswith("}") & (closing_braces == objects_read)
         return F.when((fields[PARSE_ERROR].isNull() & read_to_end) | is_object(text), fields)
 
-    parsed = F.from_json(text, StructType([*schema, StructField(PARSE_ERROR, StringType())]), _STRICT)
+    with_error = StructType([*schema, StructField(PARSE_ERROR, StringType())])
+    parsed = F.from_json(text, with_error, _STRICT)
     return F.when(F.is_valid_utf8(text), _bind(parsed, if_well_formed))
 
 

@@ -1,9 +1,7 @@
 """How unusual a bar is for its symbol: the Mahalanobis distance from the symbol's normal bars."""
 
-from itertools import product
+from itertools import combinations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ UNUSUAL_SCORE = 18.467**0.5
 # Keep the model solvable when a feature is constant or follows from the others.
 _MIN_DEVIATION = 1e-6
 _RIDGE = 1e-3
+_AXES = range(len(FEATURES))
 
 
 def score_bars(bars: DataFrame, path: str) -> DataFrame:
@@ -38,10 +37,13 @@ def score_bars(bars: DataFrame, path: str) -> DataFrame:
             taker_share().alias("taker_share"),
         )
     )
-    first_fit = checkpointed(_fit(points).where(F.col("bars") >= MIN_BARS))
-    normal = _scored(points, first_fit).where(F.col("anomaly_score") <= UNUSUAL_SCORE)
-    strays = [F.struct(F.abs(f"z_{name}").alias("by"), F.lit(name).alias("name")) for name in FEATURES]
     score = F.col("anomaly_score")
+    first_fit = checkpointed(_fit(points).where(F.col("bars") >= MIN_BARS))
+    normal = _scored(points, first_fit).where(score <= UNUSUAL_SCORE)
+    strays = [
+        F.struct(F.abs(f"z_{axis}").alias("by"), F.lit(name).alias("name"))
+        for axis, name in enumerate(FEATURES)
+    ]
     return _scored(points, saved(_fit(normal), f"{path}/normal_bars")).select(
         "symbol",
         start_time(),
@@ -57,43 +59,44 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(points: DataFrame) -> DataFrame:
-    """Per symbol, the features' means and deviations and the inverse of their correlations."""
-    size = len(FEATURES)
+    """Per symbol, the features' means and deviations and the Cholesky factor of their correlations.
 
-    @F.pandas_udf("array<double>")
-    def inverted(correlations: pd.Series) -> pd.Series:
-        matrices = np.stack(correlations).reshape(-1, size, size)
-        matrices[:, range(size), range(size)] = 1 + _RIDGE
-        return pd.Series(list(np.linalg.inv(matrices).reshape(-1, size * size)))
-
-    deviation = {name: F.greatest(F.stddev_pop(name), F.lit(_MIN_DEVIATION)) for name in FEATURES}
-    correlations = [
-        F.covar_pop(*sorted([one, other])) / (deviation[one] * deviation[other])
-        for one, other in product(FEATURES, repeat=2)
-    ]
-    return (
-        points.groupBy("symbol")
-        .agg(
-            F.count("*").alias("bars"),
-            F.array(*map(F.avg, FEATURES)).alias("means"),
-            F.array(*deviation.values()).alias("deviations"),
-            F.array(*correlations).alias("weights"),
-        )
-        .withColumn("weights", inverted("weights"))
+    The factor's entries are the columns ``factor_<row>_<column>``.
+    """
+    deviations = [F.greatest(F.stddev_pop(name), F.lit(_MIN_DEVIATION)) for name in FEATURES]
+    models = points.groupBy("symbol").agg(
+        F.count("*").alias("bars"),
+        F.array(*map(F.avg, FEATURES)).alias("means"),
+        F.array(*deviations).alias("deviations"),
+        *[
+            (F.covar_pop(FEATURES[a], FEATURES[b]) / deviations[a] / deviations[b]).alias(
+                f"correlation_{b}_{a}"
+            )
+            for a, b in combinations(_AXES, 2)
+        ],
     )
+    for row in _AXES:
+        for column in range(row + 1):
+            explained = sum(
+                F.col(f"factor_{row}_{axis}") * F.col(f"factor_{column}_{axis}")
+                for axis in range(column)
+            )
+            if column == row:
+                entry = F.sqrt(F.lit(1 + _RIDGE) - explained)
+            else:
+                rest = F.col(f"correlation_{row}_{column}") - explained
+                entry = rest / F.col(f"factor_{column}_{column}")
+            models = models.withColumn(f"factor_{row}_{column}", entry)
+    return models
 
 
 def _scored(points: DataFrame, models: DataFrame) -> DataFrame:
-    standardised = {
-        f"z_{name}": (F.col(name) - F.col("means")[index]) / F.col("deviations")[index]
-        for index, name in enumerate(FEATURES)
-    }
-    squared = sum(
-        F.col(one) * F.col(other) * F.col("weights")[index]
-        for index, (one, other) in enumerate(product(standardised, repeat=2))
-    )
-    return (
-        join_per_symbol(points, models, "minute", "left")
-        .withColumns(standardised)
-        .withColumn("anomaly_score", F.sqrt(squared))
-    )
+    """Add ``anomaly_score``, from the part of each feature that the earlier ones do not explain."""
+    rows = join_per_symbol(points, models, "minute", "left")
+    for axis, name in enumerate(FEATURES):
+        z = (F.col(name) - F.col("means")[axis]) / F.col("deviations")[axis]
+        explained = sum(F.col(f"factor_{axis}_{by}") * F.col(f"own_{by}") for by in range(axis))
+        own = (z - explained) / F.col(f"factor_{axis}_{axis}")
+        rows = rows.withColumns({f"z_{axis}": z, f"own_{axis}": own})
+    squared = sum(F.col(f"own_{axis}") ** 2 for axis in _AXES)
+    return rows.withColumn("anomaly_score", F.sqrt(squared))

@@ -31,14 +31,16 @@ def train_and_classify(bars: DataFrame, path: str) -> DataFrame:
 
     scored = checkpointed(scored.select("symbol", "minute", "label", "up_probability"))
     area = BinaryClassificationEvaluator(rawPredictionCol="up_probability").evaluate(scored)
-    report_scores(scored.agg(F.count("*").alias("test_examples"), F.lit(area).alias("roc_area")), path)
+    scores = scored.agg(F.count("*").alias("test_examples"), F.lit(area).alias("roc_area"))
+    report_scores(scores, path)
     went_up = (F.col("label") == 1).alias("went_up")
     return scored.select("symbol", start_time(), went_up, "up_probability")
 
 
 def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on 80 percent of the time range, and give the chance of a rise for the rest."""
-    return train_and_classify(read_bars_with_amounts(spark, data_dir), new_folder(spark, "direction"))
+    bars = read_bars_with_amounts(spark, data_dir)
+    return train_and_classify(bars, new_folder(spark, "direction"))
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def train_and_forecast(bars: DataFrame, path: str) -> DataFrame:
     The test error is reported beside that of predicting no change.
     """
     train, test = split_in_time(bars)
-    forecasts = checkpointed(SlopeModels.fit(train, path).forecast(test, "minute").where("own_model"))
+    models = SlopeModels.fit(train, path)
+    forecasts = checkpointed(models.forecast(test, "minute").where("own_model"))
     error = F.log(F.col("predicted_close") / F.col("next_close"))
     scores = forecasts.agg(
         F.count("*").alias("test_pairs"),

@@ -4,7 +4,7 @@ With z a squared return over the symbol's mean square, the model's variance in t
 ``1 + alpha * memory``, where ``memory = beta * previous memory + (previous z - 1)``. The memory
 is a decayed sum, so its value at the start of each day can be worked out for every beta of a
 fixed lattice. After that, days contribute to the loss independently. The loss is totalled first
-on a coarse part of the lattice, then on all of it around the best coarse points.
+on a coarse part of the lattice, then on ever finer parts around the best points so far.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from barflow.operators.bars import BARS, minute_returns, read_bars
 from barflow.operators.lookups import join_per_symbol
 from barflow.operators.pair_sums import packed_days
 from barflow.operators.ranking import top_per_group
+from barflow.operators.spreading import spread
 from barflow.sources.scratch import checkpointed
 
 MIN_RETURNS = 50
@@ -26,28 +27,36 @@ MAX_PERSISTENCE = 0.999 - 1e-12
 
 # Shares from 0 to 1, dense at both ends, where the loss is steep. A lattice point is a pair of
 # them: beta's share of the limit, and alpha's share of what beta leaves.
-_SHARES = np.r_[0.0, 1 / (1 + np.exp(-np.linspace(-9, 9, 191))), 1.0]
+_SHARES = np.r_[0.0, 1 / (1 + np.exp(-np.linspace(-9, 9, 383))), 1.0]
 _SIDE = len(_SHARES)
 _BETAS = MAX_PERSISTENCE * _SHARES
-_COARSE_STEP = 6
-_REFINED_POINTS = 4
+# Each pass tries every so-manyth point within reach of the best points of the pass before.
+_PASSES = ({"stride": 16, "reach": _SIDE}, {"stride": 4, "reach": 16}, {"stride": 1, "reach": 4})
+_POINTS_KEPT = 6
+
+_CONSTANTS = ["symbol", "return_count", "mean_square"]
+_PER_POINT = ["point", "alpha", "beta", "loss", "variance"]
+_LOSSES_DDL = (
+    "symbol string, return_count bigint, mean_square double, day bigint, point array<bigint>, "
+    "alpha array<double>, beta array<double>, loss array<double>, variance array<double>"
+)
 
 
 def fit_garch(bars: DataFrame) -> DataFrame:
     """Each symbol's ``alpha`` and ``beta``, their loss, and the next minute's volatility."""
     days = _prepared_days(bars)
-    coarse = _total_losses(days.withColumn("around", F.lit(None).cast("array<int>")))
-    promising = checkpointed(
-        top_per_group(coarse, ["symbol"], ["loss", "point"], _REFINED_POINTS)
-        .groupBy("symbol")
-        .agg(F.collect_list("point").alias("around"))
-    )
-    fine = _total_losses(join_per_symbol(days, promising, spread_by="day"))
+    first_pass, *later_passes = _PASSES
+    losses = _total_losses(days.withColumn("around", F.lit([0])), **first_pass)
+    for later_pass in later_passes:
+        promising = checkpointed(
+            top_per_group(losses, ["symbol"], ["loss", "point"], _POINTS_KEPT)
+            .groupBy("symbol")
+            .agg(F.collect_list("point").alias("around"))
+        )
+        losses = _total_losses(join_per_symbol(days, promising, spread_by="day"), **later_pass)
     mean_square = F.col("mean_square")
-    return top_per_group(fine, ["symbol"], ["loss", "point"], 1).select(
-        "symbol",
-        "return_count",
-        mean_square,
+    return top_per_group(losses, ["symbol"], ["loss", "point"], 1).select(
+        *_CONSTANTS,
         "alpha",
         "beta",
         (F.col("loss") / F.col("return_count") + F.log(mean_square)).alias("fit_loss"),
@@ -62,76 +71,75 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prepared_days(bars: DataFrame) -> DataFrame:
     """Per symbol and day, its ``z`` and, for each beta, the memory ``carried`` into it."""
+    key = ["symbol", "day"]
     days = packed_days(minute_returns(bars))
     squares = F.aggregate("returns", F.lit(0.0), lambda total, value: total + value * value)
     all_days = Window.partitionBy("symbol")
     sizes = (
-        days.select("symbol", "day", F.size("returns").alias("steps"), squares.alias("squares"))
+        days.select(*key, F.size("returns").alias("steps"), squares.alias("squares"))
         .withColumn("return_count", F.sum("steps").over(all_days))
         .withColumn("mean_square", F.sum("squares").over(all_days) / F.col("return_count"))
         .where((F.col("return_count") >= MIN_RETURNS) & (F.col("mean_square") > 0))
     )
     z = F.transform("returns", lambda value: value * value / F.col("mean_square"))
-    scaled = (
-        days.join(sizes, ["symbol", "day"])
-        .select("symbol", "day", "steps", "return_count", "mean_square", z.alias("z"))
-    )
-    ends = scaled.select("symbol", "day", "steps", _memory_added(F.col("z")).alias("added"))
+    scaled = spread(days.join(sizes, key), *key).select(*_CONSTANTS, "day", "steps", z.alias("z"))
+    ends = scaled.select(*key, "steps", _memory_added(F.col("z")).alias("added"))
     carried = BARS.carry_decayed_sums(ends, _BETAS.tolist())
-    return checkpointed(scaled.join(carried, ["symbol", "day"]))
+    return checkpointed(scaled.join(carried, key))
 
 
 def _memory_added(z: Column) -> Column:
+    """For each beta, the memory that a day's returns leave behind on their own."""
+
     @F.pandas_udf("array<double>")
     def added(days: pd.Series) -> pd.Series:
-        return days.map(lambda day: _memory(day, _BETAS, np.zeros(_SIDE))[:, -1])
+        fading = np.vander(_BETAS, days.map(len).max())
+        return days.map(lambda day: fading[:, -len(day) :] @ (day - 1))
 
     return added(z)
 
 
-def _total_losses(days: DataFrame) -> DataFrame:
+def _total_losses(days: DataFrame, stride: int, reach: int) -> DataFrame:
     """Per symbol and lattice point, the loss over all days and the variance after the last."""
-    constants = ["symbol", "return_count", "mean_square"]
-    schema = (
-        "symbol string, return_count bigint, mean_square double, day bigint, point array<int>, "
-        "alpha array<double>, beta array<double>, loss array<double>, variance array<double>"
-    )
+
+    def day_losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            results = [
+                _losses(day.z, day.carried, _points_near(day.around, stride, reach))
+                for day in batch.itertuples()
+            ]
+            yield batch[[*_CONSTANTS, "day"]].join(pd.DataFrame(results, columns=_PER_POINT))
+
     return (
-        days.mapInPandas(_day_losses, schema)
-        .select(*constants, "day", F.inline(F.arrays_zip("point", "alpha", "beta", "loss", "variance")))
-        .groupBy(*constants, "point", "alpha", "beta")
+        days.mapInPandas(day_losses, _LOSSES_DDL)
+        .select(*_CONSTANTS, "day", F.inline(F.arrays_zip(*_PER_POINT)))
+        .groupBy(*_CONSTANTS, "point", "alpha", "beta")
         .agg(F.sum("loss").alias("loss"), F.max_by("variance", "day").alias("next_variance"))
     )
 
 
-def _day_losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for day in batch.itertuples():
-            points = _lattice_points(day.around)
-            beta_at, share_at = np.divmod(points, _SIDE)
-            beta = _BETAS[beta_at]
-            alpha = (MAX_PERSISTENCE - beta) * _SHARES[share_at]
-            used, slot = np.unique(beta_at, return_inverse=True)
-            variance = 1 + alpha[:, None] * _memory(day.z, _BETAS[used], day.carried[used])[slot]
-            loss = (np.log(variance[:, :-1]) + day.z / variance[:, :-1]).sum(axis=1)
-            key = (day.symbol, day.return_count, day.mean_square, day.day)
-            yield pd.DataFrame([(*key, points, alpha, beta, loss, variance[:, -1])])
-
-
-def _lattice_points(around: np.ndarray | None) -> np.ndarray:
-    """The coarse points, or all points within one coarse step of those in ``around``."""
+def _points_near(around: np.ndarray, stride: int, reach: int) -> np.ndarray:
     chosen = np.zeros((_SIDE, _SIDE), dtype=bool)
-    if around is None:
-        # Without alpha, beta has no effect, so one such point stands for all.
-        chosen[::_COARSE_STEP, _COARSE_STEP::_COARSE_STEP] = chosen[0, 0] = True
-    else:
-        for row, column in zip(*np.divmod(around, _SIDE)):
-            chosen[_within_a_step(row), _within_a_step(column)] = True
-    return np.flatnonzero(chosen).astype(np.int32)
-
-
-def _within_a_step(index: int) -> slice:
-    return slice(max(0, index - _COARSE_STEP), index + _COARSE_STEP + 1)
+    for centre in zip(*np.divmod(around, _SIDE)):
+        chosen[tuple(slice(max(0, at - reach), at + reach + 1, stride) for at in centre)] = True
+    # Without alpha, beta has no effect, so one such point stands for all.
+    chosen[1:, 0] = False
+    return np.flatnonzero(chosen)
+
+
+def _losses(z: np.ndarray, carried: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One day's values of ``_PER_POINT``, worked out one beta at a time to stay in the cache."""
+    beta_at, share_at = np.divmod(points, _SIDE)
+    beta = _BETAS[beta_at]
+    alpha = (MAX_PERSISTENCE - beta) * _SHARES[share_at]
+    loss, last_variance = np.empty((2, len(points)))
+    used = np.unique(beta_at)
+    for at, memory in zip(used, _memory(z, _BETAS[used], carried[used])):
+        same_beta = beta_at == at
+        variance = 1 + np.outer(alpha[same_beta], memory[:-1])
+        loss[same_beta] = np.log(variance).sum(axis=1) + (1 / variance) @ z
+        last_variance[same_beta] = 1 + alpha[same_beta] * memory[-1]
+    return points, alpha, beta, loss, last_variance
 
 
 def _memory(z: np.ndarray, betas: np.ndarray, carried: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ The choice is an aggregate, so each task reduces its own copies before the shuff
 any number of copies costs one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +43,9 @@ def newest_first() -> Column:
 
 def closed_wins(
     messages: DataFrame,
+    extra_columns: Iterable[str] = (),
     arrival: Sequence[str] = ARRIVAL_ORDER,
     keys: Sequence[str] = UPDATE_KEY,
-    extra_columns: Sequence[str] = (),
     **totals: Column,
 ) -> DataFrame:
     """One silver row per symbol and second: closed before open, then newest, then first to arrive.

@@ -1,6 +1,7 @@
 """Feed messages to typed columns and back. Everything here works on batches and streams."""
 
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,13 @@ from barflow.schemas import BAR_FIELDS, BAR_KEY, ENVELOPE_FIELDS, Kind, MessageF
 
 # Top-level JSON keys beyond the fixed format, each with the text column that it fills.
 ExtraFields = Mapping[str, str]
+NO_EXTRA_FIELDS: ExtraFields = MappingProxyType({})
 
 
 def decode(
     records: DataFrame,
     bar_fields: Sequence[MessageField] = BAR_FIELDS,
-    extra_fields: ExtraFields | None = None,
+    extra_fields: ExtraFields = NO_EXTRA_FIELDS,
 ) -> DataFrame:
     """Add ``sent``: the payload's fields under their column names, with no defaults filled in.
 
@@ -41,7 +43,6 @@ def decode(
         texts = dict.fromkeys(text_fields, StringType())
         return struct_of(**types(ENVELOPE_FIELDS), **nested, **texts)
 
-    extra_fields = extra_fields or {}
     by_key = layout("key", BAR_KEY, list(extra_fields))
     by_column = layout("column", "bar", [*extra_fields.values(), PARSE_ERROR])
     # The cast renames by position, so keys like t and T need no case-sensitive session.
@@ -58,7 +59,7 @@ def typed_records(
     records: DataFrame,
     zone: str = MARKET_ZONE,
     keep_milliseconds: bool = False,
-    extra_fields: ExtraFields | None = None,
+    extra_fields: ExtraFields = NO_EXTRA_FIELDS,
 ) -> DataFrame:
     """Add silver's columns to every record; an unreadable one gets all the defaults."""
     decoded = decode(records, extra_fields=extra_fields)
@@ -67,7 +68,7 @@ def typed_records(
 
 
 def valid_messages(
-    records: DataFrame, zone: str = MARKET_ZONE, extra_fields: ExtraFields | None = None
+    records: DataFrame, zone: str = MARKET_ZONE, extra_fields: ExtraFields = NO_EXTRA_FIELDS
 ) -> DataFrame:
     """The records with an integer time, a string symbol and a bar object.
 
@@ -79,7 +80,8 @@ def valid_messages(
 
 def messages_with(records: DataFrame, *bar_columns: str) -> DataFrame:
     """Like ``valid_messages``, but of the bar it reads only the columns named."""
-    return _messages(records, [field for field in BAR_FIELDS if field.column in bar_columns])
+    bar_fields = [field for field in BAR_FIELDS if field.column in bar_columns]
+    return _messages(records, bar_fields, NO_EXTRA_FIELDS)
 
 
 def non_messages(records: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def _payload_text() -> Column:
 
 
 def _messages(
-    records: DataFrame, bar_fields: Sequence[MessageField], extra_fields: ExtraFields | None = None
+    records: DataFrame, bar_fields: Sequence[MessageField], extra_fields: ExtraFields
 ) -> DataFrame:
     decoded = decode(records, bar_fields, extra_fields).where(envelope_defect().isNull())
     timed = decoded.withColumn("event_ms", F.col("sent.event_time"))
@@ -130,7 +132,7 @@ def _messages(
 def _flattened(
     decoded: DataFrame,
     bar_fields: Sequence[MessageField],
-    extra_fields: ExtraFields | None,
+    extra_fields: ExtraFields,
     keep_milliseconds: bool = False,
 ) -> DataFrame:
     columns = {
@@ -138,7 +140,7 @@ def _flattened(
         for parent, fields in (("sent", ENVELOPE_FIELDS), ("sent.bar", bar_fields))
         for field in fields
     }
-    for key, column in (extra_fields or {}).items():
+    for key, column in extra_fields.items():
         columns[column] = only_if_string(F.col(f"sent.{column}"), _payload_text(), key)
     return decoded.withColumns(columns).drop("sent")
 

@@ -1,20 +1,22 @@
 """Sums over the shared minutes of every two symbols, as tiled matrix products.
 
 Joining returns on the minute would make one row per pair and minute. Instead, symbols are hashed
-into tiles, and one task multiplies the matrices of two tiles for one day. The days' results are
+into tiles, and one task multiplies the matrices of two tiles for one week. The weeks' results are
 added up as one array per symbol and partner tile, so a pair becomes a row of its own only if the
-caller keeps it. No task holds more than two tiles of one day, or one symbol's daily sums.
+caller keeps it. No task holds more than two tiles of one week.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions.numbers import floor_div
 from barflow.functions.times import MINUTES_PER_DAY
+from barflow.operators.spreading import spread
 from barflow.sources.scratch import checkpointed
 
 TILE_SYMBOLS = 256
@@ -25,6 +27,8 @@ Measure = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
 # From a symbol, its partners and the totals, one array per sum, to result rows.
 Finish = Callable[[str, np.ndarray, np.ndarray], pd.DataFrame]
 
+_WEEK_DDL = "symbol string, tile int, partners array<string>, sums array<double>"
+
 
 def packed_days(returns: DataFrame) -> DataFrame:
     """One checkpointed row per symbol and day: its ``returns`` in order, and their ``minutes``."""
@@ -51,42 +55,46 @@ def pair_sums(
 ) -> DataFrame:
     """Total ``measure`` over ``packed_days`` and pass the totals to ``finish``.
 
-    Every unordered pair that shares a day is met once, and so is each symbol with itself.
+    Every unordered pair that shares a week is met once, and so is each symbol with itself.
     """
     tiles = max(1, math.ceil(symbol_count / tile_symbols))
 
     def multiply(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         low, high, _ = key
-        rows = rows.sort_values("symbol")
-        left, right = rows[rows.tile == low], rows[rows.tile == high]
-        sums = np.stack(measure(_as_matrix(left), _as_matrix(right)), axis=-1)
-        partners = right.symbol.to_numpy()
-        starts = range(len(left)) if low == high else [0] * len(left)
+        symbols, partners = (np.unique(rows.symbol[rows.tile == tile]) for tile in (low, high))
+        sums = sum(
+            np.stack(measure(_as_matrix(day, symbols), _as_matrix(day, partners)), axis=-1)
+            for _, day in rows.groupby("day")
+        )
+        starts = range(len(symbols)) if low == high else [0] * len(symbols)
         return pd.DataFrame(
             (symbol, high, partners[start:], row[start:].ravel())
-            for symbol, row, start in zip(left.symbol, sums, starts)
+            for symbol, row, start in zip(symbols, sums, starts)
             if start < len(partners)
         )
 
-    def add_days(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        partners = np.concatenate(rows.partners.to_numpy())
-        sums = np.concatenate(rows.sums.to_numpy()).reshape(len(partners), -1)
-        slots, names = pd.factorize(partners)
-        return finish(key[0], names, np.array([np.bincount(slots, column) for column in sums.T]))
+    def add_weeks(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = None
+        for weeks in batches:
+            partners = np.concatenate(weeks.partners.to_numpy())
+            sums = np.concatenate(weeks.sums.to_numpy()).reshape(len(partners), -1)
+            totals = pd.concat([totals, pd.DataFrame(sums, partners)]).groupby(level=0).sum()
+        yield finish(key[0], totals.index.to_numpy(), totals.to_numpy().T)
 
-    return (
+    meetings = (
         days.withColumn("tile", F.pmod(F.hash("symbol"), F.lit(tiles)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .groupBy("low", "high", "day")
-        .applyInPandas(multiply, "symbol string, tile int, partners array<string>, sums array<double>")
-        .groupBy("symbol", "tile")
-        .applyInPandas(add_days, schema)
+        .withColumn("week", floor_div(F.col("day"), 7))
     )
+    meeting = ("low", "high", "week")
+    weekly = spread(meetings, *meeting).groupBy(*meeting).applyInPandas(multiply, _WEEK_DDL)
+    return weekly.groupBy("symbol", "tile").applyInPandas(add_weeks, schema)
 
 
-def _as_matrix(rows: pd.DataFrame) -> np.ndarray:
-    matrix = np.full((len(rows), MINUTES_PER_DAY), np.nan)
-    for target, minutes, returns in zip(matrix, rows.minutes, rows.returns):
-        target[minutes] = returns
+def _as_matrix(day: pd.DataFrame, symbols: np.ndarray) -> np.ndarray:
+    matrix = np.full((len(symbols), MINUTES_PER_DAY), np.nan)
+    for row, series in zip(pd.Index(symbols).get_indexer(day.symbol), day.itertuples()):
+        if row >= 0:
+            matrix[row, series.minutes] = series.returns
     return matrix

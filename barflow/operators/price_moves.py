@@ -32,7 +32,9 @@ _CHAINED_DDL = (
     "last_us bigint, last_id bigint, entry_anchor double, alerts_before bigint, "
     "anchor_price double, alert_count bigint"
 )
-ANCHORS_DDL = "symbol string, last_us bigint, last_id bigint, anchor_price double, alert_count bigint"
+ANCHORS_DDL = (
+    "symbol string, last_us bigint, last_id bigint, anchor_price double, alert_count bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -82,6 +84,7 @@ def find_alerts(trades: DataFrame, anchors: DataFrame, band: Band) -> tuple[Data
     latest = F.max(F.struct(*anchors.drop("symbol").columns)).alias("latest")
     new_anchors = states.groupBy("symbol").agg(latest).select("symbol", "latest.*")
 
+    direction = F.when(F.col("price") > F.col("anchor_price"), "up").otherwise("down")
     alerting = chained.where(F.col("alert_count") > F.col("alerts_before"))
     alerts = (
         stretches.join(alerting, _STRETCH)
@@ -97,7 +100,7 @@ def find_alerts(trades: DataFrame, anchors: DataFrame, band: Band) -> tuple[Data
             F.timestamp_micros("traded_us").alias("traded_at"),
             "price",
             "anchor_price",
-            F.when(F.col("price") > F.col("anchor_price"), "up").otherwise("down").alias("direction"),
+            direction.alias("direction"),
             "alert_number",
         )
     )

@@ -115,12 +115,9 @@ class Series:
             raise ValueError(f"Blocks of {self.block_size} rows are too long for {dict(decays)}")
         so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
         faded = {name: F.pow(F.lit(decay), "step") for name, decay in decays.items()}
-        local = (
-            self.blocked(rows)
-            .withColumn("step", F.row_number().over(self.window))
-            .withColumns(
-                {name: F.sum(F.col(name) / fade).over(so_far) * fade for name, fade in faded.items()}
-            )
+        numbered = self.blocked(rows).withColumn("step", F.row_number().over(self.window))
+        local = numbered.withColumns(
+            {name: F.sum(F.col(name) / fade).over(so_far) * fade for name, fade in faded.items()}
         )
         ends = local.groupBy(*self.keys, self.block).agg(
             F.count("*").alias("steps"),
@@ -131,7 +128,9 @@ class Series:
             name: F.col(name) + F.col("carried")[index] * fade
             for index, (name, fade) in enumerate(faded.items())
         }
-        return local.join(carried, [*self.keys, self.block]).withColumns(totals).drop("step", "carried")
+        # An inner join would add a filter to one side, and then the two could share no shuffle.
+        joined = local.join(carried, [*self.keys, self.block], "left")
+        return joined.withColumns(totals).drop("step", "carried")
 
     def carry_decayed_sums(self, ends: DataFrame, decays: list[float]) -> DataFrame:
         """Per block, ``carried``: the decayed sums as they stand just before its first row.

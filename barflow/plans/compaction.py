@@ -1,6 +1,6 @@
 """Compacting the small files that frequent appends leave in a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.schemas import HOUR_PARTITION, UPDATE_KEY
@@ -21,7 +21,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         _with_file(table.read())
         .groupBy(*HOUR_PARTITION)
         .agg(
-            F.countDistinct("file").alias("files_before"),
+            _file_count().alias("files_before"),
             F.ceil(F.count("*") / rows_per_file).alias("files_needed"),
         )
     )
@@ -51,12 +51,16 @@ def compaction_report(table: Table, before: DataFrame) -> DataFrame:
             F.countDistinct("symbol").alias("symbol_count"),
             F.min("event_time").alias("first_event_time"),
             F.max("event_time").alias("last_event_time"),
-            F.countDistinct("file").alias("files_after"),
+            _file_count().alias("files_after"),
         )
     )
     contents = after.drop("files_after").columns
     return after.join(before, list(HOUR_PARTITION)).select(*contents, "files_before", "files_after")
 
 
+def _file_count() -> Column:
+    return F.size(F.collect_set("file")).cast("long")
+
+
 def _with_file(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file", F.input_file_name())

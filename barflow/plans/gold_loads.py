@@ -4,10 +4,10 @@ A load replaces the hours it addresses, so retries and manual reruns never store
 """
 
 import logging
-import time
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from time import sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +99,7 @@ def with_one_retry(
         return load()
     except Exception as error:
         log.warning("The load failed and is retried in %s s: %s", delay_seconds, error)
-    time.sleep(delay_seconds)
+    sleep(delay_seconds)
     return load()
 
 

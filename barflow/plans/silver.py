@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.times import MARKET_ZONE
 from barflow.operators.dedup import closed_wins
-from barflow.operators.messages import ExtraFields, non_messages, valid_messages
+from barflow.operators.messages import NO_EXTRA_FIELDS, ExtraFields, non_messages, valid_messages
 from barflow.plans.upserts import KEPT, UNCHANGED, Outcomes, insert_missing, upsert
 from barflow.schemas import UPDATE_KEY
 from barflow.sources.datasets import read_for_parsing, read_table
@@ -17,20 +17,33 @@ CONTRACT_TYPE = {"ct": "contract_type"}
 
 
 def rebuild(
-    records: DataFrame, table: Table, quarantine: Endpoint, zone: str = MARKET_ZONE
+    records: DataFrame,
+    table: Table,
+    quarantine: Endpoint,
+    zone: str = MARKET_ZONE,
+    extra_fields: ExtraFields = NO_EXTRA_FIELDS,
 ) -> None:
-    """Replace silver by the winners among all topic records, with their ``message_count``."""
+    """Replace silver by the winners among all topic records, with their ``message_count``.
+
+    The quarantine takes a pass of its own, which reads only each record's envelope and so costs
+    about as much as holding all parsed records on the executors would.
+    """
     quarantine.append(non_messages(records))
-    table.overwrite(closed_wins(valid_messages(records, zone), message_count=F.count("*")))
+    table.overwrite(_winners(records, zone, extra_fields, message_count=F.count("*")))
 
 
-def merge_replay(records: DataFrame, table: Table, zone: str = MARKET_ZONE) -> Outcomes:
+def merge_replay(
+    records: DataFrame,
+    table: Table,
+    zone: str = MARKET_ZONE,
+    extra_fields: ExtraFields = NO_EXTRA_FIELDS,
+) -> Outcomes:
     """Add the updates that silver lacks, and restore closed bars that open updates displaced."""
 
     def closes_open_row(stored: Column) -> Column:
         return F.col("is_kline_closed") & ~stored["is_kline_closed"]
 
-    winners = checkpointed(closed_wins(valid_messages(records, zone)))
+    winners = checkpointed(_winners(records, zone, extra_fields))
     return upsert(table, winners, UPDATE_KEY, partitions_of(winners), closes_open_row)
 
 
@@ -38,8 +51,7 @@ def append_wider(
     records: DataFrame, table: Table, extra_fields: ExtraFields, zone: str = MARKET_ZONE
 ) -> None:
     """Append the updates that silver lacks, with further columns. No stored file is rewritten."""
-    messages = valid_messages(records, zone, extra_fields)
-    winners = checkpointed(closed_wins(messages, extra_columns=list(extra_fields.values())))
+    winners = checkpointed(_winners(records, zone, extra_fields))
     insert_missing(table, winners, UPDATE_KEY, partitions_of(winners))
 
 
@@ -47,7 +59,8 @@ def silver_closed_wins_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver afresh from the whole topic, never losing a closed bar; return the table."""
     folder = new_folder(spark, "rebuild")
     table = silver_table(spark, f"{folder}/silver")
-    rebuild(read_for_parsing(spark, data_dir, "kline_topic"), table, Endpoint(f"{folder}/quarantine"))
+    records = read_for_parsing(spark, data_dir, "kline_topic")
+    rebuild(records, table, Endpoint(f"{folder}/quarantine"))
     return table.widened("message_count bigint").read()
 
 
@@ -65,6 +78,12 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.widened("contract_type string").read()
 
 
+def _winners(
+    records: DataFrame, zone: str, extra_fields: ExtraFields, **totals: Column
+) -> DataFrame:
+    return closed_wins(valid_messages(records, zone, extra_fields), extra_fields.values(), **totals)
+
+
 def _working_copy(spark: SparkSession, data_dir: str) -> Table:
     table = silver_table(spark, new_folder(spark, "silver"))
     table.append(read_table(spark, data_dir, "silver_klines"))

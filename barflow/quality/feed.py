@@ -43,8 +43,9 @@ def field_inventory(frames: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_seen"),
         )
     )
-    bar = F.col("top")[BAR_KEY]
-    scopes = F.create_map(F.lit("top"), "top", F.lit(BAR_KEY), F.from_json(bar, "map<string,string>"))
+    bar = F.from_json(F.col("top")[BAR_KEY], "map<string,string>")
+    scopes = F.create_map(F.lit("top"), "top", F.lit(BAR_KEY), bar)
+    expected = F.concat_ws(" ", "scope", "json_type", "field_name").isin(_EXPECTED)
     return (
         shapes.select("*", computed_once(fields).alias("top"))
         .where(F.map_contains_key("top", BAR_KEY))
@@ -56,7 +57,7 @@ def field_inventory(frames: DataFrame) -> DataFrame:
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
-        .withColumn("expected", F.concat_ws(" ", "scope", "json_type", "field_name").isin(_EXPECTED))
+        .withColumn("expected", expected)
     )
 
 

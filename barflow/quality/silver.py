@@ -74,11 +74,12 @@ def rule_violations(silver: DataFrame) -> DataFrame:
 
 def id_breaks(silver: DataFrame) -> DataFrame:
     """The closed bars whose trade ids do not continue from the symbol's bar before."""
+    ids = ("first_trade_id", "last_trade_id")
     bars = (
         _minute_updates(silver)
         .where(F.col("is_kline_closed") & _has_trades())
         .groupBy("symbol", F.unix_micros("kline_start_time").alias("start_us"))
-        .agg(*[F.max_by(name, "event_time").alias(name) for name in ("first_trade_id", "last_trade_id")])
+        .agg(*[F.max_by(name, "event_time").alias(name) for name in ids])
     )
     difference = F.col("first_trade_id") - F.col("previous_last_trade_id") - 1
     return (

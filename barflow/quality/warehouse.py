@@ -1,6 +1,6 @@
 """Checks of the keys that the warehouse declares but does not enforce, and of what it missed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.times import (
@@ -14,6 +14,8 @@ from barflow.operators.star import RowsOf, gold_rows, stack_tables
 from barflow.schemas import (
     DATA_TRACKS,
     GOLD_TABLES,
+    MAX_SYMBOL_LENGTH,
+    REQUIRED_COLUMNS,
     STATE_TRACKS,
     TRADE_TRACKS,
     UPDATE_KEY,
@@ -65,32 +67,75 @@ def reconcile(silver: DataFrame, rows_of: RowsOf, zone: str = MARKET_ZONE) -> Da
     """Per table and silver hour, the keys that are missing, extra, different or stored twice."""
     silver = silver.where(is_real_instant("event_time"))
     hour_start = period_time(minute_number("event_time"), 60).alias("hour_start")
-    local_times = silver.select(wall_clock("event_time", zone).alias("event_time"))
-    hours = local_times.select(hour_start).distinct()
 
     def compare(table: GoldTable) -> DataFrame:
         values = F.struct(*table.compared_columns)
         expected = gold_rows(silver, table, zone).select(*UPDATE_KEY, values.alias("expected"))
-        stored = (
-            rows_of(table)
-            .groupBy(*UPDATE_KEY)
-            .agg(F.count("*").alias("copies"), *[F.first(name).alias(name) for name in table.compared_columns])
-            .select(*UPDATE_KEY, "copies", values.alias("stored"))
+        any_copy = [F.first(name).alias(name) for name in table.compared_columns]
+        stored = rows_of(table).groupBy(*UPDATE_KEY).agg(F.count("*").alias("copies"), *any_copy)
+        return expected.join(stored, list(UPDATE_KEY), "full").select(
+            hour_start,
+            "copies",
+            F.isnotnull("expected").alias("is_expected"),
+            (F.isnotnull("copies") & (F.col("expected") != values)).alias("differs"),
         )
-        counts = (
-            expected.join(stored, list(UPDATE_KEY), "full")
-            .groupBy(hour_start)
-            .agg(
-                F.count("expected").alias("expected_keys"),
-                F.count_if(F.isnull("stored")).alias("missing_keys"),
-                F.count_if(F.isnull("expected")).alias("extra_keys"),
-                F.count_if(F.col("expected") != F.col("stored")).alias("different_keys"),
-                F.sum(F.col("copies") - 1).alias("surplus_rows"),
-            )
+
+    counts = (
+        stack_tables(compare)
+        .groupBy("table_name", "hour_start")
+        .agg(
+            F.count_if("is_expected").alias("expected_keys"),
+            F.count_if(F.isnull("copies")).alias("missing_keys"),
+            F.count_if(~F.col("is_expected")).alias("extra_keys"),
+            F.count_if("differs").alias("different_keys"),
+            F.sum(F.col("copies") - 1).alias("surplus_rows"),
         )
-        return hours.join(counts, "hour_start", "left")
+    )
+    return (
+        silver.select(wall_clock("event_time", zone).alias("event_time"))
+        .select(hour_start)
+        .distinct()
+        .withColumn("table_name", F.explode(F.lit([table.name for table in GOLD_TABLES])))
+        .join(counts, ["table_name", "hour_start"], "left")
+        .fillna(0)
+        .withColumn("in_sync", F.greatest(*_DEFECTS) == 0)
+    )
+
+
+def constraint_summary(rows_of: RowsOf) -> DataFrame:
+    """Per table that has rows and per declared constraint, the number of rows that break it."""
+
+    def with_null_flag(table: GoldTable) -> DataFrame:
+        required = [name for name in table.schema.names if name in REQUIRED_COLUMNS]
+        return rows_of(table).withColumn("has_null", F.greatest(*map(F.isnull, required)))
+
+    copies = F.col("copies")
+    # Copies are counted first, so the window sees at most three rows per key.
+    same_key = Window.partitionBy(*UPDATE_KEY)
+    has_parent = F.bool_or(F.col("table_name") == STATE_TRACKS.name).over(same_key)
+    breaches = {
+        "not_null": F.col("null_rows"),
+        "symbol_length": F.when(F.length("symbol") > MAX_SYMBOL_LENGTH, copies).otherwise(0),
+        "primary_key": copies - 1,
+        "foreign_key": F.when(F.col("has_parent"), 0).otherwise(copies),
+    }
+    totals = [F.sum(rows).alias(rule) for rule, rows in breaches.items()]
+    return (
+        stack_tables(with_null_flag)
+        .groupBy("table_name", *UPDATE_KEY)
+        .agg(F.count("*").alias("copies"), F.count_if("has_null").alias("null_rows"))
+        .withColumn("has_parent", has_parent)
+        .groupBy("table_name")
+        .agg(F.sum(copies).alias("row_count"), *totals)
+        .unpivot(["table_name", "row_count"], list(breaches), "rule_name", "breaking_rows")
+        .where((F.col("table_name") != STATE_TRACKS.name) | (F.col("rule_name") != "foreign_key"))
+        .select("table_name", "rule_name", "row_count", "breaking_rows")
+    )
+
 
-    return stack_tables(compare).fillna(0).withColumn("in_sync", F.greatest(*_DEFECTS) == 0)
+def gold_constraint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows break each of the warehouse's declarations, as one figure to alert on."""
+    return constraint_summary(gold_reader(spark, data_dir))
 
 
 def gold_primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

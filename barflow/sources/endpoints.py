@@ -1,7 +1,6 @@
 """Sources and sinks that are named in settings: a topic, a folder of files or a connector."""
 
 import logging
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -19,6 +18,7 @@ RECORDS_PER_BATCH = 100_000
 
 # Read a topic from its start and go on past records that it has lost.
 KAFKA_SOURCE_DEFAULTS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
+FILE_STREAM_DEFAULTS = {"ignoreMissingFiles": "true"}
 # Count a message as sent only once all replicas have it.
 KAFKA_SINK_DEFAULTS = {"kafka.acks": "all", "kafka.retries": "3"}
 
@@ -48,30 +48,46 @@ class Endpoint:
         return replace(self, options={**self.options, "dbtable": name})
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        return spark.read.load(self.path, self.format, schema, **self.options)
+        """All the data that is there now."""
+        return spark.read.load(self.path, self.format, schema, **self._source_options(spark))
 
     def read_stream(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """A stream from the earliest data on, which goes on past data that was lost."""
-        defaults = KAFKA_SOURCE_DEFAULTS if self.is_kafka else {"ignoreMissingFiles": "true"}
-        options = self.with_defaults(**defaults).options
+        options = {**(FILE_STREAM_DEFAULTS if self.path else {}), **self._source_options(spark)}
         return spark.readStream.load(self.path, self.format, schema, **options)
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.save(self.path, self.format, "append", **self.sink_options())
+        """Add ``rows`` to what is there."""
+        rows.write.save(self.path, self.format, "append", **self._sink_options())
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.format(self.format).options(**self.sink_options())
+        """A writer of the stream ``rows`` that still needs its checkpoint and trigger."""
+        writer = rows.writeStream.format(self.format).options(**self._sink_options())
         return writer.option("path", self.path) if self.path else writer
 
-    def sink_options(self) -> Mapping[str, str]:
-        return self.with_defaults(**KAFKA_SINK_DEFAULTS).options if self.is_kafka else self.options
+    def _source_options(self, spark: SparkSession) -> Mapping[str, str]:
+        if not self.is_kafka:
+            return self.options
+        # A topic has few partitions, so their offset ranges are cut up to occupy all cores.
+        tasks = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+        return {**KAFKA_SOURCE_DEFAULTS, **tasks, **self.options}
 
+    def _sink_options(self) -> Mapping[str, str]:
+        return {**KAFKA_SINK_DEFAULTS, **self.options} if self.is_kafka else self.options
 
-def wait_for(spark: SparkSession, source: Endpoint, poll_seconds: float = 2.0) -> None:
-    """Block until a folder of files exists. A Kafka subscription waits for its topic by itself."""
-    while source.path and not files.matching(spark, source.path):
-        log.info("Waiting for %s", source.path)
-        time.sleep(poll_seconds)
+
+def is_ready(spark: SparkSession, source: Endpoint) -> bool:
+    """Whether a folder exists, or a topic's broker answers and has the topic."""
+    if not source.is_kafka:
+        return not source.path or files.any_match(spark, source.path)
+    # A missing connector or a wrong option fails here already, and is not worth waiting out.
+    topic = source.read(spark)
+    try:
+        topic.isEmpty()
+    except Exception as error:
+        log.warning("The topic cannot be read yet: %s", error)
+        return False
+    return True
 
 
 def limit_batches(spark: SparkSession, source: Endpoint, records: int) -> Endpoint:
@@ -98,15 +114,28 @@ def read_topic(spark: SparkSession, source: Endpoint, streaming: bool = False) -
     """Topic records, from Kafka, from files with the topic's columns, or from JSON lines."""
     read = source.read_stream if streaming else source.read
     if source.is_kafka:
-        return from_kafka(read(spark))
+        return read(spark).select(
+            F.col("offset").alias("log_offset"),
+            F.col("partition").cast("long").alias("topic_partition"),
+            F.col("timestamp").alias("logged_at"),
+            F.col("key").cast("string").alias("record_key"),
+            F.col("value").alias("payload"),
+        )
     if source.format == "text":
-        return read(spark).select(F.col("value").cast("binary").alias("payload")).to(TOPIC)
+        # A line has no offset. Its hash serves to break ties the same way in every run.
+        lines = read(spark).select(
+            F.xxhash64("value").alias("log_offset"),
+            F.lit(0).alias("topic_partition"),
+            F.col("_metadata.file_modification_time").alias("logged_at"),
+            F.col("value").cast("binary").alias("payload"),
+        )
+        return lines.to(TOPIC)
     return read(spark, TOPIC)
 
 
 def stream_frames(spark: SparkSession, source: Endpoint) -> DataFrame:
-    """Socket frames, from files with the frame columns or from a topic of raw frames."""
-    if not source.is_kafka:
+    """Socket frames, from files with the frame columns, from lines of text or from a topic."""
+    if source.format not in ("kafka", "text"):
         return source.read_stream(spark, FRAMES)
     return read_topic(spark, source, streaming=True).select(
         F.col("log_offset").alias("frame_id"),
@@ -115,17 +144,6 @@ def stream_frames(spark: SparkSession, source: Endpoint) -> DataFrame:
     )
 
 
-def from_kafka(rows: DataFrame) -> DataFrame:
-    """The Kafka connector's rows under the topic's column names."""
-    return rows.select(
-        F.col("offset").alias("log_offset"),
-        F.col("partition").cast("long").alias("topic_partition"),
-        F.col("timestamp").alias("logged_at"),
-        F.col("key").cast("string").alias("record_key"),
-        F.col("value").alias("payload"),
-    )
-
-
 def for_message_sink(records: DataFrame, sink: Endpoint) -> DataFrame:
     """Records with a ``record_key`` and a ``payload``, in the shape that ``sink`` takes."""
     if sink.is_kafka:

@@ -103,8 +103,10 @@ def create_statement(table: GoldTable, with_clustering: bool = False) -> str:
     if table is not STATE_TRACKS:
         lines.append(f"FOREIGN KEY {key} REFERENCES {STATE_TRACKS.name} {key}")
     body = ",\n".join(f"    {line}" for line in lines)
-    suffix = f" CLUSTER BY ({', '.join(CLUSTER_ORDER)})" if with_clustering else ""
-    return f"CREATE TABLE IF NOT EXISTS {table.name} (\n{body}\n){suffix if table.clustered else ''};"
+    statement = f"CREATE TABLE IF NOT EXISTS {table.name} (\n{body}\n)"
+    if with_clustering and table.clustered:
+        statement += f" CLUSTER BY ({', '.join(CLUSTER_ORDER)})"
+    return f"{statement};"
 
 
 def _column_definition(column: StructField) -> str:

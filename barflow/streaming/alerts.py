@@ -11,7 +11,7 @@ from barflow.operators.price_moves import ANCHORS_DDL, Band, find_alerts
 from barflow.operators.trades import distinct_trades
 from barflow.sources.datasets import stream_table
 from barflow.sources.scratch import new_folder
-from barflow.sources.tables import Table
+from barflow.sources.tables import Table, no_rows
 from barflow.streaming.runs import StreamRun, await_streams
 
 ONE_PERCENT = Band()
@@ -45,11 +45,13 @@ def start_price_alerts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def store(table: Table, rows: DataFrame) -> None:
-            table.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)).to(table.schema))
+            # All rows go to one partition, so there is nothing to gain from shuffling them.
+            tagged = rows.withColumn("batch", F.lit(batch_id)).to(table.schema)
+            table.overwrite_partitions(tagged, arrange=lambda as_they_are: as_they_are)
 
         trades = distinct_trades(batch)
         if batch_id == 0:
-            anchors = spark.range(0).limit(0).to(StructType.fromDDL(ANCHORS_DDL))
+            anchors = no_rows(spark, StructType.fromDDL(ANCHORS_DDL))
         else:
             anchors = spark.read.schema(ANCHORS_DDL).parquet(anchors_after(batch_id - 1))
             trades = join_per_symbol(trades, anchors, "trade_id", "left")

@@ -93,7 +93,7 @@ def _start_revising_silver(spark: SparkSession, chain: Chain, run: StreamRun) ->
         return _rank(F.struct("is_kline_closed", "event_ms", "log_offset")) > _rank(stored)
 
     def write(batch: DataFrame, _: int) -> None:
-        winners = closed_wins(batch, ["log_offset"], extra_columns=["event_ms", "log_offset"])
+        winners = closed_wins(batch, ["event_ms", "log_offset"], arrival=["log_offset"])
         with cached(winners):
             upsert(chain.silver, winners, UPDATE_KEY, partitions_of(winners), outranks)
 

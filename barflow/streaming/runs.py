@@ -61,8 +61,11 @@ class StreamRun:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _STARTING, _settings(spark, _STREAM_SETTINGS | not_chosen(spark, STATE_STORE_SETTINGS)):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with _STARTING:
+            state_store = not_chosen(spark, STATE_STORE_SETTINGS)
+            with _settings(spark, _STREAM_SETTINGS | state_store):
+                return writer.start()
 
 
 def await_streams(*streams: StreamingQuery, until: Event | None = None) -> None:

@@ -13,7 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.times import MARKET_ZONE, from_epoch_ms
 from barflow.operators.dedup import closed_wins
-from barflow.operators.messages import ExtraFields, non_messages, typed_records, valid_messages
+from barflow.operators.messages import (
+    NO_EXTRA_FIELDS,
+    ExtraFields,
+    non_messages,
+    typed_records,
+    valid_messages,
+)
 from barflow.plans.upserts import insert_missing
 from barflow.schemas import SILVER, UPDATE_KEY
 from barflow.sources.datasets import stream_table
@@ -28,7 +34,7 @@ def start_silver(
     table: Table,
     run: StreamRun,
     zone: str = MARKET_ZONE,
-    extra_fields: ExtraFields | None = None,
+    extra_fields: ExtraFields = NO_EXTRA_FIELDS,
     record_columns: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start appending every key of the topic to silver once, however late or often it comes.
@@ -38,7 +44,7 @@ def start_silver(
     also makes a repeated batch harmless. ``extra_fields`` of the messages and ``record_columns``
     of the records become further columns of the table.
     """
-    added = [*(extra_fields or {}).values(), *record_columns]
+    added = [*extra_fields.values(), *record_columns]
     rows = typed_records(records, zone, extra_fields=extra_fields).select(*SILVER.names, *added)
     return run.each_batch(
         rows, lambda batch, _: _append_new(table, batch.dropDuplicates(list(UPDATE_KEY)))
@@ -50,6 +56,7 @@ def start_silver_dropping_late(
     table: Table,
     run: StreamRun,
     zone: str = MARKET_ZONE,
+    extra_fields: ExtraFields = NO_EXTRA_FIELDS,
     lateness: str = ALLOWED_LATENESS,
     record_columns: Sequence[str] = (),
 ) -> StreamingQuery:
@@ -59,8 +66,9 @@ def start_silver_dropping_late(
     ``await_streams`` logs how many messages each batch dropped.
     """
     rows = (
-        valid_messages(records, zone)
-        .select(*SILVER.names, *record_columns, _stream_clock(F.col("event_time")).alias("clock"))
+        valid_messages(records, zone, extra_fields)
+        .select(*SILVER.names, *extra_fields.values(), *record_columns)
+        .withColumn("clock", _stream_clock(F.col("event_time")))
         .withWatermark("clock", lateness)
         .dropDuplicates([*UPDATE_KEY, "clock"])
         .drop("clock")
@@ -74,16 +82,17 @@ def start_silver_closed_wins(
     quarantine: Endpoint,
     run: StreamRun,
     zone: str = MARKET_ZONE,
+    extra_fields: ExtraFields = NO_EXTRA_FIELDS,
     lateness: str = ALLOWED_LATENESS,
 ) -> list[StreamingQuery]:
     """Start appending each second's best update once the watermark has passed that second."""
     messages = (
-        valid_messages(records, zone)
+        valid_messages(records, zone, extra_fields)
         .withColumn("clock", _stream_clock(from_epoch_ms(F.col("event_ms"))))
         .withWatermark("clock", lateness)
         .withColumn("second", F.window("clock", "1 second"))
     )
-    winners = closed_wins(messages, keys=["second", *UPDATE_KEY])
+    winners = closed_wins(messages, extra_fields.values(), keys=["second", *UPDATE_KEY])
     return [
         run.part("winners").each_batch(winners, lambda batch, _: _append_new(table, batch)),
         run.part("quarantine").append_to(non_messages(records), quarantine),

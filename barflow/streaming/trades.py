@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from barflow.functions.numbers import all_positive
 from barflow.functions.times import span_start
-from barflow.operators.messages import valid_messages
+from barflow.operators.lookups import every_salt, salt_of
+from barflow.operators.messages import messages_with
 from barflow.operators.trades import (
     TRADE_KEY,
     bars_of_trades,
@@ -43,31 +44,36 @@ def sliding_turnover(
     )
 
 
-def trades_outside_bars(ticks: DataFrame, records: DataFrame, lateness: str = "1 hour") -> DataFrame:
+def trades_outside_bars(
+    ticks: DataFrame, records: DataFrame, lateness: str = "1 hour", salts: int = 4
+) -> DataFrame:
     """The trades priced outside the range of their minute's closed bar, whichever comes first.
 
     Each side waits for the other for ``lateness``, since closing updates can be revised long
-    after their minute.
+    after their minute. The trades of one symbol and minute are split over ``salts`` tasks.
     """
     trades = (
         priced_trades(ticks)
         .select(*TRADE_KEY, "traded_at", "price", span_start("traded_at", 60).alias("minute"))
         .withWatermark("minute", lateness)
         .dropDuplicates([*TRADE_KEY, "minute"])
+        .withColumn("salt", salt_of("trade_id", salts))
     )
+    low, high = F.col("low_price"), F.col("high_price")
+    # JSON has one spelling of true, so most open updates are ruled out without parsing them.
+    maybe_closed = records.where(F.col("payload").cast("string").contains("true"))
+    needed = ("is_kline_closed", "kline_interval", "kline_start_time", "low_price", "high_price")
     ranges = (
-        valid_messages(records)
+        messages_with(maybe_closed, *needed)
         .where(F.col("is_kline_closed") & (F.col("kline_interval") == ONE_MINUTE))
-        .where(all_positive("low_price", "high_price") & (F.col("low_price") <= F.col("high_price")))
-        .select("symbol", F.col("kline_start_time").alias("minute"), "low_price", "high_price")
+        .where(all_positive("low_price", "high_price") & (low <= high))
+        .select("symbol", F.col("kline_start_time").alias("minute"), low, high)
         .withWatermark("minute", lateness)
         .distinct()
+        .withColumn("salt", every_salt(salts))
     )
-    return (
-        trades.join(ranges, ["symbol", "minute"])
-        .where(~F.col("price").between(F.col("low_price"), F.col("high_price")))
-        .drop("minute")
-    )
+    key = ["symbol", "minute", "salt"]
+    return trades.join(ranges, key).where(~F.col("price").between(low, high)).drop("minute", "salt")
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,11 +44,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The data files under a folder. A rewritten file gets a new name."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def order(row: tuple) -> tuple:
         cells = [cell for name, cell in zip(table.column_names, row) if name not in _MEANINGS]
-        exact = [(cell is None, cell) for cell in cells if not isinstance(cell, float | None)]
-        return [(type(cell).__name__, cell) for _, cell in exact], str(cells)
+        exact = [cell for cell in cells if not isinstance(cell, float | None)]
+        return [(type(cell).__name__, cell) for cell in exact], str(cells)
 
     columns = [[_in_utc(cell) for cell in column.to_pylist()] for column in table.columns]
     return sorted(zip(*columns), key=order)

@@ -51,7 +51,8 @@ BROKEN_TEXTS = [
     *[_SOUND + "]", _SOUND + ",", _SOUND.replace('"', "'"), _SOUND[:-2] + ",}}"],
     *[_SOUND.replace('"2.0"', "NaN"), _SOUND.replace(": 10", ": 010"), f" \n{_SOUND}\t"],
     *[_SOUND.replace("kline", "kl\nine"), _SOUND.replace("kline", "kl\\qine")],
-    *['{"k": null}', '{"K": {}}', '{"data": {"k": {}}}', '{"note": "\\"k\\": 1"}', '{"\\u006b": 1}'],
+    *['{"k": null}', '{"K": {}}', '{"data": {"k": {}}}'],
+    *['{"note": "\\"k\\": 1"}', '{"\\u006b": 1}', '{"k": {}, "note": "}"}'],
 ]
 ODD_VALUES = [None, "", "17", 17, 1.5, True, "true", [1], {"a": 1}, " 1e2 ", "1,5", "NaN", "1d"]
 

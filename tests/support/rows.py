@@ -20,6 +20,8 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 START_MS = 1_741_057_200_000
 SECOND, MINUTE, HOUR, DAY = 1_000, 60_000, 3_600_000, 86_400_000
 
+Payload = dict | str | bytes | None
+
 
 def instant(offset_ms: int = 0) -> datetime:
     """The instant ``offset_ms`` after ``START_MS``."""
@@ -40,7 +42,7 @@ def message(offset_ms: int = 0, symbol: str = "AAAUSDT", closed: bool = False, *
     return {"e": "kline", "E": START_MS + offset_ms, "s": symbol, "k": fields | bar}
 
 
-def topic_records(payloads: Iterable[dict | str | bytes | None], first_offset: int = 0) -> list[dict]:
+def topic_records(payloads: Iterable[Payload], first_offset: int = 0) -> list[dict]:
     """Records of one topic partition, logged a second apart."""
     return [
         {
@@ -100,7 +102,7 @@ def trade(trade_id: int, offset_ms: int, price: float | None, **columns) -> dict
     return row | {"price": price, "quantity": 1.0, "taker_buys": True} | columns
 
 
-def encoded(payload: dict | str | bytes | None) -> bytes | None:
+def encoded(payload: Payload) -> bytes | None:
     text = json.dumps(payload) if isinstance(payload, dict) else payload
     return text.encode() if isinstance(text, str) else text
 
