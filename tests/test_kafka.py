@@ -1,4 +1,4 @@
-"""The Kafka endpoints, against a made-up connector that has the real one's name and columns."""
+"""The Kafka endpoints, against a made-up connector that has the real one's columns."""
 
 import json
 from datetime import UTC, datetime
@@ -22,6 +22,10 @@ from tests.support.rows import frame_of, silver_row
 LOGGED_AT = datetime(2025, 3, 4, tzinfo=UTC)
 
 
+class KafkaStandIn(Endpoint):
+    is_kafka = True
+
+
 @pytest.fixture(scope="module", autouse=True)
 def connector(spark):
     """Reading gives one record that holds the options. Writing saves options and records."""
@@ -41,10 +45,10 @@ def connector(spark):
                 Path(self.options["outbox"], uuid4().hex).write_text(json.dumps(sent))
             return WriterCommitMessage()
 
-    class Kafka(DataSource):
+    class Connector(DataSource):
         @classmethod
         def name(cls):
-            return "kafka"
+            return "echo"
 
         def schema(self):
             return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
@@ -56,11 +60,11 @@ def connector(spark):
             assert schema.names == ["key", "value"]
             return Echo(self.options)
 
-    spark.dataSource.register(Kafka)
+    spark.dataSource.register(Connector)
 
 
 def test_a_topic_is_read_from_its_start_in_limited_batches_and_past_losses(spark):
-    source = limit_batches(spark, Endpoint(format="kafka", options={"subscribe": "klines"}), 500)
+    source = limit_batches(spark, KafkaStandIn(format="echo", options={"subscribe": "klines"}), 500)
 
     records = read_topic(spark, source)
 
@@ -77,12 +81,12 @@ def test_a_topic_is_read_from_its_start_in_limited_batches_and_past_losses(spark
 
 
 def test_a_topic_is_ready_once_it_can_be_read(spark):
-    assert is_ready(spark, Endpoint(format="kafka", options={"subscribe": "klines"}))
-    assert not is_ready(spark, Endpoint(format="kafka", options={"subscribe": "missing"}))
+    assert is_ready(spark, KafkaStandIn(format="echo", options={"subscribe": "klines"}))
+    assert not is_ready(spark, KafkaStandIn(format="echo", options={"subscribe": "missing"}))
 
 
 def test_messages_are_sent_keyed_and_acknowledged_by_all_replicas(spark, tmp_path):
-    sink = Endpoint(format="kafka", options={"outbox": str(tmp_path), "kafka.retries": "9"})
+    sink = KafkaStandIn(format="echo", options={"outbox": str(tmp_path), "kafka.retries": "9"})
 
     republish_closed_bars(frame_of(spark, [silver_row()], SILVER), sink)
 

@@ -17,7 +17,6 @@ from barflow.streaming.alerts import stream_price_alerts
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
 
 SHORT_BLOCKS = Series(keys=("key",), position="at", block_size=5)
-WHOLE_SERIES = Window.partitionBy("key").orderBy("at")
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +32,10 @@ def points(spark):
     return spark.createDataFrame(rows, "key string, at bigint, value double").checkpoint()
 
 
+def whole_series():
+    return Window.partitionBy("key").orderBy("at")
+
+
 def assert_like_plain_window(blocked, points, name, plain):
     expected = points.withColumn(name, plain)
     assert_same_rows(blocked.select(*expected.columns).toArrow(), expected.toArrow())
@@ -44,7 +47,7 @@ def test_looking_back_by_distance(points, reach):
         return F.sum("value").over(window.rangeBetween(-reach, 0))
 
     blocked = SHORT_BLOCKS.over_distance(points, reach, total=total(SHORT_BLOCKS.window))
-    assert_like_plain_window(blocked, points, "total", total(WHOLE_SERIES))
+    assert_like_plain_window(blocked, points, "total", total(whole_series()))
 
 
 @pytest.mark.parametrize("count", [1, 7])
@@ -53,11 +56,11 @@ def test_looking_back_by_rows(points, count):
         return F.sum("value").over(window.rowsBetween(-count, 0))
 
     blocked = SHORT_BLOCKS.over_rows(points, count, total=total(SHORT_BLOCKS.window))
-    assert_like_plain_window(blocked, points, "total", total(WHOLE_SERIES))
+    assert_like_plain_window(blocked, points, "total", total(whole_series()))
 
 
 def test_neighbours_are_found_across_empty_blocks(points):
-    previous, following = F.lag("value").over(WHOLE_SERIES), F.lead("value").over(WHOLE_SERIES)
+    previous, following = F.lag("value").over(whole_series()), F.lead("value").over(whole_series())
     blocked = SHORT_BLOCKS.with_next(SHORT_BLOCKS.with_previous(points, "value"), "value")
 
     assert_like_plain_window(blocked, points, "previous_value", previous)
@@ -66,7 +69,7 @@ def test_neighbours_are_found_across_empty_blocks(points):
 
 @pytest.mark.parametrize(("combine", "inclusive"), [(F.max, True), (F.sum, False)])
 def test_running_aggregates(points, combine, inclusive):
-    frame = WHOLE_SERIES.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    frame = whole_series().rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     blocked = SHORT_BLOCKS.with_running(points, combine, {"so_far": "value"}, inclusive)
 
     assert_like_plain_window(blocked, points, "so_far", combine("value").over(frame))
