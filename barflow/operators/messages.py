@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from barflow.functions.conditions import first_that_holds
-from barflow.functions.json_text import PARSE_ERROR, computed_once, only_if_string, parse_object
+from barflow.functions.json_text import END_MARK, only_if_string, parse_object
 from barflow.functions.numbers import DECIMAL_NUMBER, is_finite, parse_number
+from barflow.functions.once import computed_once
 from barflow.functions.times import (
     MARKET_ZONE,
     cut_to_second,
@@ -44,9 +45,9 @@ def decode(
         return struct_of(**types(ENVELOPE_FIELDS), **nested, **texts)
 
     by_key = layout("key", BAR_KEY, list(extra_fields))
-    by_column = layout("column", "bar", [*extra_fields.values(), PARSE_ERROR])
+    by_column = layout("column", "bar", [*extra_fields.values(), END_MARK])
     # The cast renames by position, so keys like t and T need no case-sensitive session.
-    sent = parse_object(_payload_text(), by_key).cast(by_column)
+    sent = parse_object(F.try_validate_utf8(_payload_text()), by_key).cast(by_column)
     return records.select("*", computed_once(sent).alias("sent"))
 
 

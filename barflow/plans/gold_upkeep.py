@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.functions.once import computed_once
 from barflow.functions.times import hour_address, is_real_instant, wall_clock
 from barflow.operators.star import (
     STAR_COLUMNS,
@@ -19,11 +20,11 @@ from barflow.schemas import CLUSTER_ORDER, GOLD_TABLES, HOUR_PARTITION, UPDATE_K
 from barflow.sources.datasets import gold_reader, read_table
 from barflow.sources.jobs import side_by_side
 from barflow.sources.scratch import new_folder, saved
-from barflow.sources.tables import Partition
+from barflow.sources.tables import RowCounts
 from barflow.sources.warehouse import REJECTS, Warehouse, lake_warehouse
 
 
-def expected_rows(silver: DataFrame) -> dict[str, dict[Partition, int]]:
+def expected_rows(silver: DataFrame) -> dict[str, RowCounts]:
     """For each gold table and the quarantine, the hours in which it gets rows, and how many."""
     fits = reject_reason().isNull()
     takes = {table.name: fits & meant_for(table) for table in GOLD_TABLES} | {REJECTS: ~fits}
@@ -37,7 +38,8 @@ def expected_rows(silver: DataFrame) -> dict[str, dict[Partition, int]]:
 
 def addressed_by_event_time(silver: DataFrame, zone: str) -> DataFrame:
     """Silver with the hour of each ``event_time``, under which an imported warehouse files it."""
-    return silver.withColumns(hour_address(wall_clock("event_time", zone)))
+    timed = silver.withColumn("local_time", computed_once(wall_clock("event_time", zone)))
+    return timed.withColumns(hour_address(F.col("local_time"))).drop("local_time")
 
 
 def merge_silver(silver: DataFrame, warehouse: Warehouse) -> dict[str, Outcomes]:

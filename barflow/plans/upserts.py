@@ -4,14 +4,14 @@ The incoming rows have one row per key, and a key always falls into the same par
 partitions that receive rows are read, and only those in which a stored row changes are rewritten.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.sources.scratch import checkpointed
-from barflow.sources.tables import Partition, Table, in_hours, partitions_of
+from barflow.sources.tables import RowCounts, Table, partitions_of
 
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
@@ -21,21 +21,22 @@ Replaces = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class Outcomes:
-    """What an upsert did: the ``outcome`` of each key that it was given, and their partitions."""
+    """What an upsert did. In the partitions that it ``created``, every row was inserted.
 
+    ``per_key`` has the ``outcome`` of each incoming row in the partitions that it ``met``.
+    """
+
+    created: Column
+    met: Column
     per_key: DataFrame
-    partitions: Collection[Partition]
 
     def added_to(self, stored: DataFrame) -> DataFrame:
-        """The rows of a table that is partitioned by hour, each with its ``outcome`` or ``kept``.
-
-        The hours that the upsert did not touch take no part in the join.
-        """
-        touched = in_hours(self.partitions)
+        """The table's rows with their ``outcome``, which is ``kept`` without an incoming row."""
+        elsewhere = stored.where(~self.met).withColumn("outcome", F.when(self.created, INSERTED))
         return (
-            stored.where(touched)
+            stored.where(self.met)
             .join(self.per_key, self.per_key.drop("outcome").columns, "left")
-            .unionByName(stored.where(~touched), allowMissingColumns=True)
+            .unionByName(elsewhere)
             .fillna({"outcome": KEPT})
         )
 
@@ -50,41 +51,38 @@ def differs_in(columns: Sequence[str]) -> Replaces:
     return replaces
 
 
-def insert_missing(
-    table: Table, rows: DataFrame, keys: Sequence[str], partitions: Collection[Partition]
-) -> None:
-    """Append the ``rows``, which lie in ``partitions``, whose key the table lacks."""
-    if not partitions:
+def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], counts: RowCounts) -> None:
+    """Append the ``rows`` whose key the table lacks. ``counts`` is their ``partitions_of``."""
+    if not counts:
         return
     table.finish_rewrites()
     # The keys are among the declared columns, so the files need not be searched for further ones.
-    stored = replace(table, evolving=False).read_partitions(partitions)
-    table.append(rows.join(stored.select(*keys), list(keys), "left_anti"))
+    stored = replace(table, evolving=False).read_partitions(counts)
+    table.append(rows.join(stored.select(*keys), list(keys), "left_anti"), counts)
 
 
 def upsert(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    partitions: Collection[Partition],
-    replaces: Replaces,
+    table: Table, rows: DataFrame, keys: Sequence[str], counts: RowCounts, replaces: Replaces
 ) -> Outcomes:
-    """Merge ``rows``, which lie in ``partitions`` and do not derive from the table."""
+    """Merge ``rows`` that do not derive from the table. ``counts`` is their ``partitions_of``."""
     keys = list(keys)
     table.finish_rewrites()
-    if not table.existing(partitions):
-        table.append(rows)
-        return Outcomes(rows.select(*keys, F.lit(INSERTED).alias("outcome")), partitions)
-
-    stored = table.read_partitions(partitions).select(*keys, F.struct("*").alias("stored"))
+    existing = table.existing(counts)
+    met, created = table.within(existing), table.within(counts.keys() - existing)
+    if not existing:
+        table.append(rows, counts)
+        return Outcomes(created, met, rows.select(*keys, F.lit(INSERTED).alias("outcome")))
+
+    meeting = rows.where(met)
+    stored = table.read_partitions(existing).select(*keys, F.struct("*").alias("stored"))
     outcome = F.when(replaces(F.col("stored")), UPDATED).otherwise(UNCHANGED).alias("outcome")
     # The matches depend on files that are about to be replaced, so they are fixed first.
-    matches = checkpointed(rows.join(stored, keys).select(*keys, *table.partition_by, outcome))
+    matches = checkpointed(meeting.join(stored, keys).select(*keys, *table.partition_by, outcome))
     updates = matches.where(F.col("outcome") == UPDATED)
     if outdated := partitions_of(updates, table.partition_by):
         others = table.read_partitions(outdated).join(updates, keys, "left_anti")
-        newer = rows.join(updates, keys, "left_semi")
+        newer = meeting.join(updates, keys, "left_semi")
         table.rewrite_partitions(others.unionByName(newer, allowMissingColumns=True))
-    table.append(rows.join(matches, keys, "left_anti"))
-    per_key = rows.select(*keys).join(matches.select(*keys, "outcome"), keys, "left")
-    return Outcomes(per_key.fillna({"outcome": INSERTED}), partitions)
+    table.append(rows.where(~met).unionByName(meeting.join(matches, keys, "left_anti")), counts)
+    per_key = meeting.select(*keys).join(matches.select(*keys, "outcome"), keys, "left")
+    return Outcomes(created, met, per_key.fillna({"outcome": INSERTED}))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.json_text import computed_once, is_object
+from barflow.functions.json_text import is_object
+from barflow.functions.once import computed_once
 from barflow.schemas import BAR_FIELDS, BAR_KEY, ENVELOPE_FIELDS, Kind
 from barflow.sources.datasets import read_for_parsing
 

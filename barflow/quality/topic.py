@@ -24,7 +24,7 @@ DELAY_BANDS = {
 }
 
 # A topic has few partitions, each far too long for one task.
-LOG = Series(keys=("topic_partition",), position="log_offset", block_size=1 << 18)
+LOG = Series(keys=("topic_partition",), position="log_offset", block_size=1 << 16)
 
 
 def offset_gaps(records: DataFrame, log: Series = LOG) -> DataFrame:

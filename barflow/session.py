@@ -12,6 +12,8 @@ STATE_STORE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state takes a lookup before every write.
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _AT_START = {

@@ -9,18 +9,22 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.operators.spreading import spread
 from barflow.schemas import CLUSTER_ORDER, HOUR_PARTITION, SILVER
 from barflow.sources import files
 
 # The values of a table's partition columns, such as a date and an hour.
 Partition = tuple
+RowCounts = Mapping[Partition, int]
 # Spreads the rows of a write over tasks, and with that over files.
 Arrange = Callable[[DataFrame], DataFrame]
 
+_SMALL_PARTITION_ROWS = 100_000
 
-def partitions_of(rows: DataFrame, columns: Sequence[str] = HOUR_PARTITION) -> list[Partition]:
-    """The partitions in which ``rows`` lie: one entry per folder, however many rows there are."""
-    return sorted(tuple(row) for row in rows.select(*columns).distinct().collect())
+
+def partitions_of(rows: DataFrame, columns: Sequence[str] = HOUR_PARTITION) -> RowCounts:
+    """The partitions in which ``rows`` lie, and how many in each: one entry per folder."""
+    return {row[:-1]: row[-1] for row in rows.groupBy(*columns).count().collect()}
 
 
 def in_hours(hours: Collection[Partition]) -> Column:
@@ -76,16 +80,26 @@ class Table:
         )
         return stream.withColumns({name: self._from_path(name) for name in self.partition_by})
 
+    def within(self, partitions: Collection[Partition]) -> Column:
+        """True for the rows of ``partitions``, which are hours or values of a single column."""
+        if self.partition_by == HOUR_PARTITION:
+            return in_hours(partitions)
+        return F.col(*self.partition_by).isin([value for (value,) in partitions])
+
+    def is_new(self) -> bool:
+        """Whether no write has been started yet."""
+        return not files.exists(self.spark, self.path)
+
     def existing(self, partitions: Collection[Partition]) -> list[Partition]:
         """Those of ``partitions`` that may hold rows."""
-        if not files.exists(self.spark, self.path):
+        if self.is_new():
             return []
         return [each for each in partitions if files.exists(self.spark, self._folder(each))]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files."""
+    def append(self, rows: DataFrame, row_counts: RowCounts | None = None) -> None:
+        """Add ``rows`` as new files. ``row_counts``, if known, bounds their number by partition."""
         self.finish_rewrites()
-        self._writer(rows).mode("append").save(self.path)
+        self._writer(rows, self._arrangement(row_counts)).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that were not read from it."""
@@ -96,11 +110,11 @@ class Table:
         self.finish_rewrites()
         self._overwrite_touched(rows, arrange)
 
-    def load_partitions(self, rows: DataFrame, row_counts: Mapping[Partition, int]) -> None:
+    def load_partitions(self, rows: DataFrame, row_counts: RowCounts) -> None:
         """Make the partitions in ``row_counts`` hold exactly ``rows``, emptying those with 0."""
         self.finish_rewrites()
         if any(row_counts.values()):
-            self._overwrite_touched(rows)
+            self._overwrite_touched(rows, self._arrangement(row_counts))
         for partition in self.existing([each for each, count in row_counts.items() if not count]):
             nothing = rows.limit(0).drop(*self.partition_by)
             nothing.write.save(self._folder(partition), self.format, "overwrite")
@@ -138,6 +152,12 @@ class Table:
         added = [field for field in rows.schema if field.name not in self.schema.names]
         return rows.to(StructType([*self.schema, *added]))
 
+    def _arrangement(self, row_counts: RowCounts | None) -> Arrange | None:
+        """Small partitions are spread over all cores, or one task would write all their files."""
+        if row_counts and max(row_counts.values()) <= _SMALL_PARTITION_ROWS:
+            return lambda rows: spread(rows, *self.partition_by)
+        return None
+
     def _writer(self, rows: DataFrame, arrange: Arrange | None = None) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file, but splits a large one over tasks.
         tasks = arrange(rows) if arrange else rows.hint("rebalance", *self.partition_by)
@@ -180,7 +200,7 @@ class DeltaTable(Table):
     def existing(self, partitions: Collection[Partition]) -> list[Partition]:
         return list(partitions)
 
-    def load_partitions(self, rows: DataFrame, row_counts: Mapping[Partition, int]) -> None:
+    def load_partitions(self, rows: DataFrame, row_counts: RowCounts) -> None:
         condition = self._condition(row_counts)
         self._writer(rows).save(self.path, mode="overwrite", replaceWhere=condition)
 

@@ -20,7 +20,7 @@ from barflow.schemas import (
     partitioned_by_hour,
 )
 from barflow.sources.endpoints import Endpoint
-from barflow.sources.tables import Partition, Table, table_class
+from barflow.sources.tables import RowCounts, Table, table_class
 
 REJECTS = "rejected_rows"
 
@@ -40,7 +40,7 @@ class AppendOnlyTable:
         """All rows, in the declared types."""
         return self.endpoint.read(self.spark).to(self.schema)
 
-    def load_partitions(self, rows: DataFrame, row_counts: Mapping[Partition, int]) -> None:
+    def load_partitions(self, rows: DataFrame, row_counts: RowCounts) -> None:
         """Append the ``rows`` whose key the table lacks, reading back only their time range."""
         if not any(row_counts.values()):
             return

@@ -73,7 +73,7 @@ def await_streams(*streams: StreamingQuery, until: Event | None = None) -> None:
 
     However the wait ends, also when one of them fails, all streams are stopped.
     """
-    logged = dict.fromkeys(streams, -1)
+    logged = dict.fromkeys(streams, "")
     running = list(streams)
     try:
         while running and not (until and until.is_set()):
@@ -97,20 +97,21 @@ def drain(rows: DataFrame, label: str) -> DataFrame:
     return sink.read(rows.sparkSession, rows.schema)
 
 
-def _log_batches(stream: StreamingQuery, last_logged: int) -> int:
-    """Log the batches after ``last_logged``, as warnings if they dropped rows; return the last."""
+def _log_batches(stream: StreamingQuery, since: str) -> str:
+    """Log the batches that started after the time ``since``, and return the latest such time."""
+    latest = stream.lastProgress
+    if latest is None or latest.timestamp == since:
+        return since
     for batch in stream.recentProgress:
-        if batch.batchId > last_logged and "addBatch" in batch.durationMs:
-            last_logged = batch.batchId
+        if since < batch.timestamp <= latest.timestamp and "addBatch" in batch.durationMs:
             log.log(
                 logging.WARNING if late_rows(batch) else logging.INFO,
-                "Batch %d read %d rows, dropped %d as late and left %d in state",
+                "Batch %d read %d rows and dropped %d as late",
                 batch.batchId,
                 sum(source.numInputRows for source in batch.sources),
                 late_rows(batch),
-                sum(operator.numRowsTotal for operator in batch.stateOperators),
             )
-    return last_logged
+    return latest.timestamp
 
 
 @contextmanager

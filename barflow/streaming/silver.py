@@ -23,11 +23,15 @@ from barflow.operators.messages import (
 from barflow.plans.upserts import insert_missing
 from barflow.schemas import SILVER, UPDATE_KEY
 from barflow.sources.datasets import stream_table
-from barflow.sources.endpoints import RECORDS_PER_BATCH, Endpoint
+from barflow.sources.endpoints import Endpoint
 from barflow.sources.scratch import cached, new_folder
 from barflow.sources.tables import Table, partitions_of, silver_table
 from barflow.streaming.runs import ALLOWED_LATENESS, StreamRun, await_streams
 
+# The live stream takes the setting records_per_batch. Working off a whole topic in batches of
+# that size would leave a cluster idle, so there the limit grows with the cores.
+BACKLOG_RECORDS_PER_CORE = 500_000
+
 
 def start_silver(
     records: DataFrame,
@@ -92,7 +96,7 @@ def start_silver_closed_wins(
         .withWatermark("clock", lateness)
         .withColumn("second", F.window("clock", "1 second"))
     )
-    winners = closed_wins(messages, extra_fields.values(), keys=["second", *UPDATE_KEY])
+    winners = closed_wins(messages, extra_fields.values(), keys=[*UPDATE_KEY, "second"])
     return [
         run.part("winners").each_batch(winners, lambda batch, _: _append_new(table, batch)),
         run.part("quarantine").append_to(non_messages(records), quarantine),
@@ -103,7 +107,8 @@ def silver_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty silver table in limited batches, and return the table."""
     folder = new_folder(spark, "silver")
     table = silver_table(spark, f"{folder}/silver")
-    records = stream_table(spark, data_dir, "kline_topic", RECORDS_PER_BATCH)
+    records_per_batch = BACKLOG_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+    records = stream_table(spark, data_dir, "kline_topic", records_per_batch)
     await_streams(start_silver(records, table, StreamRun(f"{folder}/checkpoint")))
     return table.read()
 
@@ -119,6 +124,10 @@ def stream_closed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append_new(table: Table, rows: DataFrame) -> None:
+    if table.is_new():
+        # The first batch can be a whole backlog, and there is nothing to check it against.
+        table.append(rows)
+        return
     with cached(rows):
         insert_missing(table, rows, UPDATE_KEY, partitions_of(rows))
 

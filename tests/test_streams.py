@@ -72,6 +72,11 @@ def table(spark, tmp_path) -> Table:
     return silver_table(spark, f"{tmp_path}/silver")
 
 
+@pytest.fixture
+def counted_state(set_conf) -> None:
+    set_conf("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", True)
+
+
 def test_bronze_neither_loses_nor_repeats_frames(spark, landing, run, sink, tmp_path):
     frames, quarantine = landing(FRAMES), Endpoint(f"{tmp_path}/quarantine")
     for first_id in (0, 10):
@@ -123,6 +128,7 @@ def test_a_file_stream_takes_limited_batches_and_passes_over_lost_files(spark, r
     assert sizes == [4, 0, 4]
 
 
+@pytest.mark.usefixtures("counted_state")
 def test_the_watermark_drops_and_counts_late_messages(landing, run, table, caplog):
     topic = landing(TOPIC)
     for offsets in ([0, 10 * MINUTE], [SECOND, 9 * MINUTE, 9 * MINUTE + SECOND, 10 * MINUTE]):
@@ -136,6 +142,7 @@ def test_the_watermark_drops_and_counts_late_messages(landing, run, table, caplo
     assert stream.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+@pytest.mark.usefixtures("counted_state")
 def test_a_closing_update_in_a_later_batch_still_wins(spark, landing, run, table, sink):
     topic = landing(TOPIC)
     for payloads in ([message(900), "?"], [message(100, closed=True), message(10 * MINUTE)]):
