@@ -23,7 +23,7 @@ from barflow.settings import Settings, SettingsError
 from barflow.sources.endpoints import Endpoint, is_ready, limit_batches, read_topic, stream_frames
 from barflow.sources.tables import Table, silver_table
 from barflow.sources.warehouse import REJECTS, Warehouse, connector_warehouse, lake_warehouse
-from barflow.streaming import boards, silver, trades
+from barflow.streaming import boards, silver, trade_check, trades
 from barflow.streaming.alerts import start_price_alerts
 from barflow.streaming.bronze import start_bronze
 from barflow.streaming.gold import Chain, run_chain, start_gold
@@ -128,8 +128,9 @@ class Deployment:
             case "price_alerts":
                 stream = start_price_alerts(self._trade_stream(), sink.path, run)
             case "trades_outside_bars":
-                findings = trades.trades_outside_bars(self._trade_stream(), self._topic_stream())
-                stream = run.append_to(findings, sink)
+                findings = trade_check.findings_table(self.spark, sink.path)
+                sides = self._trade_stream(), self._topic_stream()
+                stream = trade_check.start_trade_check(*sides, findings, run)
             case _:
                 raise ValueError(f"{view} is none of {LIVE_VIEWS}")
         self._await(stream)

@@ -1,22 +1,12 @@
-"""Joins in which one symbol may have most of the rows."""
+"""Joining rows to a table with one row per symbol, when one symbol may have most of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 64
 
 
-def salt_of(column: str, salts: int) -> Column:
-    """For the large side of a join: one of ``salts`` values, fixed by the row's ``column``."""
-    return F.pmod(F.hash(column), F.lit(salts))
-
-
-def every_salt(salts: int) -> Column:
-    """For the small side of a join: one copy of the row for each value of ``salt_of``."""
-    return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-
-
 def join_per_symbol(
     rows: DataFrame,
     per_symbol: DataFrame,
@@ -32,6 +22,6 @@ def join_per_symbol(
     size = per_symbol.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(per_symbol), "symbol", how)
-    salted = rows.withColumn("salt", salt_of(spread_by, SALTS))
-    copies = per_symbol.withColumn("salt", every_salt(SALTS))
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = per_symbol.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, ["symbol", "salt"], how).drop("salt")

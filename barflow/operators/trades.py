@@ -30,17 +30,25 @@ def distinct_trades(ticks: DataFrame) -> DataFrame:
     return priced_trades(ticks).dropDuplicates(list(TRADE_KEY))
 
 
-def distinct_trade_stream(ticks: DataFrame, lateness: str) -> DataFrame:
-    """The priced trades of a stream, each once. A trade is remembered for ``lateness``."""
-    trades = priced_trades(ticks).withWatermark("traded_at", lateness)
-    return trades.dropDuplicates([*TRADE_KEY, "traded_at"])
+def finished_minutes(ticks: DataFrame, lateness: str) -> DataFrame:
+    """The priced trades of a stream, each once, as the watermark passes their minute's ``window``.
+
+    Unlike a stream's ``dropDuplicates``, an aggregate reduces copies before they are shuffled.
+    """
+    values = [F.first(name).alias(name) for name in ticks.columns if name not in TRADE_KEY]
+    return (
+        priced_trades(ticks)
+        .withWatermark("traded_at", lateness)
+        .groupBy(F.window("traded_at", "1 minute"), *TRADE_KEY)
+        .agg(*values)
+    )
 
 
-def bars_of_trades(trades: DataFrame) -> DataFrame:
+def bars_of_trades(trades: DataFrame, timed_by: str = "traded_at") -> DataFrame:
     """One bar with the feed's fields per symbol and minute that has a trade."""
     trade = F.struct(*TRADE_ORDER, "price")
     return (
-        trades.groupBy("symbol", F.window("traded_at", "1 minute"))
+        trades.groupBy("symbol", F.window(timed_by, "1 minute"))
         .agg(
             F.min(trade).alias("first"),
             F.max(trade).alias("last"),

@@ -7,7 +7,7 @@ from barflow.schemas import HOUR_PARTITION, UPDATE_KEY
 from barflow.sources.scratch import checkpointed
 from barflow.sources.tables import Table, partitions_of
 
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

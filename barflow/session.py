@@ -20,6 +20,9 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # A stream that runs for months must not pile up the checkpoints of its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a merge generates more than the default of 100 classes, which would be compiled
+    # again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 # Parquet keeps no minimum and maximum for Spark's default timestamp type, so nothing is skipped.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}

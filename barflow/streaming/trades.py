@@ -3,26 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.numbers import all_positive
-from barflow.functions.times import span_start
-from barflow.operators.lookups import every_salt, salt_of
-from barflow.operators.messages import messages_with
-from barflow.operators.trades import (
-    TRADE_KEY,
-    bars_of_trades,
-    distinct_trade_stream,
-    priced_trades,
-    taker_bought,
-    trade_value,
-)
-from barflow.schemas import ONE_MINUTE
+from barflow.operators.trades import bars_of_trades, finished_minutes, taker_bought, trade_value
 from barflow.sources.datasets import stream_table
 from barflow.streaming.runs import ALLOWED_LATENESS, drain
 
 
 def finished_minute_bars(ticks: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
     """One-minute bars, each emitted once when no trade can be added any more."""
-    return bars_of_trades(distinct_trade_stream(ticks, lateness))
+    return bars_of_trades(finished_minutes(ticks, lateness), timed_by="window")
 
 
 def sliding_turnover(
@@ -31,8 +19,8 @@ def sliding_turnover(
     """Every minute, each symbol's turnover, average price and buying share over ``span``."""
     turnover = F.sum(trade_value())
     return (
-        distinct_trade_stream(ticks, lateness)
-        .groupBy("symbol", F.window("traded_at", span, "1 minute"))
+        finished_minutes(ticks, lateness)
+        .groupBy("symbol", F.window("window", span, "1 minute"))
         .agg(
             F.count("*").alias("trade_count"),
             turnover.alias("turnover"),
@@ -44,38 +32,6 @@ def sliding_turnover(
     )
 
 
-def trades_outside_bars(
-    ticks: DataFrame, records: DataFrame, lateness: str = "1 hour", salts: int = 4
-) -> DataFrame:
-    """The trades priced outside the range of their minute's closed bar, whichever comes first.
-
-    Each side waits for the other for ``lateness``, since closing updates can be revised long
-    after their minute. The trades of one symbol and minute are split over ``salts`` tasks.
-    """
-    trades = (
-        priced_trades(ticks)
-        .select(*TRADE_KEY, "traded_at", "price", span_start("traded_at", 60).alias("minute"))
-        .withWatermark("minute", lateness)
-        .dropDuplicates([*TRADE_KEY, "minute"])
-        .withColumn("salt", salt_of("trade_id", salts))
-    )
-    low, high = F.col("low_price"), F.col("high_price")
-    # JSON has one spelling of true, so most open updates are ruled out without parsing them.
-    maybe_closed = records.where(F.col("payload").cast("string").contains("true"))
-    needed = ("is_kline_closed", "kline_interval", "kline_start_time", "low_price", "high_price")
-    ranges = (
-        messages_with(maybe_closed, *needed)
-        .where(F.col("is_kline_closed") & (F.col("kline_interval") == ONE_MINUTE))
-        .where(all_positive("low_price", "high_price") & (low <= high))
-        .select("symbol", F.col("kline_start_time").alias("minute"), low, high)
-        .withWatermark("minute", lateness)
-        .distinct()
-        .withColumn("salt", every_salt(salts))
-    )
-    key = ["symbol", "minute", "salt"]
-    return trades.join(ranges, key).where(~F.col("price").between(low, high)).drop("minute", "salt")
-
-
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trades into one-minute bars, and return those that became final."""
     return drain(finished_minute_bars(stream_table(spark, data_dir, "trade_ticks")), "minute-bars")
@@ -84,10 +40,3 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trades into five-minute windows, and return those that became final."""
     return drain(sliding_turnover(stream_table(spark, data_dir, "trade_ticks")), "turnover")
-
-
-def stream_trade_bar_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the trade stream with the bar stream, and return the trades that do not fit."""
-    ticks = stream_table(spark, data_dir, "trade_ticks")
-    records = stream_table(spark, data_dir, "kline_topic")
-    return drain(trades_outside_bars(ticks, records), "trade-check")

@@ -16,7 +16,7 @@ from barflow.schemas import DATA_TRACKS, FRAMES, GOLD_TABLES, SILVER, TOPIC, TRA
 from barflow.sources.endpoints import Endpoint, limit_batches, read_topic
 from barflow.sources.tables import Table, silver_table
 from barflow.sources.warehouse import lake_warehouse
-from barflow.streaming import alerts, boards, silver, trades
+from barflow.streaming import alerts, boards, silver, trade_check, trades
 from barflow.streaming.bronze import start_bronze
 from barflow.streaming.gold import Chain, run_chain, start_gold
 from barflow.streaming.runs import StreamRun, await_streams
@@ -209,14 +209,16 @@ def test_sliding_windows_span_a_stop(spark, landing, run, sink):
 
 def test_trades_and_bars_match_whichever_comes_first(spark, landing, run, sink):
     ticks, topic = landing(TRADES), landing(TOPIC)
+    findings = trade_check.findings_table(spark, sink.path)
     early_trade, early_bar = trade(1, 0, 40.0), message(MINUTE, closed=True)
     late_trades = [early_trade, trade(2, MINUTE, 0.5), trade(3, MINUTE, 4.0)]
     deliveries = ([early_trade], [early_bar]), (late_trades, [message(closed=True), early_bar])
     for new_trades, new_bars in deliveries:
         sides = ticks.after(new_trades), topic.after(topic_records(new_bars))
-        await_streams(run.append_to(trades.trades_outside_bars(*sides), sink))
+        await_streams(trade_check.start_trade_check(*sides, findings, run))
+        forget_last_commit(run.checkpoint)
 
-    assert rows_of(sink.read(spark), "trade_id") == [(1,), (2,)]
+    assert rows_of(findings.read(), "trade_id") == [(1,), (2,)]
 
 
 def test_a_session_continues_across_a_stop_at_exactly_the_gap(spark, landing, run, sink):
