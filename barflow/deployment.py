@@ -16,6 +16,7 @@ from barflow.operators.bars import minute_bars
 from barflow.plans import gold_loads, gold_upkeep
 from barflow.plans.bronze import republish_closed_bars, screen_records
 from barflow.plans.compaction import compact
+from barflow.plans.gold_repair import repair
 from barflow.plans.silver import merge_replay, rebuild
 from barflow.plans.subscriptions import publish_subscriptions
 from barflow.schemas import DATA_TRACKS, TICKER_SNAPSHOTS, TRADES
@@ -28,7 +29,7 @@ from barflow.streaming.alerts import start_price_alerts
 from barflow.streaming.bronze import start_bronze
 from barflow.streaming.gold import Chain, run_chain, start_gold
 from barflow.streaming.runs import StreamRun, await_streams
-from barflow.streaming.scoring import forecast_closed_bars
+from barflow.streaming.scoring import forecast_table, start_forecasts
 
 log = logging.getLogger(__name__)
 
@@ -88,16 +89,21 @@ class Deployment:
         addressed = previous_hours(run_time or datetime.now(UTC), self.settings.zone, hours)
 
         def load() -> list[gold_loads.TableLoad]:
-            rows = self._silver.read_partitions(addressed)
+            rows = self._whole_silver.read_partitions(addressed)
             return gold_loads.load_hours(rows, self._warehouse, addressed)
 
         gold_loads.with_one_retry(load, self.settings.retry_delay_seconds)
 
     def backfill(self, first: datetime | None = None, last: datetime | None = None) -> None:
         """Reload a range of silver hours into the warehouse, by default all of them."""
-        report = gold_loads.backfill(self._silver.read(), self._warehouse, first, last)
+        report = gold_loads.backfill(self._whole_silver.read(), self._warehouse, first, last)
         report.where("reloaded").groupBy("table_name").sum().show(truncate=False)
 
+    def repair(self) -> None:
+        """Reload only those hours in which the warehouse differs from silver."""
+        warehouse = self._editable_warehouse
+        repair(self._whole_silver.read(), warehouse).groupBy("table_name").sum().show()
+
     def gold_stream(self, once: bool = False) -> None:
         """Stream silver into the warehouse, in place of hourly loads."""
         warehouse = self._editable_warehouse
@@ -142,8 +148,9 @@ class Deployment:
     def forecast(self, models: str, once: bool = False) -> None:
         """Apply saved next-close models to the closed bars that reach silver."""
         saved = SlopeModels.load(self.spark, models)
-        forecasts = forecast_closed_bars(self._silver.read_stream(), saved)
-        self._await(self._run("forecasts", once).append_to(forecasts, self._at("forecasts")))
+        table = forecast_table(self.spark, self._at("forecasts").path)
+        run = self._run("forecasts", once)
+        self._await(start_forecasts(self._silver.read_stream(), saved, table, run))
 
     def screen(self, output: str) -> None:
         """Split the topic's records into sound and quarantined ones, in a new folder."""
@@ -164,12 +171,12 @@ class Deployment:
 
     def republish(self) -> None:
         """Send silver's closed bars as feed messages to the sink republished_bars."""
-        republish_closed_bars(self._silver.read(), self._at("republished_bars"))
+        republish_closed_bars(self._whole_silver.read(), self._at("republished_bars"))
 
     def merge_gold(self) -> None:
         """Upsert all of silver into the warehouse, so that corrections arrive."""
         warehouse = self._editable_warehouse
-        gold_upkeep.merge_silver(self._silver.read(), warehouse)
+        gold_upkeep.merge_silver(self._whole_silver.read(), warehouse)
 
     def recluster(self, output: str) -> None:
         """Copy the warehouse to a new folder, without repeated rows and clustered by symbol."""
@@ -188,6 +195,16 @@ class Deployment:
     def _silver(self) -> Table:
         return silver_table(self.spark, self._at("silver_klines").path, self.settings.table_format)
 
+    @property
+    def _whole_silver(self) -> Table:
+        """Silver for a load, which would take a missing hour for an empty one and clear it."""
+        table = self._silver
+        if table.is_new():
+            raise SettingsError(f"There is no silver table at {table.path}")
+        if table.unfinished_rewrites():
+            raise RuntimeError("Silver is being rewritten. If that has stopped, run compact.")
+        return table
+
     @property
     def _warehouse(self) -> Warehouse:
         settings = self.settings

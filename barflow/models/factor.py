@@ -35,8 +35,9 @@ def factor_loadings(bars: DataFrame, dense_symbols: int = DENSE_SYMBOLS) -> Data
             F.count("*").alias("return_count"),
             F.avg("value").alias("mean"),
             F.stddev_pop("value").alias("deviation"),
+            (F.min("value") < F.max("value")).alias("varies"),
         )
-        .where((F.col("return_count") >= MIN_RETURNS) & (F.col("deviation") > 0))
+        .where((F.col("return_count") >= MIN_RETURNS) & F.col("varies"))
     )
     # A standardised series has a sum of squares equal to its length.
     symbol_count, trace = symbols.agg(F.count("*"), F.sum("return_count")).first()

@@ -15,6 +15,8 @@ from barflow.sources.scratch import checkpointed, new_folder
 
 MIN_PAIRS = 30
 
+# Keeps a forecast finite and positive when bars that barely moved have given a huge slope.
+_MAX_GROWTH = 1e9
 _HOURS = Series(keys=("symbol",), position="hour", block_size=1024)
 _SUMS_DDL = "symbol string, pairs bigint, sum_xy double, sum_xx double"
 
@@ -63,7 +65,12 @@ def train_and_forecast(bars: DataFrame, path: str) -> DataFrame:
     """
     train, test = split_in_time(bars)
     models = SlopeModels.fit(train, path)
-    forecasts = checkpointed(models.forecast(test, "minute").where("own_model"))
+    lowest, highest = F.col("close_price") / _MAX_GROWTH, F.col("close_price") * _MAX_GROWTH
+    forecasts = checkpointed(
+        models.forecast(test, "minute")
+        .where("own_model")
+        .withColumn("predicted_close", F.least(F.greatest("predicted_close", lowest), highest))
+    )
     error = F.log(F.col("predicted_close") / F.col("next_close"))
     scores = forecasts.agg(
         F.count("*").alias("test_pairs"),

@@ -10,11 +10,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a file scan keeps at most half of the cores busy, for lack of row groups."""
-    wanted = _cores(scan) // 2 + 1
-    if len(scan.inputFiles()) >= wanted:
+    """Whether a scan of few files gives some task at least twice a core's share of the rows."""
+    if len(scan.inputFiles()) >= _cores(scan):
         return False
-    return len(scan.select(F.spark_partition_id()).distinct().take(wanted)) < wanted
+    per_task = [rows for _, rows in scan.groupBy(F.spark_partition_id()).count().collect()]
+    return bool(per_task) and max(per_task) * _cores(scan) >= 2 * sum(per_task)
 
 
 def _cores(rows: DataFrame) -> int:

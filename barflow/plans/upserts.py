@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.sources.scratch import checkpointed
+from barflow.sources.scratch import cached, checkpointed
 from barflow.sources.tables import RowCounts, Table, partitions_of
 
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
@@ -61,6 +61,16 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], counts: R
     table.append(rows.join(stored.select(*keys), list(keys), "left_anti"), counts)
 
 
+def append_new_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """``insert_missing`` for rows that are costly to compute, such as a batch of a stream."""
+    if table.is_new():
+        # The first batch can be a whole backlog, and there is nothing to check it against.
+        table.append(rows)
+        return
+    with cached(rows):
+        insert_missing(table, rows, keys, partitions_of(rows, table.partition_by))
+
+
 def upsert(
     table: Table, rows: DataFrame, keys: Sequence[str], counts: RowCounts, replaces: Replaces
 ) -> Outcomes:

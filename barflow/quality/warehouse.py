@@ -23,7 +23,7 @@ from barflow.schemas import (
 )
 from barflow.sources.datasets import gold_reader, read_table
 
-_DEFECTS = ("missing_keys", "extra_keys", "different_keys", "surplus_rows")
+DEFECTS = ("missing_keys", "extra_keys", "different_keys", "surplus_rows")
 
 
 def repeated_keys(rows_of: RowsOf) -> DataFrame:
@@ -98,7 +98,7 @@ def reconcile(silver: DataFrame, rows_of: RowsOf, zone: str = MARKET_ZONE) -> Da
         .withColumn("table_name", F.explode(F.lit([table.name for table in GOLD_TABLES])))
         .join(counts, ["table_name", "hour_start"], "left")
         .fillna(0)
-        .withColumn("in_sync", F.greatest(*_DEFECTS) == 0)
+        .withColumn("in_sync", F.greatest(*DEFECTS) == 0)
     )
 
 

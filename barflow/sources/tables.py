@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from barflow.operators.spreading import spread
 from barflow.schemas import CLUSTER_ORDER, HOUR_PARTITION, SILVER
 from barflow.sources import files
+from barflow.sources.scratch import checkpointed
 
 # The values of a table's partition columns, such as a date and an hour.
 Partition = tuple
@@ -102,8 +103,14 @@ class Table:
         self._writer(rows, self._arrangement(row_counts)).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by rows that were not read from it."""
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        """Replace all rows. The old ones stay until the new ones are complete."""
+        if self.is_new():
+            self.append(rows)
+            return
+        self.finish_rewrites()
+        rows = checkpointed(rows)
+        outdated = dict.fromkeys(partitions_of(self.read(), self.partition_by), 0)
+        self.load_partitions(rows, outdated | partitions_of(rows, self.partition_by))
 
     def overwrite_partitions(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
         """Replace the partitions in which ``rows`` lie by these rows, which come from elsewhere."""
@@ -134,13 +141,17 @@ class Table:
         copy.remove("ready")
         copy.remove()
 
+    def unfinished_rewrites(self) -> list[str]:
+        """The saved copies of rewrites that are under way or were stopped half done."""
+        marks = files.matching(self.spark, f"{self.path}/_rewrites/*/ready")
+        copies = [mark.removesuffix("/ready") for mark in marks]
+        return [copy for copy in copies if not files.exists(self.spark, f"{copy}/finished")]
+
     def finish_rewrites(self) -> None:
         """Complete rewrites that a stopped run left half done. Their copies are left in place."""
-        for ready in files.matching(self.spark, f"{self.path}/_rewrites/*/ready"):
-            copy = ready.removesuffix("/ready")
-            if not files.exists(self.spark, f"{copy}/finished"):
-                self._overwrite_touched(self.spark.read.parquet(f"{copy}/rows"))
-                files.touch(self.spark, f"{copy}/finished")
+        for copy in self.unfinished_rewrites():
+            self._overwrite_touched(self.spark.read.parquet(f"{copy}/rows"))
+            files.touch(self.spark, f"{copy}/finished")
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:

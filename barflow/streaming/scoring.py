@@ -2,30 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from barflow.functions.numbers import all_positive
 from barflow.models.examples import bar_pairs
 from barflow.models.next_close import SlopeModels
 from barflow.operators.bars import read_bars
-from barflow.schemas import ONE_MINUTE, UPDATE_KEY
+from barflow.plans.upserts import append_new_keys
+from barflow.schemas import HOUR_PARTITION, ONE_MINUTE, UPDATE_KEY, partitioned_by_hour
 from barflow.sources.datasets import stream_table
 from barflow.sources.scratch import new_folder
-from barflow.streaming.runs import drain
+from barflow.sources.tables import Table
+from barflow.streaming.runs import StreamRun, await_streams
 
+_FORECAST_DDL = (
+    "event_time timestamp_ltz, symbol string, own_model boolean, slope double, "
+    "predicted_close double"
+)
 
-def forecast_closed_bars(silver: DataFrame, models: SlopeModels) -> DataFrame:
-    """The forecast of the next close for each closed one-minute bar. It keeps no state."""
+
+def forecast_table(spark: SparkSession, path: str) -> Table:
+    """The table of forecasts at ``path``, partitioned like silver."""
+    return Table(spark, path, partitioned_by_hour(StructType.fromDDL(_FORECAST_DDL)))
+
+
+def start_forecasts(
+    silver: DataFrame, models: SlopeModels, table: Table, run: StreamRun
+) -> StreamingQuery:
+    """Start appending a forecast of the next close for each closed one-minute bar.
+
+    A bar gets only one forecast, even if a compaction makes silver deliver it again.
+    """
     bars = silver.where(
         F.col("is_kline_closed")
         & (F.col("kline_interval") == ONE_MINUTE)
         & all_positive("open_price", "close_price")
     )
-    forecasts = models.forecast(bars, spread_by="event_time")
-    return forecasts.select(*UPDATE_KEY, "own_model", "slope", "predicted_close")
+    forecasts = models.forecast(bars, spread_by="event_time").select(*table.schema.names)
+    return run.each_batch(forecasts, lambda batch, _: append_new_keys(table, batch, UPDATE_KEY))
 
 
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save models on the warehouse, score the silver stream, and return the forecasts."""
-    models = SlopeModels.fit(bar_pairs(read_bars(spark, data_dir)), new_folder(spark, "slopes"))
+    folder = new_folder(spark, "forecasts")
+    models = SlopeModels.fit(bar_pairs(read_bars(spark, data_dir)), f"{folder}/models")
+    table = forecast_table(spark, f"{folder}/forecasts")
     silver = stream_table(spark, data_dir, "silver_klines")
-    return drain(forecast_closed_bars(silver, models), "forecasts")
+    await_streams(start_forecasts(silver, models, table, StreamRun(f"{folder}/checkpoint")))
+    return table.read().drop(*HOUR_PARTITION)

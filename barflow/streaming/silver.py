@@ -20,12 +20,12 @@ from barflow.operators.messages import (
     typed_records,
     valid_messages,
 )
-from barflow.plans.upserts import insert_missing
+from barflow.plans.upserts import append_new_keys
 from barflow.schemas import SILVER, UPDATE_KEY
 from barflow.sources.datasets import stream_table
 from barflow.sources.endpoints import Endpoint
-from barflow.sources.scratch import cached, new_folder
-from barflow.sources.tables import Table, partitions_of, silver_table
+from barflow.sources.scratch import new_folder
+from barflow.sources.tables import Table, silver_table
 from barflow.streaming.runs import ALLOWED_LATENESS, StreamRun, await_streams
 
 # The live stream takes the setting records_per_batch. Working off a whole topic in batches of
@@ -124,12 +124,7 @@ def stream_closed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append_new(table: Table, rows: DataFrame) -> None:
-    if table.is_new():
-        # The first batch can be a whole backlog, and there is nothing to check it against.
-        table.append(rows)
-        return
-    with cached(rows):
-        insert_missing(table, rows, UPDATE_KEY, partitions_of(rows))
+    append_new_keys(table, rows, UPDATE_KEY)
 
 
 def _stream_clock(instant: Column) -> Column:

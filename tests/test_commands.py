@@ -73,7 +73,7 @@ def test_frames_reach_the_warehouse_stage_by_stage_and_are_repaired(barflow, lak
     assert read("silver_klines").where("contract_type = 'PERP'").count() == 1
     assert read("unreadable_frames").count() == 2
 
-    for command in ("compact", "replay", "backfill", "merge-gold", "republish"):
+    for command in ("compact", "replay", "repair", "backfill", "merge-gold", "republish"):
         assert barflow(command) == 0
     assert len(data_files(lake / "silver_klines")) == 2
     assert [read(table.name).count() for table in GOLD_TABLES] == [2, 3, 2]
@@ -150,6 +150,12 @@ def test_a_load_that_fails_twice_ends_with_an_error_status(spark, barflow, lake)
     assert barflow("gold-hour", "--run-time", "2025-03-04T04:00:00Z") == 1
 
 
+def test_a_load_refuses_a_silver_table_that_does_not_exist(barflow, capsys):
+    with pytest.raises(SystemExit):
+        barflow("gold-hour")
+    assert "no silver table" in capsys.readouterr().err
+
+
 def test_a_stop_ends_the_wait_for_a_source(spark, lake):
     (stop := Event()).set()
     with pytest.raises(Stopped, match="kline_topic"):

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barflow.plans.gold_loads import LoadFailed, backfill, load_hours, run_schedule, with_one_retry
+from barflow.plans.gold_repair import repair
 from barflow.plans.gold_upkeep import merge_silver, recluster
 from barflow.quality.warehouse import constraint_summary, reconcile
 from barflow.schemas import CLUSTER_ORDER, GOLD_TABLES, LOAD_RUNS, SILVER, TRADE_TRACKS
@@ -122,6 +123,16 @@ def test_a_backfill_keeps_to_its_range_and_then_brings_all_hours_in_sync(silver,
     assert rows_of(reconcile(silver, warehouse.read), "in_sync") == [(True,)] * 6
 
 
+def test_a_repair_leaves_sound_hours_alone(silver, warehouse, tmp_path):
+    load_hours(silver, warehouse, [ELEVEN])
+    sound_hour = data_files(tmp_path)
+    load_hours(silver.where("is_kline_closed"), warehouse, [TEN])
+
+    assert rows_of(repair(silver, warehouse)) == [("trade_tracks", wall_time(), 1, 3)]
+    assert sound_hour <= data_files(tmp_path)
+    assert repair(silver, warehouse).isEmpty()
+
+
 def test_a_merge_that_stopped_between_tables_ends_the_same(silver, warehouse, monkeypatch):
     fail_once(monkeypatch, Table, "append", "data_tracks")
     with pytest.raises(InterruptedError):

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from barflow.plans.compaction import compact, compaction_report
 from barflow.plans.silver import CONTRACT_TYPE, append_wider, merge_replay, rebuild
@@ -126,6 +127,15 @@ def test_a_rebuild_replaces_all_hours_and_quarantines_non_messages(spark, table,
     assert rows_of(quarantine.read(spark), "payload", "reason") == [(b"[", "not_object")]
 
 
+def test_a_replacement_that_fails_leaves_the_old_rows(spark, table):
+    doomed = frame_of(spark, [silver_row()], SILVER).where(F.raise_error("made up").isNull())
+
+    with pytest.raises(Exception, match="made up"):
+        table.overwrite(doomed)
+
+    assert table.read().count() == 3
+
+
 def test_compaction_rewrites_only_fragmented_hours(spark, table):
     second_hour = data_files(table.path) - data_files(f"{table.path}/{FIRST_HOUR}")
     for second in (5, 6):

@@ -20,7 +20,7 @@ from barflow.streaming import alerts, boards, silver, trade_check, trades
 from barflow.streaming.bronze import start_bronze
 from barflow.streaming.gold import Chain, run_chain, start_gold
 from barflow.streaming.runs import StreamRun, await_streams
-from barflow.streaming.scoring import forecast_closed_bars
+from barflow.streaming.scoring import forecast_table, start_forecasts
 from tests.support.comparing import data_files, rows_of, sql_rows
 from tests.support.failures import fail_once, forget_last_commit
 from tests.support.rows import (
@@ -272,12 +272,12 @@ def test_anchors_and_alert_numbers_outlive_stops(spark, landing, run, sink):
 def test_saved_models_score_each_closed_bar_once(spark, landing, run, sink, tmp_path):
     pairs = spark.range(30).selectExpr("'AAAUSDT' AS symbol", "0.1D AS move", "0.2D AS next_move")
     SlopeModels.fit(pairs, f"{tmp_path}/models")
-    source = landing(SILVER)
-    for rows in ([silver_row(), silver_row(SECOND, closed=False)], [silver_row(symbol="NEW")]):
+    source, table = landing(SILVER), forecast_table(spark, sink.path)
+    for other in (silver_row(SECOND, closed=False), silver_row(symbol="NEW")):
         models = SlopeModels.load(spark, f"{tmp_path}/models")
-        await_streams(run.append_to(forecast_closed_bars(source.after(rows), models), sink))
+        await_streams(start_forecasts(source.after([silver_row(), other]), models, table, run))
 
-    assert rows_of(sink.read(spark), "symbol", "own_model", "predicted_close") == [
+    assert rows_of(table.read(), "symbol", "own_model", "predicted_close") == [
         ("AAAUSDT", True, pytest.approx(6.75)),
         ("NEW", False, pytest.approx(6.75)),
     ]
