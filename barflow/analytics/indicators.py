@@ -129,7 +129,11 @@ def strength_and_range(bars: DataFrame, length: int = 14) -> DataFrame:
 
 
 def deepest_falls(bars: DataFrame) -> DataFrame:
-    """Each symbol's largest fall from an earlier peak, and when that peak was reached again."""
+    """Each symbol's largest fall from an earlier peak, and when that peak was reached again.
+
+    A fall ends at the next bar that stands at its running peak. So each day needs to report only
+    its deepest fall and its first such bar, and the rest is settled among these daily rows.
+    """
     # The highest close so far and, among equal ones, the earliest.
     levels = _closes(bars).withColumn(
         "level", F.struct("close_price", (-F.col("minute")).alias("earliness"))

@@ -27,30 +27,22 @@ def trailing_ticker(bars: DataFrame, spans: Sequence[int] = SPANS_IN_HOURS) -> D
         .withColumn("offset", F.col("minute") % width)
     )
     block = Window.partitionBy("symbol", "span_hours", "block")
-    up_to_bar = block.orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
-    after_offset = block.orderBy(F.desc("offset"), "blocks_ahead").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    own, before = _part(is_own, up_to_bar), _part(~is_own, after_offset)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    own = _part(is_own, block.orderBy("offset").rowsBetween(*so_far))
+    before = _part(~is_own, block.orderBy(F.desc("offset"), "blocks_ahead").rowsBetween(*so_far))
+    totals = {
+        "bar_count": own["bars"] + before["bars"],
+        "span_open": F.coalesce(before["open"], own["open"]),
+        "span_high": F.greatest(own["high"], before["high"]),
+        "span_low": F.least(own["low"], before["low"]),
+        "span_quote_volume": own["volume"] + before["volume"],
+        "span_trades": own["trades"] + before["trades"],
+    }
+    price_ratio = (F.col("close_price") / F.col("span_open")).alias("price_ratio")
     return (
-        copies.select(
-            "symbol",
-            "minute",
-            "span_hours",
-            (own["bars"] + before["bars"]).alias("bar_count"),
-            F.coalesce(before["open"], own["open"]).alias("span_open"),
-            F.greatest(own["high"], before["high"]).alias("span_high"),
-            F.least(own["low"], before["low"]).alias("span_low"),
-            (own["volume"] + before["volume"]).alias("span_quote_volume"),
-            (own["trades"] + before["trades"]).alias("span_trades"),
-            "close_price",
-            "blocks_ahead",
-        )
+        copies.withColumns(totals)
         .where(is_own)
-        .withColumn("price_ratio", F.col("close_price") / F.col("span_open"))
-        .withColumn("minute", start_time())
-        .withColumnRenamed("minute", "kline_start_time")
-        .drop("close_price", "blocks_ahead")
+        .select("symbol", start_time(), "span_hours", *totals, price_ratio)
     )
 
 

@@ -17,5 +17,7 @@ def first_that_holds(rules: Mapping[str, Column]) -> Column:
 
 
 def all_that_hold(rules: Mapping[str, Column]) -> Column:
-    """The names of the rules that are true, as an array."""
-    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in rules.items()]))
+    """The names of the rules that are true, as an array; null if there is none."""
+    # Joining skips nulls as array_compact would, but keeps the rules in generated code.
+    names = F.concat_ws(" ", *[F.when(condition, name) for name, condition in rules.items()])
+    return F.split(F.nullif(names, F.lit("")), " ")

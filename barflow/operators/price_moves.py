@@ -32,6 +32,10 @@ _CHAINED_DDL = (
     "last_us bigint, last_id bigint, entry_anchor double, alerts_before bigint, "
     "anchor_price double, alert_count bigint"
 )
+_EMITTED_DDL = (
+    "symbol string, trade_id bigint, traded_us bigint, price double, anchor_price double, "
+    "alert_number bigint"
+)
 ANCHORS_DDL = (
     "symbol string, last_us bigint, last_id bigint, anchor_price double, alert_count bigint"
 )
@@ -62,38 +66,42 @@ def find_alerts(trades: DataFrame, anchors: DataFrame, band: Band) -> tuple[Data
     Anchors have the columns ``ANCHORS_DDL``: per symbol, the last trade judged, the current anchor
     and the number of alerts so far.
     """
-    stretches = checkpointed(
+    stretches = checkpointed(_summarised_stretches(trades, band))
+    chained = checkpointed(_chained_stretches(stretches.drop(*_TRADES), anchors, band))
+    states = chained.select(*anchors.columns).unionByName(anchors)
+    latest = F.max(F.struct(*anchors.drop("symbol").columns)).alias("latest")
+    new_anchors = states.groupBy("symbol").agg(latest).select("symbol", "latest.*")
+    alerting = chained.where(F.col("alert_count") > F.col("alerts_before"))
+    return _alerts_of(stretches.join(alerting, _STRETCH), band), new_anchors
+
+
+def _summarised_stretches(trades: DataFrame, band: Band) -> DataFrame:
+    order = ("symbol", "traded_us", "trade_id")
+    schema = f"{_STRETCH_DDL}, {_TRADES_DDL}, {_SUMMARY_DDL}"
+    return (
         trades.select("symbol", F.unix_micros("traded_at").alias("traded_us"), "trade_id", "price")
-        .repartitionByRange("symbol", "traded_us", "trade_id")
-        .sortWithinPartitions("symbol", "traded_us", "trade_id")
-        .mapInPandas(
-            lambda batches: _cut_stretches(batches, band),
-            f"{_STRETCH_DDL}, {_TRADES_DDL}, {_SUMMARY_DDL}",
-        )
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInPandas(lambda batches: _cut_stretches(batches, band), schema)
     )
-    chained = checkpointed(
-        stretches.drop(*_TRADES)
-        .join(anchors.select("symbol", "anchor_price", "alert_count"), "symbol", "left")
+
+
+def _chained_stretches(summaries: DataFrame, anchors: DataFrame, band: Band) -> DataFrame:
+    return (
+        summaries.join(anchors.select("symbol", "anchor_price", "alert_count"), "symbol", "left")
         .withColumn("anchor_price", F.coalesce("anchor_price", F.col("candidates")[0]))
         .fillna({"alert_count": 0})
         .repartition("symbol")
         .sortWithinPartitions(*_STRETCH)
         .mapInPandas(lambda batches: _chain(batches, band), f"{_STRETCH_DDL}, {_CHAINED_DDL}")
     )
-    states = chained.select(*anchors.columns).unionByName(anchors)
-    latest = F.max(F.struct(*anchors.drop("symbol").columns)).alias("latest")
-    new_anchors = states.groupBy("symbol").agg(latest).select("symbol", "latest.*")
 
+
+def _alerts_of(stretches: DataFrame, band: Band) -> DataFrame:
     direction = F.when(F.col("price") > F.col("anchor_price"), "up").otherwise("down")
-    alerting = chained.where(F.col("alert_count") > F.col("alerts_before"))
-    alerts = (
-        stretches.join(alerting, _STRETCH)
-        .select("symbol", *_TRADES, "entry_anchor", "alerts_before")
-        .mapInPandas(
-            lambda batches: _emit_alerts(batches, band),
-            "symbol string, trade_id bigint, traded_us bigint, price double, "
-            "anchor_price double, alert_number bigint",
-        )
+    return (
+        stretches.select("symbol", *_TRADES, "entry_anchor", "alerts_before")
+        .mapInPandas(lambda batches: _emit_alerts(batches, band), _EMITTED_DDL)
         .select(
             "symbol",
             "trade_id",
@@ -104,7 +112,6 @@ def find_alerts(trades: DataFrame, anchors: DataFrame, band: Band) -> tuple[Data
             "alert_number",
         )
     )
-    return alerts, new_anchors
 
 
 def _cut_stretches(batches: Iterator[pd.DataFrame], band: Band) -> Iterator[pd.DataFrame]:

@@ -85,8 +85,8 @@ def start_hourly_bars(silver: DataFrame, hourly: Table, run: StreamRun) -> Strea
 
     def write(batch: DataFrame, _: int) -> None:
         if hours := partitions_of(batch):
-            minutes.append(batch)
-            hourly.overwrite_partitions(_roll_up_hours(minutes.read_partitions(hours)))
+            minutes.append(batch, hours)
+            hourly.load_partitions(_roll_up_hours(minutes.read_partitions(hours)), hours)
 
     return run.part("stream").each_batch(closed, write)
 

@@ -1,7 +1,7 @@
 """From the topic to silver, one row per symbol and second. The three streams differ in which:
 
-* ``start_silver`` keeps the first update to arrive and accepts any lateness.
-* ``start_silver_dropping_late`` keeps the first too, but drops what a watermark has passed.
+* ``start_silver`` keeps an update from the first batch that has one, and accepts any lateness.
+* ``start_silver_dropping_late`` does the same, but drops what a watermark has passed.
 * ``start_silver_closed_wins`` waits for the watermark, so that a closing update always wins.
 """
 
@@ -50,9 +50,11 @@ def start_silver(
     """
     added = [*extra_fields.values(), *record_columns]
     rows = typed_records(records, zone, extra_fields=extra_fields).select(*SILVER.names, *added)
-    return run.each_batch(
-        rows, lambda batch, _: _append_new(table, batch.dropDuplicates(list(UPDATE_KEY)))
-    )
+
+    def write(batch: DataFrame, _: int) -> None:
+        append_new_keys(table, batch.dropDuplicates(list(UPDATE_KEY)), UPDATE_KEY)
+
+    return run.each_batch(rows, write)
 
 
 def start_silver_dropping_late(
@@ -77,7 +79,7 @@ def start_silver_dropping_late(
         .dropDuplicates([*UPDATE_KEY, "clock"])
         .drop("clock")
     )
-    return run.each_batch(rows, lambda batch, _: _append_new(table, batch))
+    return _start_appending(rows, table, run)
 
 
 def start_silver_closed_wins(
@@ -98,7 +100,7 @@ def start_silver_closed_wins(
     )
     winners = closed_wins(messages, extra_fields.values(), keys=[*UPDATE_KEY, "second"])
     return [
-        run.part("winners").each_batch(winners, lambda batch, _: _append_new(table, batch)),
+        _start_appending(winners, table, run.part("winners")),
         run.part("quarantine").append_to(non_messages(records), quarantine),
     ]
 
@@ -123,8 +125,9 @@ def stream_closed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _append_new(table: Table, rows: DataFrame) -> None:
-    append_new_keys(table, rows, UPDATE_KEY)
+def _start_appending(rows: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+    # Spark's own file sink keeps a log that would hide later merges and compactions from readers.
+    return run.each_batch(rows, lambda batch, _: append_new_keys(table, batch, UPDATE_KEY))
 
 
 def _stream_clock(instant: Column) -> Column:

@@ -19,7 +19,7 @@ def fail_once(monkeypatch: pytest.MonkeyPatch, kind: type, method: str, table_na
 
 
 def forget_last_commit(checkpoint: str) -> None:
-    """Leave each stream under ``checkpoint`` as if it had died just after writing its last batch."""
+    """Leave each stream under ``checkpoint`` as if it had died just after its last write."""
     for commits in Path(checkpoint).rglob("commits"):
         last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
         for name in (str(last), f".{last}.crc"):

@@ -188,3 +188,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(catalog.queries())
+
+
+def test_every_query_is_documented():
+    overview = EXAMPLE.with_name("QUERIES.md").read_text()
+    assert [name for name in catalog.queries() if f"`{name}`" not in overview] == []

@@ -23,7 +23,8 @@ def test_ingest_lag(spark, data_dir):
     hours = sql_rows(
         data_dir,
         "messages",
-        """SELECT date_trunc('hour', logged_at) AS start, list(epoch_ms(logged_at) - event_ms) AS lags
+        """SELECT date_trunc('hour', logged_at) AS start,
+            list(epoch_ms(logged_at) - event_ms) AS lags
         FROM messages GROUP BY start ORDER BY start""",
     )
     for row, hour in zip(rows_of(approx_ingest_lag(spark, data_dir)), hours, strict=True):
@@ -33,7 +34,7 @@ def test_ingest_lag(spark, data_dir):
 
 
 def test_return_quantiles(spark, data_dir):
-    statement = "SELECT symbol, list(log_return) AS all FROM returns GROUP BY symbol ORDER BY symbol"
+    statement = "SELECT symbol, list(log_return) AS all FROM returns GROUP BY 1 ORDER BY 1"
     symbols = sql_rows(data_dir, "returns", statement)
     for row, each in zip(rows_of(approx_return_quantiles(spark, data_dir)), symbols, strict=True):
         assert row[:3] == (each["symbol"], len(each["all"]), pytest.approx(min(each["all"])))

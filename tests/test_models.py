@@ -154,10 +154,8 @@ def test_every_symbol_is_nearest_to_its_own_clusters_mean(spark, data_dir):
 
 
 def test_there_are_no_more_clusters_than_distinct_points(spark):
-    features = spark.range(9).selectExpr(
-        "string(id) AS symbol", "1D AS volatility", "id % 2D AS log_turnover", "0D AS log_trade_value"
-    )
-    result = clusters.cluster_symbols(features).collect()
+    features = spark.range(9).selectExpr("string(id)", "1D", "id % 2D", "0D")
+    result = clusters.cluster_symbols(features.toDF("symbol", *clusters.FEATURES)).collect()
 
     assert {(row.cluster_id, round(row.centre_distance, 9)) for row in result} == {(0, 0), (1, 0)}
 
