@@ -185,6 +185,8 @@ class Deployment:
 
     def query(self, name: str, output: str | None = None) -> None:
         """Run a query on the lake; show its first rows, or save all in a new folder."""
+        if self.settings.table_format != "parquet":
+            raise SettingsError("Queries read Parquet tables; point --lake at an export")
         rows = catalog.queries()[name](self.spark, self.settings.lake)
         if output:
             rows.write.parquet(output)

@@ -68,21 +68,29 @@ def typed_records(
     return typed.withColumns(hour_address(wall_clock("event_time", zone)))
 
 
-def valid_messages(
+def judged_records(
     records: DataFrame, zone: str = MARKET_ZONE, extra_fields: ExtraFields = NO_EXTRA_FIELDS
 ) -> DataFrame:
-    """The records with an integer time, a string symbol and a bar object.
+    """Add silver's columns, ``event_ms`` and the ``reason`` why a record is no message, or null.
 
-    Adds silver's columns and ``event_ms``, the event time before it is cut to seconds.
+    A message has an integer time, a string symbol and a bar object. ``event_ms`` is its event
+    time before that is cut to seconds.
     """
-    messages = _messages(records, BAR_FIELDS, extra_fields)
-    return messages.withColumns(hour_address(wall_clock("event_time", zone)))
+    judged = _judged(records, BAR_FIELDS, extra_fields)
+    return judged.withColumns(hour_address(wall_clock("event_time", zone)))
+
+
+def valid_messages(
+    records: DataFrame, zone: str = MARKET_ZONE, extra_fields: ExtraFields = NO_EXTRA_FIELDS
+) -> DataFrame:
+    """Those of the ``judged_records`` that are messages."""
+    return judged_records(records, zone, extra_fields).where(F.isnull("reason")).drop("reason")
 
 
 def messages_with(records: DataFrame, *bar_columns: str) -> DataFrame:
     """Like ``valid_messages``, but of the bar it reads only the columns named."""
     bar_fields = [field for field in BAR_FIELDS if field.column in bar_columns]
-    return _messages(records, bar_fields, NO_EXTRA_FIELDS)
+    return _judged(records, bar_fields, NO_EXTRA_FIELDS).where(F.isnull("reason")).drop("reason")
 
 
 def non_messages(records: DataFrame) -> DataFrame:
@@ -122,12 +130,12 @@ def _payload_text() -> Column:
     return F.col("payload").cast("string")
 
 
-def _messages(
+def _judged(
     records: DataFrame, bar_fields: Sequence[MessageField], extra_fields: ExtraFields
 ) -> DataFrame:
-    decoded = decode(records, bar_fields, extra_fields).where(envelope_defect().isNull())
-    timed = decoded.withColumn("event_ms", F.col("sent.event_time"))
-    return _flattened(timed, bar_fields, extra_fields)
+    added = {"reason": envelope_defect(), "event_ms": F.col("sent.event_time")}
+    decoded = decode(records, bar_fields, extra_fields).withColumns(added)
+    return _flattened(decoded, bar_fields, extra_fields)
 
 
 def _flattened(

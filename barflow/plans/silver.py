@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.times import MARKET_ZONE
 from barflow.operators.dedup import closed_wins
-from barflow.operators.messages import NO_EXTRA_FIELDS, ExtraFields, non_messages, valid_messages
+from barflow.operators.messages import NO_EXTRA_FIELDS, ExtraFields, judged_records, valid_messages
 from barflow.plans.upserts import KEPT, UNCHANGED, Outcomes, insert_missing, upsert
 from barflow.schemas import UPDATE_KEY
 from barflow.sources.datasets import read_for_parsing, read_table
@@ -25,11 +25,20 @@ def rebuild(
 ) -> None:
     """Replace silver by the winners among all topic records, with their ``message_count``.
 
-    The quarantine takes a pass of its own, which reads only each record's envelope and so costs
-    about as much as holding all parsed records on the executors would.
+    A record that is no message goes through the same aggregation as a group of its own, so that
+    the topic is read and parsed once for both silver and the quarantine.
     """
-    quarantine.append(non_messages(records))
-    table.overwrite(_winners(records, zone, extra_fields, message_count=F.count("*")))
+    rejected = F.when(F.isnotnull("reason"), F.struct(*records.columns, "reason"))
+    groups = checkpointed(
+        closed_wins(
+            judged_records(records, zone, extra_fields).withColumn("rejected", rejected),
+            extra_columns=[*extra_fields.values(), "rejected"],
+            keys=[*UPDATE_KEY, "rejected"],
+            message_count=F.count("*"),
+        )
+    )
+    quarantine.append(groups.where(F.isnotnull("rejected")).select("rejected.*"))
+    table.overwrite(groups.where(F.isnull("rejected")).drop("rejected"))
 
 
 def merge_replay(
@@ -43,7 +52,7 @@ def merge_replay(
     def closes_open_row(stored: Column) -> Column:
         return F.col("is_kline_closed") & ~stored["is_kline_closed"]
 
-    winners = checkpointed(_winners(records, zone, extra_fields))
+    winners = _winners(records, zone, extra_fields)
     return upsert(table, winners, UPDATE_KEY, partitions_of(winners), closes_open_row)
 
 
@@ -51,7 +60,7 @@ def append_wider(
     records: DataFrame, table: Table, extra_fields: ExtraFields, zone: str = MARKET_ZONE
 ) -> None:
     """Append the updates that silver lacks, with further columns. No stored file is rewritten."""
-    winners = checkpointed(_winners(records, zone, extra_fields))
+    winners = _winners(records, zone, extra_fields)
     insert_missing(table, winners, UPDATE_KEY, partitions_of(winners))
 
 
@@ -78,10 +87,9 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.widened("contract_type string").read()
 
 
-def _winners(
-    records: DataFrame, zone: str, extra_fields: ExtraFields, **totals: Column
-) -> DataFrame:
-    return closed_wins(valid_messages(records, zone, extra_fields), extra_fields.values(), **totals)
+def _winners(records: DataFrame, zone: str, extra_fields: ExtraFields) -> DataFrame:
+    messages = valid_messages(records, zone, extra_fields)
+    return checkpointed(closed_wins(messages, extra_fields.values()))
 
 
 def _working_copy(spark: SparkSession, data_dir: str) -> Table:

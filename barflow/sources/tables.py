@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from barflow.operators.spreading import spread
 from barflow.schemas import CLUSTER_ORDER, HOUR_PARTITION, SILVER
 from barflow.sources import files
-from barflow.sources.scratch import checkpointed
 
 # The values of a table's partition columns, such as a date and an hour.
 Partition = tuple
@@ -103,12 +102,8 @@ class Table:
         self._writer(rows, self._arrangement(row_counts)).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. The old ones stay until the new ones are complete."""
-        if self.is_new():
-            self.append(rows)
-            return
+        """Replace all rows. The old ones stay until the new ones, which are read twice, are in."""
         self.finish_rewrites()
-        rows = checkpointed(rows)
         outdated = dict.fromkeys(partitions_of(self.read(), self.partition_by), 0)
         self.load_partitions(rows, outdated | partitions_of(rows, self.partition_by))
 

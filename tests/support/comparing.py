@@ -2,7 +2,6 @@
 
 import json
 import math
-from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -32,16 +31,19 @@ def sql_rows(data_dir: str, uses: str, statement: str) -> list[dict]:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order. Instants are in UTC, whatever the zone of this process."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    table = _in_order((frame.select(*columns) if columns else frame).toArrow())
+    return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and rows, in any order; doubles may differ by rounding."""
-    assert actual.column_names == expected.column_names
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        for name, one, other in zip(actual.column_names, got, wanted):
-            assert _agree(name, one, other), f"{name} differs:\n{got}\n{wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, actual.column_names
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for at, cells in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _agree(name, *cells), f"{name}: {cells} in {actual.take([at]).to_pylist()}"
 
 
 def data_files(folder: str | Path) -> set[Path]:
@@ -49,18 +51,15 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def order(row: tuple) -> tuple:
-        cells = [cell for name, cell in zip(table.column_names, row) if name not in _MEANINGS]
-        exact = [cell for cell in cells if not isinstance(cell, float | None)]
-        return [(type(cell).__name__, cell) for cell in exact], str(cells)
-
-    columns = [[_in_utc(cell) for cell in column.to_pylist()] for column in table.columns]
-    return sorted(zip(*columns), key=order)
-
-
-def _in_utc(cell: object) -> object:
-    return cell.astimezone(UTC) if isinstance(cell, datetime) and cell.tzinfo else cell
+def _in_order(table: pa.Table) -> pa.Table:
+    """``table`` sorted by its columns, those that rounding can affect last."""
+    keys = [
+        field
+        for field in table.schema
+        if field.name not in _MEANINGS and not pa.types.is_nested(field.type)
+    ]
+    keys.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in keys])
 
 
 def _agree(name: str, one: object, other: object) -> bool:

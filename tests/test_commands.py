@@ -156,6 +156,21 @@ def test_a_load_refuses_a_silver_table_that_does_not_exist(barflow, capsys):
     assert "no silver table" in capsys.readouterr().err
 
 
+def test_queries_refuse_tables_that_they_would_misread(spark, lake):
+    with pytest.raises(SettingsError, match="Parquet"):
+        Deployment(spark, Settings(str(lake), table_format="delta")).query("bar_gaps")
+
+
+def test_silver_is_rebuilt_with_the_extra_fields(barflow, lake, read):
+    deliver(lake / "kline_topic", topic_records([*UPDATES, None, None]), TOPIC)
+
+    assert barflow("rebuild-silver") == 0
+
+    stored = rows_of(read("silver_klines"), "message_count", "contract_type")
+    assert stored == [(1, "PERP"), (2, None)]
+    assert rows_of(read("non_messages_at_rebuild"), "log_offset") == [(3,), (4,)]
+
+
 def test_a_stop_ends_the_wait_for_a_source(spark, lake):
     (stop := Event()).set()
     with pytest.raises(Stopped, match="kline_topic"):
