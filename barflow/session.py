@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 _STATE = "spark.sql.streaming.stateStore"
 
 # Stream state is kept off the heap, and only its changes are uploaded after each batch.
-STATE_STORE_SETTINGS = {
+ROCKSDB_SETTINGS = {
     f"{_STATE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,11 +32,16 @@ def build_session(name: str = "barflow", settings: Mapping[str, str] | None = No
     """Get or start a session. ``settings`` override the defaults."""
     builder = SparkSession.builder.appName(name)
     spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
-    for key, value in not_chosen(spark, _WRITE_SETTINGS).items():
+    for key, value in _not_chosen(spark, _WRITE_SETTINGS).items():
         spark.conf.set(key, value)
     return spark
 
 
-def not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
-    """Those of ``defaults`` for which the session was given no value of its own."""
+def state_store_defaults(spark: SparkSession) -> dict[str, str]:
+    """RocksDB on a cluster, where state can outgrow the heaps. Locally the heap is faster."""
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    return {} if is_local else _not_chosen(spark, ROCKSDB_SETTINGS)
+
+
+def _not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

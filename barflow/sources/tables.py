@@ -45,7 +45,8 @@ class Table:
     """A folder of data files with one subfolder per partition, each file sorted by ``sort_by``.
 
     An ``evolving`` table accepts columns beyond its ``schema``; rows written without them read
-    as null there.
+    as null there. A write first ``gathers`` each partition's rows, to keep files few; that is
+    not worth a shuffle where a write has only one or two partitions.
     """
 
     spark: SparkSession
@@ -55,6 +56,7 @@ class Table:
     sort_by: Sequence[str] = ()
     format: str = "parquet"
     evolving: bool = False
+    gathers: bool = True
 
     def widened(self, columns: str) -> "Table":
         """This table with further columns, given as DDL, that it shows even while it is empty."""
@@ -107,10 +109,10 @@ class Table:
         outdated = dict.fromkeys(partitions_of(self.read(), self.partition_by), 0)
         self.load_partitions(rows, outdated | partitions_of(rows, self.partition_by))
 
-    def overwrite_partitions(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
+    def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` lie by these rows, which come from elsewhere."""
         self.finish_rewrites()
-        self._overwrite_touched(rows, arrange)
+        self._overwrite_touched(rows)
 
     def load_partitions(self, rows: DataFrame, row_counts: RowCounts) -> None:
         """Make the partitions in ``row_counts`` hold exactly ``rows``, emptying those with 0."""
@@ -165,10 +167,11 @@ class Table:
         return None
 
     def _writer(self, rows: DataFrame, arrange: Arrange | None = None) -> DataFrameWriter:
-        # Rebalancing gathers a small partition into one file, but splits a large one over tasks.
-        tasks = arrange(rows) if arrange else rows.hint("rebalance", *self.partition_by)
+        if self.gathers:
+            # Rebalancing puts a small partition into one file, but splits a large one over tasks.
+            rows = arrange(rows) if arrange else rows.hint("rebalance", *self.partition_by)
         return (
-            tasks.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
             .write.format(self.format)
             .partitionBy(*self.partition_by)
             # Under the usual id of 0, a commit would also publish what a killed write left behind.

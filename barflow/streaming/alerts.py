@@ -45,9 +45,7 @@ def start_price_alerts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def store(table: Table, rows: DataFrame) -> None:
-            # All rows go to one partition, so there is nothing to gain from shuffling them.
-            tagged = rows.withColumn("batch", F.lit(batch_id)).to(table.schema)
-            table.overwrite_partitions(tagged, arrange=lambda as_they_are: as_they_are)
+            table.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)).to(table.schema))
 
         trades = distinct_trades(batch)
         if batch_id == 0:
@@ -75,4 +73,5 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_by_batch(spark: SparkSession, path: str, columns: str) -> Table:
-    return Table(spark, path, StructType.fromDDL(f"{columns}, batch bigint"), ["batch"])
+    schema = StructType.fromDDL(f"{columns}, batch bigint")
+    return Table(spark, path, schema, ["batch"], gathers=False)

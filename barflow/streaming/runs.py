@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from barflow.session import STATE_STORE_SETTINGS, not_chosen
+from barflow.session import state_store_defaults
 from barflow.sources.endpoints import Endpoint
 from barflow.sources.scratch import new_folder
 
@@ -62,10 +62,8 @@ class StreamRun:
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with _STARTING:
-            state_store = not_chosen(spark, STATE_STORE_SETTINGS)
-            with _settings(spark, _STREAM_SETTINGS | state_store):
-                return writer.start()
+        with _STARTING, _settings(spark, _STREAM_SETTINGS | state_store_defaults(spark)):
+            return writer.start()
 
 
 def await_streams(*streams: StreamingQuery, until: Event | None = None) -> None:

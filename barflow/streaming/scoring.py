@@ -10,7 +10,7 @@ from barflow.models.examples import bar_pairs
 from barflow.models.next_close import SlopeModels
 from barflow.operators.bars import read_bars
 from barflow.plans.upserts import append_new_keys
-from barflow.schemas import HOUR_PARTITION, ONE_MINUTE, UPDATE_KEY, partitioned_by_hour
+from barflow.schemas import ONE_MINUTE, UPDATE_KEY
 from barflow.sources.datasets import stream_table
 from barflow.sources.scratch import new_folder
 from barflow.sources.tables import Table
@@ -18,13 +18,13 @@ from barflow.streaming.runs import StreamRun, await_streams
 
 _FORECAST_DDL = (
     "event_time timestamp_ltz, symbol string, own_model boolean, slope double, "
-    "predicted_close double"
+    "predicted_close double, event_date date"
 )
 
 
 def forecast_table(spark: SparkSession, path: str) -> Table:
-    """The table of forecasts at ``path``, partitioned like silver."""
-    return Table(spark, path, partitioned_by_hour(StructType.fromDDL(_FORECAST_DDL)))
+    """The table of forecasts at ``path``, partitioned by local date."""
+    return Table(spark, path, StructType.fromDDL(_FORECAST_DDL), ["event_date"], gathers=False)
 
 
 def start_forecasts(
@@ -50,4 +50,4 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     table = forecast_table(spark, f"{folder}/forecasts")
     silver = stream_table(spark, data_dir, "silver_klines")
     await_streams(start_forecasts(silver, models, table, StreamRun(f"{folder}/checkpoint")))
-    return table.read().drop(*HOUR_PARTITION)
+    return table.read().drop("event_date")

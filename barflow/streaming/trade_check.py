@@ -9,8 +9,7 @@ from barflow.functions.numbers import all_positive
 from barflow.functions.times import hour_address, span_start, wall_clock
 from barflow.operators.messages import messages_with
 from barflow.operators.trades import TRADE_KEY, priced_trades
-from barflow.plans.upserts import insert_missing
-from barflow.schemas import HOUR_PARTITION, ONE_MINUTE, partitioned_by_hour
+from barflow.schemas import ONE_MINUTE
 from barflow.sources.datasets import stream_table
 from barflow.sources.scratch import cached, new_folder
 from barflow.sources.tables import Table, partitions_of
@@ -19,13 +18,13 @@ from barflow.streaming.runs import StreamRun, await_streams
 _RANGE = ("low_price", "high_price")
 _FINDING_DDL = (
     "symbol string, trade_id bigint, traded_at timestamp_ltz, price double, "
-    "low_price double, high_price double"
+    "low_price double, high_price double, event_date date"
 )
 
 
 def findings_table(spark: SparkSession, path: str) -> Table:
-    """The table of trades outside their bars at ``path``, partitioned by UTC hour."""
-    return Table(spark, path, partitioned_by_hour(StructType.fromDDL(_FINDING_DDL)))
+    """The table of trades outside their bars at ``path``, partitioned by UTC date."""
+    return Table(spark, path, StructType.fromDDL(_FINDING_DDL), ["event_date"], gathers=False)
 
 
 def start_trade_check(
@@ -50,8 +49,9 @@ def start_trade_check(
         with cached(batch):
             hours = partitions_of(batch)
             seen.append(batch, hours)
-        found = _trades_outside(seen.read_partitions(hours)).select(*findings.schema.names)
-        insert_missing(findings, found.distinct(), [*TRADE_KEY, *_RANGE], hours)
+        found = _trades_outside(seen.read_partitions(hours))
+        known = findings.read_partitions({(day,) for day, _ in hours})
+        findings.append(found.join(known, [*TRADE_KEY, *_RANGE], "left_anti").to(findings.schema))
 
     return run.part("stream").each_batch(both_sides, write)
 
@@ -63,7 +63,7 @@ def stream_trade_bar_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = stream_table(spark, data_dir, "trade_ticks")
     records = stream_table(spark, data_dir, "kline_topic")
     await_streams(start_trade_check(ticks, records, findings, StreamRun(f"{folder}/checkpoint")))
-    return findings.read().drop(*HOUR_PARTITION)
+    return findings.read().drop("event_date")
 
 
 def _closed_ranges(records: DataFrame) -> DataFrame:
@@ -80,6 +80,6 @@ def _closed_ranges(records: DataFrame) -> DataFrame:
 
 def _trades_outside(both_sides: DataFrame) -> DataFrame:
     bar = ["symbol", "kline_start_time"]
-    trades = both_sides.where(F.isnotnull("price")).drop(*_RANGE)
+    trades = both_sides.where(F.isnotnull("price")).drop(*_RANGE).distinct()
     ranges = both_sides.where(F.isnull("price")).select(*bar, *_RANGE).distinct()
     return trades.join(ranges, bar).where(~F.col("price").between(*map(F.col, _RANGE)))

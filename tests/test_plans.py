@@ -13,6 +13,7 @@ from barflow import catalog
 from barflow.operators.spreading import leaves_cores_idle
 from barflow.operators.star import gold_rows
 from barflow.schemas import STATE_TRACKS
+from barflow.session import ROCKSDB_SETTINGS, state_store_defaults
 from barflow.sources.datasets import read_table
 from barflow.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_root
 from barflow.sources.tables import in_hours, silver_table
@@ -69,6 +70,16 @@ def test_only_input_with_too_few_splits_is_spread(spark, tmp_path):
     assert not leaves_cores_idle(spark.read.parquet(f"{tmp_path}/many"))
 
 
+def test_a_cluster_keeps_stream_state_off_the_heap_unless_told_otherwise(spark):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+
+    assert state_store_defaults(spark) == {}
+    assert state_store_defaults(cluster) == ROCKSDB_SETTINGS
+    cluster.conf[provider] = "chosen"
+    assert provider not in state_store_defaults(cluster)
+
+
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from barflow.models.next_close import SlopeModels
 from barflow.schemas import DATA_TRACKS, FRAMES, GOLD_TABLES, SILVER, TOPIC, TRADES
+from barflow.session import ROCKSDB_SETTINGS
 from barflow.sources.endpoints import Endpoint, limit_batches, read_topic
 from barflow.sources.tables import Table, silver_table
 from barflow.sources.warehouse import lake_warehouse
@@ -72,9 +73,11 @@ def table(spark, tmp_path) -> Table:
     return silver_table(spark, f"{tmp_path}/silver")
 
 
-@pytest.fixture
-def counted_state(set_conf) -> None:
-    set_conf("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", True)
+@pytest.fixture(autouse=True)
+def state_as_on_a_cluster(set_conf) -> None:
+    """RocksDB, but counting its rows so that tests can see state being forgotten."""
+    for name, value in ROCKSDB_SETTINGS.items():
+        set_conf(name, "true" if name.endswith("trackTotalNumberOfRows") else value)
 
 
 def test_bronze_neither_loses_nor_repeats_frames(spark, landing, run, sink, tmp_path):
@@ -128,7 +131,6 @@ def test_a_file_stream_takes_limited_batches_and_passes_over_lost_files(spark, r
     assert sizes == [4, 0, 4]
 
 
-@pytest.mark.usefixtures("counted_state")
 def test_the_watermark_drops_and_counts_late_messages(landing, run, table, caplog):
     topic = landing(TOPIC)
     for offsets in ([0, 10 * MINUTE], [SECOND, 9 * MINUTE, 9 * MINUTE + SECOND, 10 * MINUTE]):
@@ -142,7 +144,6 @@ def test_the_watermark_drops_and_counts_late_messages(landing, run, table, caplo
     assert stream.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-@pytest.mark.usefixtures("counted_state")
 def test_a_closing_update_in_a_later_batch_still_wins(spark, landing, run, table, sink):
     topic = landing(TOPIC)
     for payloads in ([message(900), "?"], [message(100, closed=True), message(10 * MINUTE)]):
