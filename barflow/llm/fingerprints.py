@@ -7,7 +7,7 @@ sum of the larger ones.
 For each sample, a term of weight S draws r and c from Gamma(2, 1) and b from [0, 1), seeded by the
 term alone. With t = floor(ln S / r + b), the term with the least c / exp(r (t - b + 1)) wins.
 Taking r = -ln(u v) and b = -ln(u) / r for uniform u and v gives that same law and turns the value
-into c v (u v)^t. Mostly t is 0, so a draw takes one logarithm. The least value identifies both the
+into c v (u v)^t. Mostly t is 0 or 1, which a comparison shows. The least value identifies both the
 term and t, so a plain minimum is all that has to be aggregated.
 """
 
@@ -35,8 +35,9 @@ def text_fingerprints(
     so a repeated row changes nothing. Null texts and those without words share one fingerprint.
     Words are counted inside their row, and only one row per document is shuffled.
     """
-    hashes = F.sort_array(F.transform(words_of("text"), lambda word: F.xxhash64(word)))
+    hashes = F.transform(words_of("text"), lambda word: F.xxhash64(word))
     rows = docs.select(F.struct(*keys).alias("key"), computed_once(hashes).alias("terms"))
+    rows = rows.withColumn("terms", computed_once(F.sort_array("terms")))
     terms, starts = F.col("terms"), F.col("starts")
     firsts = F.filter(indexes(F.size(terms)), lambda at: (at == 0) | (terms[at] != terms[at - 1]))
     rows = rows.withColumn("starts", computed_once(firsts))
@@ -81,9 +82,22 @@ def _draw(sample: int) -> str:
         return f"((({field}) + 0.5D) * {2.0**-bits!r}D)"
 
     u, v = uniform(1, 0, 32), uniform(0, 0, 26)
-    c = f"-ln({uniform(0, 26, 19)} * {uniform(0, 45, 19)})"
+    c = _negative_log(f"{uniform(0, 26, 19)} * {uniform(0, 45, 19)}")
     t = f"floor(ln({u} / weight) / ln({u} * {v}))"
-    return f"{c} * {v} * if(weight >= 1 AND weight * {v} < 1, 1D, power({u} * {v}, {t}))"
+    return f"""{c} * {v} * CASE
+        WHEN weight >= 1 AND weight * {v} < 1 THEN 1D
+        WHEN weight >= 1 AND weight * {v} * {u} * {v} < 1 THEN {u} * {v}
+        ELSE power({u} * {v}, {t})
+    END"""
+
+
+def _negative_log(value: str) -> str:
+    """Carlson's (1972) formula on the fourth root: good to 0.04 percent up to 4, and far faster.
+
+    Spark's own logarithm is a call out of the JVM. Larger values than that hardly ever win.
+    """
+    root = f"sqrt(sqrt({value}))"
+    return f"(24 * (1 - {root}) / (1 + {root} + 4 * sqrt({root})))"
 
 
 def _digits(value: Column) -> Column:
