@@ -7,6 +7,8 @@ one value. A sound message costs one pass; only text that raised an error is rea
 a mistyped field from broken syntax.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -15,7 +17,9 @@ from barflow.functions.conditions import holds
 from barflow.functions.once import bind
 from barflow.schemas import struct_of
 
-END_MARK = "__end_of_text"
+# A text that knew these names could close the array itself and forge the mark.
+END_MARK = f"end_{secrets.token_hex(8)}"
+_ITEMS = f"items_{secrets.token_hex(8)}"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -39,7 +43,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """
     return bind(
         _parse_enclosed(text, schema),
-        lambda parsed: F.when(_is_sound(parsed) | is_object(text), F.get(parsed["items"], 0)),
+        lambda parsed: F.when(_is_sound(parsed) | is_object(text), F.get(parsed[_ITEMS], 0)),
     )
 
 
@@ -52,12 +56,13 @@ def only_if_string(value: Column, text: Column, key: str) -> Column:
 
 def _parse_enclosed(text: Column, schema: StructType) -> Column:
     item = StructType([*schema, StructField(END_MARK, StringType())])
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{END_MARK}":""}}]}}'))
-    return F.from_json(enclosed, struct_of(items=ArrayType(item), error=StringType()), _STRICT)
+    enclosed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{END_MARK}":""}}]}}'))
+    wrapper = struct_of(**{_ITEMS: ArrayType(item)}, error=StringType())
+    return F.from_json(enclosed, wrapper, _STRICT)
 
 
 def _is_sound(parsed: Column) -> Column:
-    items = parsed["items"]
+    items = parsed[_ITEMS]
     return holds(
         parsed["error"].isNull()
         & (F.array_size(items) == 2)
