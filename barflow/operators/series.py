@@ -6,8 +6,10 @@ block needs from the past is added to it as lead-in rows and dropped afterwards,
 equal those of the plain window. Only summaries, one per block, are ever ordered along a series.
 """
 
+import math
+import sys
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ _SMALLEST_BLOCK_DECAY = 1e-150
 class Series:
     """Rows that share ``keys``, in the order of the integer column ``position``.
 
+    Rows that bring their own ``block`` may have any sortable position, such as a struct.
+
     Every method returns its rows with the column ``block``, partitioned by keys and block, so
     that a following step on the same blocks needs no shuffle.
     """
@@ -56,21 +60,13 @@ class Series:
     def over_rows(self, rows: DataFrame, count: int, **columns: Column) -> DataFrame:
         """Add window columns that look back by at most ``count`` rows, across gaps of any size."""
         rows = self.blocked(rows)
-        values = [self.position, *self._other_columns(rows)]
-        from_end = Window.partitionBy(*self.keys, self.block).orderBy(F.desc(self.position))
-        tails = (
-            rows.withColumn("from_end", F.row_number().over(from_end))
-            .where(F.col("from_end") <= count)
-            .groupBy(*self.keys, self.block)
-            .agg(F.collect_list(F.struct(*values)).alias("tail"))
-        )
-        # Every block has a row, so the last `count` rows lie within the last `count` blocks.
-        earlier = F.collect_list("tail").over(self._along_blocks.rowsBetween(-count, -1))
-        latest = F.slice(F.sort_array(F.flatten("earlier"), asc=False), 1, count)
-        lead_in = tails.withColumn("earlier", earlier).select(
-            *self.keys, self.block, F.inline(latest)
-        )
-        return _after_lead_in(rows, lead_in, columns)
+        return _after_lead_in(rows, self._rows_beside(rows, count, before=True), columns)
+
+    def around_rows(self, rows: DataFrame, count: int, **columns: Column) -> DataFrame:
+        """Add window columns that look both back and ahead by at most ``count`` rows."""
+        rows = self.blocked(rows)
+        before, after = (self._rows_beside(rows, count, side) for side in (True, False))
+        return _after_lead_in(rows, before.unionByName(after), columns)
 
     def with_previous(self, rows: DataFrame, *names: str) -> DataFrame:
         """Add ``previous_<name>``: the values of the row before, however far back it lies."""
@@ -109,10 +105,16 @@ class Series:
         """Replace each named column ``u`` by the recurrence ``s = decay * previous s + u``.
 
         Within a block the recurrence is a running sum of scaled values. What earlier blocks
-        contribute is carried in and fades by the same decay, so no history is cut off.
+        contribute is carried in and fades by the same decay, so no history is cut off. Decays lie
+        from 0 to below 1; a fast one takes shorter blocks, whose scaled values cannot overflow.
         """
-        if min(decays.values()) ** self.block_size < _SMALLEST_BLOCK_DECAY:
-            raise ValueError(f"Blocks of {self.block_size} rows are too long for {dict(decays)}")
+        decays = {name: decay for name, decay in decays.items() if decay}
+        if not decays:
+            return self.blocked(rows)
+        longest = max(1, int(math.log(_SMALLEST_BLOCK_DECAY, min(decays.values()))))
+        if longest < self.block_size:
+            shorter = replace(self, block_size=longest, block="short_block")
+            return self.blocked(shorter.with_decayed_sums(rows, decays).drop(shorter.block))
         so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
         faded = {name: F.pow(F.lit(decay), "step") for name, decay in decays.items()}
         numbered = self.blocked(rows).withColumn("step", F.row_number().over(self.window))
@@ -136,26 +138,23 @@ class Series:
         """Per block, ``carried``: the decayed sums as they stand just before its first row.
 
         ``ends`` has one row per block: its number of ``steps``, and in ``added`` the sums that the
-        block reaches on its own, one per decay.
+        block reaches on its own, one per decay. Each pass along these rows doubles the blocks that
+        a sum covers, until anything older has faded below the smallest double. The decays alone
+        set the number of passes, so the work is linear in the blocks.
         """
         decay = F.expr(f"array({', '.join(f'{value!r}D' for value in decays)})")
-
-        def advance(states: Column, block: Column) -> Column:
-            after = F.transform(
-                F.element_at(states, -1),
-                lambda state, at: state * F.pow(decay[at], block["steps"]) + block["added"][at],
+        steps, added, older = F.col("steps"), F.col("added"), F.col("older")
+        merged = F.transform(added, lambda own, at: own + older["added"][at] * decay[at] ** steps)
+        summary, along = F.struct(steps, added), self._along_blocks
+        for level in range(int(math.log(sys.float_info.min, max(decays))).bit_length()):
+            ends = (
+                ends.withColumn("older", F.lag(summary, 2**level).over(along))
+                .withColumn("added", F.when(older.isNull(), added).otherwise(merged))
+                .withColumn("steps", steps + F.zeroifnull(older["steps"]))
             )
-            return F.concat(states, F.array(after))
-
-        at_rest = F.array(F.array_repeat(F.lit(0.0), len(decays))).cast("array<array<double>>")
-        states = F.aggregate("ends", at_rest, advance).alias("carried")
-        return (
-            ends.groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list(F.struct(self.block, "steps", "added"))).alias("ends"))
-            .select(*self.keys, F.inline(F.arrays_zip("ends", states)))
-            .where(F.isnotnull("ends"))
-            .select(*self.keys, f"ends.{self.block}", "carried")
-        )
+        at_rest = F.array_repeat(F.lit(0.0), len(decays))
+        carried = F.coalesce(F.lag(added).over(along), at_rest)
+        return ends.select(*self.keys, self.block, carried.alias("carried"))
 
     @property
     def _along_blocks(self) -> WindowSpec:
@@ -165,6 +164,23 @@ class Series:
         structural = (*self.keys, self.block, self.position)
         return [name for name in rows.columns if name not in structural]
 
+    def _rows_beside(self, rows: DataFrame, count: int, before: bool) -> DataFrame:
+        """For each block, the ``count`` rows just before it, or else just after it."""
+        values = [self.position, *self._other_columns(rows)]
+        outward = F.desc if before else F.asc
+        from_edge = Window.partitionBy(*self.keys, self.block).orderBy(outward(self.position))
+        edges = (
+            rows.withColumn("from_edge", F.row_number().over(from_edge))
+            .where(F.col("from_edge") <= count)
+            .groupBy(*self.keys, self.block)
+            .agg(F.collect_list(F.struct(*values)).alias("edge"))
+        )
+        # Every block has a row, so the nearest `count` rows lie within the nearest `count` blocks.
+        nearby = self._along_blocks.rowsBetween(*((-count, -1) if before else (1, count)))
+        nearest = F.slice(F.sort_array(F.flatten("nearby"), asc=not before), 1, count)
+        gathered = edges.withColumn("nearby", F.collect_list("edge").over(nearby))
+        return gathered.select(*self.keys, self.block, F.inline(nearest))
+
     def _with_neighbour(
         self,
         rows: DataFrame,

@@ -59,6 +59,14 @@ def test_looking_back_by_rows(points, count):
     assert_like_plain_window(blocked, points, "total", total(whole_series()))
 
 
+def test_looking_both_ways_by_rows(points):
+    def total(window):
+        return F.sum("value").over(window.rowsBetween(-7, 7))
+
+    blocked = SHORT_BLOCKS.around_rows(points, 7, total=total(SHORT_BLOCKS.window))
+    assert_like_plain_window(blocked, points, "total", total(whole_series()))
+
+
 def test_neighbours_are_found_across_empty_blocks(points):
     previous, following = F.lag("value").over(whole_series()), F.lead("value").over(whole_series())
     blocked = SHORT_BLOCKS.with_next(SHORT_BLOCKS.with_previous(points, "value"), "value")
@@ -86,9 +94,14 @@ def test_decayed_sums_follow_their_recurrence(points):
     np.testing.assert_allclose([value for _, _, value in decayed], expected, atol=1e-12)
 
 
-def test_decayed_sums_refuse_blocks_that_would_underflow(points):
-    with pytest.raises(ValueError, match="too long"):
-        Series(("key",), "at", block_size=10_000).with_decayed_sums(points, {"value": 0.5})
+@pytest.mark.parametrize("decay", [0.0, 1e-40, 0.5])
+def test_fast_decays_take_blocks_that_do_not_overflow(spark, decay):
+    ones = spark.range(3000).selectExpr("'a' AS key", "id AS at", "1D AS value")
+
+    decayed = Series(("key",), "at", block_size=10_000).with_decayed_sums(ones, {"value": decay})
+
+    values = [value for _, value in rows_of(decayed, "at", "value")]
+    np.testing.assert_allclose(values, (1 - decay ** np.arange(1, 3001)) / (1 - decay))
 
 
 def test_a_lookup_table_beyond_the_size_limit_is_salted_instead_of_broadcast(spark):
