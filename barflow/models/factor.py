@@ -1,31 +1,26 @@
 """The strongest common factor in all symbols' returns: their first principal component.
 
-The matrix to decompose has a row and a column per symbol. Up to ``DENSE_SYMBOLS`` symbols it is
-summed on the cluster and solved directly. Beyond that it is never formed, and the eigenvector is
-iterated as a table with one row per symbol.
+The matrix to decompose would have a row and a column per symbol. It is never formed: the
+eigenvector is iterated as a table with one row per symbol.
 """
 
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.operators.bars import minute_returns, read_bars
-from barflow.operators.lookups import join_per_symbol
-from barflow.operators.pair_sums import packed_days, pair_sums
+from barflow.operators.lookups import join_per_symbol, measured_bytes
+from barflow.operators.pair_sums import packed_days
 from barflow.sources.scratch import checkpointed
 
 MIN_RETURNS = 30
-# A matrix of 32 MiB.
-DENSE_SYMBOLS = 2048
 
 _TOLERANCE = 5e-5
-_MAX_STEPS = 500
 
 
-def factor_loadings(bars: DataFrame, dense_symbols: int = DENSE_SYMBOLS) -> DataFrame:
+def factor_loadings(bars: DataFrame) -> DataFrame:
     """Each symbol's ``loading`` on the factor, and the share of all variance that it explains."""
     days = packed_days(minute_returns(bars))
     symbols = checkpointed(
@@ -49,10 +44,7 @@ def factor_loadings(bars: DataFrame, dense_symbols: int = DENSE_SYMBOLS) -> Data
     standardised = join_per_symbol(days, symbols, spread_by="day").select(
         "symbol", "day", "minutes", scores.alias("returns")
     )
-    if symbol_count <= dense_symbols:
-        eigenvalue, loadings = _solve_dense(standardised, symbol_count)
-    else:
-        eigenvalue, loadings = _solve_iteratively(checkpointed(standardised), counts)
+    eigenvalue, loadings = _leading_eigenvector(checkpointed(standardised), counts)
     return counts.join(loadings, "symbol").withColumn("explained_share", F.lit(eigenvalue / trace))
 
 
@@ -61,81 +53,54 @@ def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_loadings(read_bars(spark, data_dir))
 
 
-def _solve_dense(days: DataFrame, symbol_count: int) -> tuple[float, DataFrame]:
-    entries = pair_sums(
-        days,
-        symbol_count,
-        lambda left, right: [np.nan_to_num(left) @ np.nan_to_num(right.T)],
-        lambda symbol, partners, totals: pd.DataFrame([(symbol, partners, totals[0])]),
-        "symbol string, partners array<string>, products array<double>",
-    ).collect()
-    names = pd.Index(sorted({entry.symbol for entry in entries}))
-    matrix = np.zeros((symbol_count, symbol_count))
-    for symbol, partners, products in entries:
-        row, columns = names.get_loc(symbol), names.get_indexer(partners)
-        matrix[row, columns] = matrix[columns, row] = products
-    eigenvalues, eigenvectors = np.linalg.eigh(matrix)
-    vector = eigenvectors[:, -1] * _sign(eigenvectors[:, -1].sum())
-    rows = list(zip(names, vector.tolist()))
-    loadings = days.sparkSession.createDataFrame(rows, "symbol string, loading double")
-    return float(eigenvalues[-1]), loadings
-
-
-def _solve_iteratively(days: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
+def _leading_eigenvector(days: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
     """Knyazev's locally optimal iteration, which needs one matrix product per step.
 
-    Each step takes the best mix of the ``estimate``, its ``residual`` and the last ``change``.
-    The column ``m_<name>`` holds the matrix times the vector ``<name>``.
+    Each step takes the best mix of the ``estimate``, its ``residual`` and the last ``change``, and
+    so raises the eigenvalue until the residual is small. The column ``m_<name>`` holds the matrix
+    times the vector ``<name>``.
     """
     # An uneven start, so that it is not at right angles to the answer by some symmetry.
     state = symbols.select("symbol", (1 + F.hash("symbol") / 2.0**31).alias("residual"))
-    basis = ["residual"]
-    for _ in range(_MAX_STEPS):
-        state = checkpointed(state.join(_matrix_times(days, state, "residual"), "symbol"))
-        eigenvalue, weights = _best_mix(state, basis)
+    vector_bytes, basis = measured_bytes(state), ["residual"]
+    while True:
+        state = checkpointed(_with_product(days, state, vector_bytes))
+        eigenvalue, error, weights = _best_mix(state, basis)
+        if error <= _TOLERANCE * eigenvalue:
+            return eigenvalue, state.select("symbol", _mix(weights, "").alias("loading"))
         changed = {name: weight for name, weight in weights.items() if name != "estimate"}
         state = state.select(
             "symbol",
             *[_mix(weights, prefix).alias(f"{prefix}estimate") for prefix in ("", "m_")],
             *[_mix(changed, prefix).alias(f"{prefix}change") for prefix in ("", "m_")],
         ).withColumn("residual", F.col("m_estimate") - eigenvalue * F.col("estimate"))
-        error, total = state.agg(F.sqrt(F.sum(F.col("residual") ** 2)), F.sum("estimate")).first()
-        if error <= _TOLERANCE * eigenvalue:
-            loading = (F.col("estimate") * _sign(total)).alias("loading")
-            return eigenvalue, state.select("symbol", loading)
         basis = ["residual", "estimate", "change"][: len(basis) + 1]
-    raise RuntimeError(f"The factor did not converge in {_MAX_STEPS} steps")
 
 
-def _matrix_times(days: DataFrame, state: DataFrame, name: str) -> DataFrame:
-    cells = F.inline(F.arrays_zip("minutes", "returns")).alias("minute", "score")
-    factor = (
-        join_per_symbol(days, state.select("symbol", name), spread_by="day")
-        .select("day", name, cells)
-        .groupBy("day", "minute")
-        .agg(F.sum(F.col("score") * F.col(name)).alias("factor"))
-    )
-    return (
-        days.select("symbol", "day", cells)
-        .join(factor, ["day", "minute"])
-        .groupBy("symbol")
-        .agg(F.sum(F.col("score") * F.col("factor")).alias(f"m_{name}"))
+def _with_product(days: DataFrame, state: DataFrame, vector_bytes: int) -> DataFrame:
+    """``state`` with ``m_residual``. A minute has at most one cell per symbol."""
+    vector = state.select("symbol", "residual")
+    cells = join_per_symbol(days, vector, spread_by="day", known_bytes=vector_bytes).select(
+        "symbol", "day", "residual", F.inline(F.arrays_zip("minutes", "returns"))
     )
+    factor = F.sum(F.col("returns") * F.col("residual")).over(Window.partitionBy("day", "minutes"))
+    terms = cells.select("symbol", (F.col("returns") * factor).alias("m_residual"))
+    both = state.unionByName(terms, allowMissingColumns=True)
+    return both.groupBy("symbol").agg(*[F.sum(name).alias(name) for name in both.columns[1:]])
 
 
-def _best_mix(state: DataFrame, basis: list[str]) -> tuple[float, dict[str, float]]:
-    """The largest Rayleigh quotient within the span of ``basis``, and its unit vector's weights."""
-    pairs = list(combinations_with_replacement(range(len(basis)), 2))
-    sums = state.agg(
-        *[
-            F.sum(F.col(basis[row]) * F.col(f"{prefix}{basis[column]}"))
-            for prefix in ("", "m_")
-            for row, column in pairs
-        ]
-    ).first()
-    overlap, projected = matrices = np.zeros((2, len(basis), len(basis)))
+def _best_mix(state: DataFrame, basis: list[str]) -> tuple[float, float, dict[str, float]]:
+    """The largest Rayleigh quotient in the span of ``basis``, with its residual and its weights.
+
+    The weights give a unit vector whose entries do not sum below 0.
+    """
+    names, size = [*basis, *[f"m_{name}" for name in basis], "1"], len(basis)
+    pairs = list(combinations_with_replacement(range(len(names)), 2))
+    sums = state.selectExpr([f"sum({names[one]} * {names[other]})" for one, other in pairs]).first()
+    products = np.zeros((len(names), len(names)))
     rows, columns = zip(*pairs)
-    matrices[:, rows, columns] = matrices[:, columns, rows] = np.reshape(sums, (2, -1))
+    products[rows, columns] = products[columns, rows] = sums
+    overlap, projected = products[:size, :size], products[:size, size:-1]
 
     lengths = np.sqrt(np.diag(overlap))
     spreads, axes = np.linalg.eigh(overlap / np.outer(lengths, lengths))
@@ -143,12 +108,10 @@ def _best_mix(state: DataFrame, basis: list[str]) -> tuple[float, dict[str, floa
     orthonormal = axes[:, independent] / np.sqrt(spreads[independent]) / lengths[:, None]
     eigenvalues, eigenvectors = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
     weights = orthonormal @ eigenvectors[:, -1]
-    return float(eigenvalues[-1]), dict(zip(basis, weights.tolist()))
+    weights *= -1 if weights @ products[:size, -1] < 0 else 1
+    squared_error = weights @ products[size:-1, size:-1] @ weights - eigenvalues[-1] ** 2
+    return float(eigenvalues[-1]), max(0, squared_error) ** 0.5, dict(zip(basis, weights.tolist()))
 
 
 def _mix(weights: dict[str, float], prefix: str) -> Column:
     return sum(F.col(f"{prefix}{name}") * weight for name, weight in weights.items())
-
-
-def _sign(total: float) -> int:
-    return -1 if total < 0 else 1

@@ -7,19 +7,26 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 64
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as JSON text, which is about what a broadcast of them takes."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def join_per_symbol(
     rows: DataFrame,
     per_symbol: DataFrame,
     spread_by: str,
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
+    known_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, a batch or a stream, to the stored or checkpointed table ``per_symbol``.
 
     That table is measured, and broadcast if it is small. Otherwise it is repeated ``SALTS`` times
-    and each symbol's rows are spread over the copies by their column ``spread_by``.
+    and each symbol's rows are spread over the copies by their column ``spread_by``. A loop can
+    measure once and pass ``known_bytes``.
     """
-    size = per_symbol.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = measured_bytes(per_symbol) if known_bytes is None else known_bytes
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(per_symbol), "symbol", how)
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
