@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators.bars import read_bars_with_amounts, start_time, taker_share
 from barflow.operators.lookups import join_per_symbol
+from barflow.sources.jobs import side_by_side
 from barflow.sources.scratch import checkpointed, new_folder, saved
 
 FEATURES = ("price_move", "price_range", "turnover", "taker_share")
@@ -25,7 +26,8 @@ def score_bars(bars: DataFrame, path: str) -> DataFrame:
 
     The outliers of a first fit are left out of the second, since they would otherwise widen
     what counts as normal and hide each other. ``leading_feature`` is the one that strays furthest
-    on its own. The bars of a symbol with fewer than ``MIN_BARS`` get no score.
+    on its own. A symbol with fewer than ``MIN_BARS`` has no ``own_model``, and is judged by one
+    that is fitted in the same way on the bars of all symbols.
     """
     points = checkpointed(
         bars.select(
@@ -38,18 +40,31 @@ def score_bars(bars: DataFrame, path: str) -> DataFrame:
         )
     )
     score = F.col("anomaly_score")
-    first_fit = checkpointed(_fit(points).where(F.col("bars") >= MIN_BARS))
-    normal = _scored(points, first_fit).where(score <= UNUSUAL_SCORE)
+    own, pooled = side_by_side(
+        bars.sparkSession,
+        lambda job: _saved_trimmed_fit(*job),
+        [
+            (points, MIN_BARS, f"{path}/normal_bars"),
+            (points.withColumn("symbol", F.lit("")), 1, f"{path}/pooled"),
+        ],
+    )
+    modelled = join_per_symbol(points, own, "minute", "left").withColumns(
+        {
+            "own_model": F.isnotnull("model"),
+            "model": F.coalesce("model", pooled.select("model").scalar()),
+        }
+    )
     strays = [
         F.struct(F.abs(f"z_{axis}").alias("by"), F.lit(name).alias("name"))
         for axis, name in enumerate(FEATURES)
     ]
-    return _scored(points, saved(_fit(normal), f"{path}/normal_bars")).select(
+    return _scored(modelled).select(
         "symbol",
         start_time(),
         score,
         (score > UNUSUAL_SCORE).alias("is_unusual"),
-        F.when(score.isNotNull(), F.greatest(*strays)["name"]).alias("leading_feature"),
+        F.greatest(*strays)["name"].alias("leading_feature"),
+        "own_model",
     )
 
 
@@ -58,10 +73,16 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_bars(read_bars_with_amounts(spark, data_dir), new_folder(spark, "anomalies"))
 
 
+def _saved_trimmed_fit(points: DataFrame, min_bars: int, path: str) -> DataFrame:
+    first_fit = checkpointed(_fit(points).where(F.col("model.bars") >= min_bars))
+    scored = _scored(join_per_symbol(points, first_fit, "minute"))
+    return saved(_fit(scored.where(F.col("anomaly_score") <= UNUSUAL_SCORE)), path)
+
+
 def _fit(points: DataFrame) -> DataFrame:
     """Per symbol, the features' means and deviations and the Cholesky factor of their correlations.
 
-    The factor's entries are the columns ``factor_<row>_<column>``.
+    They are the fields of ``model``; the factor's entries are named ``factor_<row>_<column>``.
     """
     deviations = [F.greatest(F.stddev_pop(name), F.lit(_MIN_DEVIATION)) for name in FEATURES]
     models = points.groupBy("symbol").agg(
@@ -87,12 +108,12 @@ def _fit(points: DataFrame) -> DataFrame:
                 rest = F.col(f"correlation_{row}_{column}") - explained
                 entry = rest / F.col(f"factor_{column}_{column}")
             models = models.withColumn(f"factor_{row}_{column}", entry)
-    return models
+    return models.select("symbol", F.struct(*models.columns[1:]).alias("model"))
 
 
-def _scored(points: DataFrame, models: DataFrame) -> DataFrame:
+def _scored(modelled: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, from the part of each feature that the earlier ones do not explain."""
-    rows = join_per_symbol(points, models, "minute", "left")
+    rows = modelled.select("*", "model.*")
     for axis, name in enumerate(FEATURES):
         z = (F.col(name) - F.col("means")[axis]) / F.col("deviations")[axis]
         explained = sum(F.col(f"factor_{axis}_{by}") * F.col(f"own_{by}") for by in range(axis))

@@ -6,11 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_AT_ONCE = 8
+
 
 def side_by_side[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
     """Run ``job`` for a few items at once, so that one's last tasks overlap another's first."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
