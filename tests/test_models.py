@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from barflow.models import anomalies, clusters
 from barflow.models.direction import train_and_classify
-from barflow.models.factor import DENSE_SYMBOLS, factor_loadings
+from barflow.models.factor import factor_loadings
 from barflow.models.next_close import train_and_forecast
+from barflow.models.portfolio import minimise, minimum_variance_portfolio
 from barflow.models.volatility import volatility_forecast
 from barflow.operators.bars import read_bars, read_bars_with_amounts
 from tests.support.comparing import sql_rows
@@ -111,8 +113,7 @@ def test_garch_fits_are_as_good_as_an_exhaustive_search(spark, data_dir):
         assert loss <= garch_losses(returns, (0.999 - beta) * share, beta)[0].min() + 0.0005
 
 
-@pytest.mark.parametrize("dense_symbols", [DENSE_SYMBOLS, 0], ids=["dense", "iterated"])
-def test_loadings_are_the_leading_eigenvector(spark, data_dir, dense_symbols):
+def test_loadings_are_the_leading_eigenvector(spark, data_dir):
     returns = sql_frame(data_dir, "returns").pivot(
         index="kline_start_time", columns="symbol", values="log_return"
     )
@@ -121,7 +122,7 @@ def test_loadings_are_the_leading_eigenvector(spark, data_dir, dense_symbols):
     matrix = scores.T @ scores
     largest = np.linalg.eigvalsh(matrix)[-1]
 
-    result = result_frame(factor_loadings(read_bars(spark, data_dir), dense_symbols), "symbol")
+    result = result_frame(factor_loadings(read_bars(spark, data_dir)), "symbol")
 
     vector = result.loading.to_numpy()
     assert dict(zip(result.symbol, result.return_count)) == returns.count().to_dict()
@@ -130,6 +131,54 @@ def test_loadings_are_the_leading_eigenvector(spark, data_dir, dense_symbols):
     np.testing.assert_allclose(result.explained_share, largest / matrix.trace(), rtol=1e-6)
 
 
+def test_the_stronger_of_two_almost_equal_factors_is_found(spark):
+    # Made up for the test: two pairs of twins, one with 101 returns and one with 100 others.
+    closes = np.random.default_rng(0).uniform(1, 2, 300).tolist()
+    minutes = {"A": range(102), "B": range(102), "C": range(199, 300), "D": range(199, 300)}
+    rows = [(symbol, at, closes[at]) for symbol, own in minutes.items() for at in own]
+    bars = spark.createDataFrame(rows, "symbol string, minute long, close_price double")
+
+    result = result_frame(factor_loadings(bars), "symbol")
+
+    np.testing.assert_allclose(result.loading, [0.5**0.5] * 2 + [0] * 2, atol=0.01)
+    np.testing.assert_allclose(result.explained_share, 202 / 402, rtol=1e-6)
+
+
+def test_no_symbol_would_lower_the_variance_of_the_portfolio(spark, data_dir):
+    returns = sql_frame(data_dir, "returns").pivot(
+        index="kline_start_time", columns="symbol", values="log_return"
+    )
+    returns = returns.loc[:, (returns.count() >= 30) & (returns.std(ddof=0) > 1e-12)]
+    centred = ((returns - returns.mean()) / returns.count() ** 0.5).fillna(0).to_numpy()
+    matrix = centred.T @ centred * (0.9 + 0.1 * np.eye(returns.shape[1]))
+
+    result = result_frame(minimum_variance_portfolio(spark, data_dir), "symbol")
+
+    weights = result.weight.to_numpy()
+    variance = weights @ matrix @ weights
+    assert dict(zip(result.symbol, result.return_count)) == returns.count().to_dict()
+    assert weights.min() >= 0 and weights.sum() == pytest.approx(1, abs=1e-9)
+    assert (matrix @ weights).min() >= 0.999 * variance
+    np.testing.assert_allclose(result.portfolio_volatility, variance**0.5, rtol=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("symbols", "minutes", "products"), [(1, 40, 5), (5, 40, 5), (400, 1000, 35), (300, 50, 60)]
+)
+def test_the_portfolio_solver_needs_few_products(symbols, minutes, products):
+    dice = np.random.default_rng(symbols)
+    scores = dice.normal(size=(minutes, 4)) @ dice.normal(0.5, size=(4, symbols))
+    scores += dice.normal(size=scores.shape)
+    scores /= np.linalg.norm(scores, axis=0)
+    matrix, targets = 0.9 * scores.T @ scores + 0.1 * np.eye(symbols), dice.lognormal(0, 2, symbols)
+    times = Mock(wraps=matrix.dot)
+
+    solution, product = minimise(times, targets)
+
+    assert (product / targets).min() * (solution @ targets) >= 0.999 * (solution @ product)
+    assert solution.min() >= 0 and times.call_count < products
+
+
 def test_every_symbol_is_nearest_to_its_own_clusters_mean(spark, data_dir):
     features = sql_rows(
         data_dir,
@@ -173,14 +222,16 @@ def test_anomaly_scores_are_distances_from_a_trimmed_fit(spark, data_dir):
     moves = np.log(bars.close_price / bars.open_price), np.log(bars.high_price / bars.low_price)
     amounts = np.log1p(bars.quote_asset_volume), share.fillna(0.5).clip(upper=1)
     expected = pd.Series(np.nan, bars.index)
-    for _, points in pd.concat([*moves, *amounts], axis=1).groupby(bars.symbol):
-        if len(points) >= anomalies.MIN_BARS:
-            normal = points[distances(points, points) <= anomalies.UNUSUAL_SCORE]
-            expected[points.index] = distances(points, normal)
+    all_points = pd.concat([*moves, *amounts], axis=1)
+    for _, points in all_points.groupby(bars.symbol):
+        fitted = points if len(points) >= anomalies.MIN_BARS else all_points
+        normal = fitted[distances(fitted, fitted) <= anomalies.UNUSUAL_SCORE]
+        expected[points.index] = distances(points, normal)
 
     result = result_frame(anomalies.bar_anomaly_scores(spark, data_dir), *BAR_KEY)
 
-    np.testing.assert_allclose(result.anomaly_score.astype(float), expected, rtol=1e-6)
+    np.testing.assert_allclose(result.anomaly_score, expected, rtol=1e-6, equal_nan=False)
+    assert set(result.own_model) == {True, False}
 
 
 def test_a_planted_spike_in_turnover_is_flagged_as_such(spark, sample_dir, tmp_path):
@@ -191,7 +242,7 @@ def test_a_planted_spike_in_turnover_is_flagged_as_such(spark, sample_dir, tmp_p
 
     scores = anomalies.score_bars(bars.withColumn("quote_asset_volume", turnover), str(tmp_path))
 
-    result = result_frame(scores, *BAR_KEY).dropna()
+    result = result_frame(scores, *BAR_KEY)
     planted = result.kline_start_time == pd.Timestamp(minute, unit="m")
     assert set(result[planted].leading_feature) == {"turnover"}
     assert result[planted].is_unusual.all() and result[~planted].is_unusual.mean() < 0.1
