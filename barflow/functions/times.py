@@ -16,13 +16,29 @@ MARKET_ZONE = "Asia/Ho_Chi_Minh"
 SECONDS_PER_HOUR = 3600
 MINUTES_PER_DAY = 1440
 
-# The years 1 to 9999, in epoch milliseconds.
-_STORABLE_MS = (-62_135_596_800_000, 253_402_300_799_999)
+# 285,000 years around 1970: what a timestamp holds, less room for zones and the stream clock.
+_STORABLE_MS = 9 * 10**15
+# A whole number of weeks, about 6,300 years, so that windows keep their bounds.
+_CLOCK_LEAD_US = 330_000 * 7 * 24 * SECONDS_PER_HOUR * 10**6
 
 
 def from_epoch_ms(epoch_ms: Column) -> Column:
-    """The instant of ``epoch_ms``; epoch 0 if it is null or beyond what a timestamp can hold."""
-    return F.timestamp_millis(F.when(epoch_ms.between(*_STORABLE_MS), epoch_ms).otherwise(0))
+    """The instant of ``epoch_ms``; null if that is beyond what a timestamp can hold."""
+    return F.timestamp_millis(F.when(epoch_ms.between(-_STORABLE_MS, _STORABLE_MS), epoch_ms))
+
+
+def to_stream_clock(instant: Column | str) -> Column:
+    """``instant`` on the clock for watermarks and windows, which runs thousands of years ahead.
+
+    A new stream's watermark stands at epoch 0, so on the true clock earlier rows would be late.
+    """
+    micros = F.try_add(F.unix_micros(instant), F.lit(_CLOCK_LEAD_US))
+    return F.timestamp_micros(F.when(micros < 1000, 1000).otherwise(micros))
+
+
+def from_stream_clock(clock: Column | str) -> Column:
+    """The true instant of a time on the stream clock."""
+    return F.timestamp_micros(F.unix_micros(clock) - _CLOCK_LEAD_US)
 
 
 def cut_to_second(epoch_ms: Column) -> Column:

@@ -7,33 +7,36 @@ from barflow.operators.messages import decode, sent_symbol
 from barflow.schemas import BAR_KEY
 
 
-def bar_frames(frames: DataFrame) -> DataFrame:
-    """The frames that are JSON objects with a top-level bar key, even a null one.
+def sorted_frames(frames: DataFrame) -> DataFrame:
+    """Each frame, parsed once, as a ``record`` or as ``unreadable``; a control frame is neither.
 
-    They are returned as the records of a topic with one partition, so that every job on the topic
-    also runs on a bronze folder. ``record_key`` is the symbol and ``event_ms`` the event time,
-    each null unless it was sent with the right type.
+    A JSON object with a top-level bar key, even a null one, becomes the record of a topic with one
+    partition, so that every job on the topic also runs on a bronze folder. ``record_key`` is the
+    symbol and ``event_ms`` the event time, each null unless it was sent with the right type. A
+    frame is unreadable if it is null, blank, malformed or some other JSON value than an object.
     """
-    keys = F.json_object_keys(F.col("payload").cast("string"))
+    keys = F.json_object_keys("frame_text")
     has_bar_key = F.isnotnull("sent.bar") | (F.isnotnull("sent") & F.array_contains(keys, BAR_KEY))
-    return (
-        _decoded(frames)
-        .where(has_bar_key)
-        .select(
-            F.col("frame_id").alias("log_offset"),
-            F.lit(0).cast("long").alias("topic_partition"),
-            F.col("received_at").alias("logged_at"),
-            sent_symbol().alias("record_key"),
-            "payload",
-            F.col("sent.event_time").alias("event_ms"),
-        )
+    record = F.struct(
+        F.col("frame_id").alias("log_offset"),
+        F.lit(0).cast("long").alias("topic_partition"),
+        F.col("received_at").alias("logged_at"),
+        sent_symbol().alias("record_key"),
+        "payload",
+        F.col("sent.event_time").alias("event_ms"),
+    )
+    with_payload = frames.withColumn("payload", F.col("frame_text").cast("binary"))
+    return decode(with_payload, bar_fields=()).select(
+        F.when(has_bar_key, record).alias("record"),
+        F.when(F.isnull("sent"), F.struct(*frames.columns)).alias("unreadable"),
     )
 
 
-def unreadable_frames(frames: DataFrame) -> DataFrame:
-    """The frames that are null, blank, malformed or some other JSON value than an object."""
-    return _decoded(frames).where(F.isnull("sent")).select(*frames.columns)
+def bar_frames(frames: DataFrame) -> DataFrame:
+    """The topic records among the ``sorted_frames``."""
+    return frames.where(F.isnotnull("record")).select("record.*")
 
 
-def _decoded(frames: DataFrame) -> DataFrame:
-    return decode(frames.withColumn("payload", F.col("frame_text").cast("binary")), bar_fields=())
+def unreadable_frames(frames: DataFrame) -> DataFrame:
+    """The unreadable ones among the ``sorted_frames``, as they were received."""
+    return frames.where(F.isnotnull("unreadable")).select("unreadable.*")

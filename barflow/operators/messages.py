@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructType
 
 from barflow.functions.conditions import first_that_holds
 from barflow.functions.json_text import END_MARK, only_if_string, parse_object
-from barflow.functions.numbers import DECIMAL_NUMBER, is_finite, parse_number
+from barflow.functions.numbers import DECIMAL_NUMBER, is_finite, parse_number, truncating_div
 from barflow.functions.once import computed_once
 from barflow.functions.times import (
     MARKET_ZONE,
@@ -18,11 +18,20 @@ from barflow.functions.times import (
     hour_address,
     wall_clock,
 )
-from barflow.schemas import BAR_FIELDS, BAR_KEY, ENVELOPE_FIELDS, Kind, MessageField, struct_of
+from barflow.schemas import (
+    BAR_FIELDS,
+    BAR_KEY,
+    ENVELOPE_FIELDS,
+    UPDATE_KEY,
+    Kind,
+    MessageField,
+    struct_of,
+)
 
 # Top-level JSON keys beyond the fixed format, each with the text column that it fills.
 ExtraFields = Mapping[str, str]
 NO_EXTRA_FIELDS: ExtraFields = MappingProxyType({})
+UNSTORABLE_TIME = "unstorable_time"
 
 
 def decode(
@@ -62,7 +71,10 @@ def typed_records(
     keep_milliseconds: bool = False,
     extra_fields: ExtraFields = NO_EXTRA_FIELDS,
 ) -> DataFrame:
-    """Add silver's columns to every record; an unreadable one gets all the defaults."""
+    """Add silver's columns to every record; an unreadable one gets all the defaults.
+
+    An ``event_time`` that no timestamp can hold is null, as a default would merge different keys.
+    """
     decoded = decode(records, extra_fields=extra_fields)
     typed = _flattened(decoded, BAR_FIELDS, extra_fields, keep_milliseconds)
     return typed.withColumns(hour_address(wall_clock("event_time", zone)))
@@ -71,34 +83,39 @@ def typed_records(
 def judged_records(
     records: DataFrame, zone: str = MARKET_ZONE, extra_fields: ExtraFields = NO_EXTRA_FIELDS
 ) -> DataFrame:
-    """Add silver's columns, ``event_ms`` and the ``reason`` why a record is no message, or null.
+    """Add silver's columns, ``event_ms`` and the ``reason`` why silver refuses a record, or null.
 
-    A message has an integer time, a string symbol and a bar object. ``event_ms`` is its event
-    time before that is cut to seconds.
+    Silver takes the messages whose time it can store. A message has an integer time, a string
+    symbol and a bar object. ``event_ms`` is its event time before that is cut to seconds.
     """
-    judged = _judged(records, BAR_FIELDS, extra_fields)
-    return judged.withColumns(hour_address(wall_clock("event_time", zone)))
+    reason = F.coalesce("reason", F.when(F.isnull("event_time"), UNSTORABLE_TIME))
+    added = {"reason": reason, **hour_address(wall_clock("event_time", zone))}
+    return _judged(records, BAR_FIELDS, extra_fields).withColumns(added)
+
+
+def rejected_record(records: DataFrame) -> Column:
+    """For a row with a ``reason``, the columns of ``records`` and that reason; else null."""
+    return F.when(F.isnotnull("reason"), F.struct(*records.columns, "reason"))
+
+
+def event_second() -> Column:
+    """A message's whole second as a number, which tells even unstorable times apart."""
+    return truncating_div(F.col("event_ms"), 1000).alias("event_second")
 
 
 def valid_messages(
     records: DataFrame, zone: str = MARKET_ZONE, extra_fields: ExtraFields = NO_EXTRA_FIELDS
 ) -> DataFrame:
-    """Those of the ``judged_records`` that are messages."""
+    """Those of the ``judged_records`` that silver takes."""
     return judged_records(records, zone, extra_fields).where(F.isnull("reason")).drop("reason")
 
 
 def messages_with(records: DataFrame, *bar_columns: str) -> DataFrame:
-    """Like ``valid_messages``, but of the bar it reads only the columns named."""
+    """All messages, also those with a null ``event_time``, with only the named bar columns."""
     bar_fields = [field for field in BAR_FIELDS if field.column in bar_columns]
     return _judged(records, bar_fields, NO_EXTRA_FIELDS).where(F.isnull("reason")).drop("reason")
 
 
-def non_messages(records: DataFrame) -> DataFrame:
-    """The records that ``valid_messages`` leaves out, unchanged, with a ``reason``."""
-    judged = decode(records, bar_fields=()).withColumn("reason", envelope_defect())
-    return judged.where(F.isnotnull("reason")).drop("sent")
-
-
 def envelope_defect() -> Column:
     """Why a decoded record is no message, or null if it is one."""
     unreadable = F.when(F.length("payload") > 0, "not_object").otherwise("no_payload")
@@ -156,7 +173,10 @@ def _flattened(
 
 def _stored_value(field: MessageField, sent: Column, keep_milliseconds: bool) -> Column:
     if field.kind is Kind.TIME:
-        return from_epoch_ms(sent if keep_milliseconds else cut_to_second(sent))
+        epoch_ms = F.coalesce(sent, F.lit(field.default))
+        instant = from_epoch_ms(epoch_ms if keep_milliseconds else cut_to_second(epoch_ms))
+        default = F.timestamp_millis(F.lit(field.default))
+        return instant if field.column in UPDATE_KEY else F.coalesce(instant, default)
     if field.kind is Kind.NUMBER:
         # Only a missing number gets the default; an unreadable one must stay visible as null.
         return F.when(sent.isNull(), field.default).otherwise(parse_number(sent))

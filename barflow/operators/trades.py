@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.numbers import all_positive
+from barflow.functions.times import span_start, to_stream_clock
 from barflow.schemas import VOLUMES
 
 TRADE_KEY = ("symbol", "trade_id")
@@ -34,12 +35,14 @@ def finished_minutes(ticks: DataFrame, lateness: str) -> DataFrame:
     """The priced trades of a stream, each once, as the watermark passes their minute's ``window``.
 
     Unlike a stream's ``dropDuplicates``, an aggregate reduces copies before they are shuffled.
+    The window is on the stream clock.
     """
     values = [F.first(name).alias(name) for name in ticks.columns if name not in TRADE_KEY]
     return (
         priced_trades(ticks)
-        .withWatermark("traded_at", lateness)
-        .groupBy(F.window("traded_at", "1 minute"), *TRADE_KEY)
+        .withColumn("clock", to_stream_clock("traded_at"))
+        .withWatermark("clock", lateness)
+        .groupBy(F.window("clock", "1 minute"), *TRADE_KEY)
         .agg(*values)
     )
 
@@ -62,7 +65,7 @@ def bars_of_trades(trades: DataFrame, timed_by: str = "traded_at") -> DataFrame:
         )
         .select(
             "symbol",
-            F.col("window.start").alias("kline_start_time"),
+            span_start("first.traded_at", 60).alias("kline_start_time"),
             F.col("first.price").alias("open_price"),
             F.col("last.price").alias("close_price"),
             "high_price",

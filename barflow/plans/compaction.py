@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.schemas import HOUR_PARTITION, UPDATE_KEY
+from barflow.sources.partitions import partitions_of
 from barflow.sources.scratch import checkpointed
-from barflow.sources.tables import Table, partitions_of
+from barflow.sources.tables import Table
 
 ROWS_PER_FILE = 1_000_000
 

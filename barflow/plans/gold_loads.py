@@ -32,8 +32,8 @@ from barflow.schemas import GOLD_TABLES, HOUR_PARTITION, GoldTable
 from barflow.sources.datasets import gold_reader, read_table
 from barflow.sources.endpoints import Endpoint
 from barflow.sources.jobs import side_by_side
+from barflow.sources.partitions import Partition, around_hours, in_hours, partitions_of
 from barflow.sources.scratch import checkpointed, new_folder
-from barflow.sources.tables import Partition, in_hours, partitions_of
 from barflow.sources.warehouse import REJECTS, Warehouse, connector_warehouse, lake_warehouse
 
 log = logging.getLogger(__name__)
@@ -43,9 +43,13 @@ RETRY_DELAY_SECONDS = 60.0
 
 @dataclass(frozen=True)
 class TableLoad:
-    """How the write of one table ended."""
+    """How the write of one table ended: of ``offered_rows``, it wrote ``row_count``.
+
+    Unless the write failed, the others were already stored in a table that only takes appends.
+    """
 
     table_name: str
+    offered_rows: int
     row_count: int
     error: str | None = None
 
@@ -64,12 +68,19 @@ class LoadFailed(RuntimeError):
 
 
 def load_hours(
-    silver: DataFrame, warehouse: Warehouse, hours: Collection[Partition]
+    silver: DataFrame,
+    warehouse: Warehouse,
+    hours: Collection[Partition],
+    by_event_time: bool = False,
 ) -> list[TableLoad]:
     """Load the given hours of silver, state table first, and quarantine rows that do not fit.
 
-    Every table is tried even if an earlier one fails; ``LoadFailed`` is raised at the end.
+    Every table is tried even if an earlier one fails; ``LoadFailed`` is raised at the end. With
+    ``by_event_time``, a row's hour is that of its time instead of the one it is stored under.
     """
+    if by_event_time:
+        nearby = silver.where(around_hours(hours, warehouse.zone))
+        silver = addressed_by_event_time(nearby, warehouse.zone)
     rows = silver.where(in_hours(hours))
     expected = expected_rows(rows)
     contents = {table.name: gold_rows(rows, table, warehouse.zone) for table in GOLD_TABLES}
@@ -78,14 +89,15 @@ def load_hours(
     report = []
     for name, content in contents.items():
         row_counts = dict.fromkeys(hours, 0) | expected[name]
+        offered = sum(row_counts.values())
         try:
-            warehouse.target(name).load_partitions(content, row_counts)
+            written = warehouse.target(name).load_partitions(content, row_counts)
         except Exception as error:
             log.exception("Could not load %s", name)
-            report.append(TableLoad(name, 0, repr(error)))
+            report.append(TableLoad(name, offered, 0, repr(error)))
         else:
-            report.append(TableLoad(name, sum(row_counts.values())))
-            log.info("Loaded %s: %d rows in %d hours", name, report[-1].row_count, len(hours))
+            report.append(TableLoad(name, offered, written))
+            log.info("Loaded %s: %d of %d rows in %d hours", name, written, offered, len(hours))
     if any(load.error for load in report):
         raise LoadFailed(report)
     return report
@@ -133,13 +145,15 @@ def backfill(
     warehouse: Warehouse,
     first_hour: datetime | None = None,
     last_hour: datetime | None = None,
+    by_event_time: bool = False,
 ) -> DataFrame:
     """Reload the silver hours from ``first_hour`` to ``last_hour``, local time; by default all.
 
     Hours without silver rows, and the 1970 partition of rows without a time, are left alone.
     Returns the rows stored before and after, per table and hour.
     """
-    in_range = silver.where(F.year("event_date") > 1970)
+    addressed = addressed_by_event_time(silver, warehouse.zone) if by_event_time else silver
+    in_range = addressed.where(F.year("event_date") > 1970)
     if first_hour:
         in_range = in_range.where(addressed_hour_start() >= _whole_hour(first_hour))
     if last_hour:
@@ -147,7 +161,7 @@ def backfill(
     before = checkpointed(_rows_per_hour({**_stored(warehouse), "silver": in_range}))
     reloaded = F.col("silver") > 0
     hours = partitions_of(before.where(reloaded))
-    load_hours(silver, warehouse, hours)
+    load_hours(silver, warehouse, hours, by_event_time)
 
     rejects = warehouse.rejects.read().where(in_hours(hours))
     rejected = {f"rejected_{table.name}": rejects.where(meant_for(table)) for table in GOLD_TABLES}
@@ -195,13 +209,14 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload all of silver into a copy of the warehouse; report the rows before and after."""
     warehouse = working_copy(spark, gold_reader(spark, data_dir))
     silver = read_table(spark, data_dir, "silver_klines")
-    return backfill(addressed_by_event_time(silver, warehouse.zone), warehouse)
+    return backfill(silver, warehouse, by_event_time=True)
 
 
 def gold_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all of silver into a copy of the warehouse that only takes appends, as databases do.
 
-    Returns the load's report with ``stored_rows``, the rows that each table then holds.
+    Returns per table the rows that fit and were offered, how many of these were added and how many
+    were there already, the rows that did not fit, and the rows that the table then holds.
     """
     database = Endpoint(new_folder(spark, "gold"))
 
@@ -212,13 +227,24 @@ def gold_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = connector_warehouse(spark, database, database.table(REJECTS).path)
     silver = read_table(spark, data_dir, "silver_klines")
     loads = {load.table_name: load for load in load_hours(silver, warehouse, partitions_of(silver))}
-    return stack_tables(
-        lambda table: warehouse.read(table).agg(
-            F.lit(loads[table.name].row_count).cast("long").alias("row_count"),
-            F.lit(loads[table.name].status).alias("status"),
-            F.count("*").alias("stored_rows"),
+
+    def outcome(table: GoldTable) -> DataFrame:
+        load = loads[table.name]
+        counts = {
+            "offered_rows": load.offered_rows,
+            "added_rows": load.row_count,
+            "already_stored": load.offered_rows - load.row_count,
+        }
+        rejected = warehouse.rejects.read().where(meant_for(table)).agg(F.count("*"))
+        stored = warehouse.read(table).agg(F.count("*").alias("stored_rows"))
+        return stored.select(
+            *[F.lit(count).cast("long").alias(name) for name, count in counts.items()],
+            rejected.scalar().alias("rejected_rows"),
+            F.lit(load.status).alias("status"),
+            "stored_rows",
         )
-    )
+
+    return stack_tables(outcome)
 
 
 def _stored(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from barflow.functions.times import hour_address
 from barflow.operators.star import stack_tables
 from barflow.plans.gold_loads import load_hours
-from barflow.plans.gold_upkeep import addressed_by_event_time, working_copy
+from barflow.plans.gold_upkeep import working_copy
 from barflow.quality.warehouse import DEFECTS, reconcile
 from barflow.schemas import HOUR_PARTITION
 from barflow.sources.datasets import gold_reader, read_table
+from barflow.sources.partitions import in_hours, partitions_of
 from barflow.sources.scratch import checkpointed
-from barflow.sources.tables import in_hours, partitions_of
 from barflow.sources.warehouse import Warehouse
 
 
-def repair(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
+def repair(silver: DataFrame, warehouse: Warehouse, by_event_time: bool = False) -> DataFrame:
     """Reload the hours that are out of sync in any table of a warehouse in the lake.
 
     A backfill would rewrite the sound hours too. Returns each table and hour that was out of
@@ -27,7 +27,7 @@ def repair(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
         .withColumns(hour_address(F.col("hour_start")))
     )
     hours = partitions_of(faulty)
-    load_hours(silver, warehouse, hours)
+    load_hours(silver, warehouse, hours, by_event_time)
 
     key = ["table_name", *HOUR_PARTITION]
     after = stack_tables(warehouse.read).where(in_hours(hours)).groupBy(*key).count()
@@ -43,4 +43,4 @@ def gold_repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of the warehouse from silver, and list the hours that needed it."""
     warehouse = working_copy(spark, gold_reader(spark, data_dir))
     silver = read_table(spark, data_dir, "silver_klines")
-    return repair(addressed_by_event_time(silver, warehouse.zone), warehouse)
+    return repair(silver, warehouse, by_event_time=True)

@@ -16,11 +16,11 @@ from barflow.operators.star import (
     symbol_extents,
 )
 from barflow.plans.upserts import Outcomes, differs_in, insert_missing, upsert
-from barflow.schemas import CLUSTER_ORDER, GOLD_TABLES, HOUR_PARTITION, UPDATE_KEY, GoldTable
+from barflow.schemas import CLUSTER_ORDER, GOLD_TABLES, UPDATE_KEY, GoldTable
 from barflow.sources.datasets import gold_reader, read_table
 from barflow.sources.jobs import side_by_side
+from barflow.sources.partitions import RowCounts, totals_by_partition
 from barflow.sources.scratch import new_folder, saved
-from barflow.sources.tables import RowCounts
 from barflow.sources.warehouse import REJECTS, Warehouse, lake_warehouse
 
 
@@ -28,11 +28,10 @@ def expected_rows(silver: DataFrame) -> dict[str, RowCounts]:
     """For each gold table and the quarantine, the hours in which it gets rows, and how many."""
     fits = reject_reason().isNull()
     takes = {table.name: fits & meant_for(table) for table in GOLD_TABLES} | {REJECTS: ~fits}
-    counts = [F.count_if(condition).alias(name) for name, condition in takes.items()]
-    hours = silver.groupBy(*HOUR_PARTITION).agg(*counts).collect()
+    hours = totals_by_partition(silver, [F.count_if(condition) for condition in takes.values()])
     return {
-        name: {(hour.event_date, hour.event_hour): hour[name] for hour in hours if hour[name]}
-        for name in takes
+        name: {hour: counts[at] for hour, counts in hours.items() if counts[at]}
+        for at, name in enumerate(takes)
     }
 
 

@@ -5,40 +5,51 @@ from pyspark.sql import functions as F
 
 from barflow.functions.times import MARKET_ZONE
 from barflow.operators.dedup import closed_wins
-from barflow.operators.messages import NO_EXTRA_FIELDS, ExtraFields, judged_records, valid_messages
+from barflow.operators.messages import (
+    NO_EXTRA_FIELDS,
+    ExtraFields,
+    judged_records,
+    rejected_record,
+    valid_messages,
+)
 from barflow.plans.upserts import KEPT, UNCHANGED, Outcomes, insert_missing, upsert
-from barflow.schemas import UPDATE_KEY
+from barflow.schemas import ARRIVAL_ORDER, UPDATE_KEY
 from barflow.sources.datasets import read_for_parsing, read_table
-from barflow.sources.endpoints import Endpoint
-from barflow.sources.scratch import checkpointed, new_folder
-from barflow.sources.tables import Table, partitions_of, silver_table
+from barflow.sources.jobs import side_by_side
+from barflow.sources.partitions import partitions_of
+from barflow.sources.scratch import checkpointed, new_folder, saved
+from barflow.sources.tables import Table, quarantine_table, silver_table
 
 CONTRACT_TYPE = {"ct": "contract_type"}
+# What ranked a winner. Kept in silver, it lets a record be judged against that row later on.
+RANKING = ("event_ms", *ARRIVAL_ORDER)
 
 
 def rebuild(
     records: DataFrame,
     table: Table,
-    quarantine: Endpoint,
+    quarantine: Table,
     zone: str = MARKET_ZONE,
     extra_fields: ExtraFields = NO_EXTRA_FIELDS,
 ) -> None:
-    """Replace silver by the winners among all topic records, with their ``message_count``.
+    """Replace silver by the winners of the whole topic, with ``RANKING`` and ``message_count``.
 
     A record that is no message goes through the same aggregation as a group of its own, so that
     the topic is read and parsed once for both silver and the quarantine.
     """
-    rejected = F.when(F.isnotnull("reason"), F.struct(*records.columns, "reason"))
-    groups = checkpointed(
-        closed_wins(
-            judged_records(records, zone, extra_fields).withColumn("rejected", rejected),
-            extra_columns=[*extra_fields.values(), "rejected"],
-            keys=[*UPDATE_KEY, "rejected"],
-            message_count=F.count("*"),
-        )
+    judged = judged_records(records, zone, extra_fields)
+    groups = closed_wins(
+        judged.withColumn("rejected", rejected_record(records)),
+        extra_columns=[*extra_fields.values(), *RANKING, "rejected"],
+        keys=[*UPDATE_KEY, "rejected"],
+        message_count=F.count("*"),
     )
-    quarantine.append(groups.where(F.isnotnull("rejected")).select("rejected.*"))
-    table.overwrite(groups.where(F.isnull("rejected")).drop("rejected"))
+    groups = saved(groups, new_folder(records.sparkSession, "winners"))
+    contents = [
+        (table, groups.where(F.isnull("rejected.reason")).drop("rejected")),
+        (quarantine, groups.where(F.isnotnull("rejected.reason")).select("rejected.*")),
+    ]
+    side_by_side(records.sparkSession, lambda pair: pair[0].overwrite(pair[1]), contents)
 
 
 def merge_replay(
@@ -69,8 +80,8 @@ def silver_closed_wins_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "rebuild")
     table = silver_table(spark, f"{folder}/silver")
     records = read_for_parsing(spark, data_dir, "kline_topic")
-    rebuild(records, table, Endpoint(f"{folder}/quarantine"))
-    return table.widened("message_count bigint").read()
+    rebuild(records, table, quarantine_table(spark, f"{folder}/quarantine"))
+    return table.widened("message_count bigint").read().drop(*RANKING)
 
 
 def silver_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:

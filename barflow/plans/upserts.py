@@ -5,13 +5,14 @@ partitions that receive rows are read, and only those in which a stored row chan
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.sources.partitions import RowCounts, partitions_of
 from barflow.sources.scratch import cached, checkpointed
-from barflow.sources.tables import RowCounts, Table, partitions_of
+from barflow.sources.tables import Table, no_rows
 
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
@@ -56,8 +57,7 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], counts: R
     if not counts:
         return
     table.finish_rewrites()
-    # The keys are among the declared columns, so the files need not be searched for further ones.
-    stored = replace(table, evolving=False).read_partitions(counts)
+    stored = table.as_declared().read_partitions(counts)
     table.append(rows.join(stored.select(*keys), list(keys), "left_anti"), counts)
 
 
@@ -71,6 +71,18 @@ def append_new_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         insert_missing(table, rows, keys, partitions_of(rows, table.partition_by))
 
 
+def delete_keys(table: Table, rows: DataFrame, keys: Sequence[str], counts: RowCounts) -> None:
+    """Remove the keys of ``rows``, a saved copy of stored rows with ``counts`` per partition."""
+    if not counts:
+        return
+    table.finish_rewrites()
+    others = table.read_partitions(counts).join(rows.select(*keys), list(keys), "left_anti")
+    emptied = counts.keys() - partitions_of(others, table.partition_by).keys()
+    table.rewrite_partitions(others)
+    if emptied:
+        table.load_partitions(no_rows(table.spark, table.schema), dict.fromkeys(emptied, 0))
+
+
 def upsert(
     table: Table, rows: DataFrame, keys: Sequence[str], counts: RowCounts, replaces: Replaces
 ) -> Outcomes:
@@ -83,16 +95,18 @@ def upsert(
         table.append(rows, counts)
         return Outcomes(created, met, rows.select(*keys, F.lit(INSERTED).alias("outcome")))
 
-    meeting = rows.where(met)
     stored = table.read_partitions(existing).select(*keys, F.struct("*").alias("stored"))
-    outcome = F.when(replaces(F.col("stored")), UPDATED).otherwise(UNCHANGED).alias("outcome")
-    # The matches depend on files that are about to be replaced, so they are fixed first.
-    matches = checkpointed(meeting.join(stored, keys).select(*keys, *table.partition_by, outcome))
-    updates = matches.where(F.col("outcome") == UPDATED)
-    if outdated := partitions_of(updates, table.partition_by):
-        others = table.read_partitions(outdated).join(updates, keys, "left_anti")
-        newer = meeting.join(updates, keys, "left_semi")
+    outcome = F.when(F.isnull("stored"), INSERTED).when(replaces(F.col("stored")), UPDATED)
+    # The outcomes depend on files that are about to be replaced, so they are fixed first.
+    judged = rows.join(stored, keys, "left").withColumn("outcome", outcome.otherwise(UNCHANGED))
+    judged = checkpointed(judged.select(*rows.columns, "outcome"))
+
+    def having(wanted: str) -> DataFrame:
+        return judged.where(F.col("outcome") == wanted).drop("outcome")
+
+    if outdated := partitions_of(having(UPDATED), table.partition_by):
+        newer = having(UPDATED).dropDuplicates(keys)
+        others = table.read_partitions(outdated).join(having(UPDATED), keys, "left_anti")
         table.rewrite_partitions(others.unionByName(newer, allowMissingColumns=True))
-    table.append(rows.where(~met).unionByName(meeting.join(matches, keys, "left_anti")), counts)
-    per_key = meeting.select(*keys).join(matches.select(*keys, "outcome"), keys, "left")
-    return Outcomes(created, met, per_key.fillna({"outcome": INSERTED}))
+    table.append(having(INSERTED), counts)
+    return Outcomes(created, met, judged.where(met).select(*keys, "outcome"))

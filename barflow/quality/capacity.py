@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from barflow.functions.quantiles import estimated_quantiles
 from barflow.functions.times import SECONDS_PER_HOUR, span_start
-from barflow.operators.messages import messages_with
+from barflow.operators.messages import event_second, messages_with
 from barflow.quality.topic import TRIGGER_SECONDS
-from barflow.schemas import UPDATE_KEY
 from barflow.sources.datasets import read_for_parsing, read_table
 from barflow.sources.endpoints import RECORDS_PER_BATCH
 from barflow.sources.scratch import checkpointed
@@ -68,7 +67,7 @@ def distinct_keys(records: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("messages"),
             F.hll_sketch_agg(F.xxhash64("symbol"), _SKETCH_BITS).alias("symbols"),
-            F.hll_sketch_agg(F.xxhash64(*UPDATE_KEY), _SKETCH_BITS).alias("keys"),
+            F.hll_sketch_agg(F.xxhash64("symbol", event_second()), _SKETCH_BITS).alias("keys"),
         )
         .rollup("hour_start")
         .agg(

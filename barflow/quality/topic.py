@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.conditions import first_that_holds
-from barflow.functions.numbers import truncating_div
-from barflow.functions.times import SECONDS_PER_HOUR, span_start
-from barflow.operators.messages import messages_with
+from barflow.functions.numbers import floor_div, truncating_div
+from barflow.functions.times import SECONDS_PER_HOUR, from_epoch_ms, span_start
+from barflow.operators.messages import event_second, messages_with
 from barflow.operators.series import Series
-from barflow.schemas import ARRIVAL_ORDER, UPDATE_KEY
+from barflow.schemas import ARRIVAL_ORDER
 from barflow.sources.datasets import read_for_parsing, read_table
 from barflow.sources.scratch import checkpointed
 
@@ -70,14 +70,14 @@ def duplicate_report(records: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
     return (
         messages_with(records)
-        .groupBy(*UPDATE_KEY, digest)
+        .groupBy("symbol", event_second(), digest)
         .agg(F.count("*").alias("copies"), (F.max(logged_us) - F.min(logged_us)).alias("span_us"))
         .groupBy("symbol")
         .agg(
             F.sum("copies").alias("message_count"),
-            F.countDistinct("event_time").alias("key_count"),
+            F.countDistinct("event_second").alias("key_count"),
             (F.sum("copies") - F.count("*")).alias("redelivered"),
-            (F.count("*") - F.countDistinct("event_time")).alias("displaced"),
+            (F.count("*") - F.countDistinct("event_second")).alias("displaced"),
             truncating_div(F.max("span_us"), 1000).alias("longest_repeat_ms"),
         )
     )
@@ -89,7 +89,7 @@ def displaced_closes(records: DataFrame) -> DataFrame:
     update = F.struct(*ARRIVAL_ORDER, closed, "kline_start_time", "close_price")
     return (
         messages_with(records, "is_kline_closed", "kline_start_time", "close_price")
-        .groupBy("symbol", "event_time")
+        .groupBy("symbol", event_second(), "event_time")
         .agg(
             F.min(update).alias("kept"),
             F.min(F.when(closed, update)).alias("lost"),
@@ -111,12 +111,13 @@ def displaced_closes(records: DataFrame) -> DataFrame:
 def hour_tails(records: DataFrame, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
     """Per hour, the keys that reach silver only after the load at that hour's end."""
     visible = F.unix_seconds(span_start(F.min("logged_at"), trigger_seconds)) + trigger_seconds
-    missed = F.col("visible") >= F.unix_seconds("hour_start") + SECONDS_PER_HOUR
+    hour = floor_div(F.col("event_second"), SECONDS_PER_HOUR) * SECONDS_PER_HOUR
+    missed = F.col("visible") >= F.col("hour_start") + SECONDS_PER_HOUR
     return (
         messages_with(records, "is_kline_closed")
-        .groupBy(*UPDATE_KEY)
+        .groupBy("symbol", event_second())
         .agg(visible.alias("visible"), F.bool_or("is_kline_closed").alias("closed"))
-        .withColumn("hour_start", span_start("event_time", SECONDS_PER_HOUR))
+        .withColumn("hour_start", hour)
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("key_count"),
@@ -124,6 +125,7 @@ def hour_tails(records: DataFrame, trigger_seconds: int = TRIGGER_SECONDS) -> Da
             F.count_if(missed & F.col("closed")).alias("missed_closed_keys"),
             F.timestamp_seconds(F.max("visible")).alias("complete_at"),
         )
+        .withColumn("hour_start", from_epoch_ms(F.try_multiply("hour_start", F.lit(1000))))
     )
 
 

@@ -173,6 +173,7 @@ TOPIC = struct_of(
     payload=BinaryType(),
 )
 BRONZE = StructType([*TOPIC, StructField("event_ms", LongType())])
+QUARANTINE = StructType([*TOPIC, StructField("reason", StringType())])
 TRADES = struct_of(
     trade_id=LongType(),
     symbol=StringType(),

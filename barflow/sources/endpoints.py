@@ -60,6 +60,27 @@ class Endpoint:
         """Add ``rows`` to what is there."""
         rows.write.save(self.path, self.format, "append", **self._sink_options())
 
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the running stream's batch. Files get it once, however often the batch is run.
+
+        The files are written in a hidden folder of that batch and then moved into view. A repeat
+        finds the finished write there, and moves only what is left of it.
+        """
+        spark = rows.sparkSession
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if self.format == "delta":
+            self.with_defaults(txnAppId=stream_id, txnVersion=str(batch_id)).append(rows)
+        elif not self.path:
+            self.append(rows)
+        else:
+            attempts = f"{self.path}/_batches/{stream_id}/{batch_id}"
+            if not files.any_match(spark, f"{attempts}/*/ready"):
+                attempt = files.FreshFolder(spark, attempts).path
+                replace(self, path=attempt).append(rows)
+                files.touch(spark, f"{attempt}/ready")
+            finished = files.matching(spark, f"{attempts}/*/ready")[0].removesuffix("/ready")
+            files.move_into(spark, f"{finished}/part-*", self.path)
+
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer of the stream ``rows`` that still needs its checkpoint and trigger."""
         writer = rows.writeStream.format(self.format).options(**self._sink_options())
@@ -94,7 +115,8 @@ def limit_batches(spark: SparkSession, source: Endpoint, records: int) -> Endpoi
     """``source`` set to deliver about ``records`` records per batch.
 
     Kafka counts records. A file stream takes whole files up to a number of bytes, so the limit
-    is converted with the record size measured in a few of the files.
+    is converted with the record size measured in a few of the files. Neither takes records in order
+    of time, so limit only those streams whose result does not depend on the order of their batches.
     """
     if source.is_kafka:
         return source.with_defaults(maxOffsetsPerTrigger=str(records))

@@ -48,6 +48,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def move_into(spark: SparkSession, pattern: str, folder: str) -> None:
+    """Move the files that match a glob pattern into ``folder``."""
+    file_system, target = _resolve(spark, folder)
+    for status in file_system.globStatus(_resolve(spark, pattern)[1]) or []:
+        file = status.getPath()
+        if not file_system.rename(file, target.suffix(f"/{file.getName()}")):
+            raise OSError(f"Could not move {file} into {folder}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

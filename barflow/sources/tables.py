@@ -1,45 +1,25 @@
 """Partitioned tables in the lake. A table takes one writer at a time."""
 
 import secrets
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.operators.spreading import spread
-from barflow.schemas import CLUSTER_ORDER, HOUR_PARTITION, SILVER
+from barflow.schemas import CLUSTER_ORDER, HOUR_PARTITION, QUARANTINE, SILVER
 from barflow.sources import files
+from barflow.sources.jobs import side_by_side
+from barflow.sources.partitions import Partition, RowCounts, in_hours, partitions_of
 
-# The values of a table's partition columns, such as a date and an hour.
-Partition = tuple
-RowCounts = Mapping[Partition, int]
 # Spreads the rows of a write over tasks, and with that over files.
 Arrange = Callable[[DataFrame], DataFrame]
 
 _SMALL_PARTITION_ROWS = 100_000
 
 
-def partitions_of(rows: DataFrame, columns: Sequence[str] = HOUR_PARTITION) -> RowCounts:
-    """The partitions in which ``rows`` lie, and how many in each: one entry per folder."""
-    return {row[:-1]: row[-1] for row in rows.groupBy(*columns).count().collect()}
-
-
-def in_hours(hours: Collection[Partition]) -> Column:
-    """True for the rows of the given dates and hours. It prunes both folders and row groups."""
-    if not hours:
-        return F.lit(False)
-    days, hours_of_day = zip(*hours)
-    numbers = [(day - date(1970, 1, 1)).days * 24 + hour for day, hour in hours]
-    return (
-        F.col("event_date").between(min(days), max(days))
-        & F.col("event_hour").between(min(hours_of_day), max(hours_of_day))
-        & (F.unix_date("event_date") * 24 + F.col("event_hour")).isin(numbers)
-    )
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of data files with one subfolder per partition, each file sorted by ``sort_by``.
@@ -62,6 +42,10 @@ class Table:
         """This table with further columns, given as DDL, that it shows even while it is empty."""
         return replace(self, schema=StructType([*self.schema, *StructType.fromDDL(columns)]))
 
+    def as_declared(self) -> "Table":
+        """This table with its declared columns only, which saves searching all files for more."""
+        return replace(self, evolving=False)
+
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
         has_rows = files.any_match(self.spark, f"{self.path}/{self.partition_by[0]}=*")
@@ -93,10 +77,14 @@ class Table:
         return not files.exists(self.spark, self.path)
 
     def existing(self, partitions: Collection[Partition]) -> list[Partition]:
-        """Those of ``partitions`` that may hold rows."""
-        if self.is_new():
+        """Those of ``partitions`` that may hold rows, from one listing of their parent folders."""
+        if not partitions:
             return []
-        return [each for each in partitions if files.exists(self.spark, self._folder(each))]
+        depth = len(self.partition_by)
+        leading = ",".join({str(partition[0]) for partition in partitions})
+        found = files.matching(self.spark, self._folder((f"{{{leading}}}", *"*" * (depth - 1))))
+        listed = {"/".join([self.path, *path.split("/")[-depth:]]) for path in found}
+        return [each for each in partitions if self._folder(each) in listed]
 
     def append(self, rows: DataFrame, row_counts: RowCounts | None = None) -> None:
         """Add ``rows`` as new files. ``row_counts``, if known, bounds their number by partition."""
@@ -114,14 +102,13 @@ class Table:
         self.finish_rewrites()
         self._overwrite_touched(rows)
 
-    def load_partitions(self, rows: DataFrame, row_counts: RowCounts) -> None:
-        """Make the partitions in ``row_counts`` hold exactly ``rows``, emptying those with 0."""
+    def load_partitions(self, rows: DataFrame, row_counts: RowCounts) -> int:
+        """Make the partitions in ``row_counts``, also those with 0, hold ``rows``; count these."""
         self.finish_rewrites()
         if any(row_counts.values()):
             self._overwrite_touched(rows, self._arrangement(row_counts))
-        for partition in self.existing([each for each, count in row_counts.items() if not count]):
-            nothing = rows.limit(0).drop(*self.partition_by)
-            nothing.write.save(self._folder(partition), self.format, "overwrite")
+        self._empty([partition for partition, count in row_counts.items() if not count])
+        return sum(row_counts.values())
 
     def rewrite_partitions(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
         """Replace the partitions in which ``rows`` lie, where the rows derive from this table.
@@ -160,6 +147,17 @@ class Table:
         added = [field for field in rows.schema if field.name not in self.schema.names]
         return rows.to(StructType([*self.schema, *added]))
 
+    def _empty(self, partitions: Collection[Partition]) -> None:
+        """An overwrite skips partitions that get no row, so each that holds any needs its own."""
+
+        def write_nothing(partition: Partition) -> None:
+            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+            nothing.write.save(self._folder(partition), self.format, "overwrite")
+
+        if present := self.existing(partitions):
+            stored = self.as_declared().read_partitions(present)
+            side_by_side(self.spark, write_nothing, list(partitions_of(stored, self.partition_by)))
+
     def _arrangement(self, row_counts: RowCounts | None) -> Arrange | None:
         """Small partitions are spread over all cores, or one task would write all their files."""
         if row_counts and max(row_counts.values()) <= _SMALL_PARTITION_ROWS:
@@ -209,9 +207,10 @@ class DeltaTable(Table):
     def existing(self, partitions: Collection[Partition]) -> list[Partition]:
         return list(partitions)
 
-    def load_partitions(self, rows: DataFrame, row_counts: RowCounts) -> None:
+    def load_partitions(self, rows: DataFrame, row_counts: RowCounts) -> int:
         condition = self._condition(row_counts)
         self._writer(rows).save(self.path, mode="overwrite", replaceWhere=condition)
+        return sum(row_counts.values())
 
     def rewrite_partitions(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
         self._overwrite_touched(rows, arrange)
@@ -226,7 +225,7 @@ class DeltaTable(Table):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.range(0).limit(0).to(schema)
+    return spark.range(0).limit(0).to(schema.toNullable())
 
 
 def table_class(format: str) -> type[Table]:
@@ -238,3 +237,8 @@ def silver_table(spark: SparkSession, path: str, format: str = "parquet") -> Tab
     """The silver table at ``path``: one row per symbol and second, partitioned by local hour."""
     kind = table_class(format)
     return kind(spark, path, SILVER, sort_by=CLUSTER_ORDER, format=format, evolving=True)
+
+
+def quarantine_table(spark: SparkSession, path: str) -> Table:
+    """The table at ``path`` of topic records that silver refused, partitioned by the reason."""
+    return Table(spark, path, QUARANTINE, partition_by=["reason"])

@@ -20,7 +20,9 @@ from barflow.schemas import (
     partitioned_by_hour,
 )
 from barflow.sources.endpoints import Endpoint
-from barflow.sources.tables import RowCounts, Table, table_class
+from barflow.sources.partitions import RowCounts
+from barflow.sources.scratch import checkpointed
+from barflow.sources.tables import Table, table_class
 
 REJECTS = "rejected_rows"
 
@@ -40,15 +42,18 @@ class AppendOnlyTable:
         """All rows, in the declared types."""
         return self.endpoint.read(self.spark).to(self.schema)
 
-    def load_partitions(self, rows: DataFrame, row_counts: RowCounts) -> None:
-        """Append the ``rows`` whose key the table lacks, reading back only their time range."""
+    def load_partitions(self, rows: DataFrame, row_counts: RowCounts) -> int:
+        """Append and count the ``rows`` whose key the table lacks, reading only their times."""
         if not any(row_counts.values()):
-            return
+            return 0
         times = rows.agg(*[edge("event_time").cast("string") for edge in (F.min, F.max)]).first()
         first, last = [F.lit(time).cast("timestamp_ntz") for time in times]
         stored = self.read().where(F.col("event_time").between(first, last))
         missing = rows.join(stored.select(*UPDATE_KEY).distinct(), list(UPDATE_KEY), "left_anti")
-        self.endpoint.append(missing.select(*self.schema.names))
+        # Fixed first, since the append changes which keys are missing.
+        added = checkpointed(missing.select(*self.schema.names))
+        self.endpoint.append(added)
+        return added.count()
 
 
 @dataclass(frozen=True)
@@ -97,10 +102,13 @@ def connector_warehouse(
 
 
 def create_statement(table: GoldTable, with_clustering: bool = False) -> str:
-    """The SQL that creates a gold table, with its keys, in an external database."""
+    """The SQL that creates a gold table, with its keys, in an external database.
+
+    The trade table gets no foreign key: its open updates have no row in the state table.
+    """
     key = f"({', '.join(UPDATE_KEY)})"
     lines = [*map(_column_definition, table.schema), f"PRIMARY KEY {key}"]
-    if table is not STATE_TRACKS:
+    if table.closed_only and table is not STATE_TRACKS:
         lines.append(f"FOREIGN KEY {key} REFERENCES {STATE_TRACKS.name} {key}")
     body = ",\n".join(f"    {line}" for line in lines)
     statement = f"CREATE TABLE IF NOT EXISTS {table.name} (\n{body}\n)"

@@ -12,6 +12,7 @@ from barflow.functions.times import (
     hour_address,
     is_real_instant,
     span_start,
+    to_stream_clock,
     wall_clock,
 )
 from barflow.operators.bars import rolled_up_prices
@@ -28,8 +29,9 @@ from barflow.schemas import (
     struct_of,
 )
 from barflow.sources.datasets import stream_table
+from barflow.sources.partitions import partitions_of
 from barflow.sources.scratch import cached, new_folder
-from barflow.sources.tables import Table, partitions_of
+from barflow.sources.tables import Table
 from barflow.streaming.runs import ALLOWED_LATENESS, StreamRun, await_streams, drain
 
 QUOTE_BUCKETS = 8
@@ -72,9 +74,11 @@ def start_hourly_bars(silver: DataFrame, hourly: Table, run: StreamRun) -> Strea
 
     A revision can lower an hour's high, so the hour has to be rebuilt from its minutes. They are
     kept in a table beside the checkpoint rather than in stream state, because no minute is ever
-    too old to be revised. A batch reads back only the hours that it touches.
+    too old to be revised. A batch reads back only the hours that it touches, and a redelivered
+    minute adds no row.
     """
-    columns = (*UPDATE_KEY, "kline_start_time", *PRICES, *_SUMMED, *HOUR_PARTITION)
+    key = [*UPDATE_KEY, "kline_start_time"]
+    columns = (*key, *PRICES, *_SUMMED, *HOUR_PARTITION)
     minutes = Table(silver.sparkSession, run.part("minutes").checkpoint, _silver_types(*columns))
     closed = (
         silver.where(F.col("is_kline_closed") & (F.col("kline_interval") == ONE_MINUTE))
@@ -85,7 +89,8 @@ def start_hourly_bars(silver: DataFrame, hourly: Table, run: StreamRun) -> Strea
 
     def write(batch: DataFrame, _: int) -> None:
         if hours := partitions_of(batch):
-            minutes.append(batch, hours)
+            revised = differs_in([*PRICES, *_SUMMED])
+            upsert(minutes, batch.dropDuplicates(key), key, hours, revised)
             hourly.load_partitions(_roll_up_hours(minutes.read_partitions(hours)), hours)
 
     return run.part("stream").each_batch(closed, write)
@@ -98,8 +103,10 @@ def feed_sessions(
     return (
         messages_with(records, "is_kline_closed")
         .withColumn("sent_at", from_epoch_ms(F.col("event_ms")))
-        .withWatermark("sent_at", lateness)
-        .groupBy("symbol", F.session_window("sent_at", gap))
+        .withColumn("clock", to_stream_clock("sent_at"))
+        .where(F.isnotnull("clock"))
+        .withWatermark("clock", lateness)
+        .groupBy("symbol", F.session_window("clock", gap))
         .agg(
             F.min("sent_at").alias("session_start"),
             F.max("sent_at").alias("session_last"),

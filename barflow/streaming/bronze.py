@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.operators.frames import bar_frames, unreadable_frames
+from barflow.operators.frames import bar_frames, sorted_frames, unreadable_frames
 from barflow.schemas import BRONZE
 from barflow.sources.datasets import stream_table
 from barflow.sources.endpoints import Endpoint, for_message_sink
-from barflow.sources.scratch import new_folder
+from barflow.sources.scratch import cached, new_folder
 from barflow.streaming.runs import StreamRun, await_streams
 
 
 def start_bronze(
     frames: DataFrame, bronze: Endpoint, quarantine: Endpoint, run: StreamRun
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Start forwarding bar messages to ``bronze`` and unreadable frames to ``quarantine``.
 
     A message is forwarded byte for byte, so fields that silver does not know are kept.
     """
-    return [
-        run.part("messages").append_to(for_message_sink(bar_frames(frames), bronze), bronze),
-        run.part("quarantine").append_to(unreadable_frames(frames), quarantine),
-    ]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            bronze.append_batch(for_message_sink(bar_frames(batch), bronze), batch_id)
+            quarantine.append_batch(unreadable_frames(batch), batch_id)
+
+    return run.each_batch(sorted_frames(frames), write)
 
 
 def bronze_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def bronze_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Endpoint(f"{folder}/messages")
     frames = stream_table(spark, data_dir, "feed_frames")
     run = StreamRun(f"{folder}/checkpoint")
-    await_streams(*start_bronze(frames, bronze, Endpoint(f"{folder}/quarantine"), run))
+    await_streams(start_bronze(frames, bronze, Endpoint(f"{folder}/quarantine"), run))
     return bronze.read(spark, BRONZE).select(
         F.col("log_offset").alias("frame_id"),
         F.col("logged_at").alias("received_at"),

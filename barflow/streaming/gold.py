@@ -1,6 +1,6 @@
 """Feeding the warehouse continuously, and the whole chain from socket frames to gold."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from threading import Event
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.times import MARKET_ZONE
 from barflow.operators.dedup import closed_wins
-from barflow.operators.messages import valid_messages
+from barflow.operators.messages import ExtraFields, valid_messages
 from barflow.operators.star import STAR_COLUMNS, join_star, stack_tables, symbol_extents
 from barflow.plans.gold_upkeep import merge_silver
 from barflow.plans.upserts import upsert
-from barflow.schemas import BRONZE, GOLD_TABLES, UPDATE_KEY
+from barflow.schemas import GOLD_TABLES, UPDATE_KEY
 from barflow.sources.datasets import stream_table
-from barflow.sources.endpoints import Endpoint
+from barflow.sources.endpoints import Endpoint, read_topic
+from barflow.sources.partitions import partitions_of
 from barflow.sources.scratch import cached, new_folder
-from barflow.sources.tables import Table, partitions_of, silver_table
+from barflow.sources.tables import Table, silver_table
 from barflow.sources.warehouse import Warehouse, lake_warehouse
 from barflow.streaming.bronze import start_bronze
 from barflow.streaming.runs import StreamRun, await_streams
@@ -25,29 +26,33 @@ from barflow.streaming.runs import StreamRun, await_streams
 
 @dataclass(frozen=True)
 class Chain:
-    """The stores that a frame passes through."""
+    """The stores that a frame passes through, and the further fields that silver keeps."""
 
     bronze: Endpoint
     unreadable_frames: Endpoint
     silver: Table
     warehouse: Warehouse
+    extra_fields: ExtraFields = field(default_factory=dict)
 
     @classmethod
     def under(cls, spark: SparkSession, path: str, zone: str = MARKET_ZONE) -> "Chain":
         """All stores under ``path``, which thereby becomes a data folder for the reports."""
-        # Silver also keeps what ranked its rows, so that a later frame can be judged against them.
-        silver = silver_table(spark, f"{path}/silver_klines")
         return cls(
             Endpoint(f"{path}/kline_topic"),
             Endpoint(f"{path}/unreadable_frames"),
-            silver.widened("event_ms bigint, log_offset bigint"),
+            silver_table(spark, f"{path}/silver_klines"),
             lake_warehouse(spark, path, zone),
         )
 
 
 def start_gold(silver: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Start upserting each batch of silver into the three tables, so no hour's tail is missed."""
-    return run.each_batch(silver, lambda batch, _: merge_silver(batch, warehouse))
+
+    def write(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            merge_silver(batch, warehouse)
+
+    return run.each_batch(silver, write)
 
 
 def run_chain(frames: DataFrame, chain: Chain, run: StreamRun, until: Event | None = None) -> None:
@@ -57,14 +62,14 @@ def run_chain(frames: DataFrame, chain: Chain, run: StreamRun, until: Event | No
     """
     stages = (
         lambda: start_bronze(frames, chain.bronze, chain.unreadable_frames, run.part("bronze")),
-        lambda: [_start_revising_silver(frames.sparkSession, chain, run.part("silver"))],
-        lambda: [start_gold(chain.silver.read_stream(), chain.warehouse, run.part("gold"))],
+        lambda: _start_revising_silver(frames.sparkSession, chain, run.part("silver")),
+        lambda: start_gold(chain.silver.read_stream(), chain.warehouse, run.part("gold")),
     )
     if run.interval:
-        await_streams(*[stream for start in stages for stream in start()], until=until)
+        await_streams(*[start() for start in stages], until=until)
     else:
         for start in stages:
-            await_streams(*start(), until=until)
+            await_streams(start(), until=until)
 
 
 def stream_gold_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,17 +93,21 @@ def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _start_revising_silver(spark: SparkSession, chain: Chain, run: StreamRun) -> StreamingQuery:
     """Upsert each second's best frame, so that it wins however late it comes."""
+    # Silver also keeps what ranked its rows, so that a later frame can be judged against them.
+    silver = chain.silver.widened("event_ms bigint, log_offset bigint")
+    kept = ["event_ms", "log_offset", *chain.extra_fields.values()]
 
     def outranks(stored: Column) -> Column:
         return _rank(F.struct("is_kline_closed", "event_ms", "log_offset")) > _rank(stored)
 
     def write(batch: DataFrame, _: int) -> None:
-        winners = closed_wins(batch, ["event_ms", "log_offset"], arrival=["log_offset"])
+        winners = closed_wins(batch, kept, arrival=["log_offset"])
         with cached(winners):
-            upsert(chain.silver, winners, UPDATE_KEY, partitions_of(winners), outranks)
+            upsert(silver, winners, UPDATE_KEY, partitions_of(winners), outranks)
 
-    records = chain.bronze.read_stream(spark, BRONZE).select("log_offset", "payload")
-    return run.each_batch(valid_messages(records, chain.warehouse.zone).drop("payload"), write)
+    records = read_topic(spark, chain.bronze, streaming=True).select("log_offset", "payload")
+    messages = valid_messages(records, chain.warehouse.zone, chain.extra_fields)
+    return run.each_batch(messages.drop("payload"), write)
 
 
 def _rank(row: Column) -> Column:

@@ -17,6 +17,8 @@ from barflow.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 ALLOWED_LATENESS = "1 minute"
+# Names under which a stream can observe its ``rows`` before and after the watermark.
+OFFERED, ON_TIME = "offered", "on_time"
 
 _STREAM_SETTINGS = {
     # Merge a busy symbol's messages into sessions before they are shuffled to one task.
@@ -83,7 +85,13 @@ def await_streams(*streams: StreamingQuery, until: Event | None = None) -> None:
 
 
 def late_rows(batch: StreamingQueryProgress) -> int:
-    """How many rows a batch dropped because the watermark had passed them."""
+    """How many rows a batch dropped because the watermark had passed them.
+
+    Spark's own figure counts the late groups of an aggregate, so observed counts take precedence.
+    """
+    observed = batch.observedMetrics
+    if OFFERED in observed and ON_TIME in observed:
+        return observed[OFFERED].rows - observed[ON_TIME].rows
     return sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
 
 

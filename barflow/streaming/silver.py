@@ -7,26 +7,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.functions.times import MARKET_ZONE, from_epoch_ms
+from barflow.functions.once import computed_once
+from barflow.functions.times import MARKET_ZONE, from_epoch_ms, to_stream_clock
 from barflow.operators.dedup import closed_wins
 from barflow.operators.messages import (
     NO_EXTRA_FIELDS,
+    UNSTORABLE_TIME,
     ExtraFields,
-    non_messages,
+    judged_records,
+    rejected_record,
     typed_records,
     valid_messages,
 )
-from barflow.plans.upserts import append_new_keys
+from barflow.plans.upserts import append_new_keys, insert_missing
 from barflow.schemas import SILVER, UPDATE_KEY
 from barflow.sources.datasets import stream_table
 from barflow.sources.endpoints import Endpoint
-from barflow.sources.scratch import new_folder
+from barflow.sources.partitions import partitions_of
+from barflow.sources.scratch import cached, new_folder
 from barflow.sources.tables import Table, silver_table
-from barflow.streaming.runs import ALLOWED_LATENESS, StreamRun, await_streams
+from barflow.streaming.runs import ALLOWED_LATENESS, OFFERED, ON_TIME, StreamRun, await_streams
 
 # The live stream takes the setting records_per_batch. Working off a whole topic in batches of
 # that size would leave a cluster idle, so there the limit grows with the cores.
@@ -36,6 +40,7 @@ BACKLOG_RECORDS_PER_CORE = 500_000
 def start_silver(
     records: DataFrame,
     table: Table,
+    quarantine: Endpoint,
     run: StreamRun,
     zone: str = MARKET_ZONE,
     extra_fields: ExtraFields = NO_EXTRA_FIELDS,
@@ -46,13 +51,18 @@ def start_silver(
     Remembering all keys in stream state would grow without end. The table itself is the memory
     instead: each batch is checked against the keys stored in the hours that it touches, which
     also makes a repeated batch harmless. ``extra_fields`` of the messages and ``record_columns``
-    of the records become further columns of the table.
+    of the records become further columns of the table. Only a record whose time no timestamp can
+    hold goes to ``quarantine``.
     """
-    added = [*extra_fields.values(), *record_columns]
-    rows = typed_records(records, zone, extra_fields=extra_fields).select(*SILVER.names, *added)
+    rows = (
+        typed_records(records, zone, extra_fields=extra_fields)
+        .withColumn("reason", F.when(F.isnull("event_time"), UNSTORABLE_TIME))
+        .withColumn("rejected", rejected_record(records))
+        .select(*SILVER.names, *extra_fields.values(), *record_columns, "rejected")
+    )
 
-    def write(batch: DataFrame, _: int) -> None:
-        append_new_keys(table, batch.dropDuplicates(list(UPDATE_KEY)), UPDATE_KEY)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _store(batch.dropDuplicates([*UPDATE_KEY, "rejected"]), batch_id, table, quarantine)
 
     return run.each_batch(rows, write)
 
@@ -68,18 +78,24 @@ def start_silver_dropping_late(
 ) -> StreamingQuery:
     """Start appending each message's key when first seen, unless the watermark has passed it.
 
-    The watermark comes before the deduplication; after it, no key would ever be forgotten.
-    ``await_streams`` logs how many messages each batch dropped.
+    An aggregate reduces a key's copies before they are shuffled, and forgets the key behind the
+    watermark. It counts the copies of each batch apart, so the messages that go in but do not come
+    out are exactly the late ones, whose number ``await_streams`` logs.
     """
+    row = F.struct(*SILVER.names, *extra_fields.values(), *record_columns)
     rows = (
         valid_messages(records, zone, extra_fields)
-        .select(*SILVER.names, *extra_fields.values(), *record_columns)
-        .withColumn("clock", _stream_clock(F.col("event_time")))
+        .observe(OFFERED, F.count("*").alias("rows"))
+        .withColumns({"clock": to_stream_clock("event_time"), "batch": F.current_timestamp()})
         .withWatermark("clock", lateness)
-        .dropDuplicates([*UPDATE_KEY, "clock"])
-        .drop("clock")
+        .groupBy(*UPDATE_KEY, "clock", "batch")
+        .agg(F.first(row).alias("row"), F.count("*").alias("copies"))
+        .observe(ON_TIME, F.zeroifnull(F.sum("copies")).alias("rows"))
+        .select("row.*")
+    )
+    return run.each_batch(
+        rows, lambda batch, _: append_new_keys(table, batch, UPDATE_KEY), mode="update"
     )
-    return _start_appending(rows, table, run)
 
 
 def start_silver_closed_wins(
@@ -90,19 +106,25 @@ def start_silver_closed_wins(
     zone: str = MARKET_ZONE,
     extra_fields: ExtraFields = NO_EXTRA_FIELDS,
     lateness: str = ALLOWED_LATENESS,
-) -> list[StreamingQuery]:
-    """Start appending each second's best update once the watermark has passed that second."""
+) -> StreamingQuery:
+    """Start appending each second's best update once the watermark has passed that second.
+
+    Records that silver refuses have no time to wait for, and go to ``quarantine`` at once.
+    """
+    judged = judged_records(records, zone, extra_fields)
+    judged = _shared(judged.withColumn("rejected", rejected_record(records)).drop("payload"))
     messages = (
-        valid_messages(records, zone, extra_fields)
-        .withColumn("clock", _stream_clock(from_epoch_ms(F.col("event_ms"))))
+        judged.where(F.isnull("rejected"))
+        .withColumn("clock", to_stream_clock(from_epoch_ms(F.col("event_ms"))))
         .withWatermark("clock", lateness)
         .withColumn("second", F.window("clock", "1 second"))
     )
     winners = closed_wins(messages, extra_fields.values(), keys=[*UPDATE_KEY, "second"])
-    return [
-        _start_appending(winners, table, run.part("winners")),
-        run.part("quarantine").append_to(non_messages(records), quarantine),
-    ]
+    refused = judged.where(F.isnotnull("reason")).select("rejected")
+    return run.each_batch(
+        winners.unionByName(refused, allowMissingColumns=True),
+        lambda batch, batch_id: _store(batch, batch_id, table, quarantine),
+    )
 
 
 def silver_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +133,8 @@ def silver_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = silver_table(spark, f"{folder}/silver")
     records_per_batch = BACKLOG_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
     records = stream_table(spark, data_dir, "kline_topic", records_per_batch)
-    await_streams(start_silver(records, table, StreamRun(f"{folder}/checkpoint")))
+    run = StreamRun(f"{folder}/checkpoint")
+    await_streams(start_silver(records, table, Endpoint(f"{folder}/quarantine"), run))
     return table.read()
 
 
@@ -121,15 +144,25 @@ def stream_closed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     table = silver_table(spark, f"{folder}/silver")
     records = stream_table(spark, data_dir, "kline_topic")
     run = StreamRun(f"{folder}/checkpoint")
-    await_streams(*start_silver_closed_wins(records, table, Endpoint(f"{folder}/quarantine"), run))
+    await_streams(start_silver_closed_wins(records, table, Endpoint(f"{folder}/quarantine"), run))
     return table.read()
 
 
-def _start_appending(rows: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    # Spark's own file sink keeps a log that would hide later merges and compactions from readers.
-    return run.each_batch(rows, lambda batch, _: append_new_keys(table, batch, UPDATE_KEY))
+def _shared(records: DataFrame) -> DataFrame:
+    """``records`` behind a shuffle that two branches of a plan both read, instead of the source.
+
+    Spark reuses a shuffle only if the branches push no filter or projection of their own into it.
+    """
+    packed = records.select(F.struct("*").alias("record")).repartition("record.log_offset")
+    return packed.select(computed_once(F.col("record")).alias("record")).select("record.*")
 
 
-def _stream_clock(instant: Column) -> Column:
-    # A new stream's watermark stands at epoch 0, which would make rows of that time late at once.
-    return F.greatest(instant, F.timestamp_millis(F.lit(1)))
+def _store(batch: DataFrame, batch_id: int, table: Table, quarantine: Endpoint) -> None:
+    """Append the batch's new keys to silver, and its ``rejected`` records, which have no hour."""
+    # Spark's own file sink keeps a log that would hide later merges and compactions from readers.
+    with cached(batch):
+        counts = dict(partitions_of(batch))
+        is_rejected = F.isnotnull("rejected")
+        if counts.pop((None, None), 0):
+            quarantine.append_batch(batch.where(is_rejected).select("rejected.*"), batch_id)
+        insert_missing(table, batch.where(~is_rejected).drop("rejected"), UPDATE_KEY, counts)

@@ -9,13 +9,15 @@ from barflow.functions.numbers import all_positive
 from barflow.functions.times import hour_address, span_start, wall_clock
 from barflow.operators.messages import messages_with
 from barflow.operators.trades import TRADE_KEY, priced_trades
-from barflow.schemas import ONE_MINUTE
+from barflow.schemas import HOUR_PARTITION, ONE_MINUTE
 from barflow.sources.datasets import stream_table
+from barflow.sources.partitions import partitions_of
 from barflow.sources.scratch import cached, new_folder
-from barflow.sources.tables import Table, partitions_of
+from barflow.sources.tables import Table
 from barflow.streaming.runs import StreamRun, await_streams
 
 _RANGE = ("low_price", "high_price")
+_FINDING_KEY = [*TRADE_KEY, *_RANGE]
 _FINDING_DDL = (
     "symbol string, trade_id bigint, traded_at timestamp_ltz, price double, "
     "low_price double, high_price double, event_date date"
@@ -32,27 +34,35 @@ def start_trade_check(
 ) -> StreamingQuery:
     """Start appending each trade that lies outside a range of its minute's closed bar, once.
 
-    Either side may come first, and a bar can be revised hours later. So both sides wait in a table
-    beside the checkpoint, of which a batch joins only the hours that it touches. Unlike a join in
-    stream state, that needs no limit on lateness and lets adaptive execution split a busy minute.
+    Either side may come first, and a bar can be revised hours later. So each side waits, without
+    copies, in a table beside the checkpoint. Unlike a join in stream state, that needs no limit on
+    lateness and lets adaptive execution split a busy minute. A batch joins only pairs with a new
+    side. The tables are partitioned by hour, and hours too old for revisions can be expired.
     """
+    address = hour_address(wall_clock("kline_start_time", "UTC"))
     minute = span_start("traded_at", 60).alias("kline_start_time")
-    both_sides = (
-        priced_trades(ticks)
-        .select(*TRADE_KEY, "traded_at", "price", minute)
-        .unionByName(_closed_ranges(records), allowMissingColumns=True)
-        .withColumns(hour_address(wall_clock("kline_start_time", "UTC")))
-    )
-    seen = Table(ticks.sparkSession, run.part("seen").checkpoint, both_sides.schema)
+    trades = priced_trades(ticks).select(*TRADE_KEY, "traded_at", "price", minute)
+    trades, ranges = trades.withColumns(address), _closed_ranges(records).withColumns(address)
+    seen_trades = Table(ticks.sparkSession, run.part("trades").checkpoint, trades.schema)
+    seen_ranges = Table(ticks.sparkSession, run.part("ranges").checkpoint, ranges.schema)
 
     def write(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            hours = partitions_of(batch)
-            seen.append(batch, hours)
-        found = _trades_outside(seen.read_partitions(hours))
-        known = findings.read_partitions({(day,) for day, _ in hours})
-        findings.append(found.join(known, [*TRADE_KEY, *_RANGE], "left_anti").to(findings.schema))
-
+        with (
+            cached(batch.distinct()) as rows,
+            cached(_unseen(seen_trades, rows.where(F.isnotnull("price")))) as new_trades,
+            cached(_unseen(seen_ranges, rows.where(F.isnull("price")))) as new_ranges,
+        ):
+            trade_hours, range_hours = partitions_of(new_trades), partitions_of(new_ranges)
+            all_ranges = seen_ranges.read_partitions(trade_hours).unionByName(new_ranges)
+            old_trades = seen_trades.read_partitions(range_hours)
+            found = _outside(new_trades, all_ranges).unionByName(_outside(old_trades, new_ranges))
+            known = findings.read_partitions({(day,) for day, _ in [*trade_hours, *range_hours]})
+            # Findings come first: once a row counts as seen, a repeated batch passes over it.
+            findings.append(found.to(findings.schema).join(known, _FINDING_KEY, "left_anti"))
+            seen_trades.append(new_trades, trade_hours)
+            seen_ranges.append(new_ranges, range_hours)
+
+    both_sides = trades.unionByName(ranges, allowMissingColumns=True)
     return run.part("stream").each_batch(both_sides, write)
 
 
@@ -78,8 +88,12 @@ def _closed_ranges(records: DataFrame) -> DataFrame:
     )
 
 
-def _trades_outside(both_sides: DataFrame) -> DataFrame:
-    bar = ["symbol", "kline_start_time"]
-    trades = both_sides.where(F.isnotnull("price")).drop(*_RANGE).distinct()
-    ranges = both_sides.where(F.isnull("price")).select(*bar, *_RANGE).distinct()
-    return trades.join(ranges, bar).where(~F.col("price").between(*map(F.col, _RANGE)))
+def _unseen(seen: Table, rows: DataFrame) -> DataFrame:
+    columns = seen.schema.names
+    stored = seen.read_partitions(partitions_of(rows))
+    return rows.select(*columns).join(stored, columns, "left_anti")
+
+
+def _outside(trades: DataFrame, ranges: DataFrame) -> DataFrame:
+    matched = trades.join(ranges, ["symbol", "kline_start_time", *HOUR_PARTITION])
+    return matched.where(~F.col("price").between(*map(F.col, _RANGE)))

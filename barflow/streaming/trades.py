@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.functions.times import from_stream_clock
 from barflow.operators.trades import bars_of_trades, finished_minutes, taker_bought, trade_value
 from barflow.sources.datasets import stream_table
 from barflow.streaming.runs import ALLOWED_LATENESS, drain
@@ -27,7 +28,7 @@ def sliding_turnover(
             (turnover / F.sum("quantity")).alias("vwap"),
             F.try_divide(taker_bought(trade_value()), turnover).alias("taker_buy_share"),
         )
-        .withColumn("window", F.col("window.start"))
+        .withColumn("window", from_stream_clock("window.start"))
         .withColumnRenamed("window", "window_start")
     )
 

@@ -7,7 +7,9 @@ from itertools import pairwise
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from barflow.operators.star import gold_rows, stack_tables
 from barflow.plans.gold_loads import LoadFailed, backfill, load_hours, run_schedule, with_one_retry
 from barflow.plans.gold_repair import repair
 from barflow.plans.gold_upkeep import merge_silver, recluster
@@ -144,18 +146,37 @@ def test_a_merge_that_stopped_between_tables_ends_the_same(silver, warehouse, mo
     assert warehouse.rejects.read().count() == 1
 
 
+def test_a_merge_into_stored_hours_scans_silver_five_times_at_most(spark, silver, warehouse):
+    merge_silver(silver.limit(2).withColumn("close_price", F.lit(9.0)), warehouse)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    outcomes = merge_silver(silver.mapInArrow(counted, silver.schema), warehouse)
+    merged = stack_tables(lambda table: outcomes[table.name].added_to(warehouse.read(table)))
+
+    assert set(rows_of(merged, "outcome")) == {("inserted",), ("updated",), ("unchanged",)}
+    assert scanned.value <= 5 * silver.count()
+
+
 def test_a_warehouse_that_only_takes_appends_gets_each_key_once(spark, silver, tmp_path):
     database = Endpoint(str(tmp_path))
     for table in GOLD_TABLES:
         database.table(table.name).append(no_rows(spark, table.schema))
     warehouse = connector_warehouse(spark, database, f"{tmp_path}/rejects")
 
-    load_hours(silver, warehouse, [TEN])
+    first = load_hours(silver, warehouse, [TEN])
     report = backfill(silver, warehouse).where("table_name = 'trade_tracks'")
 
     assert row_counts(warehouse) == [3, 4, 3]
     assert rows_of(report, "rows_before", "rows_after") == [(0, 1), (3, 3)]
     assert database.table("trade_tracks").read(spark).schema == TRADE_TRACKS.schema
+    again = load_hours(silver, warehouse, [TEN, ELEVEN])[:3]
+    assert [(load.offered_rows, load.row_count) for load in first[:3]] == [(2, 2), (3, 3), (2, 2)]
+    assert [(load.offered_rows, load.row_count) for load in again] == [(3, 0), (4, 0), (3, 0)]
 
 
 def test_reclustered_files_are_sorted_and_do_not_overlap(spark, set_conf, rough_dir, tmp_path):
@@ -194,3 +215,13 @@ def test_the_declared_tables_enforce_their_keys():
         database.execute(insert)
         with pytest.raises(duckdb.ConstraintException, match="(?i)primary key"):
             database.execute(insert)
+
+
+def test_the_declared_tables_take_a_load_with_open_updates(silver):
+    with duckdb.connect() as database:
+        for table in GOLD_TABLES:
+            database.execute(create_statement(table))
+            rows = gold_rows(silver, table).select(*table.schema.names).toArrow()
+            database.from_arrow(rows).insert_into(table.name)
+
+        assert [len(database.table(table.name)) for table in GOLD_TABLES] == [3, 4, 3]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from barflow.functions.json_text import is_object
 from barflow.functions.times import MARKET_ZONE, previous_hours
 from barflow.operators.dedup import closed_wins
-from barflow.operators.frames import bar_frames, unreadable_frames
-from barflow.operators.messages import decode, non_messages, typed_records, valid_messages
+from barflow.operators.frames import bar_frames, sorted_frames, unreadable_frames
+from barflow.operators.messages import decode, judged_records, typed_records, valid_messages
 from barflow.plans.bronze import closed_bar_republish, screen_records
 from barflow.schemas import BAR_FIELDS, FRAMES, SILVER, TOPIC
 from barflow.sources.datasets import read_table
@@ -79,13 +79,27 @@ def test_a_missing_number_is_zero_but_an_unreadable_one_is_null(spark):
 
 
 def test_times_are_cut_toward_zero_unless_milliseconds_are_kept(spark):
-    payloads = [message() | {"E": value} for value in (1_999, -1_500, 2**63 - 1)]
+    payloads = [message() | {"E": value} for value in (1_999, -1_500)]
 
     def seconds(**options) -> list[float]:
         return [row["event_time"].timestamp() for row in typed(spark, payloads, **options)]
 
-    assert seconds() == [1, -1, 0]
-    assert seconds(keep_milliseconds=True) == [1.999, -1.5, 0]
+    assert seconds() == [1, -1]
+    assert seconds(keep_milliseconds=True) == [1.999, -1.5]
+
+
+def test_a_time_that_no_timestamp_holds_is_refused_rather_than_replaced(spark):
+    records = records_of(spark, [message() | {"E": value} for value in (2**63 - 1, -(2**63))])
+
+    assert rows_of(typed_records(records), "event_time", "event_date") == [(None, None)] * 2
+    assert rows_of(judged_records(records), "reason") == [("unstorable_time",)] * 2
+
+
+def test_a_text_cannot_close_the_array_that_it_is_parsed_in(spark):
+    sound = json.dumps(message())
+    texts = [sound + ',{"__end_of_text":""}]} junk', '{}],"items":[' + sound, sound + ",{}]}"]
+
+    assert rows_of(judged_records(records_of(spark, texts)), "reason") == [("not_object",)] * 3
 
 
 def test_well_formedness_agrees_with_a_strict_parser_on_mutated_messages(spark):
@@ -118,8 +132,8 @@ def test_each_record_is_either_a_message_or_has_a_reason(spark):
     records = records_of(spark, [message(symbol="17"), None, " ", *flawed])
 
     assert rows_of(valid_messages(records), "log_offset", "symbol") == [(0, "17")]
-    assert rows_of(non_messages(records), "log_offset", "reason") == list(
-        enumerate(["no_payload", "not_object", "bad_event_time", "bad_symbol", "bad_bar"], start=1)
+    assert rows_of(judged_records(records), "log_offset", "reason") == list(
+        enumerate([None, "no_payload", "not_object", "bad_event_time", "bad_symbol", "bad_bar"])
     )
 
 
@@ -136,7 +150,7 @@ def test_the_closing_update_wins_its_second_in_any_row_order(spark):
 
 def test_only_frames_with_a_top_level_bar_key_are_forwarded(spark):
     texts = [message(), '{"k": null, "s": 1}', '{"K": 1}', '{"a": {"k": 1}}', '{"k": 1', None]
-    frames = frame_of(spark, socket_frames(texts), FRAMES)
+    frames = sorted_frames(frame_of(spark, socket_frames(texts), FRAMES))
 
     assert rows_of(bar_frames(frames), "log_offset", "record_key", "event_ms") == [
         (0, "AAAUSDT", START_MS),

@@ -15,8 +15,9 @@ from barflow.operators.star import gold_rows
 from barflow.schemas import STATE_TRACKS
 from barflow.session import ROCKSDB_SETTINGS, state_store_defaults
 from barflow.sources.datasets import read_table
+from barflow.sources.partitions import in_hours
 from barflow.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_root
-from barflow.sources.tables import in_hours, silver_table
+from barflow.sources.tables import Table, silver_table
 
 QUERIES = catalog.queries()
 REPORTS = [
@@ -50,6 +51,17 @@ def test_a_load_reads_only_its_hour_and_its_columns(spark, rough_dir, tmp_path):
     assert "ReadSchema: struct<event_time:timestamp,symbol:string,is_kline_closed:boolean>" in plan
 
 
+def test_a_repair_pushes_the_times_of_its_hours_into_the_scan(spark, rough_dir, monkeypatch):
+    loads = []
+    monkeypatch.setattr(Table, "load_partitions", lambda _, rows, __: loads.append(rows) or 0)
+
+    QUERIES["gold_repair_load"](spark, rough_dir)
+
+    assert len(loads) == 4
+    for rows in loads:
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan_of(rows))
+
+
 def test_a_report_on_the_topic_parses_only_the_fields_it_needs(spark, rough_dir):
     plan = plan_of(QUERIES["missed_hour_tail"](spark, rough_dir))
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from barflow.plans.compaction import compact, compaction_report
 from barflow.plans.silver import CONTRACT_TYPE, append_wider, merge_replay, rebuild
 from barflow.schemas import SILVER, TOPIC
-from barflow.sources.endpoints import Endpoint
-from barflow.sources.tables import Table, in_hours, silver_table
+from barflow.sources.partitions import in_hours
+from barflow.sources.tables import Table, quarantine_table, silver_table
 from tests.support.comparing import data_files, rows_of
 from tests.support.rows import (
     DAY,
@@ -119,12 +119,12 @@ def test_a_new_column_rewrites_nothing_and_survives_a_later_merge(spark, table,
 
 def test_a_rebuild_replaces_all_hours_and_quarantines_non_messages(spark, table, tmp_path):
     records = frame_of(spark, topic_records([message(100), message(900, closed=True), "["]), TOPIC)
-    quarantine = Endpoint(f"{tmp_path}/quarantine")
+    quarantine = quarantine_table(spark, f"{tmp_path}/quarantine")
 
     rebuild(records, table, quarantine)
 
     assert rows_of(table.read(), "is_kline_closed", "message_count") == [(True, 2)]
-    assert rows_of(quarantine.read(spark), "payload", "reason") == [(b"[", "not_object")]
+    assert rows_of(quarantine.read(), "payload", "reason") == [(b"[", "not_object")]
 
 
 def test_a_replacement_that_fails_leaves_the_old_rows(spark, table):

@@ -3,7 +3,7 @@
 import logging
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pytest
@@ -20,7 +20,7 @@ from barflow.sources.warehouse import lake_warehouse
 from barflow.streaming import alerts, boards, silver, trade_check, trades
 from barflow.streaming.bronze import start_bronze
 from barflow.streaming.gold import Chain, run_chain, start_gold
-from barflow.streaming.runs import StreamRun, await_streams
+from barflow.streaming.runs import StreamRun, await_streams, drain
 from barflow.streaming.scoring import forecast_table, start_forecasts
 from tests.support.comparing import data_files, rows_of, sql_rows
 from tests.support.failures import fail_once, forget_last_commit
@@ -29,6 +29,7 @@ from tests.support.rows import (
     HOUR,
     MINUTE,
     SECOND,
+    START_MS,
     deliver,
     instant,
     message,
@@ -83,12 +84,24 @@ def state_as_on_a_cluster(set_conf) -> None:
 def test_bronze_neither_loses_nor_repeats_frames(spark, landing, run, sink, tmp_path):
     frames, quarantine = landing(FRAMES), Endpoint(f"{tmp_path}/quarantine")
     for first_id in (0, 10):
-        stream = frames.after(socket_frames([message(), "pong", {"id": 1}], first_id))
-        await_streams(*start_bronze(stream, sink, quarantine, run))
+        delivered = frames.after(socket_frames([message(), "pong", {"id": 1}], first_id))
+        await_streams(stream := start_bronze(delivered, sink, quarantine, run))
         forget_last_commit(run.checkpoint)
 
     assert rows_of(sink.read(spark), "log_offset") == [(0,), (10,)]
     assert rows_of(quarantine.read(spark), "frame_id") == [(1,), (11,)]
+    assert stream.lastProgress.numInputRows == 3
+
+
+def test_bronze_publishes_a_batch_that_stopped_after_its_write(spark, landing, run, sink):
+    frames, quarantine = landing(FRAMES).after(socket_frames([message()])), sink.table("_aside")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr("barflow.sources.files.move_into")
+        await_streams(start_bronze(frames, sink, quarantine, run))
+
+    await_streams(start_bronze(frames, sink, quarantine, run))
+
+    assert rows_of(sink.read(spark), "log_offset") == [(0,)]
 
 
 def test_silver_holds_one_whole_record_of_every_key(spark, data_dir):
@@ -101,10 +114,10 @@ def test_silver_holds_one_whole_record_of_every_key(spark, data_dir):
     assert [row[:2] for row in stored] == sorted({record[:2] for record in records})
 
 
-def test_silver_takes_late_keys_but_no_key_twice(landing, run, table):
+def test_silver_takes_late_keys_but_no_key_twice(landing, run, table, sink):
     topic = landing(TOPIC)
     for payloads in ([message(c="1"), message(DAY)], [message(900, c="2"), message(SECOND)]):
-        await_streams(silver.start_silver(topic.after(topic_records(payloads)), table, run))
+        await_streams(silver.start_silver(topic.after(topic_records(payloads)), table, sink, run))
         forget_last_commit(run.checkpoint)
 
     assert rows_of(table.read(), "event_time", "close_price") == [
@@ -133,27 +146,56 @@ def test_a_file_stream_takes_limited_batches_and_passes_over_lost_files(spark, r
 
 def test_the_watermark_drops_and_counts_late_messages(landing, run, table, caplog):
     topic = landing(TOPIC)
-    for offsets in ([0, 10 * MINUTE], [SECOND, 9 * MINUTE, 9 * MINUTE + SECOND, 10 * MINUTE]):
+    late = [SECOND, SECOND, SECOND + 1, 9 * MINUTE]
+    for offsets in ([0, 10 * MINUTE], [*late, 9 * MINUTE + SECOND, 10 * MINUTE, 10 * MINUTE]):
         records = topic.after(topic_records(map(message, offsets)))
         with caplog.at_level(logging.WARNING):
             await_streams(stream := silver.start_silver_dropping_late(records, table, run))
 
     kept = [0, 9 * MINUTE + SECOND, 10 * MINUTE]
     assert rows_of(table.read(), "event_time") == [(instant(offset),) for offset in kept]
-    assert "dropped 2 as late" in caplog.text
-    assert stream.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert "dropped 4 as late" in caplog.text
+    # Two keys lie ahead of the watermark, and one of them came in both batches.
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == 3
 
 
 def test_a_closing_update_in_a_later_batch_still_wins(spark, landing, run, table, sink):
     topic = landing(TOPIC)
     for payloads in ([message(900), "?"], [message(100, closed=True), message(10 * MINUTE)]):
         records = topic.after(topic_records(payloads))
-        await_streams(*(streams := silver.start_silver_closed_wins(records, table, sink, run)))
+        await_streams(stream := silver.start_silver_closed_wins(records, table, sink, run))
         forget_last_commit(run.checkpoint)
 
     assert rows_of(table.read(), "event_time", "is_kline_closed") == [(instant(0), True)]
     assert rows_of(sink.read(spark), "payload") == [(b"?",)]
-    assert streams[0].lastProgress.stateOperators[0].numRowsTotal == 1
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_one_scan_feeds_both_the_winners_and_the_quarantine(landing, run, table, sink, capsys):
+    records = landing(TOPIC).after(topic_records([message(), "?"]))
+    stream = silver.start_silver_closed_wins(records, table, sink, replace(run, interval="1 hour"))
+    while stream.isActive and not stream.lastProgress:
+        stream.awaitTermination(0.2)
+    stream.explain()
+    stream.stop()
+
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
+
+
+def test_events_from_before_1970_are_not_late(landing):
+    offset = -START_MS - 90 * SECOND
+    ticks = landing(TRADES).after([trade(1, offset, 2.0), trade(2, 0, 3.0)])
+    records = landing(TOPIC).after(topic_records([message(offset), message()]))
+    minutes = [(instant(-START_MS - back * MINUTE),) for back in range(6, 1, -1)]
+
+    bars = drain(trades.finished_minute_bars(ticks), "bars")
+    windows = drain(trades.sliding_turnover(ticks), "windows")
+    sessions = drain(boards.feed_sessions(records), "sessions")
+
+    assert rows_of(bars, "kline_start_time") == minutes[-1:]
+    assert rows_of(windows, "window_start") == minutes
+    assert rows_of(sessions, "session_start") == [(instant(offset),)]
 
 
 def test_gold_completes_a_batch_that_stopped_between_tables(spark, landing, run, sink, monkeypatch):
@@ -220,6 +262,8 @@ def test_trades_and_bars_match_whichever_comes_first(spark, landing, run, sink):
         forget_last_commit(run.checkpoint)
 
     assert rows_of(findings.read(), "trade_id") == [(1,), (2,)]
+    waiting = [spark.read.parquet(run.part(side).checkpoint) for side in ("trades", "ranges")]
+    assert [rows.count() for rows in waiting] == [3, 2]
 
 
 def test_a_session_continues_across_a_stop_at_exactly_the_gap(spark, landing, run, sink):
@@ -246,13 +290,14 @@ def test_a_late_message_never_sets_a_quote_back(spark, landing, run, sink):
 def test_a_revised_minute_can_lower_its_hours_high(spark, landing, run, sink):
     hourly, source = boards.hourly_bar_table(spark, sink.path), landing(SILVER)
     first = [silver_row(SECOND, high_price=9.0), silver_row(DAY)]
-    second = [silver_row(2 * SECOND, high_price=5.0), silver_row(0), silver_row(MINUTE)]
+    second = [silver_row(2 * SECOND, high_price=5.0), silver_row(0), silver_row(MINUTE), *first]
     for rows in (first, second):
         await_streams(boards.start_hourly_bars(source.after(rows), hourly, run))
         forget_last_commit(run.checkpoint)
 
     bars = rows_of(hourly.read(), "hour_start", "high_price", "number_of_trades", "bar_count")
     assert bars == [(instant(0), 5.0, 6, 2), (instant(DAY), 4.0, 3, 1)]
+    assert spark.read.parquet(run.part("minutes").checkpoint).count() == 5
 
 
 def test_anchors_and_alert_numbers_outlive_stops(spark, landing, run, sink):
