@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from threading import Event
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,15 +18,19 @@ from barflow.plans import gold_loads, gold_upkeep
 from barflow.plans.bronze import republish_closed_bars, screen_records
 from barflow.plans.compaction import compact
 from barflow.plans.gold_repair import repair
+from barflow.plans.quarantine import replay_quarantine
+from barflow.plans.retention import archive_outgrown
 from barflow.plans.silver import merge_replay, rebuild
 from barflow.plans.subscriptions import publish_subscriptions
+from barflow.plans.trade_cleaning import clean_trades, trade_table
 from barflow.schemas import DATA_TRACKS, TICKER_SNAPSHOTS, TRADES
 from barflow.settings import Settings, SettingsError
 from barflow.sources.endpoints import Endpoint, is_ready, limit_batches, read_topic, stream_frames
-from barflow.sources.tables import Table, silver_table
+from barflow.sources.tables import Table, quarantine_table, silver_table
 from barflow.sources.warehouse import REJECTS, Warehouse, connector_warehouse, lake_warehouse
 from barflow.streaming import boards, silver, trade_check, trades
 from barflow.streaming.alerts import start_price_alerts
+from barflow.streaming.archive import archive_table, start_archive
 from barflow.streaming.bronze import start_bronze
 from barflow.streaming.gold import Chain, run_chain, start_gold
 from barflow.streaming.runs import StreamRun, await_streams
@@ -69,20 +74,19 @@ class Deployment:
 
     def bronze(self, once: bool = False) -> None:
         """Stream the socket frames that are bar messages to the topic."""
-        frames = stream_frames(self.spark, self._awaited("feed_frames"))
+        frames = stream_frames(self.spark, self._paced("feed_frames"))
         sinks = self._at("kline_topic"), self._at("unreadable_frames")
-        self._await(*start_bronze(frames, *sinks, self._run("bronze", once)))
+        self._await(start_bronze(frames, *sinks, self._run("bronze", once)))
 
     def silver(self, once: bool = False, keep: str = "first") -> None:
         """Stream the topic into silver, one row per symbol and second."""
-        records, table, zone = self._topic_stream(), self._silver, self.settings.zone
-        run, extra_fields = self._run(f"silver_{keep}", once), self.settings.extra_fields
-        if keep == "closed":
-            sinks = table, self._at("non_messages")
-            self._await(*silver.start_silver_closed_wins(records, *sinks, run, zone, extra_fields))
+        records = self._topic_stream(paced=keep == "first")
+        how = self._run(f"silver_{keep}", once), self.settings.zone, self.settings.extra_fields
+        if keep == "first_on_time":
+            self._await(silver.start_silver_dropping_late(records, self._silver, *how))
         else:
-            start = silver.start_silver if keep == "first" else silver.start_silver_dropping_late
-            self._await(start(records, table, run, zone, extra_fields))
+            start = silver.start_silver if keep == "first" else silver.start_silver_closed_wins
+            self._await(start(records, self._silver, self._at("non_messages"), *how))
 
     def gold_hour(self, run_time: datetime | None = None, hours: int = 1) -> None:
         """Load the hour before the run time into the warehouse, with one retry."""
@@ -110,9 +114,12 @@ class Deployment:
         self._await(start_gold(self._silver.read_stream(), warehouse, self._run("gold", once)))
 
     def chain(self, once: bool = False) -> None:
-        """Run bronze, silver and gold together, as Parquet tables in the lake."""
-        frames = stream_frames(self.spark, self._awaited("feed_frames"))
-        stores = Chain.under(self.spark, self.settings.lake, self.settings.zone)
+        """Run bronze, silver and gold together, passing on a better update however late it is."""
+        if self.settings.table_format == "delta":
+            raise SettingsError("A stream from a Delta table skips the revisions that chain needs")
+        sinks = self._at("kline_topic"), self._at("unreadable_frames")
+        stores = Chain(*sinks, self._silver, self._editable_warehouse, self.settings.extra_fields)
+        frames = stream_frames(self.spark, self._paced("feed_frames"))
         run_chain(frames, stores, self._run("chain", once), self.stop)
 
     def live(self, view: str, once: bool = False) -> None:
@@ -121,7 +128,7 @@ class Deployment:
         match view:
             case "latest_quotes":
                 board = boards.quote_board(self.spark, sink.path)
-                stream = boards.start_latest_quotes(self._topic_stream(), board, run)
+                stream = boards.start_latest_quotes(self._topic_stream(paced=True), board, run)
             case "hourly_bars":
                 hourly = boards.hourly_bar_table(self.spark, sink.path)
                 stream = boards.start_hourly_bars(self._silver.read_stream(), hourly, run)
@@ -135,7 +142,7 @@ class Deployment:
                 stream = start_price_alerts(self._trade_stream(), sink.path, run)
             case "trades_outside_bars":
                 findings = trade_check.findings_table(self.spark, sink.path)
-                sides = self._trade_stream(), self._topic_stream()
+                sides = self._trade_stream(paced=True), self._topic_stream(paced=True)
                 stream = trade_check.start_trade_check(*sides, findings, run)
             case _:
                 raise ValueError(f"{view} is none of {LIVE_VIEWS}")
@@ -158,13 +165,39 @@ class Deployment:
 
     def rebuild_silver(self) -> None:
         """Replace silver by the best update of each second in the whole topic."""
-        sinks = self._silver, self._at("non_messages_at_rebuild")
+        sinks = self._silver, self._quarantine
         rebuild(self._topic(), *sinks, self.settings.zone, self.settings.extra_fields)
 
     def replay(self) -> None:
         """Merge the topic into silver: add missing updates and restore displaced closed bars."""
         merge_replay(self._topic(), self._silver, self.settings.zone, self.settings.extra_fields)
 
+    def mend(self) -> None:
+        """Mend the records that rebuild-silver quarantined, and bring them into silver."""
+        how = self.settings.zone, self.settings.extra_fields
+        replay_quarantine(self._quarantine, self._silver, *how).groupBy("outcome").count().show()
+
+    def retain(self, run_time: datetime | None = None) -> None:
+        """Move old open updates that their bar has outgrown from silver to silver_archive."""
+        settings, run_time = self.settings, run_time or datetime.now(UTC)
+        run_time = run_time.replace(tzinfo=run_time.tzinfo or ZoneInfo(settings.zone))
+        archive = silver_table(self.spark, self._at("silver_archive").path, settings.table_format)
+        archive_outgrown(self._silver, archive, run_time, settings.retention_hours)
+
+    def archive(self, once: bool = False) -> None:
+        """Stream the topic's raw records into topic_archive, to outlast the topic's retention."""
+        settings, run = self.settings, self._run("archive", once)
+        # Kafka can be paced, as it keeps the order of offsets. Files come in any order.
+        records = self._topic_stream(paced=self._at("kline_topic").is_kafka)
+        table = archive_table(self.spark, self._at("topic_archive").path, settings.table_format)
+        self._await(start_archive(records, table, run, settings.records_per_batch, settings.zone))
+
+    def clean_trades(self) -> None:
+        """Split the trade capture into the tables clean_trades and quarantined_trades."""
+        paths = [self._at(name).path for name in ("clean_trades", "quarantined_trades")]
+        ticks = self._at("trade_ticks").read(self.spark, TRADES)
+        clean_trades(ticks, *[trade_table(self.spark, path) for path in paths])
+
     def compact(self) -> None:
         """Rewrite silver's fragmented hours into as few files as they need."""
         compact(self._silver)
@@ -205,7 +238,11 @@ class Deployment:
             raise SettingsError(f"There is no silver table at {table.path}")
         if table.unfinished_rewrites():
             raise RuntimeError("Silver is being rewritten. If that has stopped, run compact.")
-        return table
+        return table.as_declared()
+
+    @property
+    def _quarantine(self) -> Table:
+        return quarantine_table(self.spark, self._at("non_messages_at_rebuild").path)
 
     @property
     def _warehouse(self) -> Warehouse:
@@ -224,22 +261,32 @@ class Deployment:
         return self.settings.endpoint(name)
 
     def _awaited(self, name: str) -> Endpoint:
-        """A source, once it exists, limited to the set number of records per batch."""
+        """A source, once it exists. Each batch takes all that it has."""
         source = self._at(name)
         while not is_ready(self.spark, source):
             log.info("Waiting for %s", name)
             if self.stop.wait(_POLL_SECONDS):
                 raise Stopped(name)
-        return limit_batches(self.spark, source, self.settings.records_per_batch)
+        return source
+
+    def _paced(self, name: str) -> Endpoint:
+        """A source limited to the set number of records per batch, for a job that takes any order.
+
+        Files and topic partitions overlap in time. Behind a watermark or an anchor, the records
+        that a limit holds back would count as late.
+        """
+        return limit_batches(self.spark, self._awaited(name), self.settings.records_per_batch)
 
     def _topic(self) -> DataFrame:
         return read_topic(self.spark, self._at("kline_topic"))
 
-    def _topic_stream(self) -> DataFrame:
-        return read_topic(self.spark, self._awaited("kline_topic"), streaming=True)
+    def _topic_stream(self, paced: bool = False) -> DataFrame:
+        source = self._paced("kline_topic") if paced else self._awaited("kline_topic")
+        return read_topic(self.spark, source, streaming=True)
 
-    def _trade_stream(self) -> DataFrame:
-        return self._awaited("trade_ticks").read_stream(self.spark, TRADES)
+    def _trade_stream(self, paced: bool = False) -> DataFrame:
+        source = self._paced("trade_ticks") if paced else self._awaited("trade_ticks")
+        return source.read_stream(self.spark, TRADES)
 
     def _run(self, name: str, once: bool) -> StreamRun:
         checkpoint = self._at("checkpoints").table(name).path

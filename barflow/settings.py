@@ -9,6 +9,7 @@ from string import Template
 
 from barflow.functions.times import MARKET_ZONE
 from barflow.plans.gold_loads import RETRY_DELAY_SECONDS
+from barflow.plans.retention import RETENTION_HOURS
 from barflow.sources.endpoints import RECORDS_PER_BATCH, Endpoint
 
 
@@ -26,6 +27,7 @@ class Settings:
     interval: str = "10 minutes"
     records_per_batch: int = RECORDS_PER_BATCH
     retry_delay_seconds: float = RETRY_DELAY_SECONDS
+    retention_hours: int = RETENTION_HOURS
     extra_fields: Mapping[str, str] = field(default_factory=dict)
     endpoints: Mapping[str, Endpoint] = field(default_factory=dict)
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)

@@ -14,11 +14,13 @@ from barflow.cli import main
 from barflow.deployment import LIVE_VIEWS, Deployment, Stopped
 from barflow.schemas import GOLD_TABLES, SILVER, TICKER_SNAPSHOTS, TOPIC, TRADES
 from barflow.settings import Settings, SettingsError
+from barflow.sources.endpoints import Endpoint
 from barflow.sources.tables import silver_table
 from tests.support.comparing import data_files, rows_of
 from tests.support.rows import (
     HOUR,
     MINUTE,
+    SECOND,
     deliver,
     frame_of,
     instant,
@@ -105,6 +107,39 @@ def test_the_chain_waits_for_frames_and_runs_until_it_is_terminated(spark, barfl
     assert spark.streams.active == [] and data_files(lake / "data_tracks")
     assert barflow("chain", "--once") == 0
     assert spark.read.parquet(str(lake / "trade_tracks")).count() == 2
+    silver = spark.read.parquet(str(lake / "silver_klines"))
+    assert rows_of(silver, "contract_type") == [("PERP",), (None,)]
+
+
+@pytest.mark.parametrize(
+    "unsuited", [{"table_format": "delta"}, {"endpoints": {"warehouse": Endpoint(format="jdbc")}}]
+)
+def test_the_chain_refuses_settings_that_it_cannot_honour(spark, lake, unsuited):
+    with pytest.raises(SettingsError):
+        Deployment(spark, Settings(str(lake), **unsuited)).chain(once=True)
+
+
+@pytest.mark.parametrize(
+    ("job", "choice", "output", "rows"),
+    [
+        ("silver", {"keep": "closed"}, "silver_klines", 8),
+        ("silver", {"keep": "first_on_time"}, "silver_klines", 12),
+        ("live", {"view": "feed_sessions"}, "feed_sessions", 8),
+        ("live", {"view": "minute_bars"}, "minute_bars", 8),
+        ("live", {"view": "sliding_turnover"}, "sliding_turnover", 40),
+        ("live", {"view": "price_alerts"}, "price_alerts/alerts", 11),
+    ],
+)
+def test_the_batch_limit_makes_no_record_late(spark, lake, read, job, choice, output, rows):
+    for file in range(4):
+        times = [5 * file * MINUTE, HOUR + 5 * file * MINUTE, 2 * HOUR + file * SECOND]
+        ticks = [trade(at, at, 2.0 ** (4 * step + file)) for step, at in enumerate(times)]
+        deliver(lake / "kline_topic", topic_records(map(message, times), 3 * file), TOPIC)
+        deliver(lake / "trade_ticks", ticks, TRADES)
+
+    getattr(Deployment(spark, Settings(str(lake), records_per_batch=3)), job)(once=True, **choice)
+
+    assert read(output).count() == rows
 
 
 @pytest.mark.parametrize("view", LIVE_VIEWS)
@@ -164,13 +199,25 @@ def test_queries_refuse_tables_that_they_would_misread(spark, lake):
 def test_silver_is_rebuilt_with_the_extra_fields(barflow, lake, read):
     deliver(lake / "kline_topic", topic_records([*UPDATES, None, None]), TOPIC)
 
-    assert barflow("rebuild-silver") == 0
+    assert barflow("rebuild-silver") == barflow("rebuild-silver") == 0
 
     stored = rows_of(read("silver_klines"), "message_count", "contract_type")
     assert stored == [(1, "PERP"), (2, None)]
     assert rows_of(read("non_messages_at_rebuild"), "log_offset") == [(3,), (4,)]
 
 
+def test_the_upkeep_commands_write_their_tables(barflow, lake, read):
+    payloads = [message(), message(SECOND, closed=True), {"data": message(HOUR)}]
+    deliver(lake / "kline_topic", topic_records(payloads), TOPIC)
+    deliver(lake / "trade_ticks", [trade(1, 0, 4.0), trade(2, 1, None)], TRADES)
+
+    assert barflow("archive", "--once") == barflow("rebuild-silver") == barflow("mend") == 0
+    assert barflow("retain", "--run-time", "2025-03-04T23:00") == barflow("clean-trades") == 0
+
+    tables = "topic_archive silver_klines silver_archive clean_trades quarantined_trades".split()
+    assert [read(name).count() for name in tables] == [3, 2, 1, 1, 1]
+
+
 def test_a_stop_ends_the_wait_for_a_source(spark, lake):
     (stop := Event()).set()
     with pytest.raises(Stopped, match="kline_topic"):

@@ -9,15 +9,19 @@ import pytest
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     DataSourceWriter,
+    InputPartition,
     WriterCommitMessage,
 )
 
+from barflow.deployment import Deployment
 from barflow.plans.bronze import republish_closed_bars
 from barflow.schemas import SILVER, TOPIC
+from barflow.settings import Settings
 from barflow.sources.endpoints import Endpoint, is_ready, limit_batches, read_topic
 from tests.support.comparing import rows_of
-from tests.support.rows import frame_of, silver_row
+from tests.support.rows import MINUTE, encoded, frame_of, instant, message, silver_row
 
 LOGGED_AT = datetime(2025, 3, 4, tzinfo=UTC)
 
@@ -29,6 +33,7 @@ class KafkaStandIn(Endpoint):
 @pytest.fixture(scope="module", autouse=True)
 def connector(spark):
     """Reading gives one record that holds the options. Writing saves options and records."""
+    payloads = [encoded(message(minute * MINUTE, closed=True)) for minute in range(5)]
 
     class Echo(DataSourceReader, DataSourceWriter):
         def __init__(self, options):
@@ -45,6 +50,24 @@ def connector(spark):
                 Path(self.options["outbox"], uuid4().hex).write_text(json.dumps(sent))
             return WriterCommitMessage()
 
+    class Topic(DataSourceStreamReader):
+        """Holds a closed bar for each of the first ``records`` minutes."""
+
+        def __init__(self, options):
+            self.records = int(options["records"])
+
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def latestOffset(self):
+            return {"offset": self.records}
+
+        def partitions(self, start, end):
+            return [InputPartition(range(start["offset"], end["offset"]))]
+
+        def read(self, partition):
+            return ((None, payloads[offset], 3, offset, LOGGED_AT) for offset in partition.value)
+
     class Connector(DataSource):
         @classmethod
         def name(cls):
@@ -56,6 +79,9 @@ def connector(spark):
         def reader(self, schema):
             return Echo(self.options)
 
+        def streamReader(self, schema):
+            return Topic(self.options)
+
         def writer(self, schema, overwrite):
             assert schema.names == ["key", "value"]
             return Echo(self.options)
@@ -80,6 +106,18 @@ def test_a_topic_is_read_from_its_start_in_limited_batches_and_past_losses(spark
     }
 
 
+def test_silver_streams_from_a_topic_and_resumes_at_its_offset(spark, tmp_path, caplog):
+    for records in ("2", "5"):
+        topic = KafkaStandIn(format="echo", options={"subscribe": "klines", "records": records})
+        settings = Settings(str(tmp_path), endpoints={"kline_topic": topic})
+        with caplog.at_level("INFO", logger="barflow"):
+            Deployment(spark, settings).silver(once=True)
+
+    stored = spark.read.parquet(f"{tmp_path}/silver_klines")
+    assert rows_of(stored, "event_time") == [(instant(minute * MINUTE),) for minute in range(5)]
+    assert "Batch 1 read 3 rows" in caplog.text
+
+
 def test_a_topic_is_ready_once_it_can_be_read(spark):
     assert is_ready(spark, KafkaStandIn(format="echo", options={"subscribe": "klines"}))
     assert not is_ready(spark, KafkaStandIn(format="echo", options={"subscribe": "missing"}))
