@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from barflow.session import build_session
-from tests.support.rough_market import write_empty_market, write_rough_market
+from tests.support.rough_market import write_market, write_rough_market
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +56,7 @@ def rough_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_empty_market(tmp_path_factory.mktemp("empty"))
+    return write_market(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture(params=["sample_dir", "rough_dir"])

@@ -7,6 +7,7 @@ in keys, and deliberately corrupted messages.
 import json
 import math
 import random
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql.types import LongType
@@ -87,16 +88,15 @@ def write_rough_market(folder: Path, seed: int = 1) -> str:
         "load_runs": _load_runs(),
         **_warehouse(dice, silver),
     }
-    for name, rows in tables.items():
+    for rows in tables.values():
         dice.shuffle(rows)
-        write_rows(folder / f"{name}.parquet", rows, _TABLES[name])
-    return str(folder)
+    return write_market(folder, tables)
 
 
-def write_empty_market(folder: Path) -> str:
-    """Write all tables without any row into ``folder`` and return its path."""
+def write_market(folder: Path, tables: Mapping[str, list[dict]]) -> str:
+    """Write ``tables``, and all others without any row, into ``folder`` and return its path."""
     for name, schema in _TABLES.items():
-        write_rows(folder / f"{name}.parquet", [], schema)
+        write_rows(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)
 
 
