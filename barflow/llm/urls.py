@@ -64,7 +64,7 @@ def judge_urls(
     max_bad_rate: float = MAX_BAD_RATE,
     confidence: float = CONFIDENCE,
 ) -> DataFrame:
-    """``pages`` with the ``host`` and ``path`` of their ``url``, and its ``verdict``.
+    """``pages``, rows with a ``page_id`` and a ``url``, with ``host``, ``path`` and ``verdict``.
 
     The longest of the ``rules`` that fits decides and is named in ``rule``; of two as long, the
     first. Otherwise the reputation does, which is learned from ``outcomes``, rows of ``url`` and
@@ -76,7 +76,7 @@ def judge_urls(
     host or label are passed over; repeated ones count each time. Every page gets one result row.
     """
     parsed = wrapped(pages, host=host_of("url"), path=path_of("url"))
-    parsed = salted(parsed.withColumn("site", _site(F.col("host"))), "doc.url")
+    parsed = salted(parsed.withColumn("site", _site(F.col("host"))), "doc.page_id", "doc.url")
     labelled = outcomes.select(_site(host_of("url")).alias("site"), "is_bad")
     reputation = host_reputation(per_key(parsed, ["site"]), labelled, confidence)
 

@@ -34,7 +34,7 @@ def test_the_longest_fitting_rule_decides_and_odd_urls_have_defined_results(spar
         ("", "", "", None, "block"),
         (None, "", "", None, "block"),
     ]
-    pages = with_clashing_columns(frame(spark, [row[:1] for row in expected], "url"))
+    pages = with_clashing_columns(frame(spark, [(None, row[0]) for row in expected], "page_id url"))
 
     found = dicts(judge_urls(pages, outcomes_of(spark), URL_RULES))
 
