@@ -2,7 +2,7 @@
 
 A node has at most one child per Hamming distance, and all nodes under that child lie at exactly
 that distance from it. A tree is two arrays: its distinct fingerprints, the root first, and for each
-the *edge* that leads to it, ``parent * 65 + distance``. Trees lie one after the other in the arrays.
+the *edge* that leads to it, ``parent * 65 + distance``. Several trees lie end to end.
 """
 
 import numpy as np

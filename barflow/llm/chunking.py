@@ -40,8 +40,8 @@ def chunk_ends(data: bytes, reach: int) -> np.ndarray:
 def chunk_digests(data: bytes, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``starts``, ``ends`` and 64-bit ``digests`` of the chunks, each with its context.
 
-    The context is the bytes that decided the cut before the chunk. With it, even a chunk of one byte
-    does not recur by chance.
+    The context is the bytes that decided the cut before the chunk. With it, even a chunk of one
+    byte does not recur by chance.
     """
     ends = chunk_ends(data, reach)
     starts = np.maximum(np.append(0, ends)[:-1] - CONTEXT, 0)

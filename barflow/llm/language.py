@@ -81,7 +81,7 @@ def train_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages = sorted(sizes)
-    number = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
     rates = F.lit([docs_per_language / sizes[each] for each in languages]).cast("array<double>")
     sample = labelled.where(hash_fraction("doc_id", "text") < F.get(rates, number))
     partial_counts = sample.select(number.alias("language"), _readable("text")).mapInArrow(

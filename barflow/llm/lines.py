@@ -38,11 +38,11 @@ def dedupe_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     stretches = _stretches(_numbered_lines(docs), min_chars)
     array = build_suffix_array(stretches, traits=["fewest", "most"])
     rows = wrapped(docs, key=row_key("text")).join(_losses(array), "key", "left")
-    runs = F.coalesce("runs", F.array())
+    text, runs = F.col("doc.text"), F.coalesce("runs", F.array())
     total = F.aggregate(runs, F.lit(0), lambda so_far, run: so_far + run["end"] - run["start"])
     return unwrapped(
         rows,
-        text=F.when(F.size(runs) > 0, _without(F.col("doc.text"), runs)).otherwise(F.col("doc.text")),
+        text=F.when(F.size(runs) > 0, _without(text, runs)).otherwise(text),
         removed_lines=total.cast("long"),
         removed_runs=runs,
         longest_repeat=F.zeroifnull("longest_repeat"),
@@ -97,7 +97,7 @@ def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _verdicts(entries: DataFrame) -> DataFrame:
-    """For each distinct suffix, the lines that its earliest copy has ``lost``, and its ``repeat``."""
+    """Per distinct suffix, the lines that its earliest copy has ``lost``, and its ``repeat``."""
     depths = entries.where(F.col("fewest").isNotNull())
     depths = depths.withColumn("depth", F.explode(F.sequence("fewest", "most")))
     opening = F.when(F.col("lcp") < F.col("depth"), F.col("position"))

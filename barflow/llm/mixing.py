@@ -44,10 +44,10 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """For each row ``doc_id``, ``source``, its ``size`` in words and the ``copies`` to take.
 
-    ``source_size`` and ``target`` are the words that its source has and should give. ``weights`` has
-    rows of ``source`` and ``weight``; a source without a positive one gives nothing. Null is a source
-    like any other. A null text or one without words has size 0 and is not taken. Repeated rows and
-    null ids are documents like the rest. Equal sizes are ordered by a hash, so reruns agree.
+    ``source_size`` and ``target`` are the words that its source has and should give. ``weights``
+    has rows of ``source`` and ``weight``; a source without a positive one gives nothing. Null is a
+    source like any other. A null text or one without words has size 0 and is not taken. Repeated
+    rows and null ids are documents like the rest. A hash orders equal sizes, so reruns agree.
     """
     plan = _plan(docs, weights, recipe)
     return plan.select("key.doc_id", "origin.source", "size", "source_size", "target", "copies")

@@ -62,8 +62,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda find: find["kind"].isin(*kinds))
 
     def listed(finds: Column) -> Column:
-        spelled = F.transform(finds, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(spelled, ",")
+        spans = F.transform(finds, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(spans, ",")
 
     return scanned.select(
         "doc_id",
@@ -77,7 +77,9 @@ def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     pieces = pack_documents(read_documents(spark, data_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

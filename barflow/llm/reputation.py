@@ -1,9 +1,9 @@
 """Empirical-Bayes reputation of web hosts.
 
 A host's share of bad pages has a beta prior around that of its registered domain, the domain's has
-one around that of its public suffix, and the suffix's one around that of all pages. How tightly each
-level clings to the one above is estimated from the data. A host with few labels thus takes after its
-relatives, and one with many speaks for itself.
+one around that of its public suffix, and the suffix's one around that of all pages. How tightly
+each level clings to the one above is estimated from the data. A host with few labels thus takes
+after its relatives, and one with many speaks for itself.
 """
 
 from collections.abc import Sequence
@@ -54,8 +54,8 @@ def host_reputation(
     """``sites``, one row per host name in ``site``, with its posterior share of bad pages.
 
     ``bad_rate`` is the mean, and the share is above ``bad_rate_low`` with probability
-    ``confidence``. ``outcomes`` has a row of ``site`` and ``is_bad`` for each labelled page. Without
-    any, the posterior is uniform.
+    ``confidence``. ``outcomes`` has a row of ``site`` and ``is_bad`` for each labelled page.
+    Without any, the posterior is uniform.
     """
     labels = outcomes.where(F.col("site") != "").select("site", computed_once(F.col("is_bad")))
     labels = labels.toDF("site", "is_bad").unionByName(sites.select("site"), True)

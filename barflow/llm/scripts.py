@@ -60,7 +60,7 @@ class Words:
     """The words of some texts: their longest runs of letters of one script, in lower case.
 
     The words of text i are numbers ``bounds[i]`` to ``bounds[i + 1]``. Each has a ``start`` in its
-    text, a ``length`` and a ``kind``, which equal words share. ``scripts`` holds each kind's script.
+    text, a ``length`` and a ``kind``, which equal words share. ``scripts`` has each kind's script.
     """
 
     def __init__(self, texts: Sequence[str], table: np.ndarray):
@@ -75,7 +75,7 @@ class Words:
         self.start = starts - np.repeat(text_starts[:-1], np.diff(self.bounds))
         self.length = ends - starts
 
-        buffers = [None, pa.py_buffer(4 * offsets_of(self.length)), pa.py_buffer(points[script > 0])]
+        buffers = [None, *map(pa.py_buffer, (4 * offsets_of(self.length), points[script > 0]))]
         encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
         self.kind = encoded.indices.to_numpy()
         example = np.empty(len(encoded.dictionary), np.int64)

@@ -40,8 +40,8 @@ def labelled_tokens(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFram
     The same documents give the same tokens in every run.
     """
     sample = docs.where(hash_fraction("doc_id", "text") * docs.count() < sample_docs)
-    words = F.regexp_extract_all(or_empty("text"), F.lit(_PLAIN_WORD), 0)
-    rows = sample.select(F.xxhash64("doc_id", "text").alias("doc"), computed_once(words).alias("own"))
+    words = computed_once(F.regexp_extract_all(or_empty("text"), F.lit(_PLAIN_WORD), 0))
+    rows = sample.select(F.xxhash64("doc_id", "text").alias("doc"), words.alias("own"))
     rows = rows.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(DRAWS_PER_DOC))))
     seed = F.xxhash64("doc", "draw")
     is_from_corpus = (F.col("draw") % 2 == 0) & (F.size("own") > 0)

@@ -67,8 +67,8 @@ def drop_near_duplicates(
     """One row of each group of ``near_duplicate_groups``, with the lowest id, even if repeated."""
     keepers = _groups(docs, shingle_words, radius).where(F.col("key") == F.col("keeper"))
     kept = wrapped(docs, key=row_key("text")).join(keepers, "key", "left_semi")
-    numbered = kept.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    return unwrapped(numbered.where(F.col("copy") == 1))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return unwrapped(kept.withColumn("copy", copy).where(F.col("copy") == 1))
 
 
 def hamming_links(

@@ -5,7 +5,7 @@ doubles the length compared (Manber and Myers, 1993; Flick and Aluru, 2015). A s
 its suffixes are ranked to their ends, so only long ones pay for many passes.
 
 Each suffix keeps the ``ranks`` of the passes that saw more of it. These arrays sort as the suffixes
-do, and the number of ranks that two suffixes share bounds their common prefix within a factor of two.
+do, and the ranks that two suffixes share give their common prefix within a factor of two.
 """
 
 from collections.abc import Sequence
@@ -28,7 +28,7 @@ class SuffixArray:
 
     ``entries`` has one row per distinct suffix, in the order of ``position``: its ``ranks``,
     ``salts`` and ``remaining``, its number of ``copies`` and their lowest ``address``, the
-    ``previous_ranks`` of the entry before it, and ``lcp``, the length of the prefix that they share.
+    ``previous_ranks`` of the entry before it, and ``lcp``, the length of their common prefix.
     """
 
     suffixes: DataFrame
@@ -96,7 +96,7 @@ def _with_common_prefixes(
     """
     suffix = F.struct("address", "remaining", "ranks", "head")
     pairs = with_previous(entries.withColumn("one", suffix), "other", F.col("one"))
-    pairs = pairs.withColumns({"previous_ranks": F.col("other.ranks"), "lcp": F.lit(0).cast("long")})
+    pairs = pairs.withColumns({"previous_ranks": F.col("other.ranks"), "lcp": F.lit(0)})
     pairs = stored(_compared(pairs.drop("head"), head), "suffix-pairs")
 
     unsettled = pairs.where("goes_on")

@@ -77,5 +77,5 @@ def test_the_labels_decide_what_is_random(spark):
     samples = spark.createDataFrame(rows, "token string, is_random boolean")
     docs = frame(spark, [(0, f"{one} {other}")])
 
-    assert scan_secrets(docs, train_randomness_model(samples)).first().secrets == [("random", 0, 20)]
-    assert scan_secrets(docs, train_randomness_model(samples.limit(0))).first().secrets == []
+    for given, finds in ((samples, [("random", 0, 20)]), (samples.limit(0), [])):
+        assert scan_secrets(docs, train_randomness_model(given)).first().secrets == finds
