@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return documents with the columns that they got.
+
+Usage: python corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from barflow.llm.rows import stored, unwrapped, wrapped
 from barflow.llm.simhash import drop_near_duplicates
 from barflow.llm.tables import read_documents
 from barflow.llm.text import WORD
+from barflow.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +82,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = stored(stage(spark, rows, sf_dir), name)
     return rows
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session("corpus pipeline"), sys.argv[1]).write.parquet(sys.argv[2])
