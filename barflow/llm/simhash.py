@@ -91,7 +91,8 @@ def hamming_links(
     if size <= broadcast_bytes:
         queries, trees = queries.repartition("tree", "queries"), F.broadcast(trees)
     searches = queries.join(trees, ["shard", "tree"]).select("queries", "nodes", "edges")
-    return searches.mapInArrow(partial(_search, radius), "left long, right long").distinct()
+    # A retried task may choose other pairs for the same groups, so its output is stored whole.
+    return stored(searches.mapInArrow(partial(_search, radius), "left long, right long"), "links")
 
 
 def shard_masks(radius: int) -> list[int]:
@@ -114,7 +115,7 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     seniority = F.struct(F.isnull("key.doc_id"), "key")
     distinct = stored(per_key(rows, ["fingerprint"], F.min(seniority).alias("own")), "distinct")
 
-    roots = lowest_connected(stored(hamming_links(distinct, radius), "links"))
+    roots = lowest_connected(hamming_links(distinct, radius))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
     rooted = rooted.withColumn("root", F.coalesce("lowest", "fingerprint"))
     rooted = salted(rooted.withColumnRenamed("salts", "row_salts"), "fingerprint")

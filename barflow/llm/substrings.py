@@ -47,6 +47,8 @@ def dedupe_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES, reach: int =
     """
     keyed = wrapped(docs, key=row_key("text"), data=F.col("text").cast("binary"))
     texts = keyed.where(F.length("data") > 0).select("key.*", "data")
+    # In order, so that a batch meets its first places first, and a retry forms the same batches.
+    texts = texts.sortWithinPartitions(F.asc_nulls_last("doc_id"), "version")
     places = texts.mapInArrow(partial(_places, reach), from_arrow_schema(_PLACES))
     repeats = _later_places(places).groupBy(F.struct("doc_id", "version").alias("key"))
     repeats = repeats.agg(F.sort_array(F.collect_set("place")).alias("places"))
@@ -73,7 +75,6 @@ def _places(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         if not batch.num_rows:
             continue
-        batch = batch.sort_by([("doc_id", "ascending"), ("version", "ascending")])
         chunks = [chunk_digests(data.as_py(), reach) for data in batch["data"]]
         starts, ends, digests = map(np.concatenate, zip(*chunks))
         is_settled = np.ones(len(digests), bool)
