@@ -1,6 +1,7 @@
 """Preparing a text corpus for training language models: filters, deduplication, mixing, packing.
 
-A *document* is a row with an integer ``doc_id`` and a ``text``. Operators that return documents
-keep all other columns, except one with the name of a result column, which they replace. Nothing
-else in the library depends on this package.
+A *document* is a row with an integer ``doc_id`` and a ``text``. Every operator reads whole texts,
+however long, and gives no rows for an empty table. Those that return documents keep all other
+columns, except one with the name of a result column, which they replace. Nothing else in the
+library depends on this package.
 """

@@ -34,6 +34,7 @@ def text_fingerprints(
     Rows with equal keys, null ones too, are one document, in which a word has its highest count;
     so a repeated row changes nothing. Null texts and those without words share one fingerprint.
     Words are counted inside their row, and only one row per document is shuffled.
+    Texts count whole, an empty table gives no rows, and other columns play no part.
     """
     hashes = F.transform(words_of("text"), lambda word: F.xxhash64(word))
     rows = docs.select(F.struct(*keys).alias("key"), computed_once(hashes).alias("terms"))

@@ -103,6 +103,7 @@ def identify_languages(
     probability given those spans, so letters of a script that no language uses lower it, down to 0.
     A null text or one without letters, and any text if the model knows no language, gets ``und``,
     0 and no spans. Every row is judged on its own, so repeated rows get the same result.
+    Texts count whole, an empty table gives no rows, and a result column replaces its namesake.
     """
     if switch_penalty <= 0:
         raise ValueError("switch_penalty must be positive")

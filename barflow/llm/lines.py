@@ -32,6 +32,7 @@ def dedupe_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     Earlier means a lower ``doc_id``, with null last. Repeated rows are one document and get the
     same result, while different texts under one id are different documents. A null text stays null,
     and one that loses all its lines becomes empty.
+    Texts count whole, an empty table gives no rows, and a result column replaces its namesake.
     """
     if min_chars < 1:
         raise ValueError("min_chars must be positive")

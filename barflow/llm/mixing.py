@@ -48,6 +48,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     has rows of ``source`` and ``weight``; a source without a positive one gives nothing. Null is a
     source like any other. A null text or one without words has size 0 and is not taken. Repeated
     rows and null ids are documents like the rest. A hash orders equal sizes, so reruns agree.
+    Texts count whole, an empty table gives no rows, and other columns play no part.
     """
     plan = _plan(docs, weights, recipe)
     return plan.select("key.doc_id", "origin.source", "size", "source_size", "target", "copies")

@@ -78,6 +78,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     ``lost_share`` is the share of the characters that went. ``kept`` is true if that is at most
     ``rules.max_loss`` and a word is left. Null and empty texts stay as they are, lose nothing and
     are not kept. Every row is judged on its own, so repeated rows get the same result.
+    Texts count whole, an empty table gives no rows, and a result column replaces its namesake.
     """
     text = or_empty("text")
 

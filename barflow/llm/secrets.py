@@ -91,8 +91,8 @@ def scan_secrets(
 
     Finds are ordered by start and then as in ``KINDS``; those of different kinds may overlap. Kind
     ``random`` is a token of at least ``min_token_chars`` whose randomness reaches ``threshold``.
-    Whole texts are scanned; null and empty ones have no finds. Every row is scanned on its own, so
-    repeated rows get the same result.
+    Null and empty texts have no finds, and repeated rows get the same result.
+    Texts count whole, an empty table gives no rows, and a result column replaces its namesake.
     """
     text = or_empty("text")
 

@@ -56,6 +56,7 @@ def near_duplicate_groups(
     A group is all that is reachable in steps of at most ``radius`` differing bits. Null and empty
     texts share fingerprint 0 and link like any other. Repeated rows each get a result row. A null
     id takes part, but names a group only if the group has no other id.
+    Texts count whole, an empty table gives no rows, and other columns play no part.
     """
     groups = _groups(docs, shingle_words, radius)
     return groups.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))

@@ -44,6 +44,7 @@ def dedupe_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES, reach: int =
     Earlier means a lower ``doc_id``, with null last. Repeated rows are one document and get the
     same result, while different texts under one id are different documents. Null and empty texts
     stay as they are.
+    Texts count whole, an empty table gives no rows, and a result column replaces its namesake.
     """
     keyed = wrapped(docs, key=row_key("text"), data=F.col("text").cast("binary"))
     texts = keyed.where(F.length("data") > 0).select("key.*", "data")

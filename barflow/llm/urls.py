@@ -74,6 +74,7 @@ def judge_urls(
 
     A null url or one without ``://`` has an empty host and path, and is blocked. Outcomes without a
     host or label are passed over; repeated ones count each time. Every page gets one result row.
+    An empty table gives no rows, and a result column replaces its namesake.
     """
     parsed = wrapped(pages, host=host_of("url"), path=path_of("url"))
     parsed = salted(parsed.withColumn("site", _site(F.col("host"))), "doc.page_id", "doc.url")

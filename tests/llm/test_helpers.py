@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from barflow.llm.ordering import positioned, running_max, running_sum, with_previous
-from barflow.llm.rows import stored
+from barflow.llm.rows import stored, with_fields
 from barflow.llm.skew import SALTS, join_back, per_key, salted
 from barflow.llm.text import matches_of
 from tests.llm.corpus import dicts, frame
@@ -39,6 +39,14 @@ def test_a_hot_key_is_split_and_each_row_gets_its_summary_once(spark):
     assert len({row["salt"] for row in found if row["k"] == 10}) == SALTS
 
 
+def test_a_result_replaces_its_namesake_and_other_columns_stay(spark):
+    docs = spark.range(1).selectExpr("'old' AS Score", "map(1, 2) AS result", "3 AS doc")
+
+    found = with_fields(docs, F.struct(F.lit(0.5).alias("score"), F.col("doc").alias("kept")))
+
+    assert found.first().asDict() == {"score": 0.5, "result": {1: 2}, "doc": 3, "kept": 3}
+
+
 def test_matches_are_located_by_code_point(spark):
     texts = ["", "12", "a1😀22 é333", "x" + "7 😀" * 5000, "none"]
     rows = frame(spark, enumerate(texts)).withColumn("found", matches_of(F.col("text"), "[0-9]+"))
