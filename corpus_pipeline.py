@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return documents with the columns that they got.
+but the last return documents with the columns that they got, whatever further ones are named. Every
+stage reads whole texts, and gives no rows for an empty table.
 
 Usage: python corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
