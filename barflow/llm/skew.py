@@ -24,6 +24,7 @@ def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFra
 
 def join_back(rows: DataFrame, summaries: DataFrame, key: Sequence[str]) -> DataFrame:
     """The salted ``rows`` that have one of the ``summaries``, with its columns."""
-    copies = summaries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    needed = copies.where(F.bit_get("salts", "salt") == 1).drop("salts")
-    return rows.join(needed, [*key, "salt"])
+    copies = summaries.withColumn("salt", F.explode(F.sequence(F.lit(1), F.bit_count("salts"))))
+    # The nth copy gets the place of the nth set bit, which is the number of digits to its right.
+    salt = F.expr("length(substring_index(bin(salts), '1', -salt))")
+    return rows.join(copies.withColumn("salt", salt).drop("salts"), [*key, "salt"])
