@@ -1,13 +1,17 @@
 """From socket frames to bronze: bar messages go on, control frames and noise do not."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.operators.frames import bar_frames, sorted_frames, unreadable_frames
 from barflow.schemas import BRONZE
+from barflow.sources import files
 from barflow.sources.datasets import stream_table
 from barflow.sources.endpoints import Endpoint, for_message_sink
+from barflow.sources.jobs import side_by_side
 from barflow.sources.scratch import cached, new_folder
 from barflow.streaming.runs import StreamRun, await_streams
 
@@ -19,11 +23,17 @@ def start_bronze(
 
     A message is forwarded byte for byte, so fields that silver does not know are kept.
     """
+    if bronze.path:
+        # So that a stream on the folder can start before the first message is there.
+        files.make_folder(frames.sparkSession, bronze.path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        writes = [
+            partial(bronze.append_batch, for_message_sink(bar_frames(batch), bronze)),
+            partial(quarantine.append_batch, unreadable_frames(batch)),
+        ]
         with cached(batch):
-            bronze.append_batch(for_message_sink(bar_frames(batch), bronze), batch_id)
-            quarantine.append_batch(unreadable_frames(batch), batch_id)
+            side_by_side(batch.sparkSession, lambda append: append(batch_id), writes)
 
     return run.each_batch(sorted_frames(frames), write)
 
