@@ -41,7 +41,7 @@ def plan(docs, weights):
     return dicts(plan_mix(docs, weights))
 
 
-def test_weights_go_round_by_code_point_with_null_last(spark):
+def test_weights_cycle_by_code_point_with_null_last(spark):
     sources = ["B", "a", "s10", "s2", "é", None]
     docs = frame(spark, [(0, "", source) for source in sources * 2], NAMES)
 
