@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barflow.analytics.correlations import return_correlations, strong_correlations
+from barflow.analytics.indicators import macd
 from barflow.operators.bars import read_bars
 from barflow.operators.components import lowest_connected
 from barflow.operators.lookups import join_per_symbol
@@ -104,6 +106,17 @@ def test_fast_decays_take_blocks_that_do_not_overflow(spark, decay):
     np.testing.assert_allclose(values, (1 - decay ** np.arange(1, 3001)) / (1 - decay))
 
 
+def test_macd_takes_short_lengths(spark):
+    closes = pd.Series(np.random.default_rng(0).uniform(1, 2, 2000))
+    bars = spark.createDataFrame(closes.rename("close_price").rename_axis("minute").reset_index())
+
+    found = rows_of(macd(bars.withColumn("symbol", F.lit("A")), 8, 21, 5))
+
+    line = closes.ewm(span=8, adjust=False).mean() - closes.ewm(span=21, adjust=False).mean()
+    signal = line.ewm(span=5, adjust=False).mean()
+    np.testing.assert_allclose([row[-1] for row in found], signal, atol=1e-10)
+
+
 def test_a_lookup_table_beyond_the_size_limit_is_salted_instead_of_broadcast(spark):
     symbol = F.least(F.col("id"), F.lit(3)).cast("string").alias("symbol")
     rows = spark.range(300).select("id", symbol)

@@ -1,6 +1,8 @@
 """Archiving, mending, retention and cleaning. The damaged messages are made up for the tests."""
 
 import json
+import math
+from collections import Counter
 
 import pytest
 
@@ -11,9 +13,9 @@ from barflow.plans.trade_cleaning import clean_trades, trade_table
 from barflow.schemas import SILVER, TOPIC, TRADES
 from barflow.sources.endpoints import Endpoint
 from barflow.sources.tables import Table, quarantine_table, silver_table
-from barflow.streaming.archive import archive_table, start_archive
+from barflow.streaming.archive import archive_table, start_archive, topic_archive
 from barflow.streaming.runs import StreamRun, await_streams
-from tests.support.comparing import data_files, rows_of
+from tests.support.comparing import assert_same_rows, data_files, rows_of, run_sql
 from tests.support.failures import fail_once
 from tests.support.rows import (
     HOUR,
@@ -49,6 +51,24 @@ def test_the_archive_completes_a_half_written_batch_and_keeps_to_its_limit(spark
     assert batches == [1, 1, 3, 2, 3, 3, 4, 4, 4, 5]
 
 
+def test_the_whole_topic_is_archived_in_four_batches_by_offset(spark, rough_dir):
+    statement = """
+        SELECT topic_partition, log_offset, logged_at, record_key,
+            sha256(payload) AS payload_sha256,
+            (logged_at + INTERVAL 7 HOUR)::DATE AS arrival_date,
+            hour(logged_at + INTERVAL 7 HOUR) AS arrival_hour
+        FROM kline_topic
+    """
+
+    archived = topic_archive(spark, rough_dir)
+
+    assert_same_rows(archived.drop("batch_number").toArrow(), run_sql(rough_dir, statement))
+    places = rows_of(archived, "topic_partition", "batch_number", "log_offset")
+    sizes = Counter(batch for _, batch, _ in places)
+    assert sorted(sizes) == [1, 2, 3, 4] and max(sizes.values()) == math.ceil(len(places) / 4)
+    assert places == sorted(places, key=lambda place: (place[0], place[2]))
+
+
 def test_mended_records_compete_for_their_second_also_after_a_stop(spark, tmp_path, monkeypatch):
     def upper_key(update: dict) -> dict:
         return {key.replace("k", "K"): value for key, value in update.items()}
