@@ -7,8 +7,11 @@ sum of the larger ones.
 For each sample, a term of weight S draws r and c from Gamma(2, 1) and b from [0, 1), seeded by the
 term alone. With t = floor(ln S / r + b), the term with the least c / exp(r (t - b + 1)) wins.
 Taking r = -ln(u v) and b = -ln(u) / r for uniform u and v gives that same law and turns the value
-into c v (u v)^t. Mostly t is 0 or 1, which a comparison shows. The least value identifies both the
-term and t, so a plain minimum is all that has to be aggregated.
+into c v (u v)^t. The least value identifies both the term and t, so a plain minimum is all that has
+to be aggregated.
+
+That minimum is exponential, with the document's total weight as its rate. Most draws lie so far
+above it that a bound without logarithms rules them out.
 """
 
 from collections.abc import Sequence
@@ -24,6 +27,8 @@ SAMPLES = 64
 # Two different samples show the same digits once in 65,536 times.
 _DIGITS = 4
 _SAMPLE = "." * _DIGITS
+# A winner is above this many times its mean once in nine million samples.
+_HOPELESS = 16.0
 
 
 def text_fingerprints(
@@ -37,35 +42,54 @@ def text_fingerprints(
     Texts count whole, an empty table gives no rows, and other columns play no part.
     """
     hashes = F.transform(words_of("text"), lambda word: F.xxhash64(word))
-    rows = docs.select(F.struct(*keys).alias("key"), computed_once(hashes).alias("terms"))
+    rows = docs.select(*_numbered(keys), computed_once(hashes).alias("terms"))
+    numbered = rows.columns[:-1]
     rows = rows.withColumn("terms", computed_once(F.sort_array("terms")))
     terms, starts = F.col("terms"), F.col("starts")
     firsts = F.filter(indexes(F.size(terms)), lambda at: (at == 0) | (terms[at] != terms[at - 1]))
     rows = rows.withColumn("starts", computed_once(firsts))
     rows = rows.select("*", F.posexplode_outer(starts).alias("run", "start"))
-    count = F.coalesce(F.get(starts, F.col("run") + 1), F.size(terms)) - F.col("start")
-    weighted = rows.select("key", F.get(terms, "start").alias("term"), count.alias("weight"))
-    return weighted_fingerprints(weighted, ["key"], samples).select("key.*", "fingerprint")
+    end = F.coalesce(F.get(starts, F.col("run") + 1), F.size(terms))
+    weighted = rows.select(
+        *numbered,
+        F.get(terms, "start").alias("term"),
+        (end - F.col("start")).alias("weight"),
+        F.size(terms).alias("words"),
+    )
+    prints = weighted_fingerprints(weighted, numbered, samples, total_weight=F.col("words"))
+    return prints.toDF(*keys, "fingerprint")
 
 
 def weighted_fingerprints(
-    terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES
+    terms: DataFrame,
+    keys: Sequence[str],
+    samples: int = SAMPLES,
+    total_weight: Column | float = 0.0,
 ) -> DataFrame:
     """``keys`` and ``fingerprint`` for rows of ``keys``, a ``term`` and any real ``weight``.
 
     A term whose weight is null or not positive is absent. A repeated term has its highest weight.
+    Giving each row its document's ``total_weight``, or a lower bound of it, saves most of the work.
     """
-    weight = F.col("weight").cast("double")
-    seeded = terms.select(
-        F.struct(*keys).alias("key"),
-        F.shiftright(F.xxhash64("term"), 1).alias("seed"),
-        F.when(weight > 0, weight).alias("weight"),
+    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
+    draws = terms.select(
+        *_numbered(keys),
+        F.xxhash64("term").alias("seed"),
+        weight.alias("weight"),
+        F.lit(total_weight).cast("double").alias("total"),
     )
-    least = F.array(*[F.expr(f"min({_draw(sample)})") for sample in range(samples)])
-    sampled = seeded.groupBy("key").agg(least.alias("least"))
+    draws = draws.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+    at_least, value = _draw(F.col("seed").bitwiseXOR(F.col("sample")), F.col("weight"))
+    is_absent, total = F.col("weight") == 0, F.col("total")
+    contenders = draws.where(
+        is_absent | ((at_least * total < _HOPELESS) & (value * total < _HOPELESS))
+    ).withColumn("value", F.when(~is_absent, value))
+
+    least = ", ".join(f"min(if(sample = {sample}, value, NULL))" for sample in range(samples))
+    sampled = contenders.groupBy(draws.columns[: len(keys)]).agg(F.expr(f"array({least}) AS least"))
     # A step of its own keeps the aggregate in generated code, which has no lambda functions.
     digits = computed_once(F.array_join(F.transform("least", _digits), ""))
-    return sampled.select("key.*", digits.alias("fingerprint"))
+    return sampled.withColumn("least", digits).toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -75,30 +99,24 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.array_size(agreeing) * _DIGITS / F.length(one)
 
 
-def _draw(sample: int) -> str:
-    """A term's value in one sample, as SQL over ``seed`` and ``weight``."""
+def _numbered(keys: Sequence[str]) -> list[Column]:
+    """The keys under names that clash with no working column."""
+    return [F.col(name).alias(f"key_{number}") for number, name in enumerate(keys)]
 
-    def uniform(stream: int, skip: int, bits: int) -> str:
-        field = f"shiftright(xxhash64(seed + {2 * sample + stream}L), {skip}) & {(1 << bits) - 1}L"
-        return f"((({field}) + 0.5D) * {2.0**-bits!r}D)"
 
-    u, v = uniform(1, 0, 32), uniform(0, 0, 26)
-    c = _negative_log(f"{uniform(0, 26, 19)} * {uniform(0, 45, 19)}")
-    t = f"floor(ln({u} / weight) / ln({u} * {v}))"
-    return f"""{c} * {v} * CASE
-        WHEN weight >= 1 AND weight * {v} < 1 THEN 1D
-        WHEN weight >= 1 AND weight * {v} * {u} * {v} < 1 THEN {u} * {v}
-        ELSE power({u} * {v}, {t})
-    END"""
+def _draw(seed: Column, weight: Column) -> tuple[Column, Column]:
+    """A cheap lower bound of a term's value in one sample, and the value itself."""
 
+    def uniform(source: Column, skip: int, bits: int) -> Column:
+        field = F.shiftright(F.xxhash64(source), skip).bitwiseAND((1 << bits) - 1)
+        return (field + 0.5) * 2.0**-bits
 
-def _negative_log(value: str) -> str:
-    """Carlson's (1972) formula on the fourth root: good to 0.04 percent up to 4, and far faster.
-
-    Spark's own logarithm is a call out of the JVM. Larger values than that hardly ever win.
-    """
-    root = f"sqrt(sqrt({value}))"
-    return f"(24 * (1 - {root}) / (1 + {root} + 4 * sqrt({root})))"
+    u, v = uniform(F.bitwise_not(seed), 0, 30), uniform(seed, 0, 26)
+    exp_of_minus_c = uniform(seed, 26, 19) * uniform(seed, 45, 19)
+    t_is_zero = (weight >= 1) & (weight * v < 1)
+    t = F.floor(F.log(u / weight) / F.log(u * v))
+    at_least = (1 - exp_of_minus_c) * v * F.when(t_is_zero, 1.0).otherwise(u / weight)
+    return at_least, -F.log(exp_of_minus_c) * v * F.when(t_is_zero, 1.0).otherwise((u * v) ** t)
 
 
 def _digits(value: Column) -> Column:

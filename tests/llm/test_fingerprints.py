@@ -5,6 +5,7 @@ from collections import Counter
 from statistics import mean
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barflow.llm.fingerprints import SAMPLES, likeness, text_fingerprints, weighted_fingerprints
@@ -61,6 +62,15 @@ def test_texts_are_weighed_by_their_word_counts(spark):
         assert agreement(prints[0], prints[doc_id]) == pytest.approx(jaccard(words, other), abs=0.2)
 
 
+def test_ruling_out_hopeless_draws_changes_no_sample(spark):
+    terms = spark.range(4000).selectExpr("id % 20 AS doc", "id AS term", "99 / (1 + id) AS weight")
+    terms = terms.withColumn("sum", F.sum("weight").over(Window.partitionBy("doc")))
+
+    hurried = weighted_fingerprints(terms, ["doc"], total_weight=F.col("sum"))
+
+    assert dict(hurried.collect()) == dict(weighted_fingerprints(terms, ["doc"]).collect())
+
+
 def test_likeness_is_the_share_of_equal_samples(spark):
     one = F.lit("0000111122223333")
     others = ["0000111122223333", "0000111f2222f333", "1111222233330000", None]
