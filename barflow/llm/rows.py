@@ -11,7 +11,8 @@ _FRACTIONS = 1 << 40
 
 def row_key(*content: str) -> Column:
     """A key that is never null, sorts by ``doc_id``, and tells an id's versions apart."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash(*content).alias("version"))
+    # Typed as a stored key is, or a join would cast it and later steps would shuffle again.
+    return F.struct("doc_id", F.hash(*content)).cast("struct<doc_id: long, version: int>")
 
 
 def wrapped(docs: DataFrame, **working: Column) -> DataFrame:
