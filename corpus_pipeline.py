@@ -38,7 +38,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that so loses its last word goes. All others stay, null and empty texts and repeated
     rows included.
     """
-    deduped = dedupe_lines(wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    rows = wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    # The text travels beside the wrapped row, so the row need not carry it through the shuffle too.
+    deduped = dedupe_lines(rows.withColumn("doc", F.col("doc").withField("text", F.lit(""))))
     is_whole, text = F.col("removed_lines") == 0, F.col("text")
     n_chars = F.when(is_whole, F.col("doc.n_chars")).otherwise(F.length(text))
     return unwrapped(deduped.where(is_whole | text.rlike(WORD)), text=text, n_chars=n_chars)
