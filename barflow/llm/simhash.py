@@ -2,12 +2,14 @@
 
 Equal fingerprints are merged first, so a million copies are one node. The distinct ones are dealt
 to shards in such a way that any two within the radius share one. Each shard becomes one or more
-BK-trees of bounded size, which are sent to the shard's fingerprints and searched there.
+BK-trees of bounded size, which are sent to the shard's fingerprints and searched there. Shards get
+finer as the corpus grows, so that few fingerprints share one by chance; the groups stay the same.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, pairwise, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ _SHINGLES_AT_ONCE = 1 << 15
 _VISITS_AT_ONCE = 1 << 20
 # What a tree's row takes in Spark's memory: for the row, and for each node.
 _TREE_BYTES, _NODE_BYTES = 96, 13
+# Shuffling a fingerprint to a shard costs about as much as searching this many others there.
+_ENTRY_COST = 100
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -77,14 +81,19 @@ def hamming_links(
     radius: int = RADIUS,
     tree_size: int = TREE_SIZE,
     broadcast_bytes: int = BROADCAST_BYTES,
+    key_blocks: int | None = None,
 ) -> DataFrame:
     """Pairs (``left``, ``right``) of the distinct values in ``fingerprint``.
 
     They connect the same groups as all pairs within ``radius`` would, but a search that finds
     n fingerprints to be connected reports only n - 1 pairs. Trees hold about ``tree_size`` nodes at
     most. They are broadcast if they measure at most ``broadcast_bytes``, and else are shuffled.
+    ``key_blocks`` sets how fine the shards are, by default from the number of fingerprints.
     """
-    trees = stored(_shard_trees(fingerprints, radius, tree_size), "bk-trees")
+    if not 0 <= radius < 64:
+        raise ValueError("radius must lie between 0 and 63")
+    masks = shard_masks(radius, key_blocks or cheapest_key_blocks(radius, fingerprints.count()))
+    trees = stored(_shard_trees(fingerprints, masks, tree_size), "bk-trees")
     size = trees.agg(F.sum(_TREE_BYTES + _NODE_BYTES * F.size("nodes"))).first()[0] or 0
     # Distance is symmetric, so a tree's nodes search that tree and the shard's earlier ones.
     searched = F.explode(F.sequence(F.lit(0), "tree")).alias("tree")
@@ -96,19 +105,32 @@ def hamming_links(
     return stored(searches.mapInArrow(partial(_search, radius), "left long, right long"), "links")
 
 
-def shard_masks(radius: int) -> list[int]:
+def shard_masks(radius: int, key_blocks: int) -> list[int]:
     """Bit masks, under at least one of which two fingerprints within ``radius`` are equal.
 
-    Of radius + 2 blocks of bits, two at least hold no difference (Manku et al., 2007).
+    Of ``radius + key_blocks`` blocks of bits, ``key_blocks`` at least hold no difference (Manku et
+    al., 2007). There is one mask for each choice of them.
     """
-    if not 0 <= radius <= 62:
-        raise ValueError("radius must lie between 0 and 62")
-    bounds = [64 * block // (radius + 2) for block in range(radius + 3)]
+    count = radius + key_blocks
+    bounds = [64 * block // count for block in range(count + 1)]
     blocks = [(1 << end) - (1 << start) for start, end in pairwise(bounds)]
-    unsigned = [one | other for one, other in combinations(blocks, 2)]
+    unsigned = [sum(chosen) for chosen in combinations(blocks, key_blocks)]
     return np.array(unsigned, np.uint64).view(np.int64).tolist()
 
 
+def cheapest_key_blocks(radius: int, fingerprints: int) -> int:
+    """Weigh the shards that a fingerprint enters against the strangers that it meets in each.
+
+    At radius 4, a million fingerprints enter 5 shards each, and ten billion enter 35.
+    """
+
+    def cost(key_blocks: int) -> float:
+        strangers = fingerprints / 2 ** (64 * key_blocks / (radius + key_blocks))
+        return comb(radius + key_blocks, key_blocks) * (_ENTRY_COST + strangers)
+
+    return min(range(1, 65 - radius), key=cost)
+
+
 def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's ``key``, its ``fingerprint``, and the key of its group's ``keeper``."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
@@ -126,7 +148,7 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     return join_back(rows, summaries, ["fingerprint"]).drop("salt")
 
 
-def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
+def _shard_trees(fingerprints: DataFrame, masks: list[int], tree_size: int) -> DataFrame:
     """One row per tree. A fingerprint that is alone in a shard has nothing to find there."""
 
     @F.arrow_udf("array<int>")
@@ -134,7 +156,7 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFr
         nodes, sizes = flat(trees)
         return nested(grow(nodes, sizes).astype(np.int32), sizes)
 
-    mask = F.explode(F.array(*[F.lit(each).cast("long") for each in shard_masks(radius)]))
+    mask = F.explode(F.array(*[F.lit(each).cast("long") for each in masks]))
     shard = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     entries = fingerprints.select("fingerprint", mask.alias("mask"))
     entries = salted(entries.select("fingerprint", shard.alias("shard")), "fingerprint")

@@ -9,7 +9,13 @@ import pytest
 import xxhash
 
 from barflow.llm.bk_trees import Forest, grow, hamming
-from barflow.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from barflow.llm.simhash import (
+    cheapest_key_blocks,
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicate_groups,
+    shard_masks,
+)
 from tests.llm.corpus import (
     dicts,
     frame,
@@ -64,14 +70,36 @@ def test_a_node_has_one_child_per_distance_and_a_search_misses_nothing():
     assert pairs == set(map(frozenset, close_pairs(values.tolist())))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_links_connect_what_all_pairs_connect_when_shards_are_split(spark, broadcast_bytes):
+@pytest.mark.parametrize(("radius", "key_blocks"), [(0, 1), (3, 3), (4, 1), (4, 4), (9, 2)])
+def test_close_fingerprints_share_a_shard_however_fine_the_shards_are(radius, key_blocks):
+    draw, masks = random.Random(2), shard_masks(radius, key_blocks)
+
+    differences = [sum(1 << bit for bit in draw.sample(range(64), radius)) for _ in range(2000)]
+
+    assert all(any(not each & mask for mask in masks) for each in differences)
+
+
+@pytest.mark.parametrize("fingerprints", [0, 10**3, 10**6, 10**8, 10**10, 10**12])
+def test_few_fingerprints_share_a_shard_by_chance_at_any_size(fingerprints):
+    masks = shard_masks(4, cheapest_key_blocks(4, fingerprints))
+
+    strangers = [fingerprints / 2 ** (mask % 2**64).bit_count() for mask in masks]
+
+    assert len(masks) <= 126 and max(strangers) < 300
+
+
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "key_blocks"), [(0, None), (0, 2), (1 << 20, 2), (1 << 20, 3)]
+)
+def test_links_connect_what_all_pairs_connect_when_shards_are_split(
+    spark, broadcast_bytes, key_blocks
+):
     values = clustered_fingerprints(500).tolist()
     rows = spark.createDataFrame(zip(values), "fingerprint long")
 
-    links = hamming_links(rows, tree_size=4, broadcast_bytes=broadcast_bytes).collect()
+    links = hamming_links(rows, tree_size=4, broadcast_bytes=broadcast_bytes, key_blocks=key_blocks)
 
-    assert components(values, links) == components(values, close_pairs(values))
+    assert components(values, links.collect()) == components(values, close_pairs(values))
 
 
 @pytest.fixture(scope="module")
