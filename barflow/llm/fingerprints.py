@@ -11,7 +11,8 @@ into c v (u v)^t. The least value identifies both the term and t, so a plain min
 to be aggregated.
 
 That minimum is exponential, with the document's total weight as its rate. Most draws lie so far
-above it that a bound without logarithms rules them out.
+above it that a bound without logarithms rules them out. Once in nine million samples that rules
+out the winner too, and the sample reads like one of an empty text.
 """
 
 from collections.abc import Sequence
