@@ -23,18 +23,8 @@ def gear_hashes(data: bytes) -> np.ndarray:
 
 
 def chunk_ends(data: bytes, reach: int) -> np.ndarray:
-    """The offsets at which the chunks end; the last is the length of ``data``, if it has any.
-
-    A stretch that only repeats a short pattern has the same least hash all along, and is not cut.
-    """
-    if len(data) <= reach:
-        return np.array([len(data)] if data else [], np.int64)
-    hashes = gear_hashes(data)[:-1]
-    least = np.zeros(len(hashes) + reach - 1, np.uint32)
-    least[reach - 1 : len(hashes)] = _sliding(np.minimum, hashes, reach)
-    cuts = np.flatnonzero(hashes == _sliding(np.maximum, least, reach))
-    is_new = np.append(True, hashes[cuts[1:]] != hashes[cuts[:-1]])
-    return np.append(cuts[is_new] + 1, len(data))
+    """The offsets at which the chunks end; the last is the length of ``data``, if it has any."""
+    return chunk_digests(data, reach)[1]
 
 
 def chunk_digests(data: bytes, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,12 +32,28 @@ def chunk_digests(data: bytes, reach: int) -> tuple[np.ndarray, np.ndarray, np.n
 
     The context is the bytes that decided the cut before the chunk. With it, even a chunk of one
     byte does not recur by chance.
+
+    A stretch that repeats a short pattern is cut at every turn of it, into equal chunks. Those
+    after the first are joined and keep its digest, so they are one repeat however many they are.
     """
-    ends = chunk_ends(data, reach)
+    ends = _cuts(data, reach)
     starts = np.maximum(np.append(0, ends)[:-1] - CONTEXT, 0)
-    chunks = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(chunks))
-    return starts, ends, digests.view(np.int64)
+    chunks = (data[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(ends))
+    opens = np.ones(len(ends), bool)
+    opens[2:] = (digests[2:] != digests[1:-1]) | (digests[2:] != digests[:-2])
+    closes = np.append(opens[1:], opens[:1])
+    return starts[opens], ends[closes], digests[opens].view(np.int64)
+
+
+def _cuts(data: bytes, reach: int) -> np.ndarray:
+    if len(data) <= reach:
+        return np.array([len(data)] if data else [], np.int64)
+    hashes = gear_hashes(data)[:-1]
+    least = np.zeros(len(hashes) + reach - 1, np.uint32)
+    least[reach - 1 : len(hashes)] = _sliding(np.minimum, hashes, reach)
+    cuts = np.flatnonzero(hashes == _sliding(np.maximum, least, reach))
+    return np.append(cuts + 1, len(data))
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

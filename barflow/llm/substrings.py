@@ -38,8 +38,8 @@ def dedupe_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES, reach: int =
     ``removed_spans`` holds their ``start`` and exclusive ``end`` in the old text, in code points,
     and ``removed_chars`` their total. A repeat on its own of less than ``min_bytes`` always stays.
     One of ``min_bytes + 2 * reach`` bytes, about 45 words by default, always goes, but for up to
-    ``reach`` bytes and a broken word at either end. The exception is a stretch that only repeats a
-    pattern shorter than ``reach``: it is one chunk, which goes only if it recurs whole.
+    ``reach`` bytes and a broken word at either end. A stretch that only repeats a word or phrase is
+    a repeat of itself from the second turn on.
 
     Earlier means a lower ``doc_id``, with null last. Repeated rows are one document and get the
     same result, while different texts under one id are different documents. Null and empty texts

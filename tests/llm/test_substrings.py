@@ -65,6 +65,30 @@ def test_later_copies_of_a_passage_go_and_all_else_stays(spark, set_conf, rows_p
         assert len(text[start:end].encode()) >= len(passage.encode()) - 2 * (REACH + 18)
 
 
+def test_all_repeats_of_51_words_go_also_those_of_a_short_pattern(spark):
+    # Made-up junk: a word or phrase over and over, in two documents and between differing texts.
+    patterns = ["go", "spam", "жизнь", "buy it now", *(prose(at, at) for at in range(1, 12))]
+    passages = [" ".join([pattern] * turns) for turns in (90, 70) for pattern in patterns]
+    passages += [prose("plain", 80)] * 2
+    texts = [f"{prose(at, 9, 'ii')} {own} {prose(at, 9, 'cy')}" for at, own in enumerate(passages)]
+
+    found = {row["doc_id"]: row for row in dicts(dedupe_substrings(frame(spark, enumerate(texts))))}
+
+    seen = set()
+    for at, text in enumerate(texts):
+        words, repeated = text.split(), set()
+        for start in range(len(words) - 50):
+            if (run := tuple(words[start : start + 51])) in seen:
+                repeated.update(range(start, start + 51))
+            seen.add(run)
+        new = " ".join(word for place, word in enumerate(words) if place not in repeated)
+        left = found[at]["text"]
+        assert bool(found[at]["removed_spans"]) == bool(repeated)
+        assert len(left.encode()) <= len(new.encode()) + 2 * (REACH + 18)
+        assert left.startswith(prose(at, 9, "ii")) and left.endswith(prose(at, 9, "cy"))
+        assert set(new.split()) <= set(left.split())
+
+
 def test_odd_rows_have_defined_results(spark):
     text, twice = prose("whole", 60), prose("inside", 100)
     copies = [(1, text), (1, text), (2, text), (2, text), (None, text), (3, f"{twice} {twice}")]
