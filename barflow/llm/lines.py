@@ -15,28 +15,31 @@ from barflow.llm.ordering import globally_sorted, running_max
 from barflow.llm.rows import row_key, stored, unwrapped, wrapped
 from barflow.llm.skew import join_back, per_key, salted
 from barflow.llm.suffix_array import SuffixArray, build_suffix_array
-from barflow.llm.text import indexes, lines_of
+from barflow.llm.text import WORD, indexes, lines_of
 
-MIN_CHARS = 40
+MIN_BLANK_CHARS = 40
 
 
-def dedupe_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedupe_lines(docs: DataFrame, min_chars: int | None = None) -> DataFrame:
     """``docs`` without the runs of whole lines that also start earlier, in any document or its own.
 
-    A run counts from ``min_chars`` characters, one line feed per line included. So a long line goes
-    on its own, while blank and short lines, which recur by chance, go only as part of a longer run.
+    Every run that holds a word counts, however short. Blank lines only lay a text out, so a run of
+    nothing else counts from ``MIN_BLANK_CHARS`` characters, one line feed per line included. If
+    ``min_chars`` is given, a run counts from that many characters instead, whatever it holds.
+
     ``removed_runs`` holds the ``start`` and exclusive ``end`` line numbers of what went, and
     ``removed_lines`` their total. ``longest_repeat`` is the most lines in a row that the document
-    shares with another place, earlier or later, among the stretches long enough to count.
+    shares with another place, earlier or later, among the stretches that count.
 
     Earlier means a lower ``doc_id``, with null last. Repeated rows are one document and get the
     same result, while different texts under one id are different documents. A null text stays null,
     and one that loses all its lines becomes empty.
     Texts count whole, an empty table gives no rows, and a result column replaces its namesake.
     """
-    if min_chars < 1:
+    if min_chars is not None and min_chars < 1:
         raise ValueError("min_chars must be positive")
-    stretches = _stretches(_numbered_lines(docs), min_chars)
+    lines = _numbered_lines(docs, word_chars=0 if min_chars else MIN_BLANK_CHARS)
+    stretches = _stretches(lines, min_chars or MIN_BLANK_CHARS)
     array = build_suffix_array(stretches, traits=["fewest", "most"])
     rows = wrapped(docs, key=row_key("text")).join(_losses(array), "key", "left")
     text, runs = F.col("doc.text"), F.coalesce("runs", F.array())
@@ -50,11 +53,15 @@ def dedupe_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     )
 
 
-def _numbered_lines(docs: DataFrame) -> DataFrame:
-    """One row per line, with an ``address`` that rises through the corpus and by one in a text."""
+def _numbered_lines(docs: DataFrame, word_chars: int) -> DataFrame:
+    """One row per line, with an ``address`` that rises through the corpus and by one in a text.
+
+    A line that holds a word is reckoned as ``word_chars`` characters at least.
+    """
 
     def described(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("symbol"), (F.length(line) + 1).alias("chars"))
+        chars = F.greatest(F.length(line) + 1, F.when(line.rlike(WORD), word_chars))
+        return F.struct(F.xxhash64(line).alias("symbol"), chars.alias("chars"))
 
     lines = F.transform(lines_of("text"), described).alias("lines")
     texts = docs.select(row_key("text").alias("key"), lines).distinct()

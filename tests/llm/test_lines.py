@@ -25,14 +25,14 @@ def many_blocks(set_conf):
     set_conf("spark.sql.shuffle.partitions", 5)
 
 
-def plain_losses(texts, min_chars):
+def plain_losses(texts, min_chars, or_a_word=False):
     seen, losses = set(), []
     for lines in (text.split("\n") for text in texts):
         losses.append(set())
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = "\n".join(lines[start:end])
-                if len(run) + 1 >= min_chars and run in seen:
+                if (len(run) + 1 >= min_chars or (or_a_word and run.strip())) and run in seen:
                     losses[-1].update(range(start, end))
                 seen.add(run)
     return losses
@@ -76,6 +76,23 @@ def test_the_removed_lines_equal_those_of_brute_force(spark, many_blocks):
         assert row["text"] == "\n".join(line for at, line in enumerate(lines) if at not in lost)
 
 
+def test_by_default_every_repeated_run_with_a_word_goes(spark, many_blocks):
+    draw = random.Random(2)
+    pool = ["", "", " \t", "a", "é😀", "Home", "All rights reserved."]
+    texts = ["one\n\nuno\nHome", "two\n\ndos\nHome", "x" + "\n" * 41 + "y", "v" + "\n" * 41 + "w"]
+    texts += [
+        "\n".join(draw.choice([*pool, *[f"{at} {line}"] * 4]) for line in range(1 + at % 12))
+        for at in range(60)
+    ]
+
+    found = dict(dedupe_lines(frame(spark, enumerate(texts))).select("doc_id", "text").collect())
+
+    assert [found[at] for at in range(4)] == [texts[0], "two\n\ndos", texts[2], "v\nw"]
+    for doc_id, lost in enumerate(plain_losses(texts, 40, or_a_word=True)):
+        lines = texts[doc_id].split("\n")
+        assert found[doc_id] == "\n".join(line for at, line in enumerate(lines) if at not in lost)
+
+
 def test_long_runs_are_measured_and_odd_rows_have_defined_results(spark):
     run = paragraphs("run", 21)
     texts = [f"{run}\nend", f"start\n{run}\nother", run]

@@ -89,6 +89,14 @@ def test_line_dedup_keeps_null_and_empty_texts(spark):
     assert sorted(kept.collect()) == rows
 
 
+def test_line_dedup_cuts_a_short_footer(spark):
+    rows = [(1, "one\nImprint", "aa", "aa", 11), (2, "two\nImprint", "aa", "aa", 11)]
+
+    kept = corpus_pipeline.line_dedup(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+
+    assert sorted(kept.collect()) == [rows[0], (2, "two", "aa", "aa", 3)]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
 
