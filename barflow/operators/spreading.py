@@ -9,6 +9,12 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(_cores(rows), *by)
 
 
+def tasks_for(rows_per_task: int, *tables: DataFrame) -> int:
+    """Enough tasks for all rows of ``tables`` at ``rows_per_task`` each, in full turns of cores."""
+    cores = _cores(tables[0])
+    return cores * (sum(rows.count() for rows in tables) // (cores * rows_per_task) + 1)
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan of few files gives some task at least twice a core's share of the rows."""
     if len(scan.inputFiles()) >= _cores(scan):

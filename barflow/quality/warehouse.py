@@ -10,6 +10,7 @@ from barflow.functions.times import (
     period_time,
     wall_clock,
 )
+from barflow.operators.spreading import tasks_for
 from barflow.operators.star import RowsOf, gold_rows, stack_tables
 from barflow.schemas import (
     DATA_TRACKS,
@@ -25,6 +26,8 @@ from barflow.sources.datasets import gold_reader, read_table
 
 DEFECTS = ("missing_keys", "extra_keys", "different_keys", "surplus_rows")
 
+_ROWS_PER_TASK = 250_000
+
 
 def repeated_keys(rows_of: RowsOf) -> DataFrame:
     """The primary keys that a table holds more than once, with their number of ``copies``."""
@@ -64,20 +67,28 @@ def orphans(rows_of: RowsOf) -> DataFrame:
 
 
 def reconcile(silver: DataFrame, rows_of: RowsOf, zone: str = MARKET_ZONE) -> DataFrame:
-    """Per table and silver hour, the keys that are missing, extra, different or stored twice."""
+    """Per table and silver hour, the keys that are missing, extra, different or stored twice.
+
+    Tasks are sized by rows. Sorted rows take many times the memory of their compressed shuffle, so
+    tasks sized by bytes, or a fixed number of them, would outgrow an executor.
+    """
     silver = silver.where(is_real_instant("event_time"))
     hour_start = period_time(minute_number("event_time"), 60).alias("hour_start")
 
     def compare(table: GoldTable) -> DataFrame:
         values = F.struct(*table.compared_columns)
         expected = gold_rows(silver, table, zone).select(*UPDATE_KEY, values.alias("expected"))
-        any_copy = [F.first(name).alias(name) for name in table.compared_columns]
-        stored = rows_of(table).groupBy(*UPDATE_KEY).agg(F.count("*").alias("copies"), *any_copy)
+        held = rows_of(table).select(*UPDATE_KEY, values.alias("held"))
+        tasks = tasks_for(_ROWS_PER_TASK, expected, held)
+        expected, held = (rows.repartition(tasks, *UPDATE_KEY) for rows in (expected, held))
+        # A struct is aggregated in the sort that the join needs anyway, without a hash table.
+        any_copy = F.first("held").alias("held")
+        stored = held.groupBy(*UPDATE_KEY).agg(F.count("*").alias("copies"), any_copy)
         return expected.join(stored, list(UPDATE_KEY), "full").select(
             hour_start,
             "copies",
             F.isnotnull("expected").alias("is_expected"),
-            (F.isnotnull("copies") & (F.col("expected") != values)).alias("differs"),
+            (F.col("expected") != F.col("held")).alias("differs"),
         )
 
     counts = (

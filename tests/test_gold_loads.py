@@ -14,7 +14,7 @@ from barflow.plans.gold_loads import LoadFailed, backfill, load_hours, run_sched
 from barflow.plans.gold_repair import repair
 from barflow.plans.gold_upkeep import merge_silver, recluster
 from barflow.quality.warehouse import constraint_summary, reconcile
-from barflow.schemas import CLUSTER_ORDER, GOLD_TABLES, LOAD_RUNS, SILVER, TRADE_TRACKS
+from barflow.schemas import CLUSTER_ORDER, GOLD_TABLES, LOAD_RUNS, SILVER, TRADE_TRACKS, UPDATE_KEY
 from barflow.sources.datasets import gold_reader
 from barflow.sources.endpoints import Endpoint
 from barflow.sources.tables import Table, no_rows
@@ -125,6 +125,22 @@ def test_a_backfill_keeps_to_its_range_and_then_brings_all_hours_in_sync(silver,
     assert rows_of(reconcile(silver, warehouse.read), "in_sync") == [(True,)] * 6
 
 
+def test_a_repair_compares_more_rows_in_more_tasks(spark, warehouse, monkeypatch):
+    silver = frame_of(spark, [silver_row(at * SECOND) for at in range(100)], SILVER)
+    repartition, tasks = type(silver).repartition, []
+
+    def counted(rows, count, *by):
+        if by == UPDATE_KEY:
+            tasks.append(count)
+        return repartition(rows, count, *by)
+
+    monkeypatch.setattr("barflow.quality.warehouse._ROWS_PER_TASK", 10)
+    monkeypatch.setattr(type(silver), "repartition", counted)
+
+    assert rows_of(repair(silver, warehouse), "defects", "rows_after") == [(100, 100)] * 3
+    assert len(tasks) == 6 and min(tasks) >= 10
+
+
 def test_a_repair_leaves_sound_hours_alone(silver, warehouse, tmp_path):
     load_hours(silver, warehouse, [ELEVEN])
     sound_hour = data_files(tmp_path)
