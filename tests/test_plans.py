@@ -62,6 +62,13 @@ def test_a_repair_pushes_the_times_of_its_hours_into_the_scan(spark, rough_dir,
         assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan_of(rows))
 
 
+def test_a_reconciliation_sorts_its_keys_and_keeps_no_hash_table_of_them(spark, rough_dir):
+    plan = plan_of(QUERIES["silver_gold_reconciliation"](spark, rough_dir))
+
+    by_key = re.findall(r"(\w+)Aggregate\nInput.*\nKeys \[2\]: \[event_time#\d+, symbol", plan)
+    assert set(by_key) == {"Sort"}
+
+
 def test_a_report_on_the_topic_parses_only_the_fields_it_needs(spark, rough_dir):
     plan = plan_of(QUERIES["missed_hour_tail"](spark, rough_dir))
 
