trade_cleaning: shuffle whole trades only once after deduplication

Symptom: trade_cleaning wrote and read 172 MB of shuffle for 11 MB of trades.
Evidence: After the 23 MB that deduplication needs, each step moved whole trades again: 65 MB for the median and its neighbours, 65 MB for the taker sides and 18 MB for the write.
Fix: Trades go once into ranges of 15-minute blocks, and are judged, given their sides and written where they lie. Only neighbouring prices, each block's last trade and the trades whose side a block cannot decide pass between blocks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 462 -> 436 s, shuffle 1.82 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 369 -> 117 MB; at 6 GB of input CPU 1551 -> 1326 s, shuffle 11.39 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.43 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 475 -> 464 s, shuffle 1.82 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 117 MB.

@@ -8,7 +8,7 @@ equal those of the plain window. Only summaries, one per block, are ever ordered
 
 import math
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -62,11 +62,18 @@ class Series:
         rows = self.blocked(rows)
         return _after_lead_in(rows, self._rows_beside(rows, count, before=True), columns)
 
-    def around_rows(self, rows: DataFrame, count: int, **columns: Column) -> DataFrame:
-        """Add window columns that look both back and ahead by at most ``count`` rows."""
+    def around_rows(
+        self, rows: DataFrame, count: int, reads: Sequence[str] = (), **columns: Column
+    ) -> DataFrame:
+        """Add window columns that look both back and ahead by at most ``count`` rows.
+
+        If ``reads`` names what they take from other rows, nothing else passes between blocks.
+        Each task gets a range of blocks, so the rows can be written by date as they lie.
+        """
         rows = self.blocked(rows)
-        before, after = (self._rows_beside(rows, count, side) for side in (True, False))
-        return _after_lead_in(rows, before.unionByName(after), columns)
+        lent = rows.select(*self.keys, self.block, self.position, *reads) if reads else rows
+        before, after = (self._rows_beside(lent, count, side) for side in (True, False))
+        return _after_lead_in(rows, before.unionByName(after), columns, (self.block, *self.keys))
 
     def with_previous(self, rows: DataFrame, *names: str) -> DataFrame:
         """Add ``previous_<name>``: the values of the row before, however far back it lies."""
@@ -201,11 +208,15 @@ class Series:
         return _after_lead_in(rows, lead_in, columns)
 
 
-def _after_lead_in(rows: DataFrame, lead_in: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    return (
-        rows.withColumn("is_lead_in", F.lit(False))
-        .unionByName(lead_in.withColumn("is_lead_in", F.lit(True)), allowMissingColumns=True)
-        .withColumns(dict(columns))
-        .where(~F.col("is_lead_in"))
-        .drop("is_lead_in")
+def _after_lead_in(
+    rows: DataFrame,
+    lead_in: DataFrame,
+    columns: Mapping[str, Column],
+    in_ranges_of: Sequence[str] = (),
+) -> DataFrame:
+    both = rows.withColumn("is_lead_in", F.lit(False)).unionByName(
+        lead_in.withColumn("is_lead_in", F.lit(True)), allowMissingColumns=True
     )
+    if in_ranges_of:
+        both = both.repartitionByRange(*in_ranges_of)
+    return both.withColumns(dict(columns)).where(~F.col("is_lead_in")).drop("is_lead_in")

@@ -1,6 +1,8 @@
 """From the raw trade capture to a clean table and a quarantine."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,19 +44,21 @@ def clean_trades(ticks: DataFrame, clean: Table, quarantine: Table) -> None:
     values = [F.first(name).alias(name) for name in ticks.columns if name not in TRADE_KEY]
     trades = checkpointed(ticks.groupBy(*TRADE_KEY).agg(*values, F.count("*").alias("deliveries")))
     is_valid = holds(all_positive("price", "quantity"))
-    judged = checkpointed(_with_status(trades.where(is_valid)))
-    is_clean = F.col("status") == "clean"
+    judged = checkpointed(_with_block_moves(_with_status(trades.where(is_valid))))
+    is_clean = F.col("is_clean")
+    status = F.when(is_clean, "clean").otherwise("outlier")
+    judged = judged.select("*", "order.*", status.alias("status"))
     invalid = trades.where(~is_valid).withColumn("status", F.lit("invalid"))
     refused = judged.where(~is_clean).unionByName(invalid, allowMissingColumns=True)
 
     def write(content: tuple[Table, DataFrame]) -> None:
         table, rows = content
-        dated = rows.withColumn("trade_date", wall_clock("traded_at", "UTC").cast("date"))
-        table.overwrite(checkpointed(dated.to(table.schema)))
+        table.overwrite(checkpointed(rows.to(table.schema)))
 
     contents = [
-        (clean, _with_sides(judged.where(is_clean))),
-        (quarantine, refused.withColumn("side_inferred", F.lit(False))),
+        # Each task holds the clean trades of one stretch of time, so files are few as it is.
+        (replace(clean, gathers=False), _with_sides(_dated(judged.where(is_clean)))),
+        (quarantine, _dated(refused).withColumn("side_inferred", F.lit(False))),
     ]
     side_by_side(ticks.sparkSession, write, contents)
 
@@ -67,29 +71,72 @@ def trade_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.read().unionByName(quarantine.read()).drop("trade_date")
 
 
+def _dated(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("trade_date", wall_clock("traded_at", "UTC").cast("date"))
+
+
 def _with_status(trades: DataFrame) -> DataFrame:
+    """Add ``median_price`` and ``is_clean``. Time and id move into ``order``, for narrow rows."""
     block = floor_div(F.unix_seconds("traded_at"), _TRADES.block_size)
     ordered = trades.withColumns({"order": F.struct(*TRADE_ORDER), _TRADES.block: block})
     nearby = F.collect_list("price").over(_TRADES.window.rowsBetween(-NEIGHBOURS, NEIGHBOURS))
-    rows = _TRADES.around_rows(ordered, NEIGHBOURS, prices=F.sort_array(nearby))
+    rows = _TRADES.around_rows(
+        ordered.drop(*TRADE_ORDER), NEIGHBOURS, reads=["price"], prices=F.sort_array(nearby)
+    )
 
     count, price, median = F.size("prices"), F.col("price"), F.col("median_price")
     lower, upper = (F.get("prices", F.shiftright(at, 1)) for at in (count - 1, count))
     strays = (price > median * OUTLIER_FACTOR) | (price < median / OUTLIER_FACTOR)
-    status = F.when((count >= MIN_NEIGHBOURHOOD) & strays, "outlier").otherwise("clean")
+    is_outlier = holds((count >= MIN_NEIGHBOURHOOD) & strays)
     rows = rows.withColumn("median_price", lower / 2 + upper / 2)
-    return rows.withColumn("status", status).drop("prices")
+    return rows.withColumn("is_clean", ~is_outlier).drop("prices")
+
+
+def _with_block_moves(trades: DataFrame) -> DataFrame:
+    """What a block tells by itself about its clean trades, which takes no further shuffle.
+
+    ``is_up`` is the direction of the latest move, null before the block's first. ``ends_block``
+    says that no clean trade follows.
+    """
+    earlier, so_far, whole = (
+        _TRADES.window.rowsBetween(Window.unboundedPreceding, end)
+        for end in (-1, 0, Window.unboundedFollowing)
+    )
+    price, clean_count = F.when(F.col("is_clean"), F.col("price")), F.count_if("is_clean")
+    previous = F.last(price, ignorenulls=True).over(earlier)
+    return trades.withColumn("is_up", _is_up(price, previous)).withColumns(
+        {
+            "is_up": F.last("is_up", ignorenulls=True).over(so_far),
+            "ends_block": clean_count.over(so_far) == clean_count.over(whole),
+        }
+    )
 
 
 def _with_sides(trades: DataFrame) -> DataFrame:
-    """The tick rule: a taker whose side is unknown bought if the price last moved up."""
-    price, previous = F.col("price"), F.col("previous_price")
-    move = F.when(price != previous, F.struct("order", (price > previous).alias("is_up")))
-    moves = _TRADES.with_previous(trades, "price").withColumn("move", move)
-    side = F.col("last_move.is_up")
-    return _TRADES.with_running(moves, F.max, {"last_move": "move"}).withColumns(
+    """The tick rule: a taker whose side is unknown bought if the price last moved up.
+
+    Only the trades that their own block leaves undecided are shuffled, with the last of each block.
+    """
+    side = F.col("is_up")
+    is_undecided = F.isnull("taker_buys") & side.isNull()
+    linked = _TRADES.with_previous(trades.where(is_undecided | F.col("ends_block")), "price")
+    is_up = F.coalesce(side, _is_up(F.col("price"), F.col("previous_price")))
+    move = F.when(is_up.isNotNull(), F.struct("order", is_up.alias("is_up")))
+    looked_up = (
+        _TRADES.with_running(linked.withColumn("move", move), F.max, {"last_move": "move"})
+        .where(is_undecided)
+        .withColumn("is_up", F.col("last_move.is_up"))
+        .select(trades.columns)
+        .hint("rebalance", "trade_date")
+    )
+    trades = trades.where(~is_undecided).unionByName(looked_up)
+    return trades.withColumns(
         {
             "side_inferred": F.isnull("taker_buys") & side.isNotNull(),
             "taker_buys": F.coalesce("taker_buys", side),
         }
     )
+
+
+def _is_up(price: Column, previous: Column) -> Column:
+    return F.when(price != previous, price > previous)

@@ -17,6 +17,7 @@ from barflow.operators.series import Series
 from barflow.statements import statement_of
 from barflow.streaming.alerts import stream_price_alerts
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
+from tests.support.shuffles import shuffles_of
 
 SHORT_BLOCKS = Series(keys=("key",), position="at", block_size=5)
 
@@ -69,6 +70,17 @@ def test_looking_both_ways_by_rows(points):
     assert_like_plain_window(blocked, points, "total", total(whole_series()))
 
 
+def test_looking_both_ways_passes_on_only_the_columns_it_reads(points):
+    def total(window):
+        return F.sum("value").over(window.rowsBetween(-7, 7))
+
+    noted = points.withColumn("note", F.concat("key", "at")).checkpoint()
+    blocked = SHORT_BLOCKS.around_rows(noted, 7, reads=["value"], total=total(SHORT_BLOCKS.window))
+
+    assert_like_plain_window(blocked, noted, "total", total(whole_series()))
+    assert sum("note" in shuffle.schema for shuffle in shuffles_of(blocked)) == 1
+
+
 def test_neighbours_are_found_across_empty_blocks(points):
     previous, following = F.lag("value").over(whole_series()), F.lead("value").over(whole_series())
     blocked = SHORT_BLOCKS.with_next(SHORT_BLOCKS.with_previous(points, "value"), "value")
