@@ -1,6 +1,6 @@
 """Single trades and the one-minute bars made of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barflow.functions.numbers import all_positive
@@ -47,11 +47,24 @@ def finished_minutes(ticks: DataFrame, lateness: str) -> DataFrame:
     )
 
 
+def by_symbol_and_window(trades: DataFrame, window: Column) -> GroupedData:
+    """``trades`` grouped by symbol and ``window_time``, the last instant of their ``window``.
+
+    The watermark passes that instant just as it does the window, and one timestamp takes a quarter
+    of the window's bytes in every shuffled or stored row.
+    """
+    return (
+        trades.withColumn("window", window)
+        .withColumn("window_time", F.window_time("window"))
+        .groupBy("symbol", "window_time")
+    )
+
+
 def bars_of_trades(trades: DataFrame, timed_by: str = "traded_at") -> DataFrame:
     """One bar with the feed's fields per symbol and minute that has a trade."""
     trade = F.struct(*TRADE_ORDER, "price")
     return (
-        trades.groupBy("symbol", F.window(timed_by, "1 minute"))
+        by_symbol_and_window(trades, F.window(timed_by, "1 minute"))
         .agg(
             F.min(trade).alias("first"),
             F.max(trade).alias("last"),

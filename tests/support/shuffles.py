@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,11 @@ def shuffles_of(rows: DataFrame) -> list[Shuffle]:
     return _shuffles_under(rows._jdf.queryExecution().executedPlan())
 
 
+def shuffles_of_last_batch(stream: StreamingQuery) -> list[Shuffle]:
+    """The shuffles in the plan of a stream's latest batch."""
+    return _shuffles_under(stream._jsq.streamingQuery().lastExecution().executedPlan())
+
+
 def _shuffles_under(node: JavaObject) -> list[Shuffle]:
     if node.nodeName() == "AdaptiveSparkPlan":
         return _shuffles_under(node.executedPlan())

@@ -39,6 +39,7 @@ from tests.support.rows import (
     trade,
     wall_time,
 )
+from tests.support.shuffles import shuffles_of_last_batch
 
 
 @dataclass
@@ -237,6 +238,54 @@ def test_a_minute_bar_is_emitted_once_and_counts_a_redelivery_once(spark, landin
     assert bars == [(5.0, 7.0, 2)]
 
 
+def test_minute_bars_shuffle_their_minute_as_one_timestamp(landing, run, sink):
+    ticks = landing(TRADES).after([trade(1, 0, 2.0)])
+
+    await_streams(stream := run.append_to(trades.finished_minute_bars(ticks), sink))
+
+    _, by_minute = shuffles_of_last_batch(stream)
+    assert "struct<start:" not in by_minute.schema
+
+
+def odd_deliveries() -> list[list[dict]]:
+    """Made-up trades: none, then null keys and ids that come again with other values."""
+    return [
+        [],
+        [
+            trade(1, 30 * SECOND, 4.0, taker_buys=None),
+            trade(1, SECOND, 1.0),
+            trade(2, 0, None),
+            trade(3, 0, 5.0, traded_at=None),
+            *[trade(None, 0, price, symbol=None) for price in (7.0, 8.0, 6.0)],
+        ],
+        [trade(1, 0, 9.0), trade(2, 0, 2.0), trade(1, MINUTE, 6.0), trade(4, 3 * MINUTE, 1.0)],
+    ]
+
+
+def test_minute_bars_keep_null_keys_and_an_ids_first_delivery(spark, landing, run, sink):
+    ticks = landing(TRADES)
+    for rows in odd_deliveries():
+        await_streams(run.append_to(trades.finished_minute_bars(ticks.after(rows)), sink))
+
+    columns = "first_trade_id", "close_price", "number_of_trades", "taker_buy_quote_asset_volume"
+    assert rows_of(sink.read(spark), "symbol", "kline_start_time", *columns) == [
+        ("AAAUSDT", instant(0), 2, 4.0, 2, 2.0),
+        ("AAAUSDT", instant(MINUTE), 1, 6.0, 1, 6.0),
+        (None, instant(0), None, 7.0, 1, 7.0),
+    ]
+
+
+def test_a_minute_closes_just_as_the_watermark_reaches_its_end(spark, landing, run, sink):
+    ticks, counts = landing(TRADES), []
+    for number, newest in enumerate([2 * MINUTE - 1, 2 * MINUTE, 2 * MINUTE + 1]):
+        rows = [trade(number, MINUTE - 1, 2.0), trade(10 + number, newest, 3.0)]
+        await_streams(stream := run.append_to(trades.finished_minute_bars(ticks.after(rows)), sink))
+        counts.append(rows_of(sink.read(spark), "number_of_trades"))
+
+    assert counts == [[], [(2,)], [(2,)]]
+    assert sum(operator.numRowsTotal for operator in stream.lastProgress.stateOperators) == 3
+
+
 def test_sliding_windows_span_a_stop(spark, landing, run, sink):
     ticks = landing(TRADES)
     later = [trade(1, 0, 2.0), trade(2, MINUTE, 4.0), trade(3, 4 * MINUTE, 9.0)]
