@@ -51,6 +51,14 @@ def span_start(instant: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(floor_div(F.unix_seconds(instant), seconds) * seconds)
 
 
+def window_start(window_time: Column | str, length: str) -> Column:
+    """The start of the window whose last instant is ``window_time``, given its ``length``."""
+    # Measured on a wall clock, a day has 24 hours as it has in a window.
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    micros = F.timestamp_diff("MICROSECOND", epoch, epoch + F.lit(length).cast("interval"))
+    return F.timestamp_micros(F.unix_micros(window_time) + 1 - micros)
+
+
 def is_real_instant(name: str) -> Column:
     """True for instants after 1970, the year in which filled-in defaults lie."""
     return F.col(name) >= F.expr("TIMESTAMP_LTZ '1971-01-01 00:00:00Z'")

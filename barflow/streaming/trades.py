@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.times import from_stream_clock
-from barflow.operators.trades import bars_of_trades, finished_minutes, taker_bought, trade_value
+from barflow.functions.times import from_stream_clock, window_start
+from barflow.operators.trades import (
+    bars_of_trades,
+    by_symbol_and_window,
+    finished_minutes,
+    taker_bought,
+    trade_value,
+)
 from barflow.sources.datasets import stream_table
 from barflow.streaming.runs import ALLOWED_LATENESS, drain
 
@@ -18,18 +24,18 @@ def sliding_turnover(
     ticks: DataFrame, span: str = "5 minutes", lateness: str = ALLOWED_LATENESS
 ) -> DataFrame:
     """Every minute, each symbol's turnover, average price and buying share over ``span``."""
+    trades = finished_minutes(ticks, lateness)
     turnover = F.sum(trade_value())
     return (
-        finished_minutes(ticks, lateness)
-        .groupBy("symbol", F.window("window", span, "1 minute"))
+        by_symbol_and_window(trades, F.window("window", span, "1 minute"))
         .agg(
             F.count("*").alias("trade_count"),
             turnover.alias("turnover"),
             (turnover / F.sum("quantity")).alias("vwap"),
             F.try_divide(taker_bought(trade_value()), turnover).alias("taker_buy_share"),
         )
-        .withColumn("window", from_stream_clock("window.start"))
-        .withColumnRenamed("window", "window_start")
+        .withColumn("window_time", from_stream_clock(window_start("window_time", span)))
+        .withColumnRenamed("window_time", "window_start")
     )
 
 

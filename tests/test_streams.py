@@ -299,6 +299,37 @@ def test_sliding_windows_span_a_stop(spark, landing, run, sink):
     ]
 
 
+def test_sliding_windows_are_shuffled_as_one_timestamp(landing, run, sink):
+    ticks = landing(TRADES).after([trade(1, 0, 2.0)])
+
+    await_streams(stream := run.append_to(trades.sliding_turnover(ticks), sink))
+
+    _, by_window = shuffles_of_last_batch(stream)
+    assert "struct<start:" not in by_window.schema
+
+
+def test_sliding_windows_keep_null_keys_and_an_ids_first_delivery(spark, landing, run, sink):
+    ticks = landing(TRADES)
+    for rows in odd_deliveries():
+        await_streams(run.append_to(trades.sliding_turnover(ticks.after(rows)), sink))
+
+    assert rows_of(sink.read(spark)) == [
+        ("AAAUSDT", instant(-4 * MINUTE), 2, 6.0, 3.0, 2 / 6),
+        ("AAAUSDT", instant(-3 * MINUTE), 3, 12.0, 4.0, 8 / 12),
+        (None, instant(-4 * MINUTE), 1, 7.0, 7.0, 1.0),
+        (None, instant(-3 * MINUTE), 1, 7.0, 7.0, 1.0),
+    ]
+
+
+@pytest.mark.parametrize(("span", "minutes_back"), [("90 seconds", 0), ("1 hour", 59)])
+def test_a_sliding_window_of_another_span_starts_on_its_minute(landing, span, minutes_back):
+    ticks = landing(TRADES).after([trade(1, 0, 2.0), trade(2, 150 * SECOND, 3.0)])
+
+    windows = drain(trades.sliding_turnover(ticks, span), "windows")
+
+    assert rows_of(windows, "window_start") == [(instant(-minutes_back * MINUTE),)]
+
+
 def test_trades_and_bars_match_whichever_comes_first(spark, landing, run, sink):
     ticks, topic = landing(TRADES), landing(TOPIC)
     findings = trade_check.findings_table(spark, sink.path)
